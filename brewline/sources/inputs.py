@@ -1,0 +1,15 @@
+"""Reading the input tables from a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from brewline.sources.schemas import INPUT_SCHEMAS
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table ``name``, a Parquet file or folder at ``data_dir/name.parquet``."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order named."""
+    return [read_input(spark, data_dir, name) for name in names]
