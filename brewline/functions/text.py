@@ -45,6 +45,12 @@ def with_bigrams(tokens: Column) -> Column:
     return let(tokens, extend)
 
 
+def letter_trigrams(text: Value) -> Column:
+    """Every three characters in a row of the padded text, in lower case and with all digits as 0."""
+    shape = F.regexp_replace(F.lower(as_column(text)), r"\d", "0")
+    return matches(F.concat(F.lit(" "), shape, F.lit(" ")), r"(?s)(?=(...)).", 1)
+
+
 def contains_phrase(text: Value, phrases: Sequence[str]) -> Column:
     """Whether ``text`` holds one of the phrases as whole words, in any ASCII case and spacing."""
     spaced = [r"[ \t\r\n]+".join(map(re.escape, phrase.split())) for phrase in phrases]

@@ -7,6 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewline.functions.text import letter_trigrams
+from brewline.operators.frames import union_feeds
 from brewline.operators.joins import lookup_join
 from brewline.sources.scratch import checkpoint, new_folder
 
@@ -57,3 +59,27 @@ def likeliest_labels(examples: DataFrame, texts: DataFrame, key: str, smoothing:
 
     scored = lookup_join(credits, labels, "label").join(known, key)
     return scored.groupBy(key).agg(F.max(F.struct(score, "label"))["label"].alias("label"))
+
+
+def spelling_scores(examples: DataFrame, candidates: DataFrame, labels: Sequence[str], trust: float = 0.9) -> DataFrame:
+    """How much each candidate ``text`` is spelled like each label's examples, as an array of ``scores``.
+
+    ``examples`` has a ``label`` and a ``text``; ``candidates`` has each distinct ``text`` with its
+    number of ``uses``. Each label gets a letter-trigram language model, mixed with a model of all
+    the candidates. A score is the log of how much better the mix explains the text than that
+    background does, so it is positive for a text that looks like the label's.
+    """
+    gram = F.explode(letter_trigrams("text")).alias("gram")
+    spelled = union_feeds([examples.select("label", "text").distinct(), candidates])
+    per_label = F.array(*[F.count_if(F.col("label") == label) for label in labels])
+    counts = spelled.select("label", "uses", gram).groupBy("gram").agg(per_label.alias("seen"), F.sum("uses").alias("uses"))
+    counts = checkpoint(counts)
+
+    places, seen = range(len(labels)), F.col("seen")
+    scales = counts.agg(F.array(*[F.try_divide(F.sum("uses"), F.sum(seen[at])) for at in places])).scalar()
+    lifts = F.zip_with(seen, "scales", lambda count, scale: F.zeroifnull(count * scale) / F.col("uses"))
+    weights = F.transform(lifts, lambda lift: F.log(trust * lift + (1 - trust)))
+    model = counts.where("uses > 0").withColumn("scales", scales).select("gram", weights.alias("weights"))
+
+    scores = F.array(*[F.round(F.sum(F.col("weights")[at]), 6) for at in places])
+    return lookup_join(candidates.select("text", gram), model, "gram").groupBy("text").agg(scores.alias("scores"))

@@ -14,7 +14,7 @@ def mask_pii(df: DataFrame, text: str, kinds: Sequence[PiiKind] = PII_KINDS) ->
     Each kind sees the text that the kinds before it left. A null text stays null, with counts of 0.
     """
     for kind in kinds:
-        count = f"{kind.name}s"
+        count = kind.plural
         masked = F.when(F.col(count) > 0, F.regexp_replace(text, kind.pattern, kind.tag)).otherwise(F.col(text))
         df = df.withColumn(count, kind.count_in(F.col(text))).withColumn(text, masked)
     return df

@@ -30,12 +30,13 @@ def forecast_demand(fact: DataFrame, stores: DataFrame, dates: DataFrame, last_k
 
     Lines dated after ``last_known`` are never read into the model.
     """
-    start = last_known - timedelta(days=HISTORY_DAYS - 1)
+    first_ahead = last_known + timedelta(days=1)
+    start = first_ahead - timedelta(days=HISTORY_DAYS)
     known_days = dates.where(F.col("date").between(start, last_known)).select("date_key", "date")
     sold = checkpoint(fact.join(known_days, "date_key").groupBy("store_key", "date").agg(F.count("*").alias("lines")))
     # Days before the first sale on record are missing history, not days without demand.
-    start = F.coalesce(sold.agg(F.min("date")).scalar(), F.lit(last_known))
-    history = _open_days(stores, dates, start, last_known).join(sold, ["store_key", "date"], "left")
+    first_sale = F.coalesce(sold.agg(F.min("date")).scalar(), F.lit(first_ahead))
+    history = _open_days(stores, dates, first_sale, last_known).join(sold, ["store_key", "date"], "left")
     history = checkpoint(history.withColumn("lines", F.zeroifnull("lines")))
 
     expected = F.col("ramp") * _chain_pattern(history, last_known)
@@ -47,7 +48,7 @@ def forecast_demand(fact: DataFrame, stores: DataFrame, dates: DataFrame, last_k
     prior = F.col("base") * F.coalesce(F.nullifzero(per_base), F.lit(1.0))
     level = (F.zeroifnull("sold") + PRIOR_DAYS * prior) / (F.zeroifnull("expected") + PRIOR_DAYS)
 
-    ahead = _open_days(stores, dates, last_known + timedelta(days=1), last_known + timedelta(days=days))
+    ahead = _open_days(stores, dates, first_ahead, last_known + timedelta(days=days))
     return ahead.join(records.drop("base"), "store_key", "left").select(
         "store_key", "date", (level * expected).alias("forecast_lines")
     )

@@ -1,14 +1,14 @@
 """Gateway queries and jobs over a data folder."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brewline.operators.frames import union_labelled
 from brewline.operators.privacy import mask_pii
 from brewline.operators.rules import PolicyRule
-from brewline.plans.gateway import guardrails, usage
+from brewline.plans.gateway import guardrails, redaction, usage
 from brewline.sources.inputs import read_input
 from brewline.sources.warehouse import Warehouse
 
@@ -34,6 +34,13 @@ def token_budget_overruns(spark: SparkSession, data_dir: str, monthly_cap: int =
     return usage.budget_overruns(_log(spark, data_dir), monthly_cap)
 
 
+def rate_limit_breaches(
+    spark: SparkSession, data_dir: str, limit: int = 3, window: timedelta = timedelta(minutes=10)
+) -> DataFrame:
+    """Who sent a model more requests in a sliding window than a rate limit allows, and how often."""
+    return usage.rate_limit_breaches(_log(spark, data_dir), limit, window)
+
+
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail latency of each model per day."""
     return usage.latency_percentiles(_log(spark, data_dir))
@@ -56,6 +63,11 @@ def pii_listed_name_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return guardrails.mask_listed_names(_log(spark, data_dir), managers)
 
 
+def pii_model_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prompt with identifiers, street addresses and whatever a learned model takes for a name masked."""
+    return redaction.redact_prompts(_log(spark, data_dir))
+
+
 def pii_block(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store requests with and without personal data apart, and return each one's outcome."""
     stored = guardrails.screen_requests(_log(spark, data_dir), Warehouse.at(spark, location))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.calendar import in_interval, utc_day, utc_hour, utc_month
-from brewline.operators.ordering import running_totals
+from brewline.operators.ordering import rolling_counts, running_totals
 
 PERCENTILES = {"p50_ms": 0.50, "p95_ms": 0.95, "p99_ms": 0.99}
 # A percentile's rank is off by at most one part in this many.
@@ -74,3 +74,20 @@ def budget_overruns(log: DataFrame, monthly_cap: int) -> DataFrame:
         (F.col("requests") - F.col("crossing.number")).alias("later_requests"),
         "total_tokens",
     )
+
+
+def rate_limit_breaches(log: DataFrame, limit: int, window: timedelta) -> DataFrame:
+    """Per requester and model that ever had more than ``limit`` requests in the ``window`` up to one.
+
+    Replaying the log shows whom a limit would hit before it is switched on.
+    """
+    caller = ["requester", "endpoint_name"]
+    requests = distinct_requests(log.where(F.col("requester").isNotNull()), *caller, "request_time")
+    over = F.col("window_count") > limit
+    callers = rolling_counts(requests, caller, "request_time", window).groupBy(*caller)
+    return callers.agg(
+        F.sum("events").alias("requests"),
+        F.sum(F.when(over, F.col("events"))).alias("requests_over_limit"),
+        F.max("window_count").alias("peak_requests"),
+        F.min(F.when(over, F.col("request_time"))).alias("first_breach_at"),
+    ).where(F.col("peak_requests") > limit)

@@ -2,12 +2,15 @@
 
 import re
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions import documents
 from brewline.functions.text import utf8_text
+from brewline.operators.frames import evaluate_once
 
 # A decoder turns a column of bytes into a column of text, null where it cannot read them. A
 # vectorized UDF fits, which is how to plug in a PDF library or an OCR engine.
@@ -26,26 +29,26 @@ def files_ending(files: DataFrame, ending: str) -> DataFrame:
     return files.where(F.col("file_name").endswith(ending)).withColumnRenamed("file_name", "source_file")
 
 
+def document_texts(files: DataFrame, decoders: Mapping[str, Decoder] = DECODERS) -> DataFrame:
+    """Each file's ``raw_text``, decoded by its name's ending in any case, and whether that is ``supported``."""
+    endings = {ending: F.col("source_file").rlike(rf"(?i){re.escape(ending)}\z") for ending in decoders}
+    text = F.coalesce(*[F.when(endings[ending], decode(F.col("content"))) for ending, decode in decoders.items()])
+    named = files.withColumnRenamed("file_name", "source_file").withColumn("supported", reduce(or_, endings.values()))
+    return evaluate_once(named, "raw_text", text).drop("content")
+
+
 def parse_documents(files: DataFrame, decoders: Mapping[str, Decoder] = DECODERS) -> DataFrame:
-    """One numbered row per non-empty line of each file, decoded by its name's ending in any case.
+    """One numbered row per non-empty line of each file.
 
     A file without lines gives element 0, with the ``error`` unreadable or unsupported.
     """
-    attempts = [
-        F.when(F.col("file_name").rlike(rf"(?i){re.escape(ending)}\z"), F.struct(decode(F.col("content")).alias("text")))
-        for ending, decode in decoders.items()
-    ]
-    decoded = files.select(F.col("file_name").alias("source_file"), F.coalesce(*attempts).alias("decoded"))
-    elements = decoded.select(
-        "source_file",
-        F.when(F.col("decoded").isNull(), "unsupported").otherwise("unreadable").alias("problem"),
-        F.posexplode_outer(documents.text_lines("decoded.text")).alias("place", "content"),
-    )
-    return elements.select(
+    lines = F.posexplode_outer(documents.text_lines("raw_text")).alias("place", "content")
+    problem = F.when(F.col("supported"), "unreadable").otherwise("unsupported")
+    return document_texts(files, decoders).select("source_file", "supported", lines).select(
         "source_file",
         F.zeroifnull(F.col("place") + 1).alias("element_no"),
         "content",
-        F.when(F.col("content").isNull(), F.col("problem")).alias("error"),
+        F.when(F.col("content").isNull(), problem).alias("error"),
     )
 
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewline.plans.reports import analysis, extraction, parsing
+from brewline.plans.reports import analysis, extraction, parsing, prose, recovery
 from brewline.plans.reports.extraction import REPAIR_FIELDS, ReportField
 from brewline.sources.documents import land_documents
 from brewline.sources.inputs import read_input, read_inputs
@@ -54,6 +54,16 @@ def report_extra_fields(spark: SparkSession, data_dir: str, fields: Sequence[Rep
     return extraction.extract_fields(texts, fields=fields).select("source_file", *[field.name for field in fields])
 
 
+def report_prose_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven fields of the reports written as free prose, by models learned from the labelled ones."""
+    return prose.extract_from_prose(parsing.document_texts(_files(spark, data_dir)))
+
+
+def scanned_report_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every PDF with their page and position, also from compressed and cut-off files."""
+    return recovery.recover_layout(_files(spark, data_dir))
+
+
 def reports_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """All PDF reports, newest first."""
     return analysis.reports_by_date(_reports(spark, data_dir))

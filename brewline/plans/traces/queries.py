@@ -27,6 +27,11 @@ def span_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.waterfall(read_input(spark, data_dir, "trace_spans"))
 
 
+def tool_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the assistant's time goes: calls, errors, total and own time of each tool."""
+    return spans.tool_profile(read_input(spark, data_dir, "trace_spans"))
+
+
 def answer_grounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fault codes, part numbers and pressure readings in each answer that no tool returned."""
     return grounding.grounding_check(read_input(spark, data_dir, "trace_spans"))
@@ -40,6 +45,13 @@ def trace_review_counts(
     return ratings.attach_assessments(trace_spans.select("trace_id").distinct(), assessments, schemas)
 
 
+def rating_agreement(
+    spark: SparkSession, data_dir: str, schemas: ratings.LabelSchemas = ratings.LABEL_SCHEMAS
+) -> DataFrame:
+    """How consistently the experts answer each question, which bounds what a learned judge can reach."""
+    return ratings.rating_agreement(read_input(spark, data_dir, "trace_assessments"), schemas)
+
+
 def reviewed_evaluation_set(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the rated questions and answers with the experts' combined verdicts."""
     examples = ratings.evaluation_set(*read_inputs(spark, data_dir, *RATED_TRACES))

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions.columns import as_column
@@ -27,16 +29,20 @@ LABEL_SCHEMAS: LabelSchemas = {
 WORD_FEATURES = 1 << 12
 
 
+def _votes(assessments: DataFrame) -> DataFrame:
+    """A repeated rating is one vote, whatever its comment."""
+    return assessments.select("trace_id", "reviewer", "name", "value").distinct()
+
+
 def vote_counts(assessments: DataFrame, schemas: LabelSchemas = LABEL_SCHEMAS) -> DataFrame:
-    """Per rated trace, the votes for each option and the ``invalid`` ones. A repeated vote counts once."""
-    votes = assessments.select("trace_id", "reviewer", "name", "value").distinct()
+    """Per rated trace, the votes for each option and the ``invalid`` ones."""
     counts = {
         column: F.count_if((F.col("name") == name) & (F.col("value") == option))
         for name, options in schemas.items()
         for option, column in options.items()
     }
     counts["invalid"] = F.count("*") - sum(counts.values())
-    return votes.groupBy("trace_id").agg(*[count.alias(column) for column, count in counts.items()])
+    return _votes(assessments).groupBy("trace_id").agg(*[count.alias(column) for column, count in counts.items()])
 
 
 def attach_assessments(traces: DataFrame, assessments: DataFrame, schemas: LabelSchemas = LABEL_SCHEMAS) -> DataFrame:
@@ -45,6 +51,29 @@ def attach_assessments(traces: DataFrame, assessments: DataFrame, schemas: Label
     return traces.join(counts, "trace_id", "left").fillna(0, counts.columns[1:])
 
 
+def rating_agreement(assessments: DataFrame, schemas: LabelSchemas = LABEL_SCHEMAS) -> DataFrame:
+    """Per question: how often two valid votes on one trace agree, and Krippendorff's alpha.
+
+    Alpha is 1 if votes always agree and 0 if they agree only by chance. Agreeing pairs are counted
+    from the votes per option, never listed.
+    """
+    allowed = [(F.col("name") == name) & F.col("value").isin(*options) for name, options in schemas.items()]
+    per_option = _votes(assessments.where(reduce(or_, allowed))).groupBy("name", "trace_id", "value").count()
+    alike, on_trace = F.col("count"), F.col("on_trace")
+    compared = per_option.withColumn("on_trace", F.sum(alike).over(Window.partitionBy("name", "trace_id")))
+    options = compared.where(on_trace > 1).groupBy("name", "value")
+    options = options.agg(F.sum(alike).alias("votes"), F.sum(alike * (alike - 1) / (on_trace - 1)).alias("agreeing"))
+
+    votes = F.col("votes").cast("double")
+    observed = F.sum("agreeing") / F.sum(votes)
+    by_chance = F.sum(votes * (votes - 1)) / (F.sum(votes) * (F.sum(votes) - 1))
+    return options.groupBy("name").agg(
+        F.sum("votes").alias("compared_votes"),
+        observed.alias("agreement"),
+        F.try_divide(observed - by_chance, 1 - by_chance).alias("alpha"),
+    )
+
+
 def evaluation_set(spans: DataFrame, assessments: DataFrame) -> DataFrame:
     """Questions and answers that have a quality vote, with the mean score and the grounding verdict."""
     options = [F.col(column) for column in QUALITY_OPTIONS.values()]

@@ -90,3 +90,25 @@ def waterfall(spans: DataFrame) -> DataFrame:
         (F.col("start_ms") - F.col("root_start_ms")).alias("offset_ms"),
         (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
     )
+
+
+def tool_profile(spans: DataFrame) -> DataFrame:
+    """Per tool: its calls and errors, the time that they took, and the part not spent in sub-steps.
+
+    A span without an end, or with one before its start, adds no time.
+    """
+    duration = F.when(F.col("end_ms") >= F.col("start_ms"), F.col("end_ms") - F.col("start_ms"))
+    steps = spans.select("trace_id", "span_id", "parent_span_id", "tool", "state", duration.alias("ms")).distinct()
+    delegated = steps.groupBy("trace_id", F.col("parent_span_id").alias("span_id")).agg(F.sum("ms").alias("below_ms"))
+    own = F.col("ms") - F.least("ms", F.zeroifnull("below_ms"))
+    return (
+        steps.join(delegated, ["trace_id", "span_id"], "left")
+        .groupBy("tool")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(F.col("state") == ERROR).alias("errors"),
+            F.sum("ms").alias("total_ms"),
+            F.sum(own).alias("own_ms"),
+            F.max("ms").alias("slowest_ms"),
+        )
+    )

@@ -17,6 +17,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
+    "timeZone": "UTC",
 }
 FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "parquet": {}}
 

@@ -2,14 +2,17 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from brewline.sources.schemas import INPUT_SCHEMAS
 
@@ -25,15 +28,55 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def dirtiest_data_dir() -> str:
+    """The copy of the tables with extra nulls and repeats if there is one, else the ordinary small tables."""
+    return data_dir("odd") if Path(data_dir("odd")).is_dir() else data_dir("sf0.01")
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def table(spark: SparkSession, name: str, *records: Mapping) -> DataFrame:
-    """An input table from dicts; the columns that a dict leaves out are null."""
+def _arrow_table(name: str, records: Sequence[Mapping]) -> pa.Table:
     schema = INPUT_SCHEMAS[name]
     assert all(set(record) <= set(schema.names) for record in records)
-    return spark.createDataFrame([[record.get(column) for column in schema.names] for record in records], schema)
+    return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+
+
+def table(spark: SparkSession, name: str, records: Sequence[Mapping] = ()) -> DataFrame:
+    """An input table from dicts; the columns that a dict leaves out are null."""
+    return spark.createDataFrame(_arrow_table(name, records), INPUT_SCHEMAS[name])
+
+
+def deliver(folder: Path | str, name: str, records: Sequence[Mapping]) -> None:
+    """Add one Parquet file of an input table's rows to a folder."""
+    folder = Path(str(folder).removeprefix("file:"))
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(name, records), folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
+
+
+def data_folder(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """A data folder with the given rows; the other input tables are empty."""
+    for name in INPUT_SCHEMAS:
+        deliver(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
+def records(folder: str, name: str) -> list[dict]:
+    """An input table's rows, read without Spark."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def frame(spark: SparkSession, schema: str, inputs: Sequence) -> DataFrame:
+    """A DataFrame from tuples, or from the values of its only column."""
+    columns = StructType.fromDDL(schema)
+    given = [dict(zip(columns.names, value if isinstance(value, tuple) else (value,))) for value in inputs]
+    return spark.createDataFrame(pa.Table.from_pylist(given, to_arrow_schema(columns)), columns)
+
+
+def evaluate(spark: SparkSession, schema: str, inputs: Sequence, expression: Column) -> list:
+    """The value of ``expression`` for each of the ``frame``'s rows."""
+    return frame(spark, schema, inputs).coalesce(1).select(expression).toArrow().column(0).to_pylist()
 
 
 def _sort_key(row: tuple) -> tuple:
