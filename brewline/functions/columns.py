@@ -23,6 +23,12 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def six_decimals(value: Column) -> Column:
+    """``value`` with float noise below a millionth removed. Far cheaper than ``round``, which goes through text."""
+    # Adding zero turns -0.0 into 0.0.
+    return F.rint(value * 1e6) / 1e6 + 0.0
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

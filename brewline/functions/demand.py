@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from brewline.functions.calendar import MONTH_SEASONS, day_of_week, months_since
-from brewline.functions.columns import Value, as_column, clamp
+from brewline.functions.columns import Value, as_column, clamp, six_decimals
 
 # The planners' default settings. Weekday weights run from Monday to Sunday.
 WEEKDAY_WEIGHTS = [0.95, 1.00, 1.05, 1.05, 1.10, 1.20, 1.10]
@@ -93,4 +93,4 @@ def planned_volume(base: Value, factor: Value, scale: float = VOLUME_SCALE) -> C
 
     Six decimals are kept before the cut, so that 8.999999999 from float noise still plans 9.
     """
-    return F.round(as_column(base) * as_column(factor) * scale, 6).try_cast("int")
+    return six_decimals(as_column(base) * as_column(factor) * scale).try_cast("int")

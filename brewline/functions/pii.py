@@ -31,22 +31,25 @@ class PiiKind:
 
 
 _MAILBOX = r"[A-Za-z0-9._%+-]"
+# Looking for the digit first spares the slower look back at nearly every position.
+_NUMBER_START = rf"(?=\d){WORD_START}"
+_AREA_CODE = rf"(?:\(\d{{3}}\) |{WORD_START}\d{{3}}-)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 # An address is tried only where a run of mailbox characters or the previous match ends, which
 # finds the same addresses as trying everywhere but takes linear time on long runs.
 EMAIL = PiiKind("email", "emails", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}", "@")
-CARD = PiiKind("card", "cards", rf"{WORD_START}\d{{4}}(?:[ -]?\d{{4}}){{3}}{WORD_END}")
-SSN = PiiKind("ssn", "ssns", rf"{WORD_START}\d{{3}}-\d{{2}}-\d{{4}}{WORD_END}", "-")
-PHONE = PiiKind("phone", "phones", rf"(?:\+\d )?(?:\(\d{{3}}\) |{WORD_START}\d{{3}}-)\d{{3}}-\d{{4}}{WORD_END}", "-")
-IP = PiiKind("ip", "ips", rf"{WORD_START}(?:{_OCTET}\.){{3}}{_OCTET}{WORD_END}", ".")
+CARD = PiiKind("card", "cards", rf"{_NUMBER_START}\d{{4}}(?:[ -]?\d{{4}}){{3}}{WORD_END}")
+SSN = PiiKind("ssn", "ssns", rf"{_NUMBER_START}\d{{3}}-\d{{2}}-\d{{4}}{WORD_END}", "-")
+PHONE = PiiKind("phone", "phones", rf"(?=[+(\d])(?:\+\d )?{_AREA_CODE}\d{{3}}-\d{{4}}{WORD_END}", "-")
+IP = PiiKind("ip", "ips", rf"{_NUMBER_START}(?:{_OCTET}\.){{3}}{_OCTET}{WORD_END}", ".")
 
 PII_KINDS = (EMAIL, CARD, SSN, PHONE, IP)
 
 # A house number, up to three capitalized words and a kind of street. Less exact than the five above.
 _STREET = "Street|St|Avenue|Ave|Boulevard|Blvd|Road|Rd|Lane|Ln|Drive|Dr|Court|Ct|Place|Pl|Way"
 ADDRESS = PiiKind(
-    "address", "addresses", rf"{WORD_START}\d{{1,5}}(?: [\p{{Lu}}\d]\S*+){{1,3}} (?:{_STREET}){WORD_END}"
+    "address", "addresses", rf"{_NUMBER_START}\d{{1,5}}(?: [\p{{Lu}}\d]\S*+){{1,3}} (?:{_STREET}){WORD_END}"
 )
 
 

@@ -15,9 +15,10 @@ from brewline.sources.schemas import DIM_DATE
 
 
 def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
-    """One ``date`` per day from ``start`` to ``end``, both included."""
+    """One ``date`` per day from ``start_date`` to ``end_date``, both included."""
     offsets = spark.range(max((end - start).days + 1, 0))
-    return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
+    day = F.date_add(F.lit(start), F.col("id").cast("int"))
+    return offsets.select(F.lit(start).alias("start_date"), F.lit(end).alias("end_date"), day.alias("date"))
 
 
 def is_active(day: Value, start: Value = None, end: Value = None) -> Column:

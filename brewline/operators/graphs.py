@@ -1,12 +1,20 @@
 """Following links: paths up a forest of any depth, and components of small graphs."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.operators.frames import union_feeds
+from brewline.operators.joins import lookup_join
 from brewline.sources.scratch import snapshot
 
+# What a node knows of its way up: the highest ancestor reached (null at the end of the way), the
+# steps to it, the root's value once that is reached, and the value of the last node below the root.
+PATH = ["_above", "_steps", "_root", "_branch"]
+
 
 def paths_to_roots(nodes: DataFrame, tree: str, node: str, parent: str, of_root: str, of_branch: str) -> DataFrame:
     """Add each node's ``depth``, its root's ``of_root`` and the ``of_branch`` of its ancestor at depth 1.
@@ -15,11 +23,12 @@ def paths_to_roots(nodes: DataFrame, tree: str, node: str, parent: str, of_root:
     where the way up meets a missing parent or a cycle. ``nodes`` has one row per tree and node, a
     null ``parent`` marks a root, and ``of_branch`` is never null.
 
-    Every pass lets each unfinished node jump to its ancestor's ancestor, which doubles the distance
-    covered, so the passes grow with the logarithm of the depth. They are joins on single nodes:
-    a tree may be far larger than one task could hold.
+    Each pass lets every unfinished node jump to its ancestor's ancestor, which doubles the distance
+    covered, so the passes grow with the logarithm of the depth. Neighbouring nodes first jump within
+    their own batch of rows, which settles ordinary trees at once. The remaining passes are joins on
+    single nodes, so a tree may be far larger than one task could hold.
     """
-    is_root = F.col(parent).isNull()
+    is_root, finished = F.col(parent).isNull(), F.col("_above").isNull()
     first_step = {
         "_above": F.col(parent),
         "_steps": F.when(is_root, 0).otherwise(1).cast("bigint"),
@@ -29,25 +38,27 @@ def paths_to_roots(nodes: DataFrame, tree: str, node: str, parent: str, of_root:
     # A node whose ancestor is missing gets null steps, which it passes on to all below it.
     jump = {
         "_above": F.col("_up._above"),
-        "_steps": F.col("_steps") + F.col("_up._steps"),
+        "_steps": F.try_add("_steps", "_up._steps"),
         "_root": F.col("_up._root"),
         "_branch": F.coalesce("_up._branch", "_branch"),
     }
-    finished = F.col("_above").isNull()
 
-    done: list[DataFrame] = []
-    latest = nodes.withColumns(first_step)
+    def jump_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_jump_within(batch, tree, node) for batch in batches)
+
+    neighbours = nodes.repartitionByRange(tree, node).sortWithinPartitions(tree, node).withColumns(first_step)
+    latest, done = neighbours.mapInArrow(jump_locally, neighbours.schema), []
     while True:
         latest = snapshot(latest)
         in_pass, unfinished = latest.agg(F.count("*"), F.count("_above")).first()
-        # A pass that finishes no node leaves only those in or below a cycle.
+        # A pass that finishes no node leaves only those that can never reach a root.
         if unfinished in (0, in_pass):
             break
-        ancestors = union_feeds([*done, latest]).select(
-            tree, F.col(node).alias("_above"), F.struct(*first_step).alias("_up")
-        )
+        pending = latest.where(~finished)
+        known = union_feeds([*done, latest]).select(tree, F.col(node).alias("_above"), F.struct(*PATH).alias("_up"))
+        ancestors = known.join(pending.select(tree, "_above").distinct(), [tree, "_above"], "left_semi")
         done.append(latest.where(finished))
-        latest = latest.where(~finished).join(ancestors, [tree, "_above"], "left").withColumns(jump).drop("_up")
+        latest = lookup_join(pending, ancestors, [tree, "_above"]).withColumns(jump).drop("_up")
 
     rooted = finished & F.col("_steps").isNotNull()
     return union_feeds([*done, latest]).select(
@@ -58,6 +69,21 @@ def paths_to_roots(nodes: DataFrame, tree: str, node: str, parent: str, of_root:
     )
 
 
+def _jump_within(batch: pa.RecordBatch, tree: str, node: str) -> pa.RecordBatch:
+    """Take every node of a batch as far up as the batch's own rows lead."""
+    path = {name: batch[name] for name in PATH}
+    for _ in range(batch.num_rows.bit_length()):
+        row = pc.index_in(path["_above"], batch[node])
+        found = pc.equal(batch[tree].take(row), batch[tree]).fill_null(False)
+        if not found.true_count:
+            break
+        up = {name: values.take(row) for name, values in path.items()}
+        up["_steps"] = pc.add(up["_steps"], path["_steps"])
+        up["_branch"] = pc.coalesce(up["_branch"], path["_branch"])
+        path = {name: pc.if_else(found, up[name], path[name]) for name in PATH}
+    return pa.record_batch({name: path.get(name, batch[name]) for name in batch.schema.names})
+
+
 def _label_components(nodes: list[int], links: list[list[int]]) -> list[int]:
     """The lowest node of each node's component, by union-find."""
     leader = {node: node for node in nodes}

@@ -24,7 +24,7 @@ def with_probability(examples: DataFrame, rows: DataFrame, name: str, penalty: f
     Without examples of both outcomes there is nothing to tell apart, and every row gets the
     smoothed share of positive examples.
     """
-    examples = checkpoint(examples.select("features", F.col("label").cast("double")))
+    examples = checkpoint(examples.select("features", F.col("label").cast("double")).hint("rebalance"))
     total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positive in (0, total):
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
@@ -42,7 +42,7 @@ def likeliest_labels(examples: DataFrame, texts: DataFrame, key: str, smoothing:
     The model is a table of counts that is joined to the texts, so the vocabulary and the labels
     may be of any size. A text that shares no token with any example gets no row.
     """
-    uses = examples.select("label", F.posexplode("tokens").alias("place", "token"))
+    uses = examples.select("label", F.posexplode_outer("tokens").alias("place", "token")).dropna()
     counts = checkpoint(
         uses.groupBy("label", "token").agg(F.count("*").alias("uses"), F.count_if(F.col("place") == 0).alias("opens"))
     )
@@ -50,7 +50,7 @@ def likeliest_labels(examples: DataFrame, texts: DataFrame, key: str, smoothing:
     vocabulary = counts.select("token").distinct()
 
     # Scoring every token as unseen, then crediting those a label did see, keeps the join sparse.
-    tokens = texts.select(key, F.explode("tokens").alias("token"))
+    tokens = texts.select(key, F.explode_outer("tokens").alias("token"))
     known = lookup_join(tokens, vocabulary, "token", "left_semi").groupBy(key).agg(F.count("*").alias("known"))
     credits = lookup_join(tokens, counts, "token", "inner").groupBy(key, "label")
     credits = credits.agg(F.sum(F.log1p(F.col("uses") / smoothing)).alias("credit"))
@@ -72,8 +72,8 @@ def spelling_scores(examples: DataFrame, candidates: DataFrame, labels: Sequence
     gram = F.explode(letter_trigrams("text")).alias("gram")
     spelled = union_feeds([examples.select("label", "text").distinct(), candidates])
     per_label = F.array(*[F.count_if(F.col("label") == label) for label in labels])
-    counts = spelled.select("label", "uses", gram).groupBy("gram").agg(per_label.alias("seen"), F.sum("uses").alias("uses"))
-    counts = checkpoint(counts)
+    grams = spelled.select("label", "uses", gram)
+    counts = checkpoint(grams.groupBy("gram").agg(per_label.alias("seen"), F.sum("uses").alias("uses")))
 
     places, seen = range(len(labels)), F.col("seen")
     scales = counts.agg(F.array(*[F.try_divide(F.sum("uses"), F.sum(seen[at])) for at in places])).scalar()

@@ -1,20 +1,21 @@
 """Named dimensions and measures over a star schema, answered at any grain.
 
 A view only assembles ordinary joins and aggregates. Measures are formulas over sums, which lets
-the facts be summed before they meet any dimension table that grows: such a join then sees one row
-per key and group instead of every fact row, and a dominant key is already collapsed.
+the facts be summed before they meet a dimension table that is too large to broadcast. That join
+then shuffles one row per key and group instead of every fact, and a dominant key is already collapsed.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.operators.frames import union_labelled
-from brewline.operators.joins import lookup_join
+from brewline.operators.joins import fits_broadcast, lookup_join
 
 # The amount that every view has: 1 for each fact row.
 ROW_COUNT = "_rows"
@@ -86,9 +87,9 @@ class Lookup:
     """A dimension table with one row per ``key``.
 
     A ``required`` lookup drops the facts that it does not match; others leave nulls and are joined
-    only when a query needs them. One that ``grows`` with the business is joined after the facts
-    were summed. ``amounts`` are computed after the join, so for a growing lookup they must be
-    linear in the amounts before it.
+    only when a query needs them. One that ``grows`` with the business is joined to summed facts
+    once it is too large to broadcast. ``amounts`` are computed after the join, so for a growing
+    lookup they must be linear in the amounts before it.
     """
 
     table: DataFrame
@@ -101,9 +102,13 @@ class Lookup:
     def attributes(self) -> set[str]:
         return set(self.table.columns) - {self.key}
 
+    @cached_property
+    def is_large(self) -> bool:
+        return self.grows and not fits_broadcast(self.table)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         joined = lookup_join(rows, self.table, self.key, "inner" if self.required else "left")
-        return joined.withColumns(dict(self.amounts))
+        return joined.withColumns(dict(self.amounts)) if self.amounts else joined
 
 
 def _test(value: Column, wanted: Any) -> Column:
@@ -153,17 +158,12 @@ class MetricView:
     def during(self, first: date, last: date) -> "MetricView":
         """This view over the facts dated from ``first`` to ``last``, both included.
 
-        The period's range of date keys reaches the scan, which skips files that lie outside it.
+        The period's date keys, one per day, reach the scan, which skips the files that hold none.
         """
         calendar = self._calendar()
         days = calendar.table.where(F.col(self.time).between(first, last))
-        low, high = (days.agg(bound(calendar.key)).scalar() for bound in (F.min, F.max))
-        narrowed = replace(calendar, table=days, required=True)
-        return replace(
-            self,
-            facts=self.facts.where(F.col(calendar.key).between(low, high)),
-            lookups=tuple(narrowed if lookup is calendar else lookup for lookup in self.lookups),
-        )
+        keys = [row[0] for row in days.select(calendar.key).collect()]
+        return replace(self, facts=self.facts.where(F.col(calendar.key).isin(keys)))
 
     def star_join(self, dimensions: Sequence[str] | None = None, amounts: Sequence[str] | None = None) -> DataFrame:
         """One row per fact with the named dimensions and amounts; by default all of them."""
@@ -201,7 +201,7 @@ class MetricView:
     ) -> DataFrame:
         """Additive measures at several named grains in one result, with nulls outside each ``grain``.
 
-        Grains that need the same growing lookups are rolled up from one pass over the facts.
+        Grains that need the same large lookups are rolled up from one pass over the facts.
         """
         wanted = [self.measure(name) for name in measures]
         if any(isinstance(total, Trailing) for measure in wanted for total in measure.inputs):
@@ -209,8 +209,8 @@ class MetricView:
         groups = {grain: [self.dimension(name) for name in names] for grain, names in grains.items()}
         passes: dict[tuple[str, ...], list[str]] = {}
         for grain, chosen in groups.items():
-            growing = tuple(lookup.key for lookup in self._lookups_for(chosen) if lookup.grows)
-            passes.setdefault(growing, []).append(grain)
+            large = tuple(lookup.key for lookup in self._lookups_for(chosen) if lookup.is_large)
+            passes.setdefault(large, []).append(grain)
 
         results = {}
         for shared in passes.values():
@@ -248,21 +248,21 @@ class MetricView:
         filters = {self.dimension(name): wanted for name, wanted in (where or {}).items()}
         used = [*groups, *filters]
         lookups = self._lookups_for(used)
-        growing = [lookup for lookup in lookups if lookup.grows]
+        large = [lookup for lookup in lookups if lookup.is_large]
 
         rows = self.facts.withColumn(ROW_COUNT, F.lit(1))
         for lookup in lookups:
-            if not lookup.grows:
+            if not lookup.is_large:
                 rows = lookup.attach(rows)
         at_hand = set(rows.columns)
         early = [d for d in used if d.columns <= at_hand]
         late = [d for d in used if d not in early]
         rows = self._settle(rows, early, filters)
 
-        if growing:
+        if large:
             carried = {d.name for d in early if d in groups}.union(*(d.columns & at_hand for d in late))
-            rows = self._sum(rows, sorted(carried | {lookup.key for lookup in growing}))
-            for lookup in growing:
+            rows = self._sum(rows, sorted(carried | {lookup.key for lookup in large}))
+            for lookup in large:
                 rows = lookup.attach(rows)
             rows = self._settle(rows, late, filters)
         return self._sum(rows, [d.name for d in groups])

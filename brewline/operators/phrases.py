@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from brewline.functions.columns import Value, let
 from brewline.functions.text import ascii_lower, matches
+from brewline.operators.frames import evaluate_once
 from brewline.operators.joins import lookup_join
 
 WORD = r"[\p{L}\p{Nd}]+"
@@ -34,25 +35,25 @@ def find_phrases(texts: DataFrame, key: str, text: str, phrases: DataFrame) -> D
     """
     listed = phrases.select(ascii_lower(F.trim("phrase")).alias("phrase")).where("phrase != ''").distinct()
     pieces = tokens("phrase")
-    openings = listed.select(pieces[0].alias("_token"), F.size(pieces).alias("length")).distinct()
+    openings = listed.select(F.lower(pieces[0]).alias("_opening"), F.size(pieces).alias("length")).distinct()
 
     # Each token travels with the token before it and as many after it as the longest phrase needs.
     padded = texts.select(
         key,
-        tokens(F.concat(F.lit(" "), ascii_lower(text), F.lit(" "))).alias("_tokens"),
+        tokens(F.concat(F.lit(" "), text, F.lit(" "))).alias("_tokens"),
         openings.agg(F.max("length") + 2).scalar().alias("_reach"),
     )
+    context, length = F.col("_context"), F.col("length")
     starts = (
-        padded.select("*", F.posexplode("_tokens").alias("start", "_token"))
+        padded.select("*", F.posexplode_outer("_tokens").alias("start", "_token"))
         .where(F.col("_token") != " ")
-        .select(key, "start", "_token", F.slice("_tokens", F.col("start"), F.col("_reach")).alias("_context"))
+        .withColumns({"_opening": F.lower("_token"), "_context": F.slice("_tokens", "start", "_reach")})
     )
 
-    context, length = F.col("_context"), F.col("length")
     stands_alone = ~F.concat(context[0], F.get(context, length + 1)).rlike(WORD)
-    stretches = lookup_join(starts, openings, "_token", "inner").where(stands_alone)
-    candidates = stretches.select(key, _joined(context, 2, length).alias("phrase"), "start", "length")
-    return lookup_join(candidates, listed, "phrase", "left_semi").select(*candidates.columns)
+    stretch = F.when(stands_alone, ascii_lower(_joined(context, 2, length)))
+    candidates = evaluate_once(lookup_join(starts, openings, "_opening", "inner"), "phrase", stretch)
+    return lookup_join(candidates, listed, "phrase", "left_semi").select(key, "phrase", "start", "length")
 
 
 def replace_spans(texts: DataFrame, key: str, text: str, spans: DataFrame, tag: str, count: str) -> DataFrame:

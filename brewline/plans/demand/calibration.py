@@ -74,8 +74,8 @@ def fit_demand_factors(fact: DataFrame, stores: DataFrame, dates: DataFrame) ->
         F.unix_date(F.greatest("open_date", F.lit(first_sale))).alias("first"),
         F.unix_date(F.least("close_date", F.lit(last_sale))).alias("last"),
     ).where(F.col("first") <= F.col("last"))
-    counted = sold.where(trading).join(spans, "store_key").where(F.unix_date("date").between(spans["first"], spans["last"]))
-    totals = checkpoint(_level_totals(counted))
+    while_open = F.unix_date("date").between(F.col("first"), F.col("last"))
+    totals = checkpoint(_level_totals(sold.join(spans, "store_key").where(trading & while_open)))
 
     store_totals = totals.where(F.col("kind") == "store").drop("kind")
     store_lines = spans.withColumn("level", F.col("store_key").cast("string")).join(store_totals, "level", "left")

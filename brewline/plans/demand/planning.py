@@ -68,15 +68,31 @@ def drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(*factor_columns())
 
 
-def plan_days(
-    stores: DataFrame, dates: DataFrame, factors: Sequence[str] = PLAN_FACTORS, scale: float = demand.VOLUME_SCALE
-) -> DataFrame:
-    """``store_days`` with ``total_factor`` and ``planned_lines``.
+def planned_lines(factors: Sequence[str]) -> Column:
+    """The lines planned for a store day under some of its factors."""
+    return demand.planned_volume("base_volume", demand.combine_factors(factors))
 
-    For a what-if plan, leave factors out or add ``noise_factor``.
-    """
+
+def plan_days(stores: DataFrame, dates: DataFrame, factors: Sequence[str] = PLAN_FACTORS) -> DataFrame:
+    """``store_days`` with ``total_factor`` and ``planned_lines``."""
     days = demand_factors(stores, dates).withColumn("total_factor", demand.combine_factors(factors))
-    return drop_helpers(days.withColumn("planned_lines", demand.planned_volume("base_volume", "total_factor", scale)))
+    return drop_helpers(days.withColumn("planned_lines", planned_lines(["total_factor"])))
+
+
+def what_if_plans(stores: DataFrame, dates: DataFrame, without: str) -> DataFrame:
+    """Planned lines per store and year: as planned, with the noise factor, and without one factor.
+
+    Each day is cut to whole lines, so neither variant can be worked out from the plan's totals.
+    """
+    if without not in PLAN_FACTORS:
+        raise ValueError(f"unknown factor {without!r}; choose from {', '.join(PLAN_FACTORS)}")
+    variants = {
+        "planned_lines": PLAN_FACTORS,
+        "lines_with_noise": [*PLAN_FACTORS, "noise_factor"],
+        "lines_without_factor": [factor for factor in PLAN_FACTORS if factor != without],
+    }
+    years = demand_factors(stores, dates).groupBy("store_key", F.col("year").alias("date_year"))
+    return years.agg(*[F.sum(planned_lines(factors)).alias(name) for name, factors in variants.items()])
 
 
 def plan_versus_actual(stores: DataFrame, dates: DataFrame, fact: DataFrame) -> DataFrame:

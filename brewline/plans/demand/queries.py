@@ -60,6 +60,11 @@ def demand_plan(spark: SparkSession, data_dir: str, location: str | None = None)
     return Warehouse.at(spark, location).materialize("planning", "demand_plan", plan)
 
 
+def what_if_demand_plan(spark: SparkSession, data_dir: str, without: str = "shock_factor") -> DataFrame:
+    """Each store's yearly plan beside one with daily noise and one with a factor left out."""
+    return planning.what_if_plans(*read_inputs(spark, data_dir, "dim_store", "dim_date"), without)
+
+
 def plan_versus_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's planned and sold lines, month by month."""
     return planning.plan_versus_actual(*read_inputs(spark, data_dir, "dim_store", "dim_date", "fact_coffee_sales"))

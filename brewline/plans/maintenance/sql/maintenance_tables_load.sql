@@ -1,26 +1,13 @@
-WITH profile(table_name, column_name, data_type, row_count, null_count) AS (
-    SELECT 'machines', 'machine_id', 'string', count(*), count(*) - count(machine_id) FROM machines
-    UNION ALL SELECT 'machines', 'location_name', 'string', count(*), count(*) - count(location_name) FROM machines
-    UNION ALL SELECT 'machines', 'machine_model', 'string', count(*), count(*) - count(machine_model) FROM machines
-    UNION ALL SELECT 'machines', 'manufacturer', 'string', count(*), count(*) - count(manufacturer) FROM machines
-    UNION ALL SELECT 'machines', 'install_date', 'date', count(*), count(*) - count(install_date) FROM machines
-    UNION ALL SELECT 'machines', 'last_service', 'date', count(*), count(*) - count(last_service) FROM machines
-    UNION ALL SELECT 'machines', 'status', 'string', count(*), count(*) - count(status) FROM machines
-    UNION ALL SELECT 'fault_events', 'event_id', 'string', count(*), count(*) - count(event_id) FROM fault_events
-    UNION ALL SELECT 'fault_events', 'machine_id', 'string', count(*), count(*) - count(machine_id) FROM fault_events
-    UNION ALL SELECT 'fault_events', 'event_ts', 'timestamp', count(*), count(*) - count(event_ts) FROM fault_events
-    UNION ALL SELECT 'fault_events', 'fault_code', 'string', count(*), count(*) - count(fault_code) FROM fault_events
-    UNION ALL SELECT 'fault_events', 'fault_desc', 'string', count(*), count(*) - count(fault_desc) FROM fault_events
-    UNION ALL SELECT 'fault_events', 'severity', 'string', count(*), count(*) - count(severity) FROM fault_events
-    UNION ALL SELECT 'fault_events', 'resolved', 'boolean', count(*), count(*) - count(resolved) FROM fault_events
-    UNION ALL SELECT 'fault_events', 'resolved_ts', 'timestamp', count(*), count(*) - count(resolved_ts) FROM fault_events
-    UNION ALL SELECT 'fault_events', 'technician_id', 'string', count(*), count(*) - count(technician_id) FROM fault_events
-    UNION ALL SELECT 'service_orders', 'order_id', 'string', count(*), count(*) - count(order_id) FROM service_orders
-    UNION ALL SELECT 'service_orders', 'machine_id', 'string', count(*), count(*) - count(machine_id) FROM service_orders
-    UNION ALL SELECT 'service_orders', 'created_ts', 'timestamp', count(*), count(*) - count(created_ts) FROM service_orders
-    UNION ALL SELECT 'service_orders', 'fault_code', 'string', count(*), count(*) - count(fault_code) FROM service_orders
-    UNION ALL SELECT 'service_orders', 'part_id', 'string', count(*), count(*) - count(part_id) FROM service_orders
-    UNION ALL SELECT 'service_orders', 'technician_notes', 'string', count(*), count(*) - count(technician_notes) FROM service_orders
-    UNION ALL SELECT 'service_orders', 'status', 'string', count(*), count(*) - count(status) FROM service_orders
+WITH filled AS (
+    FROM (SELECT 'machines' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM machines)
+    UNION ALL BY NAME
+    FROM (SELECT 'fault_events' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM fault_events)
+    UNION ALL BY NAME
+    FROM (SELECT 'service_orders' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM service_orders)
 )
-SELECT * FROM profile
+SELECT table_name, column_name,
+       CASE WHEN column_name IN ('install_date', 'last_service') THEN 'date'
+            WHEN column_name IN ('event_ts', 'resolved_ts', 'created_ts') THEN 'timestamp'
+            WHEN column_name = 'resolved' THEN 'boolean' ELSE 'string' END AS data_type,
+       row_count, row_count - with_value AS null_count
+FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE with_value)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from brewline.operators.frames import union_labelled
 from brewline.operators.joins import flag_matches
 from brewline.operators.rules import count_violations
-from brewline.sources.schemas import INPUT_SCHEMAS
-from brewline.sources.tables import Table
-from brewline.sources.warehouse import Warehouse, load_table
+from brewline.sources.schemas import FAULT_EVENTS, MACHINES, SERVICE_ORDERS
+from brewline.sources.tables import Table, conform
+from brewline.sources.warehouse import Warehouse
 
 LAYER = "coffee_maintenance"
 
@@ -29,33 +29,39 @@ COLUMN_COMMENTS = {
 }
 
 
-def create_table(warehouse: Warehouse, name: str) -> Table:
-    """One of the three maintenance tables, created empty if it is absent."""
-    table = warehouse.table(LAYER, name, INPUT_SCHEMAS[name])
+def _declare(warehouse: Warehouse, name: str, table: Table) -> Table:
     warehouse.register(LAYER, name, table, TABLE_COMMENTS[name], COLUMN_COMMENTS[name])
     return table
 
 
-def load_maintenance(warehouse: Warehouse, machines: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
-    """Replace the machines and the fault log, and return all three tables.
-
-    If either source is refused, both tables keep their rows. Orders are never touched.
-    """
-    tables = {name: create_table(warehouse, name) for name in TABLE_COMMENTS}
-    events = tables["fault_events"].conform(events)
-    load_table(tables["machines"], machines, not_null=["machine_id"])
-    load_table(tables["fault_events"], events)
-    return {name: warehouse.read(LAYER, name) for name in tables}
+def order_table(warehouse: Warehouse) -> Table:
+    """The service orders, created empty if they are absent. They are only ever appended to."""
+    return _declare(warehouse, "service_orders", warehouse.table(LAYER, "service_orders", SERVICE_ORDERS))
 
 
 def seed_orders(warehouse: Warehouse, placed: DataFrame) -> Table:
     """The service-order table, filled with the orders already placed if it is still empty."""
-    table = create_table(warehouse, "service_orders")
+    table = order_table(warehouse)
     if table.read().isEmpty():
         table.append(placed)
     return table
 
 
+def load_maintenance(warehouse: Warehouse, machines: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
+    """Create the three tables if absent, replace the machines and the fault log, and return all three.
+
+    If either source is refused, both tables keep their rows. Orders are never touched.
+    """
+    for name, schema in {"machines": MACHINES, "fault_events": FAULT_EVENTS}.items():
+        _declare(warehouse, name, warehouse.swapped_table(LAYER, name, schema).stored())
+    events = conform(events, FAULT_EVENTS)
+    return {
+        "machines": warehouse.load_table(LAYER, "machines", machines, not_null=["machine_id"]),
+        "fault_events": warehouse.load_table(LAYER, "fault_events", events),
+        "service_orders": order_table(warehouse).read(),
+    }
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """Each column's name, type, row count and number of nulls, in one pass."""
     columns = [

@@ -53,6 +53,16 @@ def recurring_complaints(reports: DataFrame, topic: str, min_count: int = 2) ->
     return per_machine.where(F.col("complaints") >= min_count)
 
 
+def parts_to_bring(reports: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each part that a machine's latest report recommends, and when it was last ordered for that machine."""
+    latest = F.max(F.struct("report_day", "source_file", "recommended_parts")).alias("latest")
+    parts = F.explode(F.split("latest.recommended_parts", ",")).alias("part_id")
+    per_machine = reports.dropna(subset="machine_id").groupBy("machine_id").agg(latest)
+    advised = per_machine.select("machine_id", parts, "latest.source_file", "latest.report_day")
+    ordered = orders.groupBy("machine_id", "part_id").agg(F.max("created_ts").alias("last_ordered_ts"))
+    return advised.join(ordered, ["machine_id", "part_id"], "left")
+
+
 def match_events(reports: DataFrame, machines: DataFrame, events: DataFrame, days: int = 7) -> DataFrame:
     """Each report with the latest fault of its machine and code on its day or the ``days`` before.
 

@@ -64,4 +64,5 @@ def extract_from_prose(texts: DataFrame) -> DataFrame:
         F.max(F.when(F.col("field") == name, F.struct("score", "text")))["text"].alias(name) for name in LEARNED_FIELDS
     ]
     dated = letters.select("source_file", written_date("raw_text", "modification_time").alias("report_date"))
-    return dated.join(fitting.groupBy("source_file").agg(*best), "source_file", "left").select("source_file", *FIELD_NAMES)
+    values = fitting.groupBy("source_file").agg(*best)
+    return dated.join(values, "source_file", "left").select("source_file", *FIELD_NAMES)

@@ -74,6 +74,12 @@ def latest_report_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.latest_report(_reports(spark, data_dir))
 
 
+def latest_recommended_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to bring to each machine: the parts its latest report recommends, and whether they were ordered."""
+    reports = extraction.extract_fields(_reports(spark, data_dir), fields=REPAIR_FIELDS)
+    return analysis.parts_to_bring(reports, read_input(spark, data_dir, "service_orders"))
+
+
 def recurring_reported_faults(spark: SparkSession, data_dir: str, topic: str = "pressure") -> DataFrame:
     """The machines with recurring complaints on a topic."""
     return analysis.recurring_complaints(_reports(spark, data_dir), topic)

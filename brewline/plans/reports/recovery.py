@@ -27,7 +27,8 @@ IMAGE = r"/Subtype\s*/Image"
 STRING = r"\((?:[^()\\]++|\\.|\((?:[^()\\]++|\\.)*+\))*+\)|<[\s\p{XDigit}]*+>"
 NUMBER = r"[-+]?(?:\d++\.?\d*+|\.\d++)"
 # Any operands followed by the name of an operator. The data of an inline image is passed over.
-OPERATION = rf"(?s)(?:/\w++|[\d\s\[\]])*+ID\s.*?(?:\sEI\b|\z)|(?:{STRING}|{NUMBER}|/[^\s/(<\[]*+|[\s\[\]])*+(?:[A-Za-z]++\*?|['\"])?"
+IMAGE_DATA = r"(?:/\w++|[\d\s\[\]])*+ID\s.*?(?:\sEI\b|\z)"
+OPERATION = rf"(?s){IMAGE_DATA}|(?:{STRING}|{NUMBER}|/[^\s/(<\[]*+|[\s\[\]])*+(?:[A-Za-z]++\*?|['\"])?"
 OPERATOR_NAME = r"[A-Za-z]++\*?\z|['\"]\z"
 SHOWS_TEXT = ["Tj", "TJ", "'", '"']
 STARTS_LINE = ["T*", "'", '"']
@@ -99,7 +100,8 @@ def _string_text(string: Column) -> Column:
         is_utf16 = F.hex(data).rlike(r"\AFEFF(?:D[89AB]..D[C-F]..|(?!D[89A-F])....)*+\z")
         return F.when(is_utf16, F.decode(data, "UTF-16")).otherwise(F.decode(data, LATIN_1))
 
-    return let(raw, decoded)
+    is_plain = string.startswith("(") & ~string.contains("\\") & ~string.startswith("(\xfe\xff")
+    return F.when(is_plain, body).otherwise(let(raw, decoded))
 
 
 def _placed_marks(streams: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def _placed_marks(streams: DataFrame) -> DataFrame:
 
     operations = (
         streams.select("*", F.posexplode_outer(matches("program", OPERATION)).alias("step", "operation"))
-        .withColumn("operator", F.regexp_extract("operation", OPERATOR_NAME, 0))
+        .withColumn("operator", F.regexp_extract(F.right("operation", F.lit(3)), OPERATOR_NAME, 0))
         .where(name.isin(*SHOWS_TEXT, *STARTS_LINE, *SETS_STATE, "BI") | (F.zeroifnull("step") == 0))
     )
     shown = F.array_join(F.transform(matches("operation", f"(?s){STRING}"), _string_text), "")

@@ -153,8 +153,10 @@ def top_store_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_store(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The most profitable products of every store."""
     view = _view(spark, data_dir)
-    best = questions.top_by_measure(view, "profit", ["product_key", "product_name"], k, within=["store_key"])
-    return best.select("store_key", F.col("rank").alias("profit_rank"), "product_key", "product_name", questions.PROFIT)
+    best = questions.top_by_measure(view, "profit", ["product_key"], k, within=["store_key"])
+    products = read_input(spark, data_dir, "dim_product")
+    named = best.withColumnRenamed("rank", "profit_rank").join(products, "product_key")
+    return named.select("store_key", "profit_rank", "product_key", "product_name", questions.PROFIT)
 
 
 def pandemic_period_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,8 +80,8 @@ def evaluation_set(spans: DataFrame, assessments: DataFrame) -> DataFrame:
     votes = sum(options)
     points = sum(score * count for score, count in enumerate(options, start=1))
     yes, no = F.col("grounded_yes"), F.col("grounded_no")
-    exchanges = trace_roots(spans).select("trace_id", F.col("input").alias("request"), F.col("output").alias("response"))
-    return exchanges.dropna().join(vote_counts(assessments).where(votes > 0), "trace_id").select(
+    exchanges = trace_roots(spans).selectExpr("trace_id", "input AS request", "output AS response").dropna()
+    return exchanges.join(vote_counts(assessments).where(votes > 0), "trace_id").select(
         *exchanges.columns,
         votes.alias("quality_votes"),
         (points / votes).alias("mean_quality"),

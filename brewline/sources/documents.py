@@ -69,22 +69,11 @@ def skipped_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> Da
 
     def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _open_folder(uri)
-        names = [
-            entry.base_name
-            for entry in store.get_file_info(fs.FileSelector(folder))
-            if entry.is_file and (entry.size == 0 or entry.base_name.startswith(("_", ".")))
-        ]
-        matching = [name for name in names if fnmatch.fnmatchcase(name, glob)]
-        yield pa.record_batch({"source_file": pa.array(matching, pa.string())})
-
-    @F.arrow_udf("binary")
-    def read(names: pa.Array) -> pa.Array:
-        store, folder = _open_folder(uri)
-        contents = []
-        for name in names.to_pylist():
-            with store.open_input_file(f"{folder}/{name}") as file:
-                contents.append(file.read())
-        return pa.array(contents, pa.binary())
-
-    names = spark.range(1, numPartitions=1).mapInArrow(find, "source_file string").hint("rebalance")
-    return names.withColumns({"content": read("source_file"), "ingested_at": F.current_timestamp()})
+        for entry in store.get_file_info(fs.FileSelector(folder)):
+            is_skipped = entry.size == 0 or entry.base_name.startswith(("_", "."))
+            if entry.is_file and is_skipped and fnmatch.fnmatchcase(entry.base_name, glob):
+                with store.open_input_file(entry.path) as file:
+                    yield pa.record_batch({"source_file": [entry.base_name], "content": [file.read()]})
+
+    skipped = spark.range(1, numPartitions=1).mapInArrow(find, "source_file string, content binary")
+    return skipped.withColumn("ingested_at", F.current_timestamp())

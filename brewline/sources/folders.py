@@ -7,8 +7,8 @@ class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -16,22 +16,20 @@ class Folder:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
 
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
     def create(self) -> None:
         """Create the folder and its parents if they are missing."""
         self._files.mkdirs(self._path)
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self._new_path(self._path, name))
+        return self._files.exists(self._hadoop.Path(self._path, name))
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file in the folder."""
-        self._files.create(self._new_path(self._path, name), True).close()
+        self._files.create(self._hadoop.Path(self._path, name), True).close()
 
-    def names(self) -> list[str]:
-        """Names of the direct children. Meant for folders with few of them."""
-        if not self.exists():
+    def numbers(self, prefix: str) -> list[int]:
+        """In ascending order, the numbers of the children named ``prefix`` plus a number."""
+        if not self._files.exists(self._path):
             return []
-        return [child.getPath().getName() for child in self._files.listStatus(self._path)]
+        children = self._files.listStatus(self._path, self._hadoop.GlobFilter(f"{prefix}[0-9]*"))
+        return sorted(int(child.getPath().getName().removeprefix(prefix)) for child in children)

@@ -17,6 +17,7 @@ from brewline.sources.folders import Folder
 from brewline.sources.schemas import DATE, struct
 
 PERIOD = "period"
+VERSION = "_VERSION-"
 
 
 @contextmanager
@@ -29,13 +30,20 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` in the column order of ``schema``; other columns or other types are refused."""
+    if sorted(df.dtypes) != sorted((field.name, field.dataType.simpleString()) for field in schema):
+        raise ValueError(f"the table holds {schema.simpleString()}, not {df.schema.simpleString()}")
+    return df.select(*schema.names)
+
+
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One row for each ``key`` of ``rows`` that ``stored`` lacks.
 
     The stored keys are first narrowed to those of ``rows``, so a small batch only scans the
     table's key column and never shuffles it.
     """
-    seen = stored.select(key).join(rows.select(key), key, "left_semi")
+    seen = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
     return rows.dropDuplicates([key]).join(seen, key, "left_anti")
 
 
@@ -54,30 +62,58 @@ class Table:
     def read(self) -> DataFrame:
         return read_files(self.spark, self.path, self.schema)
 
-    def conform(self, df: DataFrame) -> DataFrame:
-        """``df`` in the table's column order; other columns or other types are refused."""
-        wanted = sorted((field.name, field.dataType.simpleString()) for field in self.schema)
-        if sorted(df.dtypes) != wanted:
-            raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {df.schema.simpleString()}")
-        return df.select(*self.schema.names)
-
-    def replace(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> None:
-        """Replace all rows. ``cluster_by`` gives each file a narrow range that readers can skip."""
-        rows = self.conform(df)
-        if cluster_by:
-            rows = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        rows.write.mode("overwrite").parquet(self.path)
+    def overwrite(self, df: DataFrame) -> None:
+        conform(df, self.schema).write.mode("overwrite").parquet(self.path)
 
     def append(self, df: DataFrame) -> None:
-        self.conform(df).write.mode("append").parquet(self.path)
+        conform(df, self.schema).write.mode("append").parquet(self.path)
 
     def append_new(self, df: DataFrame, key: str) -> None:
         """Append one row per ``key`` that is not stored yet, so that a repeat adds nothing."""
         self.create()
-        with cached(self.conform(df)) as rows:
+        with cached(conform(df, self.schema)) as rows:
             self.append(unseen_rows(rows, self.read(), key))
 
 
+@dataclass(frozen=True)
+class SwappedTable:
+    """A table that is only ever replaced as a whole, in one of two folders that take turns.
+
+    An overwrite is not atomic, so the new rows go to the idle folder, which is then marked as the
+    newer version. Readers, and a run that fails halfway, keep the old rows until that moment.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def stored(self) -> Table:
+        """The folder with the current rows, which is empty until the first replacement."""
+        table = self._turn(self._version())
+        table.create()
+        return table
+
+    def read(self) -> DataFrame:
+        return self.stored().read()
+
+    def replace(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> Table:
+        """Replace all rows and return their folder. With ``cluster_by``, readers can skip most files."""
+        version = self._version() + 1
+        table = self._turn(version)
+        if cluster_by:
+            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        table.overwrite(df)
+        Folder(self.spark, table.path).mark(f"{VERSION}{version}")
+        return table
+
+    def _turn(self, version: int) -> Table:
+        return Table(self.spark, f"{self.path}/copy-{version % 2}", self.schema)
+
+    def _version(self) -> int:
+        folders = [Folder(self.spark, self._turn(turn).path) for turn in (0, 1)]
+        return max((version for folder in folders for version in folder.numbers(VERSION)), default=0)
+
+
 @dataclass(frozen=True)
 class PeriodTable:
     """A Parquet table with one folder per day or month, changed one period at a time.
@@ -122,7 +158,7 @@ class PeriodTable:
         self._publish_staged()
         with cached(changes.select(*self.schema.names)) as rows:
             merged = combine(self.read(self.periods_of(rows)), rows)
-            self._staged().replace(merged)
+            self._staged().overwrite(merged)
         Folder(self.spark, self._staged().path).mark("_STAGED")
         self._publish_staged()
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from brewline.sources.folders import Folder
 from brewline.sources.scratch import new_folder
-from brewline.sources.tables import PeriodTable, Table
+from brewline.sources.tables import PeriodTable, SwappedTable, Table, conform
 
 
 def _quoted(text: str) -> str:
@@ -49,6 +49,9 @@ class Warehouse:
     def table(self, layer: str, table: str, schema: StructType) -> Table:
         return Table(self.spark, self.path(layer, table), schema)
 
+    def swapped_table(self, layer: str, table: str, schema: StructType) -> SwappedTable:
+        return SwappedTable(self.spark, self.path(layer, table), schema)
+
     def period_table(self, layer: str, table: str, schema: StructType, period: Column) -> PeriodTable:
         return PeriodTable(self.spark, self.path(layer, table), schema, period)
 
@@ -86,20 +89,18 @@ class Warehouse:
 
     def materialize(self, layer: str, name: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace a stored query result and return it as stored."""
-        table = self.table(layer, name, df.schema)
-        table.replace(df, cluster_by)
-        self.register(layer, name, table)
-        return table.read()
-
+        stored = self.swapped_table(layer, name, df.schema).replace(df, cluster_by)
+        self.register(layer, name, stored)
+        return stored.read()
 
-def load_table(table: Table, df: DataFrame, not_null: Sequence[str] = ()) -> None:
-    """Replace the rows of a typed table.
+    def load_table(self, layer: str, name: str, df: DataFrame, not_null: Sequence[str] = ()) -> DataFrame:
+        """Replace the rows of a registered, typed table and return them as stored.
 
-    Parquet enforces no constraints, so the schema and the ``not_null`` columns are checked first.
-    A refused load keeps the old rows.
-    """
-    rows = table.conform(df)
-    for column in not_null:
-        if not rows.where(F.col(column).isNull()).isEmpty():
-            raise ValueError(f"{table.path} does not take rows with a null {column}")
-    table.replace(rows)
+        Parquet enforces no constraints, so the schema and the ``not_null`` columns are checked
+        first. A refused load keeps the old rows.
+        """
+        rows = conform(df, self.read(layer, name).schema)
+        for column in not_null:
+            if not rows.where(F.col(column).isNull()).isEmpty():
+                raise ValueError(f"{name} does not take rows with a null {column}")
+        return self.materialize(layer, name, rows)

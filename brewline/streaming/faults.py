@@ -11,7 +11,7 @@ from brewline.operators.ordering import rolling_counts
 from brewline.plans.maintenance.fleet import is_open
 from brewline.plans.maintenance.orders import create_service_orders
 from brewline.plans.maintenance.patterns import REPEAT_COUNT, REPEAT_SPAN, SERIES, timed_faults
-from brewline.plans.maintenance.tables import LAYER, create_table
+from brewline.plans.maintenance.tables import LAYER, order_table
 from brewline.sources.schemas import BIGINT, STRING, TIMESTAMP, struct
 from brewline.sources.tables import Table
 from brewline.sources.warehouse import Warehouse
@@ -74,7 +74,7 @@ def critical_fault_requests(events: DataFrame) -> DataFrame:
 
 def order_critical_repairs(events: DataFrame, warehouse: Warehouse, now: datetime) -> Table:
     """Write one pending order for each open critical fault in the stream, and return the order table."""
-    orders = create_table(warehouse, "service_orders")
+    orders = order_table(warehouse)
     for_each_batch(
         critical_fault_requests(events),
         warehouse.path("checkpoints", "critical_repairs"),

@@ -1,6 +1,7 @@
 """Append-only tables fed by files, each file exactly once, and running a stream to its end."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from brewline.session import session_with
+from brewline.session import temporary_defaults
 from brewline.sources.files import stream_files
 from brewline.sources.folders import Folder
 from brewline.sources.tables import Table
@@ -17,20 +18,24 @@ GENERATION = "generation-"
 LOADED = "_LOADED"
 
 
-def file_stream_session(spark: SparkSession) -> SparkSession:
-    """A session for streaming many small files: it checks them in a task per core, not per file."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+def small_file_tuning(spark: SparkSession) -> AbstractContextManager:
+    """Settings for batches of many small files, which would otherwise get a task for every few."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return temporary_defaults(spark, settings)
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the last run, then stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    with small_file_tuning(spark):
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """``drain`` the stream through ``handle``, which may see its last batch again after a stop."""
-    drain(stream.writeStream.foreachBatch(handle), checkpoint)
+    """Give ``handle`` each batch that has arrived since the last run. After a stop it may see one again."""
+    _drain(stream.sparkSession, stream.writeStream.foreachBatch(handle), checkpoint)
 
 
 @dataclass(frozen=True)
@@ -74,8 +79,7 @@ class StreamingTable:
         return f"{self.path}/{GENERATION}{generation}"
 
     def _generations(self) -> list[int]:
-        names = Folder(self.spark, self.path).names()
-        return sorted(int(name.removeprefix(GENERATION)) for name in names if name.startswith(GENERATION))
+        return Folder(self.spark, self.path).numbers(GENERATION)
 
     def _current(self) -> int:
         newest_first = reversed(self._generations())
@@ -84,7 +88,7 @@ class StreamingTable:
     def _load(self, stream: DataFrame, generation: int) -> None:
         folder = self._folder(generation)
         writer = stream.select(*self.schema.names).writeStream.format("parquet").option("path", f"{folder}/rows")
-        drain(writer, f"{folder}/checkpoint")
+        _drain(self.spark, writer, f"{folder}/checkpoint")
         Folder(self.spark, folder).mark(LOADED)
 
 
@@ -102,7 +106,7 @@ def ingest_files(
     Columns held in ``name=value`` folder names come back as columns. A table whose runs are
     numbered keeps in ``ingest_run`` the ``run`` that added each row.
     """
-    stream = stream_files(file_stream_session(spark), landing, schema, file_format)
+    stream = stream_files(spark, landing, schema, file_format)
     if run is not None:
         stream = stream.withColumn("ingest_run", F.lit(run))
     table = StreamingTable(spark, target, stream.schema)

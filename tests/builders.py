@@ -32,7 +32,8 @@ def calendar(first: date, last: date, holidays: tuple[date, ...] = ()) -> list[d
 
 
 def store(key: int, **values) -> dict:
-    return {"store_key": key, "store_name": f"Store {key}", "city": "Town", "is_online": False, "tax_rate": 0.0} | values
+    usual = {"store_name": f"Store {key}", "city": "Town", "is_online": False, "tax_rate": 0.0}
+    return {"store_key": key} | usual | values
 
 
 def product(key: int, price: float | None = 1.0, cost: float | None = 0.25, **values) -> dict:

@@ -7,7 +7,7 @@ from itertools import accumulate
 
 import pytest
 
-from brewline.plans.demand.queries import keyed_demand_jitter
+from brewline.plans.demand.queries import demand_plan, keyed_demand_jitter, what_if_demand_plan
 from brewline.plans.sales import queries
 from tests.builders import calendar, line, store
 from tests.support import data_folder, rows
@@ -21,12 +21,14 @@ MIXES = {
     3: [(None, 0.5), (8, -0.25), (9, 0.5), (10, 0.0)],
     4: [],
 }
+NOISE = {1: None, 2: 0.0, 3: 0.3, 4: 9.0}
 STORES = [
-    store(key, noise_stddev=[None, 0.0, 0.3, 9.0][key - 1], product_mix=[{"product_key": p, "weight": w} for p, w in mix])
+    store(key, noise_stddev=NOISE[key], product_mix=[{"product_key": p, "weight": w} for p, w in mix])
     for key, mix in MIXES.items()
 ] + [store(5, close_date=date(2025, 1, 1))]
+SOLD_AT = [1, 2, 3, 4, 5, 2**62, None]
 LINES = [
-    line(None if key % 50 == 0 else DAY, store_key=[1, 2, 3, 4, 5, 2**62, None][key % 7], customer_key=key, txn_seq=key % 997)
+    line(None if key % 50 == 0 else DAY, store_key=SOLD_AT[key % 7], customer_key=key, txn_seq=key % 997)
     for key in CUSTOMERS + CUSTOMERS[:40]
 ] + [line(DAY)]
 
@@ -111,3 +113,11 @@ def test_jitter_is_normal_and_clamped(spark, folder):
         first, second = (uniform(seed, store_key, date_key) for seed in (1, 7920))
         z = math.sqrt(-2 * math.log(max(first, 1e-10))) * math.cos(2 * math.pi * second)
         assert factor == pytest.approx(min(max(1 + [0.05, 0.0, 0.3, 9.0][store_key - 1] * z, 0.1), 2.0))
+
+
+def test_what_if_plans_cut_each_day_on_its_own(spark, tmp_path):
+    days = calendar(DAY, date(2026, 1, 31))
+    folder = data_folder(tmp_path, dim_store=[store(1, base_volume=7, noise_stddev=0.5)], dim_date=days)
+    plan = rows(demand_plan(spark, folder).join(keyed_demand_jitter(spark, folder), ["store_key", "date_key"]))
+    variants = [(lines, int(7 * total * noise * 0.9), int(7 * total / 0.95 * 0.9)) for *_, total, lines, noise in plan]
+    assert rows(what_if_demand_plan(spark, folder, without="season_factor")) == [(1, 2026, *map(sum, zip(*variants)))]

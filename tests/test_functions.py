@@ -113,12 +113,15 @@ def test_pdf_text_comes_back_exactly(spark):
 
 
 def test_html_keeps_only_visible_text(spark):
-    page = b'<SCRIPT a=1>"</p>"</script ><style>p{}</style><H1>A</h1><pre>b</pre><BR/>&amp;lt; <b>c</b> &nbsp;<p-x>1 < 2'
-    assert evaluate(spark, "c binary", [page, b"\xff"], documents.html_text("c")) == ["\nA\nb\n&lt; c &nbsp;1 < 2", None]
+    page = b'<SCRIPT a=1>"</p>"</script ><style>p{}</style><H1>A</h1>'
+    page += b"<pre>b</pre><BR/>&amp;lt; <b>c</b> &nbsp;<p-x>1 < 2"
+    texts = evaluate(spark, "c binary", [page, b"\xff"], documents.html_text("c"))
+    assert texts == ["\nA\nb\n&lt; c &nbsp;1 < 2", None]
 
 
 def test_layout_text_skips_what_is_not_a_content_string(spark):
-    elements = '[{"content": "a"}, {"content": null}, 7, ["x"], {"content": 1}, {"content": ""}, null, {"content": "b"}]'
+    elements = '[{"content": "a"}, {"content": null}, 7, ["x"], {"content": 1}, '
+    elements += '{"content": ""}, null, {"content": "b"}]'
     trees = [f'{{"document": {{"elements": {value}}}}}'.encode() for value in (elements, "[]", '"no"', "{}", "null")]
     texts = evaluate(spark, "c binary", [*trees, b"{}", b'{"document": 1}', b"\xff"], documents.layout_text("c"))
     assert texts == ["a\n\nb", ""] + [None] * 6

@@ -33,8 +33,8 @@ def test_patterns_agree_with_another_regex_engine_on_look_alikes(spark, tmp_path
 
 
 def test_masking_twice_changes_nothing(spark):
-    prompt = frame(spark, "t string", ["é123-45-6789, +1 (555) 555-0100, 4000 0000 0000 0002, 10.0.0.1, pat@example.com"])
-    once = mask_pii(prompt, "t")
+    prompt = "é123-45-6789, +1 (555) 555-0100, 4000 0000 0000 0002, 10.0.0.1, pat@example.com"
+    once = mask_pii(frame(spark, "t string", [prompt]), "t")
     assert rows(once) == [("é[SSN], [PHONE], [CARD], [IP], [EMAIL]", 1, 1, 1, 1, 1)]
     assert rows(mask_pii(once, "t")) == [(once.first().t, 0, 0, 0, 0, 0)]
 
@@ -54,8 +54,10 @@ def masked_by_scanning(text: str, names: set[str]) -> tuple[str, int]:
 
 
 def test_listed_names_match_a_scan_of_every_position(spark, many_tasks):
-    listed = ["Ann", " Ann Lee ", "ann lee", "Lee Ann Poe", "Éa", "J. (Jo)", "-x-", "A+", "𝒜 😀", "Ann  Poe", "", "  ", None]
-    pieces = ["Ann", "ANN", "lee", "Poe", "Éa", "éa", "J. (Jo)", "-x-", "a+", "𝒜", "😀", "7", "²", "_", "\n", *"     "]
+    listed = ["Ann", " Ann Lee ", "ann lee", "Lee Ann Poe", "Éa", "J. (Jo)", "-x-", "A+", "𝒜 😀", "Ann  Poe"]
+    listed += ["", "  ", None]
+    pieces = ["Ann", "ANN", "lee", "Poe", "Éa", "éa", "J. (Jo)", "-x-", "a+", "𝒜", "😀"]
+    pieces += ["7", "²", "_", "\n", *"     "]
     chance = random.Random(8)
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(1500)] + ["Ann Lee " * 3000]
     names = {name.strip(" ").translate(ASCII_LOWER) for name in listed if name and name.strip(" ")}
@@ -115,4 +117,5 @@ def test_latency_percentiles_are_within_their_rank_error(spark, many_tasks):
         ordered, slack = sorted(groups[day]), 0.005 * count + 1
         for share, estimate in zip((0.5, 0.95, 0.99), estimates):
             assert estimate in ordered
-            assert bisect_left(ordered, estimate) + 1 - slack <= share * count <= bisect_right(ordered, estimate) + slack
+            first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
+            assert first - slack <= share * count <= last + slack

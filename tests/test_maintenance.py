@@ -33,7 +33,8 @@ def test_attention_is_ranked_by_severity_then_backlog(spark):
     year_ago = date(2025, 1, 1)
     registry = [{"machine_id": key, "status": "active", "last_service": year_ago} for key in "ABCD"]
     registry += [{"machine_id": "E", "status": None, "last_service": year_ago - timedelta(days=1)}]
-    log = [fault("1", "A", "x", 0, severity="low")] * 2 + [fault("2", "B", "x", None, severity="critical", resolved=False)]
+    log = [fault("1", "A", "x", 0, severity="low")] * 2
+    log += [fault("2", "B", "x", None, severity="critical", resolved=False)]
     log += [fault("3", "C", "x", 0, severity="HIGH"), fault("4", "D", "x", 0, severity="critical", resolved=True)]
     ranked = fleet.needs_attention(table(spark, "machines", registry), table(spark, "fault_events", log), START.date())
     assert ordered_rows(ranked.drop("location_name")) == [
@@ -51,7 +52,7 @@ def test_a_retry_adds_only_the_missing_orders(spark, warehouse):
     requests = orders.assistant_requests(table(spark, "trace_spans", [*calls, calls[0], span(6, 1, None, input=notes)]))
     assert rows(requests.rejected.select("request_id")) == [(3,), (4,), (5,)]
 
-    target = tables.create_table(warehouse, "service_orders")
+    target = tables.order_table(warehouse)
     orders.create_service_orders(requests.accepted.where("request_id = 1"), "request_id", target, START)
     assert orders.stored_orders(requests.accepted, "request_id", target).count() == 1
     later = START + timedelta(days=1)

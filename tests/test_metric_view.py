@@ -11,7 +11,7 @@ from brewline.plans.sales.quality import quarantine_lines
 from brewline.plans.sales.questions import PREVIOUS_DAY
 from brewline.plans.sales.star import Star, enrich_sales
 from tests.builders import calendar, line, product, store
-from tests.support import data_folder, final_plan, ordered_rows, rows
+from tests.support import data_folder, final_plan, ordered_rows, rows, settings
 
 JAN_30, JAN_31, FEB_1, FEB_3 = date(2026, 1, 30), date(2026, 1, 31), date(2026, 2, 1), date(2026, 2, 3)
 
@@ -39,9 +39,10 @@ def star(spark, tmp_path_factory):
     return Star.from_inputs(spark, folder)
 
 
-@pytest.fixture(scope="module")
-def view(star):
-    return sales_metrics(star)
+@pytest.fixture(params=["10MB", "-1"], ids=["small dimensions", "large dimensions"])
+def view(request, spark, star):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield sales_metrics(star)
 
 
 def test_the_definition_is_complete_and_described(view):
@@ -115,7 +116,7 @@ def test_only_the_needed_tables_and_columns_are_read(view):
 def test_a_period_reaches_the_scan_of_the_fact(view):
     recent = questions.recent_metrics(view, [], ["gross revenue"], as_of=FEB_1, days=2)
     scan = next(step for step in final_plan(recent).splitlines() if "FileScan" in step and "quantity_sold" in step)
-    assert "(date_key" in scan.partition("DataFilters")[2] and "ubquery" in scan
+    assert "In(date_key, [20260131,20260201])" in scan.partition("PushedFilters")[2]
     assert rows(recent) == [(16.0,)]
 
 

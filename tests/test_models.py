@@ -57,7 +57,9 @@ def test_fitted_totals_equal_actual_totals_on_every_level(spark, many_tasks):
     stores = [store(1), store(2, open_date=date(2025, 2, 1)), store(3, close_date=date(2024, 12, 24)), store(4)]
     stores += [store(5, open_date=date(2026, 1, 1)), store(6, open_date=holiday, close_date=holiday)]
     days = [row["date"] for row in dates if first <= row["date"] <= last and row["day_of_week"] != 3]
-    lines = [line(day, store_key=key) for day in days for key in (1, 2, 3, 404) for _ in range(chance.randrange(day.month))]
+    lines = [
+        line(day, store_key=key) for day in days for key in (1, 2, 3, 404) for _ in range(chance.randrange(day.month))
+    ]
     lines += [line(first, store_key=None), line(last, store_key=5), line(None)]
 
     fitted = rows(fit_demand_factors(*demand_tables(spark, lines, stores, dates)))
@@ -68,8 +70,8 @@ def test_fitted_totals_equal_actual_totals_on_every_level(spark, many_tasks):
         for day in dates:
             in_span = max(first, shop.get("open_date", first)) <= day["date"] <= min(last, shop.get("close_date", last))
             if in_span and day["date"] != holiday:
-                values = {"store": shop["store_key"], "weekday": day["day_of_week"], "season": day["season"], "year": day["year"]}
-                levels = [(kind, str(value)) for kind, value in values.items()]
+                values = shop["store_key"], day["day_of_week"], day["season"], day["year"]
+                levels = list(zip(("store", "weekday", "season", "year"), map(str, values)))
                 for level in levels:
                     actual[level] += sold[shop["store_key"], day["date_key"]]
                     modelled[level] += math.prod(factor[part] for part in levels)
@@ -95,8 +97,9 @@ def test_the_forecast_beats_last_months_mean_without_seeing_the_future(spark):
 
     sold = Counter((row["store_key"], row["date_key"]) for row in records(folder, "fact_coffee_sales"))
     recent = [day_key(last_known - timedelta(days=back)) for back in range(28)]
-    cases = [(sold[key, day_key(day)], lines, fmean(sold[key, past] for past in recent)) for key, day, lines in forecast]
-    actual, ours, naive = zip(*cases)
+    actual = [sold[key, day_key(day)] for key, day, _ in forecast]
+    naive = [fmean(sold[key, past] for past in recent) for key, _, _ in forecast]
+    ours = [lines for _, _, lines in forecast]
     assert math.dist(actual, ours) < math.dist(actual, naive)
     assert sum(ours) == pytest.approx(sum(actual), rel=0.1)
 
@@ -116,7 +119,8 @@ def test_fault_risk_ranks_and_is_calibrated_without_seeing_the_future(spark):
     blind = rows(fault_risk(machines.drop("status", "last_service"), past, RISK_CUTOFF))
     assert [row[2] for row in blind] == pytest.approx([row[2] for row in risks])
 
-    log = {(row["event_id"], row["machine_id"], row["event_ts"]) for row in records(folder, "fault_events") if row["event_ts"]}
+    timed = [row for row in records(folder, "fault_events") if row["event_ts"]]
+    log = {(row["event_id"], row["machine_id"], row["event_ts"]) for row in timed}
     before = Counter(machine for _, machine, at in log if at < RISK_CUTOFF)
     failed = {machine for _, machine, at in log if RISK_CUTOFF <= at < RISK_CUTOFF + timedelta(days=30)}
     assert all(count == before[machine] for machine, count, _ in risks)
@@ -156,5 +160,6 @@ def test_the_judge_agrees_with_ratings_that_it_never_saw(spark):
 
 
 def test_an_untrained_judge_is_undecided(spark):
-    spans = table(spark, "trace_spans", [span(1, 1, None, start=2 * 10**12, output=""), span(2, 2, None, start=2 * 10**12)])
+    later = 2 * 10**12
+    spans = table(spark, "trace_spans", [span(1, 1, None, later, output=""), span(2, 2, None, later)])
     assert rows(judge_answers(spans, table(spark, "trace_assessments"), TRAINING_CUTOFF)) == [(1, 0.5)]

@@ -69,7 +69,8 @@ def test_rolling_counts_include_both_ends_and_equal_instants(spark):
     chance, span = random.Random(3), timedelta(hours=5)
     nudges = [timedelta(0), timedelta(0), timedelta(microseconds=1)]
     events = [
-        (chance.choice("hhhab"), START + timedelta(hours=chance.randrange(60)) + chance.choice(nudges)) for _ in range(400)
+        (chance.choice("hhhab"), START + timedelta(hours=chance.randrange(60)) + chance.choice(nudges))
+        for _ in range(400)
     ]
     expected = [
         (key, at, copies, sum(k == key and at - span <= t <= at for k, t in events))

@@ -59,7 +59,8 @@ def test_a_report_finds_the_latest_fault_of_its_week(spark):
 
 def test_text_and_positions_are_recovered_from_other_encodings(spark):
     program = (
-        rb"BT /F1 12 Tf 1 0 0 1 72 700 Tm (Caf\351 \(a\) (b)) Tj [(c) -20 <6421>] TJ 5 -15 TD <FEFF6CE86587> Tj (next) ' ET"
+        rb"BT /F1 12 Tf 1 0 0 1 72 700 Tm (Caf\351 \(a\) (b)) Tj [(c) -20 <6421>] TJ "
+        rb"5 -15 TD <FEFF6CE86587> Tj (next) ' ET"
     )
     packed = base64.a85encode(zlib.compress(program)) + b"~>"
     encoded = pdf_with(

@@ -6,7 +6,7 @@ import pytest
 
 from brewline.cli import main, read_parameters
 from brewline.plans.maintenance.queries import machines_due_for_service
-from brewline.plans.maintenance.tables import create_table
+from brewline.plans.maintenance.tables import order_table
 from brewline.plans.sales.metrics import sales_metrics
 from brewline.plans.sales.star import Star
 from brewline.plans.setup import setup_job
@@ -32,7 +32,7 @@ def test_a_failed_track_spares_the_other_and_a_rerun_completes_both(spark, wareh
     assert failure.group_contains(ValueError, match="no report file")
     assert rows(sales_metrics(Star.from_gold(warehouse)).query([], ["gross revenue"])) == [(4.0,)]
 
-    create_table(warehouse, "service_orders").append(table(spark, "service_orders", [order("SO-1", "A", "pending")]))
+    order_table(warehouse).append(table(spark, "service_orders", [order("SO-1", "A", "pending")]))
     files = [report_file("a.pdf", pdf("Machine ID: A")), report_file("b.pdf", b""), report_file("c.txt", b"x")]
     deliver(f"{folder}/fault_report_files.parquet", "fault_report_files", files)
     dimensions = {"dim_date": 1, "dim_store": 1, "dim_product": 1, "dim_customer": 2}

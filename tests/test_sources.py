@@ -1,6 +1,7 @@
 """Files, stored tables and scratch space."""
 
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,7 +18,8 @@ from brewline.sources.tables import PeriodTable
 from brewline.sources.warehouse import Warehouse
 from tests.support import frame, rows, utc
 
-AWKWARD_TEXTS = [" outer ", 'a "b", c', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "#x", "007", "null", "﻿é☕", '"']
+AWKWARD_TEXTS = [" outer ", 'a "b", c', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r"]
+AWKWARD_TEXTS += ["#x", "007", "null", "\ufeffé☕", '"']
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -88,11 +90,27 @@ def test_a_warehouse_needs_a_location_and_plain_names(spark, tmp_path):
 
 def test_sql_sees_a_replaced_table_under_its_prefix(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's here"), prefix="eu_", name="chain")
-    for size in (2, 3):
+    for size in (2, 3, 4):
         warehouse.materialize("gold", "numbers", spark.range(size))
         assert spark.sql("SELECT count(*) FROM chain_gold.eu_numbers").first()[0] == size
 
 
+def test_a_failed_replacement_keeps_the_old_rows(spark, warehouse):
+    table = warehouse.swapped_table("gold", "numbers", spark.range(1).schema)
+    table.replace(spark.range(1))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace(spark.range(2).selectExpr("id div 0 AS id"))
+    assert rows(table.read()) == [(0,)]
+    table.replace(table.read().selectExpr("id + 1 AS id"))
+    assert rows(table.read()) == [(1,)]
+
+
+def test_a_clustered_table_has_files_with_separate_ranges(spark, warehouse, many_tasks):
+    stored = warehouse.materialize("gold", "numbers", spark.range(1000).selectExpr("hash(id) AS key"), ["key"])
+    ranges = rows(stored.groupBy("_metadata.file_path").agg(F.min("key"), F.max("key")).drop("file_path"))
+    assert len(ranges) > 1 and all(low[1] < high[0] for low, high in pairwise(ranges))
+
+
 def test_documents_land_under_their_own_names(spark, tmp_path):
     files = [("a (copy) 100%.pdf", b"\x00\xff"), ("b.pdf.gz", b"plain")]
     folder = tmp_path / "new folder"

@@ -43,8 +43,8 @@ def test_each_sales_file_is_ingested_once(spark, warehouse):
     star.land(warehouse, FACT, table(spark, FACT, [line(JANUARY, store_key=2**40)]), "append")
     star.ingest(warehouse, FACT, run=2)
     forget_last_commits(warehouse)
-    silver = star.ingest(warehouse, FACT, run=3)
-    assert rows(silver.select("store_key", "date_key", "ingest_run")) == [(2**40, 20260131, 2)] + [(None, 20260301, 1)] * 2
+    silver = star.ingest(warehouse, FACT, run=3).select("store_key", "date_key", "ingest_run")
+    assert rows(silver) == [(2**40, 20260131, 2)] + [(None, 20260301, 1)] * 2
 
 
 def test_a_failed_refresh_keeps_the_old_rows_and_can_be_run_again(spark, warehouse):
@@ -68,7 +68,8 @@ def test_a_failed_refresh_keeps_the_old_rows_and_can_be_run_again(spark, warehou
 def test_a_csv_file_with_shifted_columns_is_refused(warehouse):
     landing = local(warehouse.landing("dim_customer"))
     landing.mkdir(parents=True)
-    (landing / "a.csv").write_text("customer_key,city,channel_preference,is_home_barista,loyalty_segment\n1,a,b,true,c\n")
+    header = "customer_key,city,channel_preference,is_home_barista,loyalty_segment"
+    (landing / "a.csv").write_text(f"{header}\n1,a,b,true,c\n")
     with pytest.raises(StreamingQueryException):
         star.ingest(warehouse, "dim_customer")
 

@@ -56,7 +56,7 @@ def test_the_summary_can_be_limited_to_a_state(spark, folder):
 
 def test_votes_follow_the_callers_label_schema(spark):
     given = [("a", "tone", "Warm", "x"), ("a", "tone", "Warm", "y"), ("a", "tone", "Cold", None)]
-    given += [(None, "tone", "warm", None), (None, "tone", None, None), (None, "tone", None, None), ("a", "?", "Warm", None)]
+    given += [(None, "tone", "warm", None), ("a", "?", "Warm", None)] + [(None, "tone", None, None)] * 2
     ratings_given = [dict(zip(("reviewer", "name", "value", "comment"), row), trace_id=1) for row in given]
     counted = ratings.attach_assessments(
         frame(spark, "trace_id bigint", [1, 2]),
