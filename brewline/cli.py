@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("job", choices=JOBS, metavar="JOB")
     update.add_argument("--location", required=True, help="the warehouse's folder")
     update.add_argument("--prefix", default="", help="prefix of the warehouse's table names")
+    update.add_argument("--name", help="start of the names of the warehouse's SQL namespaces")
 
     for command in (run, update):
         command.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
@@ -89,7 +90,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(str(problem))
         result = query(build_session(options.master), options.data, **parameters)
     else:
-        result = JOBS[options.job](Warehouse(build_session(options.master), options.location, options.prefix))
+        warehouse = Warehouse(build_session(options.master), options.location, options.prefix, options.name)
+        result = JOBS[options.job](warehouse)
     if options.output:
         save_table(result, options.output, options.format, mode="errorifexists")
     else:

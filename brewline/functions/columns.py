@@ -43,6 +43,11 @@ def comma_list(values: Column) -> Column:
     return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), ","))
 
 
+def best_by(score: Column, name: str) -> Column:
+    """Aggregate: the column ``name`` where ``score`` is highest. Unlike ``max_by``, ties go to the lowest value."""
+    return F.min(F.struct(-score, name))[name].alias(name)
+
+
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """The names of the true conditions, joined with commas in the given order; null if none is."""
     return null_if_empty(F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()]))

@@ -35,16 +35,6 @@ def words(text: Value) -> Column:
     return matches(F.lower(as_column(text)), r"\p{L}+")
 
 
-def with_bigrams(tokens: Column) -> Column:
-    """The tokens, followed by every pair of neighbours joined with a space."""
-
-    def extend(items: Column) -> Column:
-        pairs = F.zip_with(items, F.slice(items, 2, F.size(items)), lambda a, b: F.concat(a, F.lit(" "), b))
-        return F.concat(items, F.array_compact(pairs))
-
-    return let(tokens, extend)
-
-
 def letter_trigrams(text: Value) -> Column:
     """Every three characters in a row of the padded text, in lower case and with all digits as 0."""
     shape = F.regexp_replace(F.lower(as_column(text)), r"\d", "0")

@@ -13,7 +13,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a lookup with one row per key.
+    """Join many rows to a lookup with one row, or a few, per key.
 
     Spark broadcasts the lookup if it measures small. Otherwise adaptive execution splits hot keys
     over many tasks, but only if both sides are shuffled for the join itself, and a lookup that was

@@ -7,11 +7,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.text import letter_trigrams
+from brewline.functions.columns import best_by, six_decimals
+from brewline.functions.text import letter_trigrams, words
 from brewline.operators.frames import union_feeds
 from brewline.operators.joins import lookup_join
 from brewline.sources.scratch import checkpoint, new_folder
 
+# The background's share in a spelling model. It limits how much one unseen trigram can count against a text.
+BACKGROUND_SHARE = 0.25
+
 
 def linear_score(features: Sequence[Column], coefficients: Iterable[float], intercept: float) -> Column:
     """A fitted linear model as a plain column expression."""
@@ -35,33 +39,26 @@ def with_probability(examples: DataFrame, rows: DataFrame, name: str, penalty: f
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def likeliest_labels(examples: DataFrame, texts: DataFrame, key: str, smoothing: float = 0.1) -> DataFrame:
-    """The ``label`` whose unigram language model best explains each text (multinomial naive Bayes).
+def likeliest_labels(examples: DataFrame, texts: DataFrame, key: str) -> DataFrame:
+    """The ``label`` that the words of each ``text`` vote for, learned from labelled example texts.
 
-    ``examples`` has a ``label`` and ``tokens``; ``texts`` has one row per ``key`` with ``tokens``.
-    The model is a table of counts that is joined to the texts, so the vocabulary and the labels
-    may be of any size. A text that shares no token with any example gets no row.
+    A word votes for the label that it was seen with most, with the square of that label's share of
+    its uses. Filler words, which occur with every label, hardly count, and that makes the vote more
+    accurate than naive Bayes on few examples. The model is a table with one row per word, joined to
+    the texts, so the vocabulary may be of any size. A text without a known word gets no row.
     """
-    uses = examples.select("label", F.posexplode_outer("tokens").alias("place", "token")).dropna()
-    counts = checkpoint(
-        uses.groupBy("label", "token").agg(F.count("*").alias("uses"), F.count_if(F.col("place") == 0).alias("opens"))
-    )
-    labels = counts.groupBy("label").agg(F.sum("uses").alias("length"), F.sum("opens").alias("examples"))
-    vocabulary = counts.select("token").distinct()
-
-    # Scoring every token as unseen, then crediting those a label did see, keeps the join sparse.
-    tokens = texts.select(key, F.explode_outer("tokens").alias("token"))
-    known = lookup_join(tokens, vocabulary, "token", "left_semi").groupBy(key).agg(F.count("*").alias("known"))
-    credits = lookup_join(tokens, counts, "token", "inner").groupBy(key, "label")
-    credits = credits.agg(F.sum(F.log1p(F.col("uses") / smoothing)).alias("credit"))
-    unseen = F.log(smoothing / (F.col("length") + smoothing * vocabulary.agg(F.count("*")).scalar()))
-    score = F.round(F.log("examples") + F.col("known") * unseen + F.col("credit"), 9)
-
-    scored = lookup_join(credits, labels, "label").join(known, key)
-    return scored.groupBy(key).agg(F.max(F.struct(score, "label"))["label"].alias("label"))
-
-
-def spelling_scores(examples: DataFrame, candidates: DataFrame, labels: Sequence[str], trust: float = 0.9) -> DataFrame:
+    word = F.explode(F.array_distinct(words("text"))).alias("word")
+    uses = examples.select("label", word).groupBy("word", "label").count()
+    # The extra half use keeps a word that was seen only once from being trusted in full.
+    share = F.max("count") / (F.sum("count") + 0.5)
+    model = uses.groupBy("word").agg(best_by(F.col("count"), "label"), (share * share).alias("weight"))
+
+    votes = lookup_join(texts.select(key, word), model, "word", "inner").groupBy(key, "label")
+    tallies = votes.agg(six_decimals(F.sum("weight")).alias("weight"))
+    return tallies.groupBy(key).agg(best_by(F.col("weight"), "label"))
+
+
+def spelling_scores(examples: DataFrame, candidates: DataFrame, labels: Sequence[str]) -> DataFrame:
     """How much each candidate ``text`` is spelled like each label's examples, as an array of ``scores``.
 
     ``examples`` has a ``label`` and a ``text``; ``candidates`` has each distinct ``text`` with its
@@ -78,7 +75,7 @@ def spelling_scores(examples: DataFrame, candidates: DataFrame, labels: Sequence
     places, seen = range(len(labels)), F.col("seen")
     scales = counts.agg(F.array(*[F.try_divide(F.sum("uses"), F.sum(seen[at])) for at in places])).scalar()
     lifts = F.zip_with(seen, "scales", lambda count, scale: F.zeroifnull(count * scale) / F.col("uses"))
-    weights = F.transform(lifts, lambda lift: F.log(trust * lift + (1 - trust)))
+    weights = F.transform(lifts, lambda lift: F.log((1 - BACKGROUND_SHARE) * lift + BACKGROUND_SHARE))
     model = counts.where("uses > 0").withColumn("scales", scales).select("gram", weights.alias("weights"))
 
     scores = F.array(*[F.round(F.sum(F.col("weights")[at]), 6) for at in places])

@@ -52,6 +52,11 @@ def similar_peers(sets: DataFrame, owner: str, items: str, threshold: Fraction =
     return twins.unionByName(near).unionByName(far).withColumnRenamed("owner", owner)
 
 
+def _times(count: Column, ratio: Fraction) -> Column:
+    """``count * ratio``, exact wherever that is a whole number."""
+    return count * ratio.numerator / ratio.denominator
+
+
 def _best_peers(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """Each owner's most similar candidate, if it is similar enough."""
     scored = pairs.where(F.col("owner") != F.col("peer"))
@@ -61,33 +66,34 @@ def _best_peers(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     return best.select("owner", "best.peer", "best.jaccard")
 
 
-def _pairs_by_core(variants: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set with the smallest set of each of its cores, both ways, for the sets that are alone."""
-    size = F.size("items")
-    spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
-    # A set's fingerprint is the XOR of its items' hashes, so leaving out an item is one more XOR.
-    hashes = F.transform("items", lambda item: F.xxhash64(item))
-    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, item: total.bitwiseXOR(item))
-    cores = variants.where(size <= LARGEST_SET_WITH_CORES).withColumns({"core": whole, "before": size + 1})
+def _cores(variants: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per set and fingerprint of a ``core`` that is still similar to it.
+
+    A fingerprint is the XOR of the items' hashes, so leaving out an item takes one more XOR.
+    """
+    size, position = F.size("items"), F.col("position")
+    spare = F.floor(_times(size, 1 - threshold))
+    whole = F.aggregate("items", F.lit(0).cast("bigint"), lambda total, item: total.bitwiseXOR(F.xxhash64(item)))
+    cores = variants.where(size <= LARGEST_SET_WITH_CORES).withColumns({"core": whole, "position": size + 1})
     for left_out in range(1, ITEMS_LEFT_OUT + 1):
         # Position 0 leaves nothing out. Positions only go down, so no core is named twice.
-        last_choice = F.when(spare >= left_out, F.greatest(F.col("before") - 1, F.lit(0))).otherwise(0)
-        cores = cores.withColumn("before", F.explode(F.sequence(F.lit(0), last_choice)))
-        item_hash = F.when(F.col("before") > 0, F.xxhash64(F.element_at("items", F.col("before")))).otherwise(0)
+        highest = F.when((spare >= left_out) & (position > 0), position - 1).otherwise(0)
+        cores = cores.withColumn("position", F.explode(F.sequence(F.lit(0), highest)))
+        item_hash = F.when(position > 0, F.xxhash64(F.element_at("items", position))).otherwise(0)
         cores = cores.withColumn("core", F.col("core").bitwiseXOR(item_hash))
+    return cores
+
 
-    member = F.struct(size.alias("size"), F.col("owner").alias("peer"), F.col("items").alias("peer_items"))
-    smallest = cores.groupBy("core").agg(F.min(member).alias("smallest"))
-    others = lookup_join(cores, smallest, "core", "inner").select("owner", "items", "alone", "smallest.*")
-    forward = F.struct("owner", "items", "peer", "peer_items")
-    backward = F.struct(
-        F.col("peer").alias("owner"),
-        F.col("peer_items").alias("items"),
-        F.col("owner").alias("peer"),
-        F.col("items").alias("peer_items"),
+def _pairs_by_core(variants: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set with the smallest set of each of its cores, both ways, for the sets that are alone."""
+    member = F.struct(F.size("items").alias("size"), "owner", "items", "alone")
+    cores = _cores(variants, threshold).select("core", member.alias("member"))
+    smallest = cores.groupBy("core").agg(F.min("member").alias("smallest"))
+    met = lookup_join(cores, smallest, "core", "inner").where("member.owner != smallest.owner")
+    both_ways = met.selectExpr("stack(2, member, smallest, smallest, member) AS (one, other)")
+    return both_ways.where("one.alone").selectExpr(
+        "one.owner", "one.items", "other.owner AS peer", "other.items AS peer_items"
     )
-    pairs = others.where(F.col("owner") != F.col("peer")).select(F.inline(F.array(forward, backward)))
-    return lookup_join(pairs, variants.where("alone").select("owner"), "owner", "left_semi")
 
 
 def _pairs_by_part(variants: DataFrame, matched: DataFrame, threshold: Fraction) -> DataFrame:
@@ -99,7 +105,7 @@ def _pairs_by_part(variants: DataFrame, matched: DataFrame, threshold: Fraction)
 
     def parts_for(items: Column) -> Column:
         """One more than the number of items in which a set of that size and a similar one can differ."""
-        return F.floor(items * slack.numerator / slack.denominator).cast("int") + 1
+        return F.floor(_times(items, slack)).cast("int") + 1
 
     def with_parts(sets: DataFrame, counts: Column) -> DataFrame:
         cut = sets.withColumn("parts", F.explode(counts))
@@ -109,7 +115,6 @@ def _pairs_by_part(variants: DataFrame, matched: DataFrame, threshold: Fraction)
 
     seekers = with_parts(large.where("alone").join(matched, "owner", "left_anti"), F.array(parts_for(size)))
     # A set is offered in the cut of every size that a similar seeker can have.
-    smallest = F.ceil(size * threshold.numerator / threshold.denominator)
-    largest = F.floor(size * threshold.denominator / threshold.numerator)
+    smallest, largest = F.ceil(_times(size, threshold)), F.floor(_times(size, 1 / threshold))
     offered = with_parts(large, F.sequence(parts_for(smallest), parts_for(largest)))
     return seekers.join(offered.toDF("peer", "peer_items", "signature"), "signature")

@@ -23,30 +23,34 @@ from brewline.sources.scratch import checkpoint
 # The kinds of calendar factor, and the column of the date dimension that gives each one's level.
 KINDS = {"weekday": "day_of_week", "season": "season", "year": "year"}
 RESULT_SCHEMA = "kind string, level string, line_count bigint, factor double"
+# A level is settled within this share of its own lines, plus the noise of summing all lines.
 TOLERANCE = 1e-10
+FLOAT_NOISE = 1e-13
 MOST_STEPS = 100
 
 
 class Calendar(NamedTuple):
-    """The trading days in order, and which calendar levels apply to each."""
+    """The trading days in order. Days with the same weekday, season and year are of one *type*."""
 
     days: np.ndarray
+    types: np.ndarray
     levels: list[tuple[str, str]]
     applies: np.ndarray
 
-    def sums_while_open(self, per_day: np.ndarray, stores: pa.RecordBatch) -> np.ndarray:
-        """For each store, ``per_day`` summed over the days from its ``first`` to its ``last``."""
-        running = np.concatenate([np.zeros_like(per_day[:1]), np.cumsum(per_day, axis=0)])
-        after = np.searchsorted(self.days, stores["last"].to_numpy(), side="right")
-        return running[after] - running[np.searchsorted(self.days, stores["first"].to_numpy())]
+    def open_days(self, stores: pa.RecordBatch) -> np.ndarray:
+        """For each store, its number of days of each type from its ``first`` day to its ``last``."""
+        one_hot = self.types[:, None] == np.arange(len(self.applies))
+        so_far = np.vstack([np.zeros(len(self.applies)), one_hot.cumsum(axis=0)])
+        until = np.searchsorted(self.days, stores["last"].to_numpy(), side="right")
+        return so_far[until] - so_far[np.searchsorted(self.days, stores["first"].to_numpy())]
 
     def weights(self, factors: np.ndarray) -> np.ndarray:
-        """The product of each day's calendar factors."""
+        """The product of the calendar factors that apply to each type of day."""
         return np.where(self.applies, factors, 1.0).prod(axis=1)
 
 
 class Evaluation(NamedTuple):
-    """Sums over all stores at given calendar factors."""
+    """Sums over all stores at given calendar factors; the arrays run over the calendar's levels."""
 
     log_exposure: float
     open_days: np.ndarray
@@ -96,10 +100,14 @@ def _read_calendar(days: DataFrame) -> Calendar:
     """The date dimension has one row per day, so it is small enough to travel with every task."""
     columns = [F.col(column).cast("string") for column in KINDS.values()]
     rows = sorted(days.select(F.unix_date("date"), *columns).collect())
-    levels_by_day = [set(zip(KINDS, row[1:])) for row in rows]
-    levels = sorted(set().union(*levels_by_day))
-    applies = np.array([[level in of_day for level in levels] for of_day in levels_by_day], dtype=float)
-    return Calendar(np.array([row[0] for row in rows]), levels, applies)
+    day_types = {day_type: number for number, day_type in enumerate(sorted({row[1:] for row in rows}))}
+    levels = sorted({level for day_type in day_types for level in zip(KINDS, day_type)})
+    return Calendar(
+        days=np.array([row[0] for row in rows]),
+        types=np.array([day_types[row[1:]] for row in rows]),
+        levels=levels,
+        applies=np.array([[level in zip(KINDS, day_type) for level in levels] for day_type in day_types], dtype=float),
+    )
 
 
 def _level_totals(counted: DataFrame) -> DataFrame:
@@ -111,25 +119,18 @@ def _level_totals(counted: DataFrame) -> DataFrame:
 
 def _evaluate(stores: DataFrame, calendar: Calendar, factors: np.ndarray) -> Evaluation:
     """Spread each store's lines over its days by the calendar's weights, and total them by level."""
-    weights, size = calendar.weights(factors), len(factors)
+    weights, applies, size = calendar.weights(factors), calendar.applies, len(factors)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            open_days = calendar.sums_while_open(calendar.applies, batch).sum(axis=0)
-            selling = batch.filter(batch["lines"].to_numpy() > 0)
-            lines = selling["lines"].to_numpy()
-            exposure = calendar.sums_while_open(weights, selling)
-            shares = calendar.sums_while_open(calendar.applies * weights[:, None], selling) / exposure[:, None]
-
-            # Each store adds its factor to the days on which it is open.
-            steps = np.zeros(len(weights) + 1)
-            np.add.at(steps, np.searchsorted(calendar.days, selling["first"].to_numpy()), lines / exposure)
-            np.add.at(steps, np.searchsorted(calendar.days, selling["last"].to_numpy(), "right"), -lines / exposure)
-            fitted = calendar.applies * (np.cumsum(steps[:-1]) * weights)[:, None]
-
-            curvature = calendar.applies.T @ fitted - shares.T @ (shares * lines[:, None])
-            sums = np.concatenate([[lines @ np.log(exposure)], open_days, fitted.sum(axis=0), curvature.ravel()])
-            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+            days, selling = calendar.open_days(batch), batch["lines"].to_numpy() > 0
+            lines, exposure = batch["lines"].to_numpy()[selling], days[selling] @ weights
+            by_type = days[selling] * weights / exposure[:, None]
+            by_level, fitted = by_type @ applies, lines @ by_type
+            curvature = (applies.T * fitted) @ applies - (by_level.T * lines) @ by_level
+            found = Evaluation(lines @ np.log(exposure), days.sum(axis=0) @ applies, fitted @ applies, curvature)
+            values = np.concatenate([np.ravel(part) for part in found])
+            yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
     parts = stores.mapInArrow(partial_sums, "place bigint, value double")
     sums = np.zeros((size + 1) ** 2)
@@ -150,11 +151,10 @@ def _solve(stores: DataFrame, calendar: Calendar, actual: np.ndarray) -> tuple[n
     state = _evaluate(stores, calendar, factors)
     reach = 2.0
     for _ in range(MOST_STEPS):
-        miss = (actual - state.fitted)[free]
-        if np.all(np.abs(miss) <= TOLERANCE * actual[free]):
+        if np.allclose(state.fitted, actual, rtol=TOLERANCE, atol=FLOAT_NOISE * actual.sum()):
             break
         # The scale of each kind is arbitrary, so the curvature is singular; take the shortest step.
-        step = np.linalg.lstsq(state.curvature[np.ix_(free, free)], miss, rcond=1e-13)[0]
+        step = np.linalg.lstsq(state.curvature[np.ix_(free, free)], (actual - state.fitted)[free], rcond=FLOAT_NOISE)[0]
         longest = np.abs(step).max()
         trial = factors.copy()
         trial[free] *= np.exp(step * min(1.0, reach / longest))
@@ -180,9 +180,9 @@ def _store_factors(stores: DataFrame, calendar: Calendar, factors: np.ndarray) -
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trades = calendar.sums_while_open(np.ones_like(weights), batch) > 0
-            exposure = pa.array(calendar.sums_while_open(weights, batch))
-            yield batch.select(["level", "lines"]).append_column("exposure", exposure).filter(trades)
+            days = calendar.open_days(batch)
+            measured = batch.select(["level", "lines"]).append_column("exposure", pa.array(days @ weights))
+            yield measured.filter(days.any(axis=1))
 
     lines = F.col("lines")
     return stores.mapInArrow(measure, "level string, lines bigint, exposure double").select(

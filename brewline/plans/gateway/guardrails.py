@@ -10,7 +10,6 @@ from brewline.functions.text import contains_phrase
 from brewline.operators.phrases import mask_phrases
 from brewline.operators.privacy import block_pii, mask_pii
 from brewline.operators.rules import PolicyRule, apply_policy
-from brewline.plans.gateway.usage import distinct_requests
 from brewline.sources.tables import replace_split
 from brewline.sources.warehouse import Warehouse
 
@@ -40,7 +39,7 @@ def judge_requests(log: DataFrame, rules: Sequence[PolicyRule] | None = None) ->
 
 def prompts_to_mask(log: DataFrame) -> DataFrame:
     """Each request's prompt, once, in the column that the masking steps rewrite."""
-    return distinct_requests(log, F.col("request_text").alias("masked_text"))
+    return log.select("request_id", F.col("request_text").alias("masked_text")).dropDuplicates(["request_id"])
 
 
 def mask_listed_names(log: DataFrame, names: DataFrame) -> DataFrame:

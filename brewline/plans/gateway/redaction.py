@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from brewline.functions.pii import ADDRESS, PII_KINDS
 from brewline.functions.text import matches
+from brewline.operators.joins import lookup_join
 from brewline.operators.learning import spelling_scores
 from brewline.operators.phrases import mask_phrases
 from brewline.operators.privacy import mask_pii
@@ -29,12 +30,12 @@ def likely_names(prompts: DataFrame, text: str, known_names: DataFrame) -> DataF
     pairs = checkpoint(pairs.groupBy("phrase").count())
     in_pairs = pairs.select("phrase", "count", F.explode(F.split("phrase", " ")).alias("text"))
 
-    name_words = F.explode(matches(known_names.columns[0], NAME_WORD))
-    examples = known_names.select(F.lit("name").alias("label"), name_words.alias("text"))
+    example = F.explode(matches(known_names.columns[0], NAME_WORD))
+    examples = known_names.select(F.lit("name").alias("label"), example.alias("text"))
     vocabulary = in_pairs.groupBy("text").agg(F.sum("count").alias("uses"))
     name_like = spelling_scores(examples, vocabulary, ["name"]).where(F.col("scores")[0] > 0)
-    verdicts = in_pairs.join(name_like, "text", "left_semi").groupBy("phrase").agg(F.count("*").alias("name_words"))
-    return checkpoint(verdicts.where("name_words = 2").select("phrase"))
+    name_words = lookup_join(in_pairs, name_like, "text", "left_semi").groupBy("phrase").count()
+    return checkpoint(name_words.where("count = 2").select("phrase"))
 
 
 def redact_prompts(log: DataFrame, known_names: DataFrame | None = None) -> DataFrame:

@@ -30,7 +30,8 @@ def usage_by_hour(log: DataFrame, *by: str) -> DataFrame:
 
 def hourly_usage(log: DataFrame, endpoint: str) -> DataFrame:
     """One model's load per hour and requester, newest first. A resent request is load again."""
-    return usage_by_hour(log.where(F.col("endpoint_name") == endpoint), "requester").orderBy(F.desc("hour"))
+    hours = usage_by_hour(log.where(F.col("endpoint_name") == endpoint), "requester")
+    return hours.orderBy(F.desc("hour"), "requester")
 
 
 def usage_summary(log: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:

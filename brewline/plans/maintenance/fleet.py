@@ -43,7 +43,7 @@ def fault_history(machines: DataFrame, events: DataFrame, location: str) -> Data
     """The faults at one location, numbered in time order."""
     here = machines.where(F.col("location_name") == location).select("machine_id", "machine_model")
     details = ["machine_id", "machine_model", "event_ts", "fault_code", "fault_desc", "severity", "resolved"]
-    faults = distinct_events(events.join(here, "machine_id"), *details)
+    faults = events.join(here, "machine_id").select("event_id", *details).dropDuplicates(["event_id"])
     return number_rows(faults, [F.asc_nulls_last("event_ts"), "event_id"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.calendar import utc_month
-from brewline.functions.columns import as_column
+from brewline.functions.columns import as_column, best_by
 from brewline.functions.text import json_object, json_string
 from brewline.operators.frames import evaluate_once
 from brewline.operators.joins import lookup_join
@@ -82,7 +82,7 @@ def usual_parts(machines: DataFrame, orders: DataFrame) -> DataFrame:
     """The ``suggested_part_id`` per machine model and fault code: the one ordered most often."""
     placed = orders.select(*ORDER_KEY, "fault_code", "part_id").dropna().distinct()
     counts = placed.join(machines, "machine_id").groupBy("machine_model", "fault_code", "part_id").count()
-    favourite = F.min(F.struct(-F.col("count"), "part_id"))["part_id"]
+    favourite = best_by(F.col("count"), "part_id")
     return counts.groupBy("machine_model", "fault_code").agg(favourite.alias("suggested_part_id"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from brewline.functions.calendar import micros
-from brewline.functions.columns import comma_list
+from brewline.functions.columns import best_by, comma_list
 from brewline.operators.graphs import component_labels
 from brewline.operators.joins import lookup_join
 from brewline.operators.ordering import rolling_counts
@@ -30,7 +30,7 @@ def timed_faults(events: DataFrame) -> DataFrame:
 def recurring_faults(events: DataFrame, span: timedelta = REPEAT_SPAN, min_count: int = REPEAT_COUNT) -> DataFrame:
     """The machines and codes that came ``min_count`` times within ``span``, and when they first peaked."""
     counts = rolling_counts(timed_faults(events).distinct(), SERIES, "event_ts", span)
-    first_peak = F.min(F.struct(-F.col("window_count"), "event_ts"))["event_ts"]
+    first_peak = best_by(F.col("window_count"), "event_ts")
     peaks = counts.groupBy(*SERIES).agg(
         F.max("window_count").alias("peak_count"), first_peak.alias("peak_ts"), F.sum("events").alias("total_events")
     )
@@ -73,35 +73,41 @@ def group_incidents(
     Faults are linked if they repeat a machine's code within ``repeat_span`` or happen at one
     location within ``location_span``, and an incident is whatever such links connect.
 
-    No link leaves a *site*: a location, or else a machine's code, or else the lone fault. Time is
-    cut into slots so short that all of a site's faults in one slot are linked, and the faults are
+    No link leaves a *site*: a location, or one code of a machine that has no location. Time is cut
+    into slots so short that all of a site's faults in one slot are linked, and the faults are
     summed per slot first. A site's graph then has at most one node per slot, however many faults
     it logs, so each graph fits in one row and no iteration over the cluster is needed.
     """
-    slot_length = micros(min(repeat_span, location_span))
-    location, code, at = F.col("location_name"), F.col("fault_code"), F.unix_micros("event_ts")
-    site = (
-        F.when(location.isNotNull(), F.array(F.lit("location"), location))
-        .when(code.isNotNull(), F.array(F.lit("series"), *SERIES))
-        .otherwise(F.array(F.lit("fault"), "event_id"))
-    )
-    slot = at - F.pmod(at, F.lit(slot_length))
-    faults = (
-        distinct_events(events.dropna(subset=["machine_id", "event_ts"]), *SERIES, "event_ts")
-        .join(machines.select("machine_id", "location_name"), "machine_id", "left")
-        .select("event_id", *SERIES, site.alias("site"), slot.alias("slot"), at.alias("at"))
-    )
-
-    series_slots = faults.groupBy("site", *SERIES, "slot").agg(
-        F.min("at").alias("first"),
-        F.max("at").alias("last"),
+    location, at = F.col("location_name"), F.unix_micros("event_ts")
+    site = F.when(location.isNotNull(), F.array(location)).when(F.col("fault_code").isNotNull(), F.array(*SERIES))
+    slot = at - F.pmod(at, F.lit(micros(min(repeat_span, location_span))))
+
+    def with_site(rows: DataFrame) -> DataFrame:
+        return rows.join(machines.select("machine_id", location), "machine_id", "left").withColumn("site", site)
+
+    timed = events.where(F.col("machine_id").isNotNull() & F.col("event_ts").isNotNull())
+    faults = distinct_events(timed, *SERIES, "event_ts").withColumn("slot", slot)
+    series_slots = faults.groupBy(*SERIES, "slot").agg(
+        F.min(at).alias("first"),
+        F.max(at).alias("last"),
         F.min("event_id").alias("lowest_id"),
         F.count("*").alias("faults"),
     )
-    repeat = F.when(code.isNotNull(), _previous_slot_within(repeat_span, Window.partitionBy("site", *SERIES)))
+    slots = _link_slots(with_site(series_slots).dropna(subset="site"), repeat_span, location_span)
+    # A fault with neither a location nor a code has no site and is an incident of its own.
+    return lookup_join(with_site(faults), _label_slots(slots), ["site", "slot"]).select(
+        "event_id",
+        F.coalesce("incident_id", "event_id").alias("incident_id"),
+        F.coalesce("incident_size", F.lit(1)).alias("incident_size"),
+    )
+
+
+def _link_slots(series_slots: DataFrame, repeat_span: timedelta, location_span: timedelta) -> DataFrame:
+    """One row per site and slot, with the earlier slots that it ``links`` to."""
+    repeat = F.when(F.col("fault_code").isNotNull(), _previous_slot_within(repeat_span, Window.partitionBy(*SERIES)))
     slots = (
         series_slots.withColumn("repeats", repeat)
-        .groupBy("site", "slot")
+        .groupBy("site", "location_name", "slot")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
@@ -110,11 +116,9 @@ def group_incidents(
             F.collect_set("repeats").alias("repeats"),
         )
     )
-    nearby = _previous_slot_within(location_span, Window.partitionBy("site"))
-    links = F.array_compact(F.array_append("repeats", F.when(F.col("site")[0] == "location", nearby)))
-
-    incidents = _label_slots(slots.withColumn("links", links))
-    return lookup_join(faults, incidents, ["site", "slot"]).select("event_id", "incident_id", "incident_size")
+    has_location = F.col("location_name").isNotNull()
+    nearby = F.when(has_location, _previous_slot_within(location_span, Window.partitionBy("site")))
+    return slots.withColumn("links", F.array_compact(F.array_append("repeats", nearby)))
 
 
 def _previous_slot_within(span: timedelta, group: WindowSpec) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brewline.functions.calendar import utc_day
 from brewline.functions.columns import as_column, comma_list
-from brewline.functions.text import ascii_lower, with_bigrams, words
+from brewline.functions.text import ascii_lower
 from brewline.operators.joins import flag_matches, lookup_join
 from brewline.operators.learning import likeliest_labels
 from brewline.operators.ordering import number_rows
@@ -95,15 +95,14 @@ def predict_fault_codes(reports: DataFrame, cutoff: datetime) -> DataFrame:
         reports.dropna(subset="issue_description").select(
             "source_file",
             "fault_code",
-            "issue_description",
+            F.col("issue_description").alias("text"),
             F.unhex(F.md5("issue_description")).alias("wording"),
             (F.col("modification_time") < as_column(cutoff)).alias("earlier"),
         )
     )
-    tokens = F.array_distinct(with_bigrams(words("issue_description"))).alias("tokens")
-    examples = described.where(earlier & code.isNotNull()).select(code.alias("label"), tokens)
+    examples = described.where(earlier & code.isNotNull()).select(code.alias("label"), "text")
     later = described.where(~earlier)
-    wordings = later.select("wording", "issue_description").distinct().select("wording", tokens)
+    wordings = later.select("wording", "text").distinct()
 
     commonest = examples.agg(F.mode("label", deterministic=True)).scalar()
     return lookup_join(later, likeliest_labels(examples, wordings, "wording"), "wording").select(

@@ -18,6 +18,7 @@ from brewline.sources.schemas import DATE, struct
 
 PERIOD = "period"
 VERSION = "_VERSION-"
+PUBLISHING = "_PUBLISHING"
 
 
 @contextmanager
@@ -103,7 +104,7 @@ class SwappedTable:
         if cluster_by:
             df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         table.overwrite(df)
-        Folder(self.spark, table.path).mark(f"{VERSION}{version}")
+        Folder(self.spark, table.path).set_flag(f"{VERSION}{version}")
         return table
 
     def _turn(self, version: int) -> Table:
@@ -159,18 +160,17 @@ class PeriodTable:
         with cached(changes.select(*self.schema.names)) as rows:
             merged = combine(self.read(self.periods_of(rows)), rows)
             self._staged().overwrite(merged)
-        Folder(self.spark, self._staged().path).mark("_STAGED")
+        Folder(self.spark, self.path).set_flag(PUBLISHING)
         self._publish_staged()
 
     def _staged(self) -> Table:
         return Table(self.spark, f"{self.path}_staged", self.schema)
 
     def _publish_staged(self) -> None:
-        staged = self._staged()
-        folder = Folder(self.spark, staged.path)
-        if folder.has("_STAGED") and not folder.has("_PUBLISHED"):
-            self.replace_periods(staged.read())
-            folder.mark("_PUBLISHED")
+        folder = Folder(self.spark, self.path)
+        if folder.is_raised(PUBLISHING):
+            self.replace_periods(self._staged().read())
+            folder.set_flag(PUBLISHING, raised=False)
 
     def _write(self, df: DataFrame, mode: str) -> None:
         rows = df.select(*self.schema.names, self.period.alias(PERIOD)).hint("rebalance", PERIOD)

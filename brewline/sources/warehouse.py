@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections.abc import Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,9 @@ class Warehouse:
             raise ValueError("the warehouse name and prefix may hold only letters, digits and underscores")
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str | None = None, prefix: str = "") -> "Warehouse":
+    def at(cls, spark: SparkSession, location: str | None = None, prefix: str = "", name: str | None = None) -> Self:
         """The warehouse at ``location``, or a new one in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse") if location is None else location, prefix)
+        return cls(spark, new_folder(spark, "warehouse") if location is None else location, prefix, name)
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.location}/{layer}/{self.prefix}{table}"
@@ -69,13 +70,16 @@ class Warehouse:
         """Make ``table`` available to SQL.
 
         Its namespace, folder and typed catalog entry are created if they are absent. An existing
-        entry is pointed at the table's current files.
+        entry is pointed at the table's current files and gains any new columns.
         """
         sql_name = self.sql_name(layer, name)
         layer_folder = _quoted(f"{self.location}/{layer}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{layer} LOCATION {layer_folder}")
         table.create()
         if self.spark.catalog.tableExists(sql_name):
+            listed = self.spark.table(sql_name).columns
+            if added := [field for field in table.schema if field.name not in listed]:
+                self.spark.sql(f"ALTER TABLE {sql_name} ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
             self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {_quoted(table.path)}")
             return
         notes = {column: {"comment": text} for column, text in (column_comments or {}).items()}

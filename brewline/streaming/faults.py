@@ -13,6 +13,7 @@ from brewline.plans.maintenance.orders import create_service_orders
 from brewline.plans.maintenance.patterns import REPEAT_COUNT, REPEAT_SPAN, SERIES, timed_faults
 from brewline.plans.maintenance.tables import LAYER, order_table
 from brewline.sources.schemas import BIGINT, STRING, TIMESTAMP, struct
+from brewline.sources.scratch import checkpoint
 from brewline.sources.tables import Table
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming.ingest import for_each_batch
@@ -52,7 +53,7 @@ def raise_recurrence_alerts(
     def handle(batch: DataFrame, _: int) -> None:
         affected = _months_near(ledger.append_new(batch, "event_id"), no_time, span)
         context = ledger.read(_months_near(affected, span, no_time))
-        context = lookup_join(context, batch.select(*SERIES).distinct(), SERIES, "left_semi")
+        context = checkpoint(lookup_join(context, batch.select(*SERIES).distinct(), SERIES, "left_semi"))
         counts = rolling_counts(context, SERIES, "event_ts", span)
         reached = counts.where((F.col("window_count") >= min_count) & month.isin(affected))
         alerts.merge(lookup_join(context, reached, [*SERIES, "event_ts"], "inner"), _highest_counts)

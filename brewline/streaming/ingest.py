@@ -83,13 +83,13 @@ class StreamingTable:
 
     def _current(self) -> int:
         newest_first = reversed(self._generations())
-        return next((n for n in newest_first if Folder(self.spark, self._folder(n)).has(LOADED)), 0)
+        return next((n for n in newest_first if Folder(self.spark, self._folder(n)).is_raised(LOADED)), 0)
 
     def _load(self, stream: DataFrame, generation: int) -> None:
         folder = self._folder(generation)
         writer = stream.select(*self.schema.names).writeStream.format("parquet").option("path", f"{folder}/rows")
         _drain(self.spark, writer, f"{folder}/checkpoint")
-        Folder(self.spark, folder).mark(LOADED)
+        Folder(self.spark, folder).set_flag(LOADED)
 
 
 def ingest_files(

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -51,6 +52,29 @@ def test_distinct_customers_are_estimated_within_a_few_percent(spark):
     assert all(row[3] == pytest.approx(len(set(served[row[:2]])), rel=0.03, abs=2) for row in reach)
 
 
+def checked_fit(spark, lines, stores, dates) -> dict:
+    """The fitted factors, after checking them against every single store day."""
+    fitted = rows(fit_demand_factors(*demand_tables(spark, lines, stores, dates)))
+    factor = {(kind, level): value for kind, level, _, value in fitted}
+    sold = Counter((row["store_key"], row["date_key"]) for row in lines)
+    selling_days = [key for _, key in sold if key]
+    actual, modelled = Counter(), Counter()
+    for shop, day in product(stores, dates):
+        is_open = shop.get("open_date", date.min) <= day["date"] <= shop.get("close_date", date.max)
+        if is_open and min(selling_days) <= day["date_key"] <= max(selling_days) and not day["is_us_public_holiday"]:
+            values = shop["store_key"], day["day_of_week"], day["season"], day["year"]
+            levels = list(zip(("store", "weekday", "season", "year"), map(str, values)))
+            for level in levels:
+                actual[level] += sold[shop["store_key"], day["date_key"]]
+                modelled[level] += math.prod(factor[part] for part in levels)
+
+    assert {(kind, level): count for kind, level, count, _ in fitted} == dict(actual)
+    assert dict(modelled) == pytest.approx(dict(actual), rel=1e-8)
+    for kind in ("weekday", "season", "year"):
+        assert fmean(value for level, value in factor.items() if level[0] == kind) == pytest.approx(1)
+    return factor
+
+
 def test_fitted_totals_equal_actual_totals_on_every_level(spark, many_tasks):
     chance, first, last, holiday = random.Random(12), date(2024, 10, 20), date(2025, 7, 10), date(2025, 1, 1)
     dates = calendar(date(2024, 1, 1), date(2026, 12, 31), holidays=(holiday,))
@@ -61,26 +85,15 @@ def test_fitted_totals_equal_actual_totals_on_every_level(spark, many_tasks):
         line(day, store_key=key) for day in days for key in (1, 2, 3, 404) for _ in range(chance.randrange(day.month))
     ]
     lines += [line(first, store_key=None), line(last, store_key=5), line(None)]
+    factor = checked_fit(spark, lines, stores, dates)
+    assert factor["weekday", "3"] == factor["store", "4"] == 0
 
-    fitted = rows(fit_demand_factors(*demand_tables(spark, lines, stores, dates)))
-    factor = {(kind, level): value for kind, level, _, value in fitted}
-    sold = Counter((row["store_key"], row["date_key"]) for row in lines)
-    actual, modelled = Counter(), Counter()
-    for shop in stores:
-        for day in dates:
-            in_span = max(first, shop.get("open_date", first)) <= day["date"] <= min(last, shop.get("close_date", last))
-            if in_span and day["date"] != holiday:
-                values = shop["store_key"], day["day_of_week"], day["season"], day["year"]
-                levels = list(zip(("store", "weekday", "season", "year"), map(str, values)))
-                for level in levels:
-                    actual[level] += sold[shop["store_key"], day["date_key"]]
-                    modelled[level] += math.prod(factor[part] for part in levels)
 
-    assert {(kind, level): count for kind, level, count, _ in fitted} == dict(actual)
-    assert dict(modelled) == pytest.approx(dict(actual), rel=1e-8)
-    assert factor["weekday", "3"] == factor["store", "4"] == 0
-    for kind in ("weekday", "season", "year"):
-        assert fmean(value for level, value in factor.items() if level[0] == kind) == pytest.approx(1)
+def test_the_fit_settles_where_a_factor_can_only_approach_zero(spark):
+    thursday, friday = date(2026, 2, 26), date(2026, 2, 27)
+    lines = [line(thursday)] * 3 + [line(friday, store_key=2)]
+    factor = checked_fit(spark, lines, [store(1, close_date=thursday), store(2)], calendar(thursday, friday))
+    assert 0 < factor["weekday", "4"] < 1e-8
 
 
 def test_nothing_is_fitted_without_sales(spark):

@@ -93,6 +93,8 @@ def test_sql_sees_a_replaced_table_under_its_prefix(spark, tmp_path):
     for size in (2, 3, 4):
         warehouse.materialize("gold", "numbers", spark.range(size))
         assert spark.sql("SELECT count(*) FROM chain_gold.eu_numbers").first()[0] == size
+    warehouse.materialize("gold", "numbers", spark.range(1).withColumn("added", F.lit("x")))
+    assert rows(spark.table("chain_gold.eu_numbers")) == [(0, "x")]
 
 
 def test_a_failed_replacement_keeps_the_old_rows(spark, warehouse):
