@@ -91,5 +91,8 @@ def spread(df: DataFrame) -> DataFrame:
     one to a single task.
     """
     spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        # The cluster may not have grown to its size yet.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(tasks)

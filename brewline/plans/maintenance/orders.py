@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from brewline.functions.calendar import utc_month
 from brewline.functions.columns import as_column, best_by
 from brewline.functions.text import json_object, json_string
-from brewline.operators.frames import evaluate_once
 from brewline.operators.joins import lookup_join
 from brewline.plans.maintenance.fleet import distinct_events, is_open
 from brewline.plans.maintenance.tables import LAYER, ORDER_STATUSES
 from brewline.sources.schemas import SERVICE_ORDERS
+from brewline.sources.scratch import checkpoint
 from brewline.sources.tables import PeriodTable, Table
 from brewline.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def assistant_requests(spans: DataFrame) -> OrderRequests:
     """The assistant's calls of the order tool, by ``request_id``. Only a JSON object is accepted."""
     calls = spans.where(F.col("tool") == ORDER_TOOL).select(F.col("span_id").alias("request_id"), "input").distinct()
     members = ", ".join(f"{name} variant" for name in REQUEST_FIELDS)
-    parsed, request = evaluate_once(calls, "request", json_object("input", members)), F.col("request")
+    parsed, request = checkpoint(calls.withColumn("request", json_object("input", members))), F.col("request")
     fields = [json_string(request[name]).alias(name) for name in REQUEST_FIELDS]
     return OrderRequests(
         accepted=parsed.where(request.isNotNull()).select("request_id", *fields),

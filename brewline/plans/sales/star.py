@@ -13,7 +13,7 @@ from brewline.sources import schemas
 from brewline.sources.files import save_table, write_partitioned
 from brewline.sources.inputs import read_inputs
 from brewline.sources.warehouse import Warehouse
-from brewline.streaming.ingest import ingest_files
+from brewline.streaming.ingest import ingest_files, small_file_tuning
 
 FACT = "fact_coffee_sales"
 
@@ -107,5 +107,6 @@ def land_star(warehouse: Warehouse, star: Star) -> None:
 def build_star(warehouse: Warehouse, full_refresh: bool = False) -> Star:
     """Ingest whatever has landed and rebuild gold. Without new files, a rerun changes nothing."""
     spark = warehouse.spark
-    silver = run_together(spark, {name: partial(ingest, warehouse, name, full_refresh) for name in Star._fields})
+    with small_file_tuning(spark):
+        silver = run_together(spark, {name: partial(ingest, warehouse, name, full_refresh) for name in Star._fields})
     return Star(**run_together(spark, {name: partial(promote, warehouse, name, silver) for name in Star._fields}))

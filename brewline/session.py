@@ -34,7 +34,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those that the session has set itself."""
-    missing = settings.keys() - spark.conf.getAll.keys()
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])
     try:

@@ -10,7 +10,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.sources.files import ANY_FILE_AGE
+from brewline.sources.files import ANY_FILE_AGE, LARGEST_BATCH
 from brewline.sources.folders import Folder
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -51,7 +51,7 @@ def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf", stream:
 
     Spark's reader passes over some files; see ``skipped_documents`` for those.
     """
-    reader = spark.readStream.options(**ANY_FILE_AGE) if stream else spark.read
+    reader = spark.readStream.options(**ANY_FILE_AGE, **LARGEST_BATCH) if stream else spark.read
     files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob).load(path)
     return files.select(
         F.substring_index("path", "/", -1).alias("source_file"),

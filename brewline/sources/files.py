@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from brewline.session import temporary_defaults
 from brewline.sources.folders import Folder
 
 # One dialect for both directions, so that quotes, backslashes, outer spaces, line breaks and
@@ -24,6 +25,8 @@ FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "parquet": {}}
 # By default a stream ignores files dated a week before the newest one it has seen, which would
 # lose late uploads that keep their original modification time.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# A long backlog is worked off in several batches, so that a stop loses only one batch's work.
+LARGEST_BATCH = {"maxBytesPerTrigger": str(500 * 2**30)}
 
 
 def _options(file_format: str) -> dict[str, str]:
@@ -50,13 +53,18 @@ def save_table(
     rows.write.format(file_format).options(**options).mode(mode).save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
-    """Write Parquet with one folder per value of ``by``; an overwrite replaces all earlier folders.
+def write_partitioned(
+    df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", keep_other_folders: bool = False
+) -> None:
+    """Write Parquet with one folder per value of ``by``.
 
-    Rebalancing gives small keys one file each and spreads a dominant key over many writers.
+    An overwrite replaces all earlier folders, or with ``keep_other_folders`` just those that ``df``
+    has rows for. Rebalancing gives small keys one file each and spreads a dominant key over many writers.
     """
-    writer = df.hint("rebalance", *by).write.partitionBy(*by).option("partitionOverwriteMode", "static")
-    writer.mode(mode).parquet(path)
+    writer = df.hint("rebalance", *by).write.partitionBy(*by).mode(mode)
+    # Creating a file is slow however few rows it gets, so even a small delivery should use every core.
+    with temporary_defaults(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+        writer.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static").parquet(path)
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -77,8 +85,7 @@ def stream_files(
     A CSV header that does not match ``schema`` fails the batch instead of shifting columns.
     """
     reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(**_options(file_format), **ANY_FILE_AGE, enforceSchema="false")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else LARGEST_BATCH
+    reader = reader.options(**_options(file_format), **ANY_FILE_AGE, **batch_size, enforceSchema="false")
     Folder(spark, path).create()
     return reader.load(path).select(*schema.names)

@@ -20,6 +20,9 @@ class Folder:
         """Create the folder and its parents if they are missing."""
         self._files.mkdirs(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop.Path(self._path, name))
+
     def set_flag(self, name: str, raised: bool = True) -> None:
         """Raise or lower a flag: a file that holds one byte while it is raised and none otherwise."""
         out = self._files.create(self._hadoop.Path(self._path, name), True)
@@ -27,8 +30,7 @@ class Folder:
         out.close()
 
     def is_raised(self, name: str) -> bool:
-        flag = self._hadoop.Path(self._path, name)
-        return self._files.exists(flag) and self._files.getFileStatus(flag).getLen() > 0
+        return self.has(name) and self._files.getFileStatus(self._hadoop.Path(self._path, name)).getLen() > 0
 
     def numbers(self, prefix: str) -> list[int]:
         """In ascending order, the numbers of the children named ``prefix`` plus a number."""

@@ -9,12 +9,11 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brewline.sources.files import read_files
+from brewline.session import temporary_defaults
+from brewline.sources.files import read_files, write_partitioned
 from brewline.sources.folders import Folder
-from brewline.sources.schemas import DATE, struct
 
 PERIOD = "period"
 VERSION = "_VERSION-"
@@ -24,7 +23,9 @@ PUBLISHING = "_PUBLISHING"
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while it is used several times. Lost parts are recomputed."""
-    df.persist()
+    # Otherwise a cached result keeps every shuffle partition, however few rows it has.
+    with temporary_defaults(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:
@@ -130,10 +131,12 @@ class PeriodTable:
     period: Column
 
     def read(self, periods: Sequence[date] | None = None) -> DataFrame:
-        """All rows, or only those of some periods."""
-        Folder(self.spark, self.path).create()
-        rows = read_files(self.spark, self.path, StructType([*self.schema, *struct(**{PERIOD: DATE})]))
-        return (rows if periods is None else rows.where(F.col(PERIOD).isin(*periods))).drop(PERIOD)
+        """All rows, or only those of some periods, without listing the files of the others."""
+        folder = Folder(self.spark, self.path)
+        folder.create()
+        names = [""] if periods is None else filter(folder.has, (f"{PERIOD}={period}" for period in periods))
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*[f"{self.path}/{name}" for name in names])
 
     def periods_of(self, df: DataFrame) -> list[date]:
         """The periods in which ``df`` has rows; the calendar bounds their number."""
@@ -173,8 +176,8 @@ class PeriodTable:
             folder.set_flag(PUBLISHING, raised=False)
 
     def _write(self, df: DataFrame, mode: str) -> None:
-        rows = df.select(*self.schema.names, self.period.alias(PERIOD)).hint("rebalance", PERIOD)
-        rows.write.partitionBy(PERIOD).option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
+        rows = df.select(*self.schema.names, self.period.alias(PERIOD))
+        write_partitioned(rows, self.path, [PERIOD], mode, keep_other_folders=True)
 
 
 def replace_split(df: DataFrame, path: str, by: str, schemas: Mapping[str, StructType]) -> dict[str, Table]:

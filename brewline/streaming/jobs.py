@@ -5,11 +5,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from brewline.plans.maintenance.orders import current_orders_table, merge_status_changes
 from brewline.plans.sales.star import FACT, Star, build_star
 from brewline.sources.files import stream_files
 from brewline.sources.schemas import INPUT_SCHEMAS
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming import faults, gateway, reports, revenue
+from brewline.streaming.ingest import for_each_batch
 
 
 def _landed(warehouse: Warehouse, feed: str) -> DataFrame:
@@ -42,6 +44,14 @@ def critical_repairs(warehouse: Warehouse) -> DataFrame:
     return faults.order_critical_repairs(_landed(warehouse, "fault_events"), warehouse, datetime.now(UTC)).read()
 
 
+def order_status(warehouse: Warehouse) -> DataFrame:
+    """Merge new service-order files into the table of current orders."""
+    current = current_orders_table(warehouse)
+    changes, checkpoint = _landed(warehouse, "service_orders"), warehouse.path("checkpoints", "current_orders")
+    for_each_batch(changes, checkpoint, lambda batch, _: merge_status_changes(current, batch))
+    return current.read()
+
+
 def hourly_usage(warehouse: Warehouse) -> DataFrame:
     """Add new gateway log files to the hourly usage."""
     return gateway.track_hourly_usage(_landed(warehouse, "endpoint_usage"), warehouse)
@@ -53,6 +63,12 @@ def request_audit(warehouse: Warehouse) -> DataFrame:
 
 
 JOBS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    job.__name__: job
-    for job in (sales_star, daily_revenue, fault_reports, fault_alerts, critical_repairs, hourly_usage, request_audit)
+    "sales_star": sales_star,
+    "daily_revenue": daily_revenue,
+    "fault_reports": fault_reports,
+    "fault_alerts": fault_alerts,
+    "critical_repairs": critical_repairs,
+    "order_status": order_status,
+    "hourly_usage": hourly_usage,
+    "request_audit": request_audit,
 }

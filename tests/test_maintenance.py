@@ -8,8 +8,9 @@ from itertools import combinations
 import pytest
 
 from brewline.plans.maintenance import fleet, orders, patterns, tables
+from brewline.streaming.jobs import order_status
 from tests.builders import START, fault, order, span
-from tests.support import ordered_rows, rows, table
+from tests.support import deliver, ordered_rows, rows, table
 
 
 def test_a_refused_load_keeps_the_old_rows(spark, warehouse):
@@ -64,13 +65,13 @@ def test_a_retry_adds_only_the_missing_orders(spark, warehouse):
     assert len({row[0] for row in rows(target.read())}) == target.read().count() == 2
 
 
-def test_an_order_never_moves_backwards(spark, warehouse):
-    current = orders.current_orders_table(warehouse)
+def test_an_order_never_moves_backwards(warehouse):
     early = [order("1", None, "completed"), order("1", "A", "COMPLETED"), order("1", "A", "pending", hours=2000)]
     late = [order("1", None, "dispatched"), order("1", "A", "pending"), order("1", "A", "pending", part_id="P")]
     for batch in (early, late):
-        orders.merge_status_changes(current, table(spark, "service_orders", batch))
-    assert rows(current.read().select("machine_id", "part_id", "status")) == [
+        deliver(warehouse.landing("service_orders"), "service_orders", batch)
+        current = order_status(warehouse)
+    assert rows(current.select("machine_id", "part_id", "status")) == [
         ("A", "P", "pending"),
         ("A", None, "pending"),
         (None, None, "completed"),
