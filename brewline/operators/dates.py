@@ -3,6 +3,8 @@
 from collections.abc import Iterable
 from datetime import date
 
+from dateutil.easter import easter
+from dateutil.relativedelta import MO, TH, relativedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,22 @@ from brewline.operators.frames import spread
 from brewline.operators.joins import flag_matches
 from brewline.sources.schemas import DIM_DATE
 
+# The holidays that the chain plans for, each with its date in a given year.
+HOLIDAYS = {
+    "New Year's Day": lambda year: date(year, 1, 1),
+    "Easter": easter,
+    "Memorial Day": lambda year: date(year, 5, 31) + relativedelta(weekday=MO(-1)),
+    "Fourth of July": lambda year: date(year, 7, 4),
+    "Labor Day": lambda year: date(year, 9, 1) + relativedelta(weekday=MO),
+    "Thanksgiving": lambda year: date(year, 11, 1) + relativedelta(weekday=TH(4)),
+    "Christmas": lambda year: date(year, 12, 25),
+}
+
+
+def holiday_dates(first_year: int, last_year: int, names: Iterable[str] = HOLIDAYS) -> list[date]:
+    """The dates of the named holidays in a range of years, both included."""
+    return sorted(HOLIDAYS[name](year) for name in names for year in range(first_year, last_year + 1))
+
 
 def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
     """One ``date`` per day from ``start_date`` to ``end_date``, both included."""

@@ -36,7 +36,7 @@ def with_probability(examples: DataFrame, rows: DataFrame, name: str, penalty: f
     path = new_folder(rows.sparkSession, "model")
     LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(examples).save(path)
     model = LogisticRegressionModel.load(path)
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return model.transform(rows).select(*rows.columns, six_decimals(vector_to_array("probability")[1]).alias(name))
 
 
 def likeliest_labels(examples: DataFrame, texts: DataFrame, key: str) -> DataFrame:
@@ -78,5 +78,5 @@ def spelling_scores(examples: DataFrame, candidates: DataFrame, labels: Sequence
     weights = F.transform(lifts, lambda lift: F.log((1 - BACKGROUND_SHARE) * lift + BACKGROUND_SHARE))
     model = counts.where("uses > 0").withColumn("scales", scales).select("gram", weights.alias("weights"))
 
-    scores = F.array(*[F.round(F.sum(F.col("weights")[at]), 6) for at in places])
+    scores = F.array(*[six_decimals(F.sum(F.col("weights")[at])) for at in places])
     return lookup_join(candidates.select("text", gram), model, "gram").groupBy("text").agg(scores.alias("scores"))

@@ -9,13 +9,14 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.operators.frames import union_labelled
 from brewline.operators.joins import fits_broadcast, lookup_join
+from brewline.sources.scratch import checkpoint
 
 # The amount that every view has: 1 for each fact row.
 ROW_COUNT = "_rows"
@@ -148,14 +149,14 @@ class MetricView:
     def measure(self, name: str) -> Measure:
         return _find(self.measures, name, "measure")
 
-    def with_dimension(self, name: str, formula: Callable[..., Column], *inputs: str) -> "MetricView":
+    def with_dimension(self, name: str, formula: Callable[..., Column], *inputs: str) -> Self:
         """This view with one more dimension, computed from the dimensions named in ``inputs``."""
         parts = [self.dimension(part) for part in inputs]
         columns = tuple(sorted(set().union(*(part.columns for part in parts))))
         added = Dimension(name, inputs=columns, formula=lambda *_: formula(*(part.value for part in parts)))
         return replace(self, dimensions=(*self.dimensions, added))
 
-    def during(self, first: date, last: date) -> "MetricView":
+    def during(self, first: date, last: date) -> Self:
         """This view over the facts dated from ``first`` to ``last``, both included.
 
         The period's date keys, one per day, reach the scan, which skips the files that hold none.
@@ -165,6 +166,23 @@ class MetricView:
         keys = [row[0] for row in days.select(calendar.key).collect()]
         return replace(self, facts=self.facts.where(F.col(calendar.key).isin(keys)))
 
+    def summarize(self, dimensions: Sequence[str], where: Filters | None = None) -> Self:
+        """A view over stored totals by ``dimensions``, for answering several questions from one pass.
+
+        It offers these dimensions, and those of each lookup whose key is among them.
+        """
+        groups = list(dict.fromkeys(map(self.dimension, dimensions)))
+        totals = checkpoint(self._totals(groups, where))
+        lookups = [
+            Lookup(lookup.table.drop(*lookup.attributes.intersection(totals.columns)), lookup.key, grows=lookup.grows)
+            for lookup in self.lookups
+            if lookup.key in totals.columns
+        ]
+        reachable = set(totals.columns).union(*(lookup.attributes for lookup in lookups))
+        stored = [replace(d, inputs=(), formula=None) for d in groups]
+        derived = [d for d in self.dimensions if d not in groups and d.columns <= reachable]
+        return replace(self, facts=totals, lookups=tuple(lookups), dimensions=(*stored, *derived))
+
     def star_join(self, dimensions: Sequence[str] | None = None, amounts: Sequence[str] | None = None) -> DataFrame:
         """One row per fact with the named dimensions and amounts; by default all of them."""
         chosen = self.dimensions if dimensions is None else [self.dimension(name) for name in dimensions]
@@ -203,23 +221,17 @@ class MetricView:
 
         Grains that need the same large lookups are rolled up from one pass over the facts.
         """
-        wanted = [self.measure(name) for name in measures]
-        if any(isinstance(total, Trailing) for measure in wanted for total in measure.inputs):
-            raise ValueError("trailing measures do not roll up; ask for them one grain at a time")
-        groups = {grain: [self.dimension(name) for name in names] for grain, names in grains.items()}
         passes: dict[tuple[str, ...], list[str]] = {}
-        for grain, chosen in groups.items():
-            large = tuple(lookup.key for lookup in self._lookups_for(chosen) if lookup.is_large)
-            passes.setdefault(large, []).append(grain)
+        for grain, names in grains.items():
+            lookups = self._lookups_for(map(self.dimension, names))
+            passes.setdefault(tuple(lookup.key for lookup in lookups if lookup.is_large), []).append(grain)
 
         results = {}
         for shared in passes.values():
-            finest = self._totals(list(dict.fromkeys(d for grain in shared for d in groups[grain])), where)
-            for grain in shared:
-                totals = self._sum(finest, [d.name for d in groups[grain]])
-                results[grain] = self._present(totals, groups[grain], wanted)
-        names = dict.fromkeys(entry.name for chosen in (*groups.values(), wanted) for entry in chosen)
-        return union_labelled(results, "grain").select("grain", *names)
+            summary = self.summarize([name for grain in shared for name in grains[grain]], where)
+            results |= {grain: summary.query(grains[grain], measures) for grain in shared}
+        fields = [*(self.dimension(name) for names in grains.values() for name in names), *map(self.measure, measures)]
+        return union_labelled(results, "grain").select("grain", *dict.fromkeys(entry.name for entry in fields))
 
     def fields(self) -> DataFrame:
         """The definition as a table, one row per dimension and measure."""
@@ -231,7 +243,10 @@ class MetricView:
         return self.facts.sparkSession.createDataFrame(rows, schema)
 
     def _calendar(self) -> Lookup:
-        return next(lookup for lookup in self.lookups if self.time in lookup.attributes)
+        for lookup in self.lookups:
+            if self.time in lookup.attributes:
+                return lookup
+        raise ValueError(f"periods and trailing measures need a lookup with the dimension {self.time!r}")
 
     def _lookups_for(self, dimensions: Iterable[Dimension]) -> list[Lookup]:
         """The lookups that the dimensions need, those of fixed size first."""
@@ -250,7 +265,7 @@ class MetricView:
         lookups = self._lookups_for(used)
         large = [lookup for lookup in lookups if lookup.is_large]
 
-        rows = self.facts.withColumn(ROW_COUNT, F.lit(1))
+        rows = self.facts if ROW_COUNT in self.facts.columns else self.facts.withColumn(ROW_COUNT, F.lit(1))
         for lookup in lookups:
             if not lookup.is_large:
                 rows = lookup.attach(rows)

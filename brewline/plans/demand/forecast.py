@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.calendar import day_of_week, season
+from brewline.functions.columns import six_decimals
 from brewline.functions.demand import SEASON_WEIGHTS, launch_ramp
 from brewline.operators.dates import active_days, flag_holidays
 from brewline.operators.learning import linear_score
@@ -50,7 +51,7 @@ def forecast_demand(fact: DataFrame, stores: DataFrame, dates: DataFrame, last_k
 
     ahead = _open_days(stores, dates, first_ahead, last_known + timedelta(days=days))
     return ahead.join(records.drop("base"), "store_key", "left").select(
-        "store_key", "date", (level * expected).alias("forecast_lines")
+        "store_key", "date", six_decimals(level * expected).alias("forecast_lines")
     )
 
 

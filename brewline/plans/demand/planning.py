@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from brewline.functions import demand
 from brewline.functions.calendar import days_since, event_progress
 from brewline.functions.draws import keyed_jitter
-from brewline.operators.dates import active_days, date_dimension
+from brewline.operators.dates import active_days, date_dimension, holiday_dates
 from brewline.operators.frames import union_feeds
 
-# New Year's Day, Independence Day and Christmas Day, as month and day.
-FIXED_HOLIDAYS = ((1, 1), (7, 4), (12, 25))
+FIXED_HOLIDAYS = ("New Year's Day", "Fourth of July", "Christmas")
 
 PLAN_FACTORS = (
     "holiday_factor",
@@ -25,12 +24,9 @@ PLAN_FACTORS = (
 )
 
 
-def extend_calendar(
-    dates: DataFrame, start: date, end: date, holidays: Sequence[tuple[int, int]] = FIXED_HOLIDAYS
-) -> DataFrame:
-    """The rows that the date dimension lacks from ``start`` to ``end``, with yearly holidays."""
-    days_off = [date(year, month, day) for year in range(start.year, end.year + 1) for month, day in holidays]
-    whole = date_dimension(dates.sparkSession, start, end, days_off)
+def extend_calendar(dates: DataFrame, start: date, end: date, holidays: Sequence[str] = FIXED_HOLIDAYS) -> DataFrame:
+    """The rows that the date dimension lacks from ``start`` to ``end``, with the named holidays flagged."""
+    whole = date_dimension(dates.sparkSession, start, end, holiday_dates(start.year, end.year, holidays))
     return whole.join(dates, "date", "left_anti").select(*whole.columns)
 
 

@@ -1,13 +1,13 @@
 """The governed definition of the sales dimensions and measures."""
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.money import product_amounts, tax_amounts
 from brewline.operators.metric_view import ROW_COUNT, Dimension, Lookup, Measure, MetricView, Trailing
-from brewline.plans.sales.star import Star
+from brewline.plans.sales.star import DIMENSION_KEYS, FACT, Star
 from brewline.sources.warehouse import Warehouse
 
 QUANTITY, GROSS, NET = "quantity_sold", "gross_revenue_usd", "net_revenue_usd"
@@ -111,9 +111,11 @@ MEASURES = (
 )
 
 
-def _attributes(star: Star, table: str, key: str, *extra: str) -> DataFrame:
+def _lookup(star: Star, table: str, *extra: str, **behaviour) -> Lookup:
+    """A dimension table with its columns under their dimensions' names."""
+    key = DIMENSION_KEYS[table]
     renamed = [F.col(column).alias(dimension.name) for column, dimension in DIMENSIONS[table].items()]
-    return getattr(star, table).select(key, *renamed, *extra)
+    return Lookup(getattr(star, table).select(key, *renamed, *extra), key, **behaviour)
 
 
 def sales_metrics(star: Star) -> MetricView:
@@ -121,34 +123,41 @@ def sales_metrics(star: Star) -> MetricView:
 
     Where the fact has no amounts yet, the product and store joins supply them on the way.
     """
-    dates = Lookup(_attributes(star, "dim_date", "date_key"), "date_key", grows=False)
-    products = Lookup(_attributes(star, "dim_product", "product_key"), "product_key", grows=False)
-    stores = Lookup(_attributes(star, "dim_store", "store_key"), "store_key")
-    customers = Lookup(_attributes(star, "dim_customer", "customer_key").distinct(), "customer_key")
-    if GROSS not in star.fact_coffee_sales.columns:
-        products = replace(
-            products,
-            table=_attributes(star, "dim_product", "product_key", "list_price_usd", COST),
-            required=True,
-            amounts=product_amounts("list_price_usd", COST, QUANTITY),
-        )
-        stores = replace(
-            stores,
-            table=_attributes(star, "dim_store", "store_key", "tax_rate"),
-            required=True,
-            amounts=tax_amounts(GROSS, "tax_rate"),
-        )
+    if GROSS in star.fact_coffee_sales.columns:
+        products, stores = _lookup(star, "dim_product", grows=False), _lookup(star, "dim_store")
+    else:
+        priced, taxed = product_amounts("list_price_usd", COST, QUANTITY), tax_amounts(GROSS, "tax_rate")
+        products = _lookup(star, "dim_product", "list_price_usd", COST, required=True, grows=False, amounts=priced)
+        stores = _lookup(star, "dim_store", "tax_rate", required=True, amounts=taxed)
+    customers = _lookup(star, "dim_customer")
+    customers = replace(customers, table=customers.table.distinct())
     return MetricView(
         facts=star.fact_coffee_sales,
         amounts=(QUANTITY, GROSS, NET, VAT, COST),
-        lookups=(dates, products, stores, customers),
+        lookups=(_lookup(star, "dim_date", grows=False), products, stores, customers),
         dimensions=tuple(dimension for table in DIMENSIONS.values() for dimension in table.values()),
         measures=MEASURES,
     )
 
 
 def publish_metrics(warehouse: Warehouse) -> MetricView:
-    """The view over the warehouse's gold star. Its field list is stored for people and tools to browse."""
+    """Define the metric view over the warehouse's gold star and return it.
+
+    For people who work in SQL, the catalog gets the list of fields as ``sales_fields`` and the
+    lines with all their dimensions as the view ``sales_lines``.
+    """
     view = sales_metrics(Star.from_gold(warehouse))
     warehouse.materialize("metrics", "sales_fields", view.fields().coalesce(1))
+
+    gold = partial(warehouse.sql_name, "gold")
+    columns = [f"{table}.{column} AS {d.name}" for table, named in DIMENSIONS.items() for column, d in named.items()]
+    columns += [f"line.{name}" for name in (*DIMENSION_KEYS.values(), *view.amounts)]
+    joins = [
+        f"LEFT JOIN (SELECT DISTINCT * FROM {gold(table)}) {table} ON {table}.{key} = line.{key}"
+        for table, key in DIMENSION_KEYS.items()
+    ]
+    warehouse.spark.sql(
+        f"CREATE OR REPLACE VIEW {warehouse.sql_name('metrics', 'sales_lines')} AS "
+        f"SELECT {', '.join(columns)} FROM {gold(FACT)} line {' '.join(joins)}"
+    )
     return view

@@ -7,17 +7,10 @@ from brewline.operators.dates import is_active
 from brewline.operators.frames import union_feeds, union_labelled
 from brewline.operators.joins import flag_matches
 from brewline.operators.rules import FAILED_RULES, Audit, Rules, count_violations, failed_rules
-from brewline.plans.sales.star import Star
+from brewline.plans.sales.star import DIMENSION_KEYS, Star
 from brewline.sources.tables import replace_split
 from brewline.sources.warehouse import Warehouse
 
-DIMENSION_KEYS = {
-    "dim_date": "date_key",
-    "dim_store": "store_key",
-    "dim_product": "product_key",
-    "dim_customer": "customer_key",
-}
-
 
 def line_rules() -> Rules:
     """What a good line looks like once its dimensions are attached. Guests have no customer."""

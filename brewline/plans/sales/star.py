@@ -16,6 +16,12 @@ from brewline.sources.warehouse import Warehouse
 from brewline.streaming.ingest import ingest_files, small_file_tuning
 
 FACT = "fact_coffee_sales"
+DIMENSION_KEYS = {
+    "dim_date": "date_key",
+    "dim_store": "store_key",
+    "dim_product": "product_key",
+    "dim_customer": "customer_key",
+}
 
 SILVER_SCHEMAS = {
     FACT: schemas.FACT_COFFEE_SALES,

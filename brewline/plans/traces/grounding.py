@@ -21,7 +21,7 @@ def claims(text: str, patterns: Sequence[str] = CLAIM_PATTERNS) -> Column:
 def grounding_check(spans: DataFrame, patterns: Sequence[str] = CLAIM_PATTERNS) -> DataFrame:
     """Per answer: its number of claims, and those that no other span of the trace returned."""
     stated = claims("output", patterns)
-    answers = trace_roots(spans).where(F.col("output").isNotNull())
+    answers = trace_roots(spans, "output").where(F.col("output").isNotNull())
     made = answers.select("trace_id", F.explode_outer(stated).alias("claim"))
     # The answer is one span that states its claim, so any second span supports it.
     evidence = (

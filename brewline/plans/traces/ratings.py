@@ -80,7 +80,8 @@ def evaluation_set(spans: DataFrame, assessments: DataFrame) -> DataFrame:
     votes = sum(options)
     points = sum(score * count for score, count in enumerate(options, start=1))
     yes, no = F.col("grounded_yes"), F.col("grounded_no")
-    exchanges = trace_roots(spans).selectExpr("trace_id", "input AS request", "output AS response").dropna()
+    roots = trace_roots(spans, "input", "output")
+    exchanges = roots.selectExpr("trace_id", "input AS request", "output AS response").dropna()
     return exchanges.join(vote_counts(assessments).where(votes > 0), "trace_id").select(
         *exchanges.columns,
         votes.alias("quality_votes"),
@@ -102,7 +103,7 @@ def judge_answers(spans: DataFrame, assessments: DataFrame, cutoff: datetime) ->
         "claims": F.log1p("claim_count"),
     }
     answers = checkpoint(
-        trace_roots(spans)
+        trace_roots(spans, "state", "output")
         .join(grounding_check(spans), "trace_id")
         .join(failures, "trace_id")
         .select(

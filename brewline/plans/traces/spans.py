@@ -11,16 +11,15 @@ ERROR = "ERROR"
 STRETCH_MS = 60_000
 
 
-def _first_root() -> Column:
+def _first_root(*columns: str) -> Column:
     """Aggregate: the earliest span without a parent, ties to the lowest id."""
-    span = F.struct("start_ms", "span_id", "end_ms", "state", "input", "output")
-    return F.min(F.when(F.col("parent_span_id").isNull(), span))
+    return F.min(F.when(F.col("parent_span_id").isNull(), F.struct("start_ms", "span_id", *columns))).alias("root")
 
 
-def trace_roots(spans: DataFrame) -> DataFrame:
-    """The root span of each trace that has one. Its input is the question and its output the answer."""
+def trace_roots(spans: DataFrame, *columns: str) -> DataFrame:
+    """The start, id and ``columns`` of each trace's root. Its input is the question and its output the answer."""
     candidates = spans.where(F.col("parent_span_id").isNull())
-    return candidates.groupBy("trace_id").agg(_first_root().alias("root")).select("trace_id", "root.*")
+    return candidates.groupBy("trace_id").agg(_first_root(*columns)).select("trace_id", "root.*")
 
 
 def trace_summary(spans: DataFrame, state: str | None = None) -> DataFrame:
@@ -31,7 +30,7 @@ def trace_summary(spans: DataFrame, state: str | None = None) -> DataFrame:
     """
     calls = F.sort_array(F.collect_set(F.struct("start_ms", "span_id", "tool")))
     stretches = spans.groupBy("trace_id", F.floor(F.col("start_ms") / STRETCH_MS).alias("stretch"))
-    stretches = stretches.agg(calls.alias("calls"), _first_root().alias("root"))
+    stretches = stretches.agg(calls.alias("calls"), _first_root("end_ms", "state", "input", "output"))
 
     def listed(some_calls: Column) -> Column:
         return F.when(F.size(some_calls) > 0, F.array_join(some_calls["tool"], ","))
@@ -72,7 +71,7 @@ def error_causes(spans: DataFrame) -> DataFrame:
         .groupBy("trace_id")
         .agg(F.count("*").alias("error_spans"), F.min(origin).alias("cause"))
     )
-    failed = trace_roots(spans).where(F.col("state") == ERROR).select("trace_id", F.col("input").alias("request"))
+    failed = trace_roots(spans, "state", "input").where(F.col("state") == ERROR).withColumnRenamed("input", "request")
     details = [F.col("cause")[name].alias(f"cause_{name}") for name in ("span_id", "tool", "output")]
     return failed.join(causes, "trace_id").select("trace_id", "request", "error_spans", *details)
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from brewline.session import build_session
@@ -7,6 +9,8 @@ from tests.support import MANY_TASKS, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The tests run thousands of tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     scratch = tmp_path_factory.mktemp("spark")
     options = {
         "spark.sql.shuffle.partitions": "8",
@@ -15,7 +19,8 @@ def spark(tmp_path_factory):
         # A zone far from UTC, with a half-hour offset, exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    return build_session("local[*]", options)
+    # A failed task gets a second attempt, as it would on a cluster.
+    return build_session("local[*,2]", options)
 
 
 @pytest.fixture

@@ -86,6 +86,14 @@ def test_the_total_has_a_row_even_without_lines(view):
     assert rows(grains) == [("total", None, 0, None)]
 
 
+def test_a_summary_answers_like_the_view_within_its_dimensions(view):
+    summary = view.summarize(["date_key", "product_key", "store_online"])
+    question = ["date_month", "store_online", "product_name"], ["total_orders", "profit", *PREVIOUS_DAY]
+    assert rows(summary.query(*question)) == rows(view.query(*question))
+    with pytest.raises(ValueError, match="unknown dimension"):
+        summary.query(["store_name"], ["profit"])
+
+
 def test_the_previous_day_is_a_calendar_day(view):
     assert rows(view.query(["store_key", "date"], PREVIOUS_DAY)) == [
         (1, JAN_30, 1, None, None),

@@ -121,6 +121,11 @@ def test_the_date_dimension_takes_holidays_as_a_table(spark):
     assert not dates.date_dimension(spark, new_year, new_year).first().is_us_public_holiday
 
 
+def test_holidays_follow_their_rules_in_any_year():
+    days = [(day.month, day.day) for day in dates.holiday_dates(2027, 2027)]
+    assert days == [(1, 1), (3, 28), (5, 31), (7, 4), (9, 6), (11, 25), (12, 25)]
+
+
 def test_active_dates_include_their_bounds(spark):
     first, second, third = (date(2027, 1, day) for day in (1, 2, 3))
     spans = [(1, None, None), (2, second, second), (3, third, first), (4, date(2028, 1, 1), None)]

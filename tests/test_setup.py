@@ -19,7 +19,7 @@ DAY = date(2026, 1, 1)
 def test_a_failed_track_spares_the_other_and_a_rerun_completes_both(spark, warehouse, tmp_path):
     folder = data_folder(
         tmp_path / "data",
-        fact_coffee_sales=[line(DAY, 2), line(DAY, 2), line(DAY, store_key=None)],
+        fact_coffee_sales=[line(DAY, 2, customer_key=1), line(DAY, 2), line(DAY, store_key=None)],
         dim_date=calendar(DAY, DAY),
         dim_store=[store(1)],
         dim_product=[product(1)],
@@ -47,6 +47,8 @@ def test_a_failed_track_spares_the_other_and_a_rerun_completes_both(spark, wareh
         "coffee_maintenance.fault_reports_structured": 2,
     }
     assert warehouse.read("metrics", "sales_fields").count() == 26
+    lines = warehouse.read("metrics", "sales_lines").select("store_name", "date", "gross_revenue_usd")
+    assert rows(lines) == [("Store 1", DAY, 2.0)] * 2
 
 
 def test_an_empty_location_is_refused(spark):
