@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions import draws
-from brewline.operators.frames import spread
 from brewline.operators.joins import lookup_join
+from brewline.operators.sizing import spread
 
 
 def keyed_sample(df: DataFrame, key: str, fraction: float, seed: int = 1) -> DataFrame:

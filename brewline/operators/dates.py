@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from brewline.functions import calendar
 from brewline.functions.columns import Value, as_column
 from brewline.functions.demand import GROWTH_ORIGIN
-from brewline.operators.frames import spread
 from brewline.operators.joins import flag_matches
+from brewline.operators.sizing import spread
 from brewline.sources.schemas import DIM_DATE
 
 # The holidays that the chain plans for, each with its date in a given year.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.columns import Value, as_column
+from brewline.operators.sizing import spread
 
 EXPANSION_BLOCK = 100_000
 
@@ -82,17 +83,3 @@ def expand_by_count(df: DataFrame, count: Value, seq: str, block: int = EXPANSIO
     block_end = F.col("_start") + F.least(count - F.col("_start"), F.lit(block - 1))
     large = spread(blocks).withColumn(seq, F.explode(F.sequence("_start", block_end))).drop("_start")
     return ordinary.unionByName(large)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows out over all cores before a step that multiplies them.
-
-    Spark sizes tasks by their input, so it would leave a small table that explodes into a large
-    one to a single task.
-    """
-    spark = df.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
-        # The cluster may not have grown to its size yet.
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks)

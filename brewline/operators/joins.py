@@ -6,12 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of ``df`` is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a lookup with one row, or a few, per key.
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.operators.frames import union_labelled
-from brewline.operators.joins import fits_broadcast, lookup_join
+from brewline.operators.joins import lookup_join
+from brewline.operators.sizing import fits_broadcast
 from brewline.sources.scratch import checkpoint
 
 # The amount that every view has: 1 for each fact row.
@@ -108,7 +109,8 @@ class Lookup:
         return self.grows and not fits_broadcast(self.table)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        joined = lookup_join(rows, self.table, self.key, "inner" if self.required else "left")
+        how = "inner" if self.required else "left"
+        joined = lookup_join(rows, self.table, self.key, how) if self.is_large else rows.join(self.table, self.key, how)
         return joined.withColumns(dict(self.amounts)) if self.amounts else joined
 
 

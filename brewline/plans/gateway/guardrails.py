@@ -39,7 +39,9 @@ def judge_requests(log: DataFrame, rules: Sequence[PolicyRule] | None = None) ->
 
 def prompts_to_mask(log: DataFrame) -> DataFrame:
     """Each request's prompt, once, in the column that the masking steps rewrite."""
-    return log.select("request_id", F.col("request_text").alias("masked_text")).dropDuplicates(["request_id"])
+    # Ids are never null. Saying so lets both sides of a join on them share one shuffle of the prompts.
+    requests = log.where(F.col("request_id").isNotNull()).dropDuplicates(["request_id"])
+    return requests.select("request_id", F.col("request_text").alias("masked_text"))
 
 
 def mask_listed_names(log: DataFrame, names: DataFrame) -> DataFrame:

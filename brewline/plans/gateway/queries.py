@@ -48,8 +48,8 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_policy(spark: SparkSession, data_dir: str, rules: Sequence[PolicyRule] | None = None) -> DataFrame:
     """Every request marked ALLOW, DENY or ASK by the first rule that holds."""
-    judged = guardrails.judge_requests(_log(spark, data_dir), rules)
-    return usage.distinct_requests(judged, "request_text", "decision", "rule_name")
+    judged = guardrails.judge_requests(_log(spark, data_dir).dropDuplicates(["request_id"]), rules)
+    return judged.select("request_id", "request_text", "decision", "rule_name")
 
 
 def pii_mask(spark: SparkSession, data_dir: str) -> DataFrame:

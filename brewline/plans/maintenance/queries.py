@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from brewline.operators.frames import union_labelled
+from brewline.operators.sizing import spread_if_small
 from brewline.plans.maintenance import fleet, orders, patterns, risk, tables
 from brewline.plans.reports.analysis import latest_report
 from brewline.plans.reports.extraction import structured_reports
@@ -97,7 +98,8 @@ def machines_needing_attention(spark: SparkSession, data_dir: str, as_of: date =
 def machine_briefing(spark: SparkSession, data_dir: str, as_of: date = AS_OF.date()) -> DataFrame:
     """Every machine's status, age, fault history, latest complaint, orders and parts on order."""
     machines, events, placed, files = read_inputs(spark, data_dir, *FLEET_AND_ORDERS, "fault_report_files")
-    return fleet.machine_briefing(machines, events, latest_report(structured_reports(files)), placed, as_of)
+    reports = structured_reports(spread_if_small(files))
+    return fleet.machine_briefing(machines, events, latest_report(reports), placed, as_of)
 
 
 def open_faults_without_order(spark: SparkSession, data_dir: str) -> DataFrame:

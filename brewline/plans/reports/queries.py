@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brewline.operators.sizing import spread_if_small
 from brewline.plans.reports import analysis, extraction, parsing, prose, recovery
 from brewline.plans.reports.extraction import REPAIR_FIELDS, ReportField
 from brewline.sources.documents import land_documents
@@ -16,7 +17,7 @@ TRAINING_CUTOFF = datetime(2026, 1, 1, tzinfo=UTC)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "fault_report_files")
+    return spread_if_small(read_input(spark, data_dir, "fault_report_files"))
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:

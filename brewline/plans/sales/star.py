@@ -60,7 +60,7 @@ class Star(NamedTuple):
 
     @classmethod
     def from_gold(cls, warehouse: Warehouse) -> "Star":
-        return cls(*(warehouse.swapped_table("gold", name, GOLD_SCHEMAS[name]).read() for name in cls._fields))
+        return cls(*(warehouse.read("gold", name) for name in cls._fields))
 
 
 def enrich_sales(fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:

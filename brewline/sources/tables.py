@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 from brewline.session import temporary_defaults
 from brewline.sources.files import read_files, write_partitioned
 from brewline.sources.folders import Folder
+from brewline.sources.versions import Copies
 
 PERIOD = "period"
-VERSION = "_VERSION-"
 PUBLISHING = "_PUBLISHING"
 
 
@@ -79,11 +79,7 @@ class Table:
 
 @dataclass(frozen=True)
 class SwappedTable:
-    """A table that is only ever replaced as a whole, in one of two folders that take turns.
-
-    An overwrite is not atomic, so the new rows go to the idle folder, which is then marked as the
-    newer version. Readers, and a run that fails halfway, keep the old rows until that moment.
-    """
+    """A table that is only ever replaced as a whole. The old rows stay current until the new are complete."""
 
     spark: SparkSession
     path: str
@@ -91,7 +87,8 @@ class SwappedTable:
 
     def stored(self) -> Table:
         """The folder with the current rows, which is empty until the first replacement."""
-        table = self._turn(self._version())
+        copies = Copies(self.spark, self.path)
+        table = Table(self.spark, copies.folder(copies.current()), self.schema)
         table.create()
         return table
 
@@ -100,21 +97,15 @@ class SwappedTable:
 
     def replace(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> Table:
         """Replace all rows and return their folder. With ``cluster_by``, readers can skip most files."""
-        version = self._version() + 1
-        table = self._turn(version)
         if cluster_by:
             df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        copies = Copies(self.spark, self.path)
+        version = copies.current() + 1
+        table = Table(self.spark, copies.folder(version), self.schema)
         table.overwrite(df)
-        Folder(self.spark, table.path).set_flag(f"{VERSION}{version}")
+        copies.publish(version)
         return table
 
-    def _turn(self, version: int) -> Table:
-        return Table(self.spark, f"{self.path}/copy-{version % 2}", self.schema)
-
-    def _version(self) -> int:
-        folders = [Folder(self.spark, self._turn(turn).path) for turn in (0, 1)]
-        return max((version for folder in folders for version in folder.numbers(VERSION)), default=0)
-
 
 @dataclass(frozen=True)
 class PeriodTable:
@@ -183,10 +174,14 @@ class PeriodTable:
 def replace_split(df: DataFrame, path: str, by: str, schemas: Mapping[str, StructType]) -> dict[str, Table]:
     """Replace several tables under ``path``, sending each row to the one that its column ``by`` names.
 
-    A single write means that ``df`` is computed once and that no row can end up in two tables.
+    A single write means that ``df`` is computed once and that the tables change together.
     """
-    df.write.partitionBy(by).option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
-    tables = {name: Table(df.sparkSession, f"{path}/{by}={name}", schema) for name, schema in schemas.items()}
+    copies = Copies(df.sparkSession, path)
+    version = copies.current() + 1
+    folder = copies.folder(version)
+    df.write.partitionBy(by).option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
+    tables = {name: Table(df.sparkSession, f"{folder}/{by}={name}", schema) for name, schema in schemas.items()}
     for table in tables.values():
         table.create()
+    copies.publish(version)
     return tables

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from brewline.sources.folders import Folder
 from brewline.sources.scratch import new_folder
 from brewline.sources.tables import PeriodTable, SwappedTable, Table, conform
+from brewline.sources.versions import current_folder
 
 
 def _quoted(text: str) -> str:
@@ -87,9 +88,12 @@ class Warehouse:
         self.spark.catalog.createTable(sql_name, table.path, "parquet", StructType(fields), comment)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """A registered table as it is now."""
-        self.spark.catalog.refreshTable(self.sql_name(layer, name))
-        return self.spark.table(self.sql_name(layer, name))
+        """A table as it is now: by the catalog, or from its files if this session's catalog lacks it."""
+        sql_name = self.sql_name(layer, name)
+        if not self.spark.catalog.tableExists(sql_name):
+            return self.spark.read.parquet(current_folder(self.spark, self.path(layer, name)))
+        self.spark.catalog.refreshTable(sql_name)
+        return self.spark.table(sql_name)
 
     def materialize(self, layer: str, name: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace a stored query result and return it as stored."""

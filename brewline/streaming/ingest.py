@@ -11,11 +11,8 @@ from pyspark.sql.types import StructType
 
 from brewline.session import temporary_defaults
 from brewline.sources.files import stream_files
-from brewline.sources.folders import Folder
 from brewline.sources.tables import Table
-
-GENERATION = "generation-"
-LOADED = "_LOADED"
+from brewline.sources.versions import Generations
 
 
 def small_file_tuning(spark: SparkSession) -> AbstractContextManager:
@@ -50,46 +47,35 @@ class StreamingTable:
     path: str
     schema: StructType
 
+    @property
+    def generations(self) -> Generations:
+        return Generations(self.spark, self.path)
+
     def append(self, stream: DataFrame) -> None:
         """Append the rows of the files that the stream has not seen before."""
-        self._load(stream, self._current())
+        self._load(stream, self.generations.current())
 
     def full_refresh(self, stream: DataFrame) -> None:
         """Start from nothing and load every file now in the stream's folder.
 
         A stopped refresh is not resumed, because the folder may have been rewritten since.
         """
-        self._load(stream, max(self._generations(), default=0) + 1)
+        self._load(stream, max(self.generations.begun(), default=0) + 1)
 
     def stored(self) -> Table:
         """The current generation's rows."""
-        table = Table(self.spark, f"{self._folder(self._current())}/rows", self.schema)
+        table = Table(self.spark, self.generations.rows(self.generations.current()), self.schema)
         table.create()
         return table
 
     def read(self) -> DataFrame:
         return self.stored().read()
 
-    def retired(self) -> list[str]:
-        """The folders of earlier generations. They are kept until the storage's owner removes them."""
-        current = self._current()
-        return [self._folder(number) for number in self._generations() if number < current]
-
-    def _folder(self, generation: int) -> str:
-        return f"{self.path}/{GENERATION}{generation}"
-
-    def _generations(self) -> list[int]:
-        return Folder(self.spark, self.path).numbers(GENERATION)
-
-    def _current(self) -> int:
-        newest_first = reversed(self._generations())
-        return next((n for n in newest_first if Folder(self.spark, self._folder(n)).is_raised(LOADED)), 0)
-
     def _load(self, stream: DataFrame, generation: int) -> None:
-        folder = self._folder(generation)
-        writer = stream.select(*self.schema.names).writeStream.format("parquet").option("path", f"{folder}/rows")
-        _drain(self.spark, writer, f"{folder}/checkpoint")
-        Folder(self.spark, folder).set_flag(LOADED)
+        writer = stream.select(*self.schema.names).writeStream.format("parquet")
+        checkpoint = f"{self.generations.folder(generation)}/checkpoint"
+        _drain(self.spark, writer.option("path", self.generations.rows(generation)), checkpoint)
+        self.generations.publish(generation)
 
 
 def ingest_files(

@@ -9,6 +9,7 @@ from brewline.plans.maintenance.orders import current_orders_table, merge_status
 from brewline.plans.sales.star import FACT, Star, build_star
 from brewline.sources.files import stream_files
 from brewline.sources.schemas import INPUT_SCHEMAS
+from brewline.sources.versions import Generations
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming import faults, gateway, reports, revenue
 from brewline.streaming.ingest import for_each_batch
@@ -24,9 +25,14 @@ def sales_star(warehouse: Warehouse) -> DataFrame:
 
 
 def daily_revenue(warehouse: Warehouse) -> DataFrame:
-    """Add new sales files to each store's daily revenue, using the gold dimensions."""
+    """Add new sales files to each store's daily revenue, using the gold dimensions.
+
+    A full refresh of the star means that the landing folder was rewritten, so the totals then start
+    anew as well, in a table named for the silver fact's generation.
+    """
+    generation = Generations(warehouse.spark, warehouse.path("silver", FACT)).current()
     star = Star.from_gold(warehouse)._replace(fact_coffee_sales=_landed(warehouse, FACT))
-    return revenue.track_daily_revenue(star, warehouse)
+    return revenue.track_daily_revenue(star, warehouse, f"daily_revenue_{generation}")
 
 
 def fault_reports(warehouse: Warehouse) -> DataFrame:

@@ -31,16 +31,16 @@ def add_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return both.groupBy(*STORE_DAY).agg(*sums, F.max(last_batch).alias("last_batch"))
 
 
-def track_daily_revenue(star: Star, warehouse: Warehouse) -> DataFrame:
+def track_daily_revenue(star: Star, warehouse: Warehouse, table: str = "daily_revenue") -> DataFrame:
     """Add the unseen lines of a star whose fact is a stream to the stored totals, and return those.
 
     Late lines correct the earlier days that they belong to.
     """
-    totals = warehouse.period_table("gold", "daily_revenue", DAILY_REVENUE, F.trunc("date", "month"))
+    totals = warehouse.period_table("gold", table, DAILY_REVENUE, F.trunc("date", "month"))
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         days = sales_metrics(star._replace(fact_coffee_sales=lines)).query(STORE_DAY, TOTALS, DATED)
         totals.merge(days.withColumn("last_batch", F.lit(batch_id).cast("bigint")), add_batch)
 
-    for_each_batch(star.fact_coffee_sales, warehouse.path("checkpoints", "daily_revenue"), handle)
+    for_each_batch(star.fact_coffee_sales, warehouse.path("checkpoints", table), handle)
     return rounded_money(totals.read().drop("last_batch"))

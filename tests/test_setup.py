@@ -1,15 +1,18 @@
 """The setup job, and the command line that starts it and the other jobs."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from brewline.cli import main, read_parameters
+from brewline.plans.catalog import ready_made_queries
 from brewline.plans.maintenance.queries import machines_due_for_service
 from brewline.plans.maintenance.tables import order_table
 from brewline.plans.sales.metrics import sales_metrics
 from brewline.plans.sales.star import Star
 from brewline.plans.setup import setup_job
+from brewline.streaming.jobs import JOBS
 from tests.builders import calendar, fault, line, order, pdf, product, report_file, store
 from tests.support import data_folder, deliver, rows, table
 
@@ -31,6 +34,7 @@ def test_a_failed_track_spares_the_other_and_a_rerun_completes_both(spark, wareh
         setup_job(spark, folder, warehouse.location)
     assert failure.group_contains(ValueError, match="no report file")
     assert rows(sales_metrics(Star.from_gold(warehouse)).query([], ["gross revenue"])) == [(4.0,)]
+    daily_revenue = rows(JOBS["daily_revenue"](warehouse))
 
     order_table(warehouse).append(table(spark, "service_orders", [order("SO-1", "A", "pending")]))
     files = [report_file("a.pdf", pdf("Machine ID: A")), report_file("b.pdf", b""), report_file("c.txt", b"x")]
@@ -49,6 +53,7 @@ def test_a_failed_track_spares_the_other_and_a_rerun_completes_both(spark, wareh
     assert warehouse.read("metrics", "sales_fields").count() == 26
     lines = warehouse.read("metrics", "sales_lines").select("store_name", "date", "gross_revenue_usd")
     assert rows(lines) == [("Store 1", DAY, 2.0)] * 2
+    assert rows(JOBS["daily_revenue"](warehouse)) == daily_revenue == [(1, DAY, 2, 4, 4.0)]
 
 
 def test_an_empty_location_is_refused(spark):
@@ -56,6 +61,11 @@ def test_an_empty_location_is_refused(spark):
         setup_job(spark, "unused", location="")
 
 
+def test_every_query_and_job_is_documented():
+    catalog = (Path(__file__).parent.parent / "docs" / "catalog.md").read_text(encoding="utf-8")
+    assert not [name for name in (*ready_made_queries(), *JOBS) if f"| `{name}` |" not in catalog]
+
+
 def test_parameters_are_typed_and_checked():
     assert read_parameters(machines_due_for_service, ["as_of=2026-01-01"]) == {"as_of": DAY}
     with pytest.raises(ValueError, match="it takes: as_of"):

@@ -95,6 +95,7 @@ def test_sql_sees_a_replaced_table_under_its_prefix(spark, tmp_path):
         assert spark.sql("SELECT count(*) FROM chain_gold.eu_numbers").first()[0] == size
     warehouse.materialize("gold", "numbers", spark.range(1).withColumn("added", F.lit("x")))
     assert rows(spark.table("chain_gold.eu_numbers")) == [(0, "x")]
+    assert rows(Warehouse(spark, warehouse.location, "eu_", "not_in_the_catalog").read("gold", "numbers")) == [(0, "x")]
 
 
 def test_a_failed_replacement_keeps_the_old_rows(spark, warehouse):

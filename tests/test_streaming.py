@@ -14,6 +14,7 @@ from brewline.plans.sales import star
 from brewline.plans.sales.star import FACT, Star
 from brewline.sources.files import stream_files
 from brewline.sources.schemas import FACT_COFFEE_SALES
+from brewline.sources.warehouse import Warehouse
 from brewline.streaming import jobs
 from brewline.streaming.ingest import StreamingTable
 from brewline.streaming.reports import FEED, report_stream, take_inventory
@@ -62,7 +63,9 @@ def test_a_failed_refresh_keeps_the_old_rows_and_can_be_run_again(spark, warehou
     star.land(warehouse, FACT, table(spark, FACT, [line(MARCH, 3)]), "append")
     star.ingest(warehouse, FACT)
     assert rows(warehouse.read("silver", FACT).select("quantity_sold")) == [(1,), (2,), (3,)]
-    assert len(silver.retired()) == 2
+    elsewhere = Warehouse(spark, warehouse.location, name="not_in_the_catalog")
+    assert elsewhere.read("silver", FACT).count() == 3
+    assert len(silver.generations.retired()) == 2
 
 
 def test_a_csv_file_with_shifted_columns_is_refused(warehouse):
