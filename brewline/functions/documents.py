@@ -13,7 +13,8 @@ PDF_TEXT_LINE = r"(?dm)^\((.*)\) Tj T\*$"
 
 HTML_HIDDEN = r"(?is)<(script|style)(?=[\s/>])[^>]*+>.*?</\1(?=[\s/>])[^>]*+>"
 HTML_BREAK = r"(?i)</?(?:p|div|br|h1)(?=[\s/>])[^>]*+>"
-HTML_TAG = r"<[^>]*+>"
+# A "<" that is never closed is text. It is matched and put back, so that the rest is not searched again.
+HTML_TAG = r"<[^>]*+>|(<[^>]*+)"
 # The ampersand comes last, so that nothing is decoded twice.
 HTML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"}
 
@@ -29,7 +30,7 @@ def pdf_text(content: Value) -> Column:
 def html_text(content: Value) -> Column:
     """The visible text of a UTF-8 web form, with a line feed at every block tag."""
     text = F.regexp_replace(utf8_text(content), HTML_HIDDEN, "")
-    text = F.regexp_replace(F.regexp_replace(text, HTML_BREAK, "\n"), HTML_TAG, "")
+    text = F.regexp_replace(F.regexp_replace(text, HTML_BREAK, "\n"), HTML_TAG, "$1")
     for entity, character in HTML_ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return text

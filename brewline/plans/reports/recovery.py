@@ -20,7 +20,7 @@ from brewline.functions.text import matches
 LATIN_1 = "ISO-8859-1"
 # An object's dictionary and its stream's data, which may be cut off.
 STREAM = r"(?s)(?<!end)obj\s*+<<(?:[^es]++|e(?!ndobj)|s(?!tream))*+stream\r?\n.*?(?:endstream|\z)"
-STREAM_PARTS = r"(?s)(.*?)stream\r?\n(.*?)(?:endstream)?\z"
+STREAM_DATA = r"(?s)\A.*?stream\r?\n(.*?)(?:endstream)?\z"
 NOT_PAGE_CONTENT = r"/(?:Type|Subtype|Length1|N)\b"
 IMAGE = r"/Subtype\s*/Image"
 
@@ -75,7 +75,7 @@ def _content_streams(pdfs: DataFrame) -> DataFrame:
         F.posexplode_outer(F.filter(matches(source, STREAM), is_drawn)).alias("place", "stream"),
     )
     dictionary = dictionary_of("stream")
-    data = F.when(~dictionary.rlike(IMAGE), F.regexp_extract("stream", STREAM_PARTS, 2))
+    data = F.when(~dictionary.rlike(IMAGE), F.regexp_extract("stream", STREAM_DATA, 1))
     program = F.when(dictionary.rlike(IMAGE), "BI").otherwise(unfiltered(dictionary, data))
     return streams.select("source_file", "complete", (F.col("place") + 1).alias("sheet"), program.alias("program"))
 
