@@ -1,4 +1,4 @@
-"""Reshaping whole tables: unions, splits, expansions and column contracts."""
+"""Reshaping whole tables: unions, splits, expansions and fixed column lists."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
