@@ -1,6 +1,5 @@
 """Helpers for building small tables and for comparing results."""
 
-import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -8,7 +7,9 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -79,18 +80,9 @@ def evaluate(spark: SparkSession, schema: str, inputs: Sequence, expression: Col
     return frame(spark, schema, inputs).coalesce(1).select(expression).toArrow().column(0).to_pylist()
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, repr(value)) for value in row if not isinstance(value, float)]
-    return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
-
-
-def _tuples(result: pa.Table) -> list[tuple]:
-    return list(zip(*[column.to_pylist() for column in result.columns]))
-
-
 def ordered_rows(df: DataFrame) -> list[tuple]:
     """The rows as tuples in the order returned, with times in UTC."""
-    return _tuples(df.toArrow())
+    return list(zip(*[column.to_pylist() for column in df.toArrow().columns]))
 
 
 def rows(df: DataFrame) -> list[tuple]:
@@ -112,19 +104,27 @@ def _kind(column: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(column) else str(column).removeprefix("large_")
 
 
+def _sorted(result: pa.Table) -> pa.Table:
+    """The rows in an order that summation error does not change: exact columns first, then coarse floats."""
+    floats = [field.name for field in result.schema if pa.types.is_floating(field.type)]
+    keys = {name: result[name] for name in result.column_names if name not in floats}
+    keys |= {name: result[name].cast(pa.float32()) for name in floats}
+    return result.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+
 def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
     """Same columns, types and rows in any order, with floats equal up to summation error."""
     actual, expected = df.toArrow(), run_sql(folder, sql)
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(sorted(_tuples(actual), key=_sort_key), sorted(_tuples(expected), key=_sort_key)):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
-
-
-def _close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+    for name, got, wanted in zip(actual.column_names, _sorted(actual).columns, _sorted(expected).columns):
+        assert got.is_null().equals(wanted.is_null()), f"{name} is null in other rows"
+        got, wanted = got.drop_null().to_numpy(), wanted.drop_null().to_numpy()
+        if got.dtype.kind == "f":
+            differs = ~(np.abs(got - wanted) <= 1e-9 * np.maximum(np.abs(wanted), 1))
+        else:
+            differs = got != wanted
+        assert not differs.any(), f"{name} has {got[differs][:3]} instead of {wanted[differs][:3]}"
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 import pytest
 
 from brewline.plans.catalog import AREA_PACKAGES, ready_made_queries, sql_statements
-from tests.support import assert_matches_sql, dirtiest_data_dir
+from tests.support import assert_matches_sql, dirtiest_data_dir, frame
 
 QUERIES = ready_made_queries()
 STATEMENTS = {name: sql for package in AREA_PACKAGES for name, sql in sql_statements(package).items()}
@@ -18,3 +18,10 @@ def test_query_matches_its_sql(spark, name):
     assert_matches_sql(result, folder, STATEMENTS[name])
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNWANTED_STEPS if step in plan]
+
+
+@pytest.mark.parametrize("wrong", [("b", 1.0), (None, 1.0), ("a", 1.000001), ("a", None), ("a", float("nan"))])
+def test_the_comparison_notices_a_wrong_value(spark, wrong):
+    result = frame(spark, "name string, amount double", [wrong])
+    with pytest.raises(AssertionError, match="instead of|is null"):
+        assert_matches_sql(result, dirtiest_data_dir(), "SELECT 'a' AS name, 1::DOUBLE AS amount")
