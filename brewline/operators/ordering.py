@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 
 from brewline.functions.calendar import micros
 from brewline.operators.joins import lookup_join
-from brewline.sources.scratch import checkpoint
+from brewline.sources.scratch import Store, checkpoint
 
 # monotonically_increasing_id() holds the row's number within its partition in the low 33 bits.
 ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """The rows in order, with a first column that counts them from 1. The order should be unique."""
+def number_rows(
+    df: DataFrame, order_by: Sequence[Column | str], name: str = "position", store: Store = checkpoint
+) -> DataFrame:
+    """The rows in order, with a first column that counts them from 1. The order should be unique.
+
+    Another ``store``, such as the more compact ``snapshot``, gives the same numbers in any row order.
+    """
     in_order = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    sliced = checkpoint(in_order.withColumns(places))
+    sliced = store(in_order.withColumns(places))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
     position = F.lit(starts)[F.col("_slice")] + F.col("_row").bitwiseAND(ROW_IN_PARTITION)

@@ -2,10 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brewline.session import temporary_defaults
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Otherwise a finished step's shuffle files stay on disk until the JVM next collects its garbage.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Computes a DataFrame once and returns the stored rows.
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +51,25 @@ def snapshot(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy has its true size and supports column pruning, which suits
     results that are joined again and again.
     """
-    path = new_folder(df.sparkSession, "snapshot")
+    return _write_and_read(df, new_folder(df.sparkSession, "snapshot"))
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Store]:
+    """A ``snapshot`` function for the steps of a long job, whose copies last only as long as the block.
+
+    They go to a new folder that is made here and removed at the end, so whatever leaves the block
+    must be stored with ``snapshot`` itself.
+    """
+    folder = new_folder(spark, "work")
+    try:
+        with temporary_defaults(spark, FREE_SHUFFLE_FILES):
+            yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex[:12]}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
