@@ -63,6 +63,11 @@ def data_folder(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def stored_files(folder: str) -> set[Path]:
+    """The data files that Spark has written anywhere under a local folder."""
+    return set(Path(folder.removeprefix("file:")).rglob("part-*"))
+
+
 def records(folder: str, name: str) -> list[dict]:
     """An input table's rows, read without Spark."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -91,12 +96,12 @@ def rows(df: DataFrame) -> list[tuple]:
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
-    """Run SQL in DuckDB over the input tables of a data folder."""
+    """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as db:
         db.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            db.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            db.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(db.sql(sql))
 
 
