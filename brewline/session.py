@@ -1,8 +1,10 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each session and temporary setting, the number of blocks that rely on it just now.
+_holders: Counter[tuple[str, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings; ``settings`` override them."""
@@ -33,15 +39,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the session has set itself."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    """Apply SQL settings for the length of a block, except those that the session has set itself.
+
+    Blocks may overlap in parallel threads: a setting stays until the last of them has ended.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _holders_lock:
+        held = [name for name in settings if _holders[session, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            if not _holders[session, name]:
+                spark.conf.set(name, settings[name])
+            _holders[session, name] += 1
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[session, name] -= 1
+                if not _holders[session, name]:
+                    del _holders[session, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

@@ -1,5 +1,6 @@
 """Files, stored tables and scratch space."""
 
+from contextlib import ExitStack
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
@@ -10,10 +11,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from brewline.session import run_together
+from brewline.session import run_together, temporary_defaults
 from brewline.sources.documents import land_documents, scan_documents
 from brewline.sources.files import read_files, save_table, write_partitioned
-from brewline.sources.scratch import checkpoint, new_folder, shared_folder
+from brewline.sources.scratch import checkpoint, new_folder, shared_folder, working_space
 from brewline.sources.tables import PeriodTable
 from brewline.sources.warehouse import Warehouse
 from tests.support import frame, rows, utc
@@ -139,3 +140,21 @@ def test_a_failed_task_does_not_stop_the_others(spark):
     with pytest.raises(ExceptionGroup, match="failed: bad"):
         run_together(spark, {"bad": lambda: 1 / 0, "good": lambda: finished.append(spark.range(2).count())})
     assert finished == [2]
+
+
+def test_a_working_space_is_removed_when_its_job_ends(spark):
+    with working_space(spark) as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+        path = Path(file.removeprefix("file://"))
+        assert path.exists()
+    assert not path.parents[1].exists() and path.parents[2].exists()
+
+
+def test_a_temporary_setting_stays_until_the_last_block_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    first, second = (temporary_defaults(spark, {name: "7"}) for _ in range(2))
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name, None) is None
