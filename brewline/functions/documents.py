@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from brewline.functions.columns import Value, as_column, null_if_empty
-from brewline.functions.text import json_object, json_string, matches, utf8_text
+from brewline.functions.text import json_member, json_object, json_string, matches, utf8_text
 
 # (?d) makes the line feed the only line end, so carriage returns count as text.
 PDF_TEXT_LINE = r"(?dm)^\((.*)\) Tj T\*$"
@@ -41,9 +41,9 @@ def layout_elements(content: Value) -> Column:
 
     The array itself is null unless the bytes are JSON with an array at ``document.elements``.
     """
-    tree = json_object(utf8_text(content), "document struct<elements: array<variant>>")
+    tree = json_object(utf8_text(content), "document struct<elements: array<string>>")
     elements = tree["document"]["elements"]
-    return F.transform(elements, lambda element: json_string(F.try_variant_get(element, "$.content", "variant")))
+    return F.transform(elements, lambda element: json_string(json_member(element, "content")))
 
 
 def flatten_elements(elements: Column) -> Column:

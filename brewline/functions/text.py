@@ -18,6 +18,11 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_malformed",
 }
+# Read as a string, any other JSON value gives its own source text. So real strings are given a first
+# character that no such text has. A variant would tell them apart too, but it refuses repeated keys.
+STRING_MARK = "~"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}(?=\s*+:))*+")({_REST_OF_STRING})'
 
 
 def ascii_lower(text: Value) -> Column:
@@ -55,14 +60,24 @@ def utf8_text(content: Value) -> Column:
 
 
 def json_object(text: Value, members: str) -> Column:
-    """The ``members`` (a DDL column list) of a JSON object, or null unless ``text`` is exactly one."""
+    """The ``members`` (a DDL column list) of a JSON object, or null unless ``text`` is exactly one.
+
+    Declare the innermost values as ``string`` and read them with ``json_string``. Of repeated keys
+    the last counts.
+    """
     text = as_column(text)
     # Spark stops reading after the first value. Reading the text as a list exposes anything after it.
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    parsed = F.when(is_one_value, F.from_json(text, f"{members}, _malformed string", STRICT_JSON))
+    marked = F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{STRING_MARK}$2")
+    parsed = F.when(is_one_value, F.from_json(marked, f"{members}, _malformed string", STRICT_JSON))
     return let(parsed, lambda value: F.when(value["_malformed"].isNull(), value))
 
 
+def json_member(value: Column, name: str) -> Column:
+    """The member ``name`` of a value from ``json_object``; null unless that value is an object."""
+    return F.when(value.startswith("{"), F.from_json(value, f"{name} string")[name])
+
+
 def json_string(value: Column) -> Column:
-    """The text of a variant that holds a string; null for numbers, objects and anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The text of a value from ``json_object`` if it is a string; null for numbers, objects and anything else."""
+    return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(2)))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.calendar import utc_month
+from brewline.functions.calendar import utc_day
 from brewline.functions.columns import as_column, best_by
 from brewline.functions.text import json_object, json_string
 from brewline.operators.joins import lookup_join
@@ -31,7 +31,7 @@ class OrderRequests(NamedTuple):
 def assistant_requests(spans: DataFrame) -> OrderRequests:
     """The assistant's calls of the order tool, by ``request_id``. Only a JSON object is accepted."""
     calls = spans.where(F.col("tool") == ORDER_TOOL).select(F.col("span_id").alias("request_id"), "input").distinct()
-    members = ", ".join(f"{name} variant" for name in REQUEST_FIELDS)
+    members = ", ".join(f"{name} string" for name in REQUEST_FIELDS)
     parsed, request = checkpoint(calls.withColumn("request", json_object("input", members))), F.col("request")
     fields = [json_string(request[name]).alias(name) for name in REQUEST_FIELDS]
     return OrderRequests(
@@ -69,8 +69,8 @@ def furthest_status(orders: DataFrame) -> DataFrame:
 
 
 def current_orders_table(warehouse: Warehouse) -> PeriodTable:
-    """One row per order, kept by the month in which it was created."""
-    return warehouse.period_table(LAYER, "current_orders", SERVICE_ORDERS, utc_month("created_ts"))
+    """One row per order, kept by the day on which it was created."""
+    return warehouse.period_table(LAYER, "current_orders", SERVICE_ORDERS, utc_day("created_ts"))
 
 
 def merge_status_changes(current: PeriodTable, changes: DataFrame) -> None:

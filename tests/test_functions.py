@@ -99,12 +99,22 @@ def test_phrases_match_whole_ascii_words(spark):
 def test_only_one_whole_json_object_is_read(spark):
     accepted = {'{"a": "x"}': "x", ' {"a": 1} ': None, "{}": None, '{"A": "x"}': None, '{"a": "y", "a": "z"}': "z"}
     refused = ['{"a": "x"} tail', '{"a": "x"}{}', "{'a': 'x'}", '[{"a": "x"}]', '{"a": "x"', '"a"', "null", "", None]
-    parsed = text.json_object("t", "a variant")
+    parsed = text.json_object("t", "a string")
     outcome = F.struct(parsed.isNotNull().alias("valid"), text.json_string(parsed["a"]).alias("a"))
     results = [tuple(row.values()) for row in evaluate(spark, "t string", [*accepted, *refused], outcome)]
     assert results == [(True, value) for value in accepted.values()] + [(False, None)] * len(refused)
 
 
+def test_repeated_keys_elsewhere_do_not_spoil_a_json_object(spark):
+    texts = ['{"a":"A","b":{"k":1,"k":2}}', r'{"b" : "~x\\", "a" : "say \":\""}', '{"a": {"k": "v"}, "b": ""}']
+    parsed = text.json_object("t", "a string, b string")
+    found = evaluate(spark, "t string", texts, F.array(*[text.json_string(parsed[name]) for name in "ab"]))
+    assert found == [["A", None], ['say ":"', "~x\\"], [None, ""]]
+
+    tree = rb'{"document":{"elements":[{"content":"a","id":1,"id":2},"{\"content\":\"~no\"}",{"content":"b"}]}}'
+    assert evaluate(spark, "c binary", [tree], documents.layout_elements("c")) == [["a", None, "b"]]
+
+
 def test_pdf_text_comes_back_exactly(spark):
     lines = ["Café (open) \\ closed", "", "carriage\rreturn\x85", "x" * 100_000]
     # The cut-off and headerless files are deliberately damaged for the test.
