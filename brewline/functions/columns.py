@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Value = Column | str | float | date | None
+# Leaves eight digits of Spark's 38 free, so that differences of totals keep all their decimals.
+EXACT = "decimal(30, 9)"
 
 
 def as_column(value: Value) -> Column:
@@ -29,6 +32,18 @@ def six_decimals(value: Column) -> Column:
     return F.rint(value * 1e6) / 1e6 + 0.0
 
 
+def exact(value: Column) -> Column:
+    """A double as a decimal with nine places, whose sums do not depend on the order of the rows."""
+    # The direct cast goes through text, so it is left to the values that are too large for a long.
+    billionths = F.rint(value * 1e9).try_cast("bigint")
+    return F.coalesce(billionths * F.lit(Decimal("0.000000001")), value.try_cast(EXACT))
+
+
+def exact_sum(name: str) -> Column:
+    """Aggregate: the sum of a column of doubles, the same under any partitioning."""
+    return F.sum(exact(F.col(name))).cast("double")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -10,6 +10,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewline.operators.sizing import spread
 from brewline.sources.files import ANY_FILE_AGE, LARGEST_BATCH
 from brewline.sources.folders import Folder
 
@@ -49,7 +50,7 @@ def land_documents(files: DataFrame, path: str) -> int:
 def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf", stream: bool = True) -> DataFrame:
     """``source_file``, ``content`` and ``ingested_at`` of the files that match ``glob``.
 
-    Spark's reader passes over some files; see ``skipped_documents`` for those.
+    Spark's reader passes over some files; see ``list_skipped`` for those.
     """
     reader = spark.readStream.options(**ANY_FILE_AGE, **LARGEST_BATCH) if stream else spark.read
     files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob).load(path)
@@ -60,20 +61,35 @@ def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf", stream:
     )
 
 
-def skipped_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:
-    """The matching files that ``scan_documents`` misses: empty ones and those with hidden names.
+def list_skipped(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:
+    """``source_file`` and ``size`` of the matching files that ``scan_documents`` misses. None is opened.
 
-    An empty upload is still a report that someone tried to send, so it deserves a row.
+    Those are the empty ones and those with hidden names. An empty upload is still a report that someone
+    tried to send, so it deserves a row.
     """
     uri = Folder(spark, path).uri
 
     def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _open_folder(uri)
-        for entry in store.get_file_info(fs.FileSelector(folder)):
-            is_skipped = entry.size == 0 or entry.base_name.startswith(("_", "."))
-            if entry.is_file and is_skipped and fnmatch.fnmatchcase(entry.base_name, glob):
-                with store.open_input_file(entry.path) as file:
-                    yield pa.record_batch({"source_file": [entry.base_name], "content": [file.read()]})
-
-    skipped = spark.range(1, numPartitions=1).mapInArrow(find, "source_file string, content binary")
-    return skipped.withColumn("ingested_at", F.current_timestamp())
+        files = (entry for entry in store.get_file_info(fs.FileSelector(folder)) if entry.is_file)
+        skipped = (entry for entry in files if entry.size == 0 or entry.base_name.startswith(("_", ".")))
+        if sizes := {entry.base_name: entry.size for entry in skipped if fnmatch.fnmatchcase(entry.base_name, glob)}:
+            yield pa.record_batch({"source_file": list(sizes), "size": list(sizes.values())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(find, "source_file string, size bigint")
+
+
+def read_listed(listed: DataFrame, path: str) -> DataFrame:
+    """The columns of ``scan_documents`` for some rows of ``list_skipped``, read by many tasks."""
+    uri = Folder(listed.sparkSession, path).uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _open_folder(uri)
+        for batch in batches:
+            for name in batch["source_file"].to_pylist():
+                with store.open_input_file(f"{folder}/{name}") as file:
+                    yield pa.record_batch({"source_file": [name], "content": [file.read()]})
+
+    filled = spread(listed.where("size > 0")).mapInArrow(read, "source_file string, content binary")
+    empty = listed.where("size = 0").select("source_file", F.lit(b"").alias("content"))
+    return filled.union(empty).withColumn("ingested_at", F.current_timestamp())

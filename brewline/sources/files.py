@@ -1,6 +1,7 @@
 """CSV and Parquet folders: writing them, reading them and streaming their new files."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,6 +30,15 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 LARGEST_BATCH = {"maxBytesPerTrigger": str(500 * 2**30)}
 
 
+def small_file_tuning(spark: SparkSession) -> AbstractContextManager:
+    """Settings for many small files or folders, which would otherwise get a task for every few."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return temporary_defaults(spark, settings)
+
+
 def _options(file_format: str) -> dict[str, str]:
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"unsupported format {file_format!r}; use one of {', '.join(FORMAT_OPTIONS)}")

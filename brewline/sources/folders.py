@@ -32,6 +32,35 @@ class Folder:
     def is_raised(self, name: str) -> bool:
         return self.has(name) and self._files.getFileStatus(self._hadoop.Path(self._path, name)).getLen() > 0
 
+    def write_text(self, name: str, text: str) -> None:
+        out = self._files.create(self._hadoop.Path(self._path, name), True)
+        out.write(text.encode())
+        out.close()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file, or nothing if there is no such file."""
+        if not self.has(name):
+            return ""
+        stream = self._files.open(self._hadoop.Path(self._path, name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def move_into(self, target: "Folder") -> None:
+        """Move all files to the same places under ``target``, each at once. A stopped move can be run again."""
+
+        def move(source, destination) -> None:
+            if self._files.isDirectory(source) and self._files.exists(destination):
+                for child in self._files.listStatus(source):
+                    move(child.getPath(), self._hadoop.Path(destination, child.getPath().getName()))
+            elif not self._files.exists(destination) and not self._files.rename(source, destination):
+                raise OSError(f"cannot move {source} to {destination}")
+
+        if self._files.exists(self._path):
+            self._files.mkdirs(target._path.getParent())
+            move(self._path, target._path)
+
     def numbers(self, prefix: str) -> list[int]:
         """In ascending order, the numbers of the children named ``prefix`` plus a number."""
         if not self._files.exists(self._path):

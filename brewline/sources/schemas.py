@@ -165,6 +165,12 @@ TRACE_SPANS = struct(
 
 TRACE_ASSESSMENTS = struct(trace_id=BIGINT, reviewer=STRING, name=STRING, value=STRING, comment=STRING)
 
+SUPPORT_PROMPTS = struct(request_id=BIGINT, request_time=TIMESTAMP, request_text=STRING)
+
+PII_EXAMPLES = struct(example_id=BIGINT, text=STRING, marks=T.ArrayType(struct(kind=STRING, start=INT, length=INT)))
+
+FAULT_LETTERS = struct(letter_id=BIGINT, received_ts=TIMESTAMP, body=STRING)
+
 INPUT_SCHEMAS = {
     "fact_coffee_sales": FACT_COFFEE_SALES,
     "dim_product": DIM_PRODUCT,
@@ -178,4 +184,7 @@ INPUT_SCHEMAS = {
     "endpoint_usage": ENDPOINT_USAGE,
     "trace_spans": TRACE_SPANS,
     "trace_assessments": TRACE_ASSESSMENTS,
+    "support_prompts": SUPPORT_PROMPTS,
+    "pii_examples": PII_EXAMPLES,
+    "fault_letters": FAULT_LETTERS,
 }

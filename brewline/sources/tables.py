@@ -9,14 +9,16 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brewline.session import temporary_defaults
-from brewline.sources.files import read_files, write_partitioned
+from brewline.sources.files import read_files, small_file_tuning, write_partitioned
 from brewline.sources.folders import Folder
 from brewline.sources.versions import Copies
 
 PERIOD = "period"
+LAST_BATCH = "last_batch"
 PUBLISHING = "_PUBLISHING"
 
 
@@ -127,7 +129,8 @@ class PeriodTable:
         folder.create()
         names = [""] if periods is None else filter(folder.has, (f"{PERIOD}={period}" for period in periods))
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*[f"{self.path}/{name}" for name in names])
+        with small_file_tuning(self.spark):
+            return reader.parquet(*[f"{self.path}/{name}" for name in names])
 
     def periods_of(self, df: DataFrame) -> list[date]:
         """The periods in which ``df`` has rows; the calendar bounds their number."""
@@ -157,6 +160,26 @@ class PeriodTable:
         Folder(self.spark, self.path).set_flag(PUBLISHING)
         self._publish_staged()
 
+    def add_totals(self, totals: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """Add a stream batch's totals to those stored under the same keys.
+
+        The table's column ``last_batch`` tells which rows already hold the batch, so a replay adds nothing.
+        """
+        is_stored = F.col(LAST_BATCH).isNotNull()
+        replayed = F.max(LAST_BATCH) >= batch_id
+        sums = {
+            field: F.when(replayed, F.sum(F.when(is_stored, F.col(field.name)))).otherwise(F.sum(field.name))
+            for field in self.schema
+            if field.name not in (*keys, LAST_BATCH)
+        }
+
+        def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            columns = [total.cast(field.dataType).alias(field.name) for field, total in sums.items()]
+            last_batch = F.greatest(F.max(LAST_BATCH), F.lit(batch_id)).alias(LAST_BATCH)
+            return stored.unionByName(batch).groupBy(*keys).agg(*columns, last_batch)
+
+        self.merge(totals.withColumn(LAST_BATCH, F.lit(None).cast("bigint")), add)
+
     def _staged(self) -> Table:
         return Table(self.spark, f"{self.path}_staged", self.schema)
 

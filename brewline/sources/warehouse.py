@@ -1,19 +1,30 @@
-"""The layout of landing folders and tables under one location, and their names in the catalog."""
+"""The layout of landing folders and tables under one location, and their names in the catalog.
 
+Without a metastore Spark's catalog ends with its session. So each entry is also noted in a small file
+under ``_catalog``, from which a later session makes it again when the name is first read.
+"""
+
+import json
 import re
 import zlib
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from brewline.sources.files import small_file_tuning
 from brewline.sources.folders import Folder
 from brewline.sources.scratch import new_folder
 from brewline.sources.tables import PeriodTable, SwappedTable, Table, conform
 from brewline.sources.versions import current_folder
 
+# Descriptions by name.
+Notes = Mapping[str, str]
+NO_NOTES: Notes = MappingProxyType({})
+
 
 def _quoted(text: str) -> str:
     """``text`` as a SQL string literal."""
@@ -61,39 +72,50 @@ class Warehouse:
         return f"{self.name}_{layer}.{self.prefix}{table}"
 
     def register(
-        self,
-        layer: str,
-        name: str,
-        table: Table,
-        comment: str = "",
-        column_comments: Mapping[str, str] | None = None,
+        self, layer: str, name: str, table: Table | PeriodTable, comment: str = "", notes: Notes = NO_NOTES
     ) -> None:
-        """Make ``table`` available to SQL.
+        """Make ``table`` available under a name, whatever its folder is called.
 
-        Its namespace, folder and typed catalog entry are created if they are absent. An existing
-        entry is pointed at the table's current files and gains any new columns.
+        An existing entry is pointed at the table's current files and gains any new columns. It keeps
+        its ``comment`` and the ``notes`` on its columns unless new ones are given.
         """
+        Folder(self.spark, table.path).create()
+        before = self._entry(layer, name)
+        entry = {
+            "folder": table.path.removeprefix(f"{self.location}/"),
+            "options": {"recursiveFileLookup": "true"} if isinstance(table, PeriodTable) else {},
+            "schema": table.schema.toNullable().jsonValue(),
+            "comment": comment or before.get("comment", ""),
+            "notes": dict(notes) or before.get("notes", {}),
+        }
+        self._record(layer, name, entry)
+        self._declare_table(layer, name, entry)
+
+    def define_view(self, layer: str, name: str, query: str, comment: str, notes: Notes, properties: Notes) -> None:
+        """Define a view of ``query``, which names tables as ``{layer.table}`` and has the columns of ``notes``."""
+        entry = {"query": query, "comment": comment, "notes": dict(notes), "properties": dict(properties)}
+        self._declare_view(layer, name, entry)
+        self._record(layer, name, entry)
+
+    def has(self, layer: str, name: str) -> bool:
+        """Whether any session has registered this table or view."""
+        return bool(self._entry(layer, name))
+
+    def resolve(self, layer: str, name: str) -> str:
+        """The SQL name of a table or view, which is added to this session's catalog if that lacks it."""
         sql_name = self.sql_name(layer, name)
-        layer_folder = _quoted(f"{self.location}/{layer}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{layer} LOCATION {layer_folder}")
-        table.create()
-        if self.spark.catalog.tableExists(sql_name):
-            listed = self.spark.table(sql_name).columns
-            if added := [field for field in table.schema if field.name not in listed]:
-                self.spark.sql(f"ALTER TABLE {sql_name} ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
-            self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {_quoted(table.path)}")
-            return
-        notes = {column: {"comment": text} for column, text in (column_comments or {}).items()}
-        fields = [StructField(field.name, field.dataType, True, notes.get(field.name)) for field in table.schema]
-        self.spark.catalog.createTable(sql_name, table.path, "parquet", StructType(fields), comment)
+        if not self.spark.catalog.tableExists(sql_name) and (entry := self._entry(layer, name)):
+            (self._declare_view if "query" in entry else self._declare_table)(layer, name, entry)
+        return sql_name
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """A table as it is now: by the catalog, or from its files if this session's catalog lacks it."""
-        sql_name = self.sql_name(layer, name)
-        if not self.spark.catalog.tableExists(sql_name):
-            return self.spark.read.parquet(current_folder(self.spark, self.path(layer, name)))
-        self.spark.catalog.refreshTable(sql_name)
-        return self.spark.table(sql_name)
+        """A table or view as it is now, also one that another session stored."""
+        sql_name = self.resolve(layer, name)
+        with small_file_tuning(self.spark):
+            if not self.spark.catalog.tableExists(sql_name):
+                return self.spark.read.parquet(current_folder(self.spark, self.path(layer, name)))
+            self.spark.catalog.refreshTable(sql_name)
+            return self.spark.table(sql_name)
 
     def materialize(self, layer: str, name: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace a stored query result and return it as stored."""
@@ -112,3 +134,46 @@ class Warehouse:
             if not rows.where(F.col(column).isNull()).isEmpty():
                 raise ValueError(f"{name} does not take rows with a null {column}")
         return self.materialize(layer, name, rows)
+
+    def _entry(self, layer: str, name: str) -> dict:
+        text = Folder(self.spark, f"{self.location}/_catalog").read_text(f"{layer}.{self.prefix}{name}.json")
+        return json.loads(text or "{}")
+
+    def _record(self, layer: str, name: str, entry: dict) -> None:
+        if entry != self._entry(layer, name):
+            entries = Folder(self.spark, f"{self.location}/_catalog")
+            entries.write_text(f"{layer}.{self.prefix}{name}.json", json.dumps(entry))
+
+    def _create_namespace(self, layer: str) -> None:
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{layer} LOCATION {_quoted(f'{self.location}/{layer}')}")
+
+    def _declare_table(self, layer: str, name: str, entry: dict) -> None:
+        self._create_namespace(layer)
+        sql_name, schema, notes = self.sql_name(layer, name), StructType.fromJson(entry["schema"]), entry["notes"]
+        is_elsewhere = entry["folder"].startswith("/") or ":/" in entry["folder"]
+        path = entry["folder"] if is_elsewhere else f"{self.location}/{entry['folder']}"
+        if not self.spark.catalog.tableExists(sql_name):
+            metadata = {column: {"comment": text} for column, text in notes.items()}
+            fields = [StructField(f.name, f.dataType, True, metadata.get(f.name, f.metadata)) for f in schema]
+            self.spark.catalog.createTable(
+                sql_name, path, "parquet", StructType(fields), entry["comment"], **entry["options"]
+            )
+            return
+        self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {_quoted(path)}")
+        listed = {field.name: field.metadata.get("comment") for field in self.read(layer, name).schema}
+        if added := [field for field in schema if field.name not in listed]:
+            self.spark.sql(f"ALTER TABLE {sql_name} ADD COLUMNS ({StructType(added).toDDL()})")
+        for column, text in notes.items() - listed.items():
+            self.spark.sql(f"ALTER TABLE {sql_name} ALTER COLUMN {column} COMMENT {_quoted(text)}")
+        if entry["comment"]:
+            self.spark.sql(f"ALTER TABLE {sql_name} SET TBLPROPERTIES (comment = {_quoted(entry['comment'])})")
+
+    def _declare_view(self, layer: str, name: str, entry: dict) -> None:
+        self._create_namespace(layer)
+        query = re.sub(r"\{(\w+)\.(\w+)\}", lambda table: self.resolve(*table.groups()), entry["query"])
+        columns = ", ".join(f"{column} COMMENT {_quoted(text)}" for column, text in entry["notes"].items())
+        properties = ", ".join(f"{_quoted(key)} = {_quoted(text)}" for key, text in entry["properties"].items())
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.sql_name(layer, name)} ({columns}) "
+            f"COMMENT {_quoted(entry['comment'])} {properties and f'TBLPROPERTIES ({properties})'} AS {query}"
+        )

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.calendar import utc_month
+from brewline.functions.calendar import utc_day
 from brewline.operators.joins import lookup_join
 from brewline.operators.ordering import rolling_counts
 from brewline.plans.maintenance.fleet import is_open
@@ -13,7 +13,6 @@ from brewline.plans.maintenance.orders import create_service_orders
 from brewline.plans.maintenance.patterns import REPEAT_COUNT, REPEAT_SPAN, SERIES, timed_faults
 from brewline.plans.maintenance.tables import LAYER, order_table
 from brewline.sources.schemas import BIGINT, STRING, TIMESTAMP, struct
-from brewline.sources.scratch import checkpoint
 from brewline.sources.tables import Table
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming.ingest import for_each_batch
@@ -21,14 +20,9 @@ from brewline.streaming.ingest import for_each_batch
 ALERTS = struct(event_id=STRING, machine_id=STRING, fault_code=STRING, event_ts=TIMESTAMP, window_count=BIGINT)
 
 
-def _months_near(months: list[date], before: timedelta, after: timedelta) -> list[date]:
-    """The first days of these months and of all that lie within the given times before and after them."""
-    near = set()
-    for first in months:
-        length = ((first + timedelta(days=31)).replace(day=1) - first).days
-        offsets = range((-before).days, length - (-after).days)
-        near.update((first + timedelta(days=offset)).replace(day=1) for offset in offsets)
-    return sorted(near)
+def _days_near(days: list[date], before: timedelta, after: timedelta) -> list[date]:
+    """These days, and all that lie within the given times before and after them."""
+    return sorted({day + timedelta(days=offset) for day in days for offset in range((-before).days, 1 - (-after).days)})
 
 
 def _highest_counts(stored: DataFrame, recounted: DataFrame) -> DataFrame:
@@ -46,19 +40,20 @@ def raise_recurrence_alerts(
     again, from a ledger of all faults, just its own machines and codes around its own times.
     Returns all stored alerts.
     """
-    faults, month, no_time = timed_faults(events), utc_month("event_ts"), timedelta(0)
-    ledger = warehouse.period_table(LAYER, "counted_faults", faults.schema, month)
-    alerts = warehouse.period_table(LAYER, "recurring_fault_alerts", ALERTS, month)
+    faults, day, no_time = timed_faults(events), utc_day("event_ts"), timedelta(0)
+    ledger = warehouse.period_table(LAYER, "counted_faults", faults.schema, day)
+    alerts = warehouse.period_table(LAYER, "recurring_fault_alerts", ALERTS, day)
 
     def handle(batch: DataFrame, _: int) -> None:
-        affected = _months_near(ledger.append_new(batch, "event_id"), no_time, span)
-        context = ledger.read(_months_near(affected, span, no_time))
-        context = checkpoint(lookup_join(context, batch.select(*SERIES).distinct(), SERIES, "left_semi"))
+        affected = _days_near(ledger.append_new(batch, "event_id"), no_time, span)
+        context = ledger.read(_days_near(affected, span, no_time))
+        context = lookup_join(context, batch.select(*SERIES).distinct(), SERIES, "left_semi")
         counts = rolling_counts(context, SERIES, "event_ts", span)
-        reached = counts.where((F.col("window_count") >= min_count) & month.isin(affected))
+        reached = counts.where((F.col("window_count") >= min_count) & day.isin(affected))
         alerts.merge(lookup_join(context, reached, [*SERIES, "event_ts"], "inner"), _highest_counts)
 
     for_each_batch(faults, warehouse.path("checkpoints", "recurring_fault_alerts"), handle)
+    warehouse.register(LAYER, "recurring_fault_alerts", alerts)
     return alerts.read()
 
 

@@ -6,32 +6,42 @@ A resent request is an identical row, so its earlier copy can only lie in the sa
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brewline.functions.calendar import utc_day
 from brewline.operators.rules import PolicyRule
 from brewline.plans.gateway.guardrails import LAYER, audit_entries
 from brewline.plans.gateway.usage import usage_by_hour
+from brewline.sources.tables import LAST_BATCH
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming.ingest import for_each_batch
 
 USAGE_BY = ["endpoint_name", "requester"]
 
 
+def _from_batch(rows: DataFrame, batch_id: int = 0) -> DataFrame:
+    return rows.withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint"))
+
+
 def track_hourly_usage(log: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Update the stored usage per hour, model and requester from the log stream, and return it.
 
-    New requests go into a ledger, and the days that a batch touches are totalled again from it.
+    A request goes into a ledger with the batch that first brought it. Only that batch's files of the
+    ledger are totalled and added, so a late request does not cause its day to be counted again.
     """
     requests = log.select("request_id", "request_time", *USAGE_BY, "input_token_count", "output_token_count")
-    ledger = warehouse.period_table(LAYER, "counted_requests", requests.schema, utc_day("request_time"))
-    totals = warehouse.period_table(LAYER, "hourly_usage", usage_by_hour(requests, *USAGE_BY).schema, utc_day("hour"))
+    hours = usage_by_hour(requests, *USAGE_BY)
+    ledger = warehouse.period_table(LAYER, "counted_requests", _from_batch(requests).schema, utc_day("request_time"))
+    totals = warehouse.period_table(LAYER, "hourly_usage", _from_batch(hours).schema, utc_day("hour"))
 
-    def handle(batch: DataFrame, _: int) -> None:
-        days = ledger.append_new(batch, "request_id")
-        totals.replace_periods(usage_by_hour(ledger.read(days), *USAGE_BY))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = ledger.append_new(_from_batch(batch, batch_id), "request_id")
+        new = ledger.read(days).where(F.col(LAST_BATCH) == batch_id)
+        totals.add_totals(usage_by_hour(new, *USAGE_BY), ["hour", *USAGE_BY], batch_id)
 
     for_each_batch(requests, warehouse.path("checkpoints", "hourly_usage"), handle)
-    return totals.read()
+    warehouse.register(LAYER, "hourly_usage", totals)
+    return totals.read().drop(LAST_BATCH)
 
 
 def guard_requests(log: DataFrame, warehouse: Warehouse, rules: Sequence[PolicyRule] | None = None) -> DataFrame:
@@ -43,4 +53,5 @@ def guard_requests(log: DataFrame, warehouse: Warehouse, rules: Sequence[PolicyR
     audit = warehouse.period_table(LAYER, "request_audit", entries.schema, utc_day("request_time"))
     checkpoint = warehouse.path("checkpoints", "request_audit")
     for_each_batch(entries, checkpoint, lambda batch, _: audit.append_new(batch, "request_id"))
+    warehouse.register(LAYER, "request_audit", audit)
     return audit.read()

@@ -1,7 +1,6 @@
 """Append-only tables fed by files, each file exactly once, and running a stream to its end."""
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from brewline.session import temporary_defaults
-from brewline.sources.files import stream_files
+from brewline.sources.files import small_file_tuning, stream_files
 from brewline.sources.tables import Table
 from brewline.sources.versions import Generations
 
 
-def small_file_tuning(spark: SparkSession) -> AbstractContextManager:
-    """Settings for batches of many small files, which would otherwise get a task for every few."""
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "256k",
-    }
-    return temporary_defaults(spark, settings)
-
-
 def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the last run, then stop."""
     with small_file_tuning(spark):

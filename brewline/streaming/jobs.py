@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from brewline.plans.maintenance.orders import current_orders_table, merge_status_changes
+from brewline.plans.maintenance.tables import LAYER
 from brewline.plans.sales.star import FACT, Star, build_star
 from brewline.sources.files import stream_files
 from brewline.sources.schemas import INPUT_SCHEMAS
@@ -28,7 +29,7 @@ def daily_revenue(warehouse: Warehouse) -> DataFrame:
     """Add new sales files to each store's daily revenue, using the gold dimensions.
 
     A full refresh of the star means that the landing folder was rewritten, so the totals then start
-    anew as well, in a table named for the silver fact's generation.
+    anew as well, in a folder named for the silver fact's generation.
     """
     generation = Generations(warehouse.spark, warehouse.path("silver", FACT)).current()
     star = Star.from_gold(warehouse)._replace(fact_coffee_sales=_landed(warehouse, FACT))
@@ -55,6 +56,7 @@ def order_status(warehouse: Warehouse) -> DataFrame:
     current = current_orders_table(warehouse)
     changes, checkpoint = _landed(warehouse, "service_orders"), warehouse.path("checkpoints", "current_orders")
     for_each_batch(changes, checkpoint, lambda batch, _: merge_status_changes(current, batch))
+    warehouse.register(LAYER, "current_orders", current)
     return current.read()
 
 

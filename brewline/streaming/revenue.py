@@ -2,45 +2,36 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from brewline.functions.columns import EXACT, exact
 from brewline.plans.sales.metrics import sales_metrics
 from brewline.plans.sales.questions import DATED, REVENUE, rounded_money
 from brewline.plans.sales.star import Star
-from brewline.sources.schemas import BIGINT, DATE, DOUBLE, struct
+from brewline.sources.tables import LAST_BATCH
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming.ingest import for_each_batch
 
+TABLE = "daily_revenue"
 STORE_DAY = ["store_key", "date"]
 TOTALS = ["total_orders", "total_quantity_sold", REVENUE]
-DAILY_REVENUE = struct(
-    store_key=BIGINT,
-    date=DATE,
-    total_orders=BIGINT,
-    total_quantity_sold=BIGINT,
-    total_gross_revenue_usd=DOUBLE,
-    last_batch=BIGINT,
-)
-
-
-def add_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored totals plus the batch's. A store day that already holds the batch is left alone."""
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(batch.withColumn("is_stored", F.lit(False)))
-    is_stored, last_batch = F.col("is_stored"), F.col("last_batch")
-    replayed = F.max(F.when(is_stored, last_batch)) >= F.max(F.when(~is_stored, last_batch))
-    sums = [F.when(replayed, F.sum(F.when(is_stored, F.col(n)))).otherwise(F.sum(n)).alias(n) for n in TOTALS]
-    return both.groupBy(*STORE_DAY).agg(*sums, F.max(last_batch).alias("last_batch"))
-
-
-def track_daily_revenue(star: Star, warehouse: Warehouse, table: str = "daily_revenue") -> DataFrame:
+COLUMNS = f"store_key bigint, date date, total_orders bigint, total_quantity_sold bigint, {REVENUE} {EXACT}"
+
+
+def track_daily_revenue(star: Star, warehouse: Warehouse, folder: str = TABLE) -> DataFrame:
     """Add the unseen lines of a star whose fact is a stream to the stored totals, and return those.
 
-    Late lines correct the earlier days that they belong to.
+    Late lines correct the earlier days that they belong to, and no other day is rewritten. Revenue is
+    stored as a decimal, so the split into batches does not show. Totals start anew in a new ``folder``,
+    and the table's name is ``daily_revenue`` whichever it is.
     """
-    totals = warehouse.period_table("gold", table, DAILY_REVENUE, F.trunc("date", "month"))
+    schema = StructType.fromDDL(f"{COLUMNS}, {LAST_BATCH} bigint")
+    totals = warehouse.period_table("gold", folder, schema, F.col("date"))
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         days = sales_metrics(star._replace(fact_coffee_sales=lines)).query(STORE_DAY, TOTALS, DATED)
-        totals.merge(days.withColumn("last_batch", F.lit(batch_id).cast("bigint")), add_batch)
+        totals.add_totals(days.withColumn(REVENUE, exact(F.col(REVENUE))), STORE_DAY, batch_id)
 
-    for_each_batch(star.fact_coffee_sales, warehouse.path("checkpoints", table), handle)
-    return rounded_money(totals.read().drop("last_batch"))
+    for_each_batch(star.fact_coffee_sales, warehouse.path("checkpoints", folder), handle)
+    warehouse.register("gold", TABLE, totals)
+    return rounded_money(totals.read().drop(LAST_BATCH))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from brewline.plans.catalog import sql_statement
 from brewline.plans.maintenance.tables import seed_orders
@@ -20,7 +21,7 @@ from brewline.streaming.ingest import StreamingTable
 from brewline.streaming.reports import FEED, report_stream, take_inventory
 from brewline.streaming.revenue import track_daily_revenue
 from tests.builders import START, calendar, fault, line, order, pdf, product, request, store
-from tests.support import assert_matches_sql, data_folder, deliver, rows, table, utc
+from tests.support import assert_matches_sql, data_folder, deliver, rows, stored_files, table, utc
 
 JANUARY, MARCH = date(2026, 1, 31), date(2026, 3, 1)
 
@@ -117,6 +118,15 @@ def test_late_lines_correct_earlier_days_and_a_replay_adds_nothing(spark, wareho
     deliver(warehouse.landing(FACT), FACT, [line(None)])
     assert run() == expected
 
+    before = stored_files(warehouse.path("gold", "daily_revenue"))
+    deliver(warehouse.landing(FACT), FACT, [line(date(2026, 2, 1))])
+    run()
+    deliver(warehouse.landing(FACT), FACT, [line(date(2026, 2, 2))])
+    with_february = stored_files(warehouse.path("gold", "daily_revenue"))
+    run()
+    assert before < with_february < stored_files(warehouse.path("gold", "daily_revenue"))
+    assert Warehouse(spark, warehouse.location, name="after_revenue").read("gold", "daily_revenue").count() == 4
+
 
 def test_a_resent_request_counts_once_and_is_stored_masked(warehouse):
     landing = warehouse.landing("endpoint_usage")
@@ -165,3 +175,43 @@ def test_a_critical_fault_gets_one_order(spark, warehouse):
     deliver(warehouse.landing("fault_events"), "fault_events", [urgent])
     assert rows(jobs.critical_repairs(warehouse)) == first
     assert sorted(row[5] or "" for row in first) == ["", "", "no pressure"]
+
+
+@pytest.mark.parametrize(
+    "job, feed, name, row",
+    [
+        (jobs.hourly_usage, "endpoint_usage", "gateway.hourly_usage", lambda key, hours: request(key, hours=hours)),
+        (
+            jobs.order_status,
+            "service_orders",
+            "coffee_maintenance.current_orders",
+            lambda key, hours: order(key, "A", "pending", hours),
+        ),
+        (
+            jobs.fault_alerts,
+            "fault_events",
+            "coffee_maintenance.recurring_fault_alerts",
+            lambda key, hours: fault(key, f"machine {hours}", "x", hours),
+        ),
+    ],
+)
+def test_a_late_row_rewrites_only_its_day_and_the_table_keeps_its_name(spark, warehouse, job, feed, name, row):
+    deliver(warehouse.landing(feed), feed, [row(f"{hours}{key}", hours) for hours in (0, 24) for key in "abc"])
+    job(warehouse)
+    days = [f"{warehouse.path(*name.split('.'))}/period=2026-01-0{day}" for day in (1, 2)]
+    first, second = map(stored_files, days)
+    deliver(warehouse.landing(feed), feed, [row("late", 0)])
+    result = rows(job(warehouse))
+    assert stored_files(days[0]) != first and stored_files(days[1]) == second != set()
+    later = Warehouse(spark, warehouse.location, name="after_streams")
+    assert rows(later.read(*name.split(".")).drop("last_batch")) == result
+
+
+def test_a_rerun_opens_no_stored_report_again(warehouse):
+    landing = local(warehouse.landing(FEED))
+    landing.mkdir(parents=True)
+    for name, content in {"a.pdf": pdf("x"), "_hidden.pdf": pdf("y"), "empty.pdf": b""}.items():
+        (landing / name).write_bytes(content)
+    report_stream(warehouse)
+    raw, _ = report_stream(warehouse, decoder=lambda content: F.raise_error(F.lit("opened again")).cast("string"))
+    assert raw.count() == 3
