@@ -19,13 +19,14 @@ def product_amounts(price: Value, unit_cost: Value, quantity: Value) -> dict[str
     }
 
 
-def tax_amounts(gross: Value, tax_rate: Value) -> dict[str, Column]:
-    """Net revenue and VAT. Both are linear in ``gross``, so they also apply to a store's subtotal."""
-    gross, tax_rate = as_column(gross), as_column(tax_rate)
-    return {"net_revenue_usd": F.try_divide(gross, 1 + tax_rate), "vat_usd": gross * tax_rate}
+def tax_factors(tax_rate: Value) -> dict[str, Column]:
+    """Net revenue and VAT per dollar of gross revenue, which also apply to a store's subtotal."""
+    tax_rate = as_column(tax_rate)
+    return {"net_revenue_usd": F.try_divide(F.lit(1.0), 1 + tax_rate), "vat_usd": tax_rate}
 
 
 def line_amounts(price: Value, unit_cost: Value, tax_rate: Value, quantity: Value) -> dict[str, Column]:
     """All four amounts of a line, unrounded. A null operand gives null."""
-    amounts = product_amounts(price, unit_cost, quantity)
-    return amounts | tax_amounts(amounts["gross_revenue_usd"], tax_rate)
+    amounts, tax_rate = product_amounts(price, unit_cost, quantity), as_column(tax_rate)
+    gross = amounts["gross_revenue_usd"]
+    return amounts | {"net_revenue_usd": F.try_divide(gross, 1 + tax_rate), "vat_usd": gross * tax_rate}

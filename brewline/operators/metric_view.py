@@ -1,22 +1,22 @@
 """Named dimensions and measures over a star schema, answered at any grain.
 
 A view only assembles ordinary joins and aggregates. Measures are formulas over sums, which lets
-the facts be summed before they meet a dimension table that is too large to broadcast. That join
-then shuffles one row per key and group instead of every fact, and a dominant key is already collapsed.
+the facts be summed before they meet a dimension table that grows with the business. That join then
+sees one row per key and group instead of every fact, and a dominant key is already collapsed.
+Fractional amounts are summed as decimals, so no total depends on the size or order of the data.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import cached_property
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewline.operators.frames import union_labelled
+from brewline.functions.columns import EXACT, exact
+from brewline.operators.frames import union_feeds
 from brewline.operators.joins import lookup_join
-from brewline.operators.sizing import fits_broadcast
 from brewline.sources.scratch import checkpoint
 
 # The amount that every view has: 1 for each fact row.
@@ -89,9 +89,11 @@ class Lookup:
     """A dimension table with one row per ``key``.
 
     A ``required`` lookup drops the facts that it does not match; others leave nulls and are joined
-    only when a query needs them. One that ``grows`` with the business is joined to summed facts
-    once it is too large to broadcast. ``amounts`` are computed after the join, so for a growing
-    lookup they must be linear in the amounts before it.
+    only when a query needs them. One that ``grows`` with the business is joined to summed facts.
+
+    A lookup can add amounts. Each of its ``rates`` is an earlier amount times a factor from the
+    lookup's own columns, which is right for sums too. Any other ``amounts`` are computed per fact,
+    so only a lookup of fixed size may have them.
     """
 
     table: DataFrame
@@ -99,19 +101,21 @@ class Lookup:
     required: bool = False
     grows: bool = True
     amounts: Mapping[str, Column] = field(default_factory=dict)
+    rates: Mapping[str, tuple[str, Column]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.grows and self.amounts:
+            raise ValueError("a growing lookup meets summed facts, so it can only add amounts by rates")
 
     @property
     def attributes(self) -> set[str]:
         return set(self.table.columns) - {self.key}
 
-    @cached_property
-    def is_large(self) -> bool:
-        return self.grows and not fits_broadcast(self.table)
-
     def attach(self, rows: DataFrame) -> DataFrame:
         how = "inner" if self.required else "left"
-        joined = lookup_join(rows, self.table, self.key, how) if self.is_large else rows.join(self.table, self.key, how)
-        return joined.withColumns(dict(self.amounts)) if self.amounts else joined
+        joined = lookup_join(rows, self.table, self.key, how) if self.grows else rows.join(self.table, self.key, how)
+        added = {**self.amounts, **{name: F.col(amount) * factor for name, (amount, factor) in self.rates.items()}}
+        return joined.withColumns(added) if added else joined
 
 
 def _test(value: Column, wanted: Any) -> Column:
@@ -221,19 +225,18 @@ class MetricView:
     ) -> DataFrame:
         """Additive measures at several named grains in one result, with nulls outside each ``grain``.
 
-        Grains that need the same large lookups are rolled up from one pass over the facts.
+        Grains that need the same growing lookups are grouping sets of one pass over the facts.
         """
-        passes: dict[tuple[str, ...], list[str]] = {}
+        wanted = [self.measure(name) for name in measures]
+        passes: dict[tuple[str, ...], dict[str, list[Dimension]]] = {}
         for grain, names in grains.items():
-            lookups = self._lookups_for(map(self.dimension, names))
-            passes.setdefault(tuple(lookup.key for lookup in lookups if lookup.is_large), []).append(grain)
+            groups = [self.dimension(name) for name in names]
+            growing = tuple(lookup.key for lookup in self._lookups_for(groups) if lookup.grows)
+            passes.setdefault(growing, {})[grain] = groups
 
-        results = {}
-        for shared in passes.values():
-            summary = self.summarize([name for grain in shared for name in grains[grain]], where)
-            results |= {grain: summary.query(grains[grain], measures) for grain in shared}
-        fields = [*(self.dimension(name) for names in grains.values() for name in names), *map(self.measure, measures)]
-        return union_labelled(results, "grain").select("grain", *dict.fromkeys(entry.name for entry in fields))
+        totals = union_feeds(self._grain_totals(shared, where) for shared in passes.values())
+        dimensions = dict.fromkeys(self.dimension(name) for names in grains.values() for name in names)
+        return self._present(totals, [Dimension("grain"), *dimensions], wanted)
 
     def fields(self) -> DataFrame:
         """The definition as a table, one row per dimension and measure."""
@@ -256,33 +259,55 @@ class MetricView:
         needed = [lookup for lookup in self.lookups if lookup.required or columns & lookup.attributes]
         return sorted(needed, key=lambda lookup: lookup.grows)
 
-    def _sum(self, rows: DataFrame, by: Iterable[str]) -> DataFrame:
-        present = [name for name in (ROW_COUNT, *self.amounts) if name in rows.columns]
-        return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in present])
+    def _sums(self, rows: DataFrame) -> list[Column]:
+        """Aggregates: the exact total of each amount that ``rows`` has."""
+
+        def total(name: str, kind: str) -> Column:
+            if kind in ("double", "float"):
+                return F.sum(exact(F.col(name))).cast(EXACT)
+            return F.sum(name).cast(EXACT) if kind.startswith("decimal") else F.sum(name)
+
+        return [total(name, kind).alias(name) for name, kind in rows.dtypes if name in (ROW_COUNT, *self.amounts)]
 
     def _totals(self, groups: Sequence[Dimension], where: Filters | None) -> DataFrame:
         """Every amount summed by ``groups``. Spark prunes the sums that no measure uses."""
         filters = {self.dimension(name): wanted for name, wanted in (where or {}).items()}
         used = [*groups, *filters]
         lookups = self._lookups_for(used)
-        large = [lookup for lookup in lookups if lookup.is_large]
+        growing = [lookup for lookup in lookups if lookup.grows]
 
         rows = self.facts if ROW_COUNT in self.facts.columns else self.facts.withColumn(ROW_COUNT, F.lit(1))
         for lookup in lookups:
-            if not lookup.is_large:
+            if not lookup.grows:
                 rows = lookup.attach(rows)
         at_hand = set(rows.columns)
         early = [d for d in used if d.columns <= at_hand]
         late = [d for d in used if d not in early]
         rows = self._settle(rows, early, filters)
 
-        if large:
+        if growing:
             carried = {d.name for d in early if d in groups}.union(*(d.columns & at_hand for d in late))
-            rows = self._sum(rows, sorted(carried | {lookup.key for lookup in large}))
-            for lookup in large:
+            rows = rows.groupBy(*sorted(carried | {lookup.key for lookup in growing})).agg(*self._sums(rows))
+            for lookup in growing:
                 rows = lookup.attach(rows)
             rows = self._settle(rows, late, filters)
-        return self._sum(rows, [d.name for d in groups])
+        return rows.groupBy(*[d.name for d in groups]).agg(*self._sums(rows))
+
+    def _grain_totals(self, grains: Mapping[str, Sequence[Dimension]], where: Filters | None) -> DataFrame:
+        """``_totals`` at each of the ``grains``."""
+        groups = list(dict.fromkeys(d for dimensions in grains.values() for d in dimensions))
+        names = [d.name for d in groups] or ["_everything"]
+        sets = {grain: tuple(d.name for d in groups if d in dimensions) for grain, dimensions in grains.items()}
+        # A row of nulls gives the grand total its row even where there are no facts.
+        blank = self.facts.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias(names[0]))
+        rows = union_feeds([self._totals(groups, where), blank])
+
+        grouped_by = F.array(*[F.grouping(name) == 0 for name in names])
+        labels = [F.when(grouped_by == F.lit([name in own for name in names]), grain) for grain, own in sets.items()]
+        totals = rows.groupingSets([list(own) for own in dict.fromkeys(sets.values())], *names)
+        totals = totals.agg(F.array_compact(F.array(*labels)).alias("grain"), *self._sums(rows))
+        is_grand_total = F.col("grain").isin([grain for grain, own in sets.items() if not own])
+        return totals.withColumn("grain", F.explode("grain")).where(F.col(ROW_COUNT).isNotNull() | is_grand_total)
 
     @staticmethod
     def _settle(rows: DataFrame, dimensions: Sequence[Dimension], filters: Mapping[Dimension, Any]) -> DataFrame:
@@ -307,17 +332,19 @@ class MetricView:
         calendar = set(self._calendar().table.columns)
         series = [d.name for d in groups if not d.columns <= calendar]
         by_day = Window.partitionBy(*series).orderBy(F.unix_date(day.name))
-        sums = {
-            str(total): F.when(day.value.isNotNull(), F.sum(total.amount).over(by_day.rangeBetween(-total.days, -1)))
-            for total in trailing
-        }
+        sums = {}
+        for total in trailing:
+            earlier = F.sum(total.amount).over(by_day.rangeBetween(-total.days, -1))
+            sums[str(total)] = F.when(day.value.isNotNull(), earlier.cast(daily.schema[total.amount].dataType))
         daily = daily.withColumns(sums)
         if day in groups:
             return daily
-        additive = [F.sum(name).alias(name) for name in (ROW_COUNT, *self.amounts)]
         at_last_day = [F.max_by(name, day.name).alias(name) for name in sums]
-        return daily.groupBy(*[d.name for d in groups]).agg(*additive, *at_last_day)
+        return daily.groupBy(*[d.name for d in groups]).agg(*self._sums(daily), *at_last_day)
 
     @staticmethod
     def _present(totals: DataFrame, groups: Sequence[Dimension], measures: Sequence[Measure]) -> DataFrame:
-        return totals.select(*[d.describe(F.col(d.name)) for d in groups], *[m.describe(m.value) for m in measures])
+        """The described fields. Decimals become doubles only now, after the measures' formulas."""
+        kinds = totals.select(*[m.value for m in measures]).dtypes
+        values = [m.value.cast("double") if "decimal" in kind else m.value for m, (_, kind) in zip(measures, kinds)]
+        return totals.select(*[d.describe(F.col(d.name)) for d in groups], *map(Measure.describe, measures, values))

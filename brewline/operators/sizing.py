@@ -11,11 +11,6 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's broadcast threshold."""
-    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows out over all cores before a step that multiplies them.
 

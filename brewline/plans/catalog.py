@@ -8,15 +8,15 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from brewline.plans.setup import setup_job
+from brewline.plans.setup import setup_job, warehouse_catalog_publish
 
 AREAS = ("sales", "demand", "maintenance", "reports", "gateway", "traces")
 AREA_PACKAGES = tuple(f"brewline.plans.{area}" for area in AREAS)
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The setup job and the public functions of each area's ``queries`` module."""
-    found = {"setup_job": setup_job}
+    """The setup jobs and the public functions of each area's ``queries`` module."""
+    found = {"setup_job": setup_job, "warehouse_catalog_publish": warehouse_catalog_publish}
     for package in AREA_PACKAGES:
         module = import_module(f"{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):

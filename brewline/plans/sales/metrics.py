@@ -1,11 +1,10 @@
 """The governed definition of the sales dimensions and measures."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import functions as F
 
-from brewline.functions.money import product_amounts, tax_amounts
+from brewline.functions.money import product_amounts, tax_factors
 from brewline.operators.metric_view import ROW_COUNT, Dimension, Lookup, Measure, MetricView, Trailing
 from brewline.plans.sales.star import DIMENSION_KEYS, FACT, Star
 from brewline.sources.warehouse import Warehouse
@@ -13,6 +12,18 @@ from brewline.sources.warehouse import Warehouse
 QUANTITY, GROSS, NET = "quantity_sold", "gross_revenue_usd", "net_revenue_usd"
 VAT, COST = "vat_usd", "cost_of_goods_usd"
 
+AMOUNT_NOTES = {
+    QUANTITY: "Units on the line",
+    GROSS: "The line's list price times its quantity",
+    NET: "The line's gross revenue with the store's tax taken out",
+    VAT: "The store's tax rate times the line's gross revenue",
+    COST: "The line's unit cost times its quantity",
+}
+
+# The published view's layer and name, and the start of its properties that describe measures.
+PUBLISHED_VIEW = ("metrics", "sales_metric_view")
+MEASURE_PROPERTY = "measure."
+
 # Patterns for format_number.
 COUNT_FORMAT = "#,##0"
 USD_FORMAT = "$#,##0.00"
@@ -126,38 +137,38 @@ def sales_metrics(star: Star) -> MetricView:
     if GROSS in star.fact_coffee_sales.columns:
         products, stores = _lookup(star, "dim_product", grows=False), _lookup(star, "dim_store")
     else:
-        priced, taxed = product_amounts("list_price_usd", COST, QUANTITY), tax_amounts(GROSS, "tax_rate")
+        priced = product_amounts("list_price_usd", COST, QUANTITY)
+        taxed = {name: (GROSS, factor) for name, factor in tax_factors("tax_rate").items()}
         products = _lookup(star, "dim_product", "list_price_usd", COST, required=True, grows=False, amounts=priced)
-        stores = _lookup(star, "dim_store", "tax_rate", required=True, amounts=taxed)
+        stores = _lookup(star, "dim_store", "tax_rate", required=True, rates=taxed)
     customers = _lookup(star, "dim_customer")
     customers = replace(customers, table=customers.table.distinct())
     return MetricView(
         facts=star.fact_coffee_sales,
-        amounts=(QUANTITY, GROSS, NET, VAT, COST),
+        amounts=tuple(AMOUNT_NOTES),
         lookups=(_lookup(star, "dim_date", grows=False), products, stores, customers),
         dimensions=tuple(dimension for table in DIMENSIONS.values() for dimension in table.values()),
         measures=MEASURES,
     )
 
 
-def publish_metrics(warehouse: Warehouse) -> MetricView:
-    """Define the metric view over the warehouse's gold star and return it.
+def publish_metrics(warehouse: Warehouse) -> None:
+    """Define ``sales_metric_view`` over the warehouse's gold star, for people who work in SQL.
 
-    For people who work in SQL, the catalog gets the list of fields as ``sales_fields`` and the
-    lines with all their dimensions as the view ``sales_lines``.
+    It has a row per line, and a described column for each dimension, key and amount. A measure
+    belongs to a group of lines and not to one, so the measures are described in the view's properties.
     """
-    view = sales_metrics(Star.from_gold(warehouse))
-    warehouse.materialize("metrics", "sales_fields", view.fields().coalesce(1))
-
-    gold = partial(warehouse.sql_name, "gold")
-    columns = [f"{table}.{column} AS {d.name}" for table, named in DIMENSIONS.items() for column, d in named.items()]
-    columns += [f"line.{name}" for name in (*DIMENSION_KEYS.values(), *view.amounts)]
+    columns = {d: f"{table}.{column}" for table, named in DIMENSIONS.items() for column, d in named.items()}
+    own = {key: f"The line's row in {table}" for table, key in DIMENSION_KEYS.items()} | AMOUNT_NOTES
+    selected = [*[f"{column} AS {d.name}" for d, column in columns.items()], *[f"line.{name}" for name in own]]
     joins = [
-        f"LEFT JOIN (SELECT DISTINCT * FROM {gold(table)}) {table} ON {table}.{key} = line.{key}"
+        f"LEFT JOIN (SELECT DISTINCT * FROM {{gold.{table}}}) {table} ON {table}.{key} = line.{key}"
         for table, key in DIMENSION_KEYS.items()
     ]
-    warehouse.spark.sql(
-        f"CREATE OR REPLACE VIEW {warehouse.sql_name('metrics', 'sales_lines')} AS "
-        f"SELECT {', '.join(columns)} FROM {gold(FACT)} line {' '.join(joins)}"
+    warehouse.define_view(
+        *PUBLISHED_VIEW,
+        query=f"SELECT {', '.join(selected)} FROM {{gold.{FACT}}} line {' '.join(joins)}",
+        comment="Every priced sales line with the governed dimensions, and the amounts that the measures sum",
+        notes={d.name: d.comment for d in columns} | own,
+        properties={MEASURE_PROPERTY + measure.name: measure.comment for measure in MEASURES},
     )
-    return view

@@ -1,7 +1,8 @@
 """Sales queries and jobs over a data folder.
 
 Jobs store their tables under ``location``; without one they use a new folder in the cluster's
-shared scratch space.
+shared scratch space. Questions with a ``location`` are answered from the gold tables there, which are
+built first if they are missing; without one they price the data folder's lines on the way.
 """
 
 from datetime import date
@@ -29,21 +30,23 @@ GRAINS = {
 }
 
 
-def _view(spark: SparkSession, data_dir: str) -> MetricView:
-    return sales_metrics(Star.from_inputs(spark, data_dir))
+def _view(spark: SparkSession, data_dir: str, location: str | None) -> MetricView:
+    if location is None:
+        return sales_metrics(Star.from_inputs(spark, data_dir))
+    return sales_metrics(star.stored_star(Warehouse(spark, location), data_dir))
 
 
 def sales_star_build(spark: SparkSession, data_dir: str, location: str | None = None, prefix: str = "") -> DataFrame:
-    """Land the five sales tables as files, build silver and gold from them, and return the gold fact."""
+    """Land what is new in the five sales tables, add unseen files to silver, rebuild gold and return its fact."""
     warehouse = Warehouse.at(spark, location, prefix)
     star.land_star(warehouse, Star.from_inputs(spark, data_dir))
-    return star.build_star(warehouse, full_refresh=True).fact_coffee_sales
+    return star.build_star(warehouse).fact_coffee_sales
 
 
 def sales_landing_write(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace the fact's landing copy, one folder per store, and summarize what each folder holds."""
     warehouse, fact = Warehouse.at(spark, location), read_input(spark, data_dir, FACT)
-    star.land(warehouse, FACT, fact)
+    star.land_anew(warehouse, FACT, fact)
     landed = read_files(spark, warehouse.landing(FACT), fact.schema)
     return landed.groupBy("store_key").agg(
         F.count("*").alias("line_count"),
@@ -56,13 +59,15 @@ def sales_landing_write(spark: SparkSession, data_dir: str, location: str | None
 def store_dimension_promote(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Take the stores from landed CSV through silver to the 20 reporting columns of gold."""
     warehouse, name = Warehouse.at(spark, location), "dim_store"
-    star.land(warehouse, name, read_input(spark, data_dir, name))
+    star.land_anew(warehouse, name, read_input(spark, data_dir, name))
     return star.promote(warehouse, name, {name: star.ingest(warehouse, name, full_refresh=True)})
 
 
 def sales_dashboard_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the dashboard's data sets, and return each one's size and totals."""
-    return dashboard.refresh_dashboard(_view(spark, data_dir), Warehouse.at(spark, location))
+    """Store the dashboard's data sets, from gold if the warehouse has it, and return each one's size and totals."""
+    warehouse = Warehouse.at(spark, location)
+    view = _view(spark, data_dir, location if warehouse.has("gold", FACT) else None)
+    return dashboard.refresh_dashboard(view, warehouse)
 
 
 def sales_line_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -92,76 +97,81 @@ def sales_unit_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.drop("quantity_sold", "landed_ts")
 
 
-def sales_metric_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_metric_view(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The additive measures in total and by calendar, store type, product category and loyalty segment."""
-    return _view(spark, data_dir).query_grains(GRAINS, dashboard.TOTALS)
+    return _view(spark, data_dir, location).query_grains(GRAINS, dashboard.TOTALS)
 
 
-def sales_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_star_join(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every priced line with all 18 dimensions, as one wide table."""
-    return _view(spark, data_dir).star_join(amounts=["quantity_sold", "gross_revenue_usd"])
+    return _view(spark, data_dir, location).star_join(amounts=["quantity_sold", "gross_revenue_usd"])
 
 
-def fiscal_channel_revenue(spark: SparkSession, data_dir: str, online: bool = False) -> DataFrame:
+def fiscal_channel_revenue(
+    spark: SparkSession, data_dir: str, online: bool = False, location: str | None = None
+) -> DataFrame:
     """Gross revenue by fiscal year (June to May) for one sales channel."""
-    return questions.fiscal_channel_revenue(_view(spark, data_dir), online)
+    return questions.fiscal_channel_revenue(_view(spark, data_dir, location), online)
 
 
-def customer_location_metrics(spark: SparkSession, data_dir: str, online: bool = False) -> DataFrame:
+def customer_location_metrics(
+    spark: SparkSession, data_dir: str, online: bool = False, location: str | None = None
+) -> DataFrame:
     """One channel's sales by the customers' city and preferred channel, weekends against weekdays."""
-    return questions.weekend_customer_metrics(_view(spark, data_dir), online)
+    return questions.weekend_customer_metrics(_view(spark, data_dir, location), online)
 
 
-def monthly_profit(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+def monthly_profit(spark: SparkSession, data_dir: str, year: int = 2023, location: str | None = None) -> DataFrame:
     """Profit by month for one fiscal year."""
-    return questions.monthly_profit(_view(spark, data_dir), year)
+    return questions.monthly_profit(_view(spark, data_dir, location), year)
 
 
 def recent_store_metrics(
-    spark: SparkSession, data_dir: str, as_of: date = date(2026, 7, 21), days: int = 30
+    spark: SparkSession, data_dir: str, as_of: date = date(2026, 7, 21), days: int = 30, location: str | None = None
 ) -> DataFrame:
     """Lines, units, revenue and profit per store and product category over the last 30 days."""
     measures = ["total_orders", "total_quantity_sold", "gross revenue", "profit"]
-    return questions.recent_metrics(_view(spark, data_dir), ["store_key", "product_category"], measures, as_of, days)
+    view = _view(spark, data_dir, location)
+    return questions.recent_metrics(view, ["store_key", "product_category"], measures, as_of, days)
 
 
-def previous_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_day_revenue(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each store's daily revenue beside that of the calendar day before."""
-    return questions.previous_day_diff(_view(spark, data_dir), ["store_key", "date"])
+    return questions.previous_day_diff(_view(spark, data_dir, location), ["store_key", "date"])
 
 
-def monthly_previous_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_previous_day_revenue(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each store's monthly revenue beside that of the day before the month's last trading day."""
-    return questions.previous_day_diff(_view(spark, data_dir), ["store_key", "date_year", "date_month"])
+    return questions.previous_day_diff(_view(spark, data_dir, location), ["store_key", "date_year", "date_month"])
 
 
-def store_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_peer_comparison(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each store's revenue with its rank, its share and its gap to the mean of the other stores."""
-    compared = questions.peer_comparison(_view(spark, data_dir), "gross revenue", "store_key", ["store_name"])
+    compared = questions.peer_comparison(_view(spark, data_dir, location), "gross revenue", "store_key", ["store_name"])
     names = {"rank": "revenue_rank", "share": "revenue_share", "gap_to_others": "gap_to_others_usd"}
     return compared.withColumnsRenamed(names)
 
 
-def top_store_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_store_by_revenue(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The store with the highest gross revenue in each fiscal year and channel."""
-    view = questions.with_fiscal_year(_view(spark, data_dir))
+    view = questions.with_fiscal_year(_view(spark, data_dir, location))
     within = ["fiscal_year", "store_online"]
     best = questions.top_by_measure(view, "gross revenue", ["store_name", "store_key"], 1, within, questions.DATED)
     return best.select(*within, "store_key", "store_name", questions.REVENUE)
 
 
-def top_products_per_store(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_products_per_store(spark: SparkSession, data_dir: str, k: int = 3, location: str | None = None) -> DataFrame:
     """The most profitable products of every store."""
-    view = _view(spark, data_dir)
+    view = _view(spark, data_dir, location)
     best = questions.top_by_measure(view, "profit", ["product_key"], k, within=["store_key"])
-    products = read_input(spark, data_dir, "dim_product")
+    products = next(lookup.table for lookup in view.lookups if lookup.key == "product_key")
     named = best.withColumnRenamed("rank", "profit_rank").join(products, "product_key")
     return named.select("store_key", "profit_rank", "product_key", "product_name", questions.PROFIT)
 
 
-def pandemic_period_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def pandemic_period_impact(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Revenue per trading day before, during and after the pandemic, by channel and product category."""
-    return questions.period_impact(_view(spark, data_dir), ["store_online", "product_category"], *questions.PANDEMIC)
+    return questions.period_impact(_view(spark, data_dir, location), ["store_online", "product_category"], *questions.PANDEMIC)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

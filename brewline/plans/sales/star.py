@@ -5,15 +5,17 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewline.functions.money import line_amounts
 from brewline.operators.frames import promote_dimension
 from brewline.session import run_together
 from brewline.sources import schemas
-from brewline.sources.files import save_table, write_partitioned
+from brewline.sources.files import save_table, small_file_tuning, write_partitioned
+from brewline.sources.folders import Folder
 from brewline.sources.inputs import read_inputs
 from brewline.sources.warehouse import Warehouse
-from brewline.streaming.ingest import ingest_files, small_file_tuning
+from brewline.streaming.ingest import ingest_files
 
 FACT = "fact_coffee_sales"
 DIMENSION_KEYS = {
@@ -23,6 +25,11 @@ DIMENSION_KEYS = {
     "dim_customer": "customer_key",
 }
 
+# In a landing folder: numbered lists of the input files whose rows it has received.
+RECEIPT = "_RECEIPT-"
+# Beside a delivery that is complete but not yet wholly moved into its landing folder.
+READY = "_READY"
+
 SILVER_SCHEMAS = {
     FACT: schemas.FACT_COFFEE_SALES,
     "dim_product": schemas.DIM_PRODUCT,
@@ -74,13 +81,54 @@ def enrich_sales(fact: DataFrame, products: DataFrame, stores: DataFrame) -> Dat
     return lines.withColumns(amounts).select(*GOLD_FACT.names)
 
 
-def land(warehouse: Warehouse, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
-    """Deliver rows to a table's landing folder: the fact as Parquet per store, dimensions as CSV."""
+def _write_delivery(rows: DataFrame, name: str, path: str, mode: str = "overwrite") -> None:
     rows = rows.select(*SILVER_SCHEMAS[name].names)
     if name == FACT:
-        write_partitioned(rows, warehouse.landing(name), ["store_key"], mode)
+        write_partitioned(rows, path, ["store_key"], mode)
     else:
-        save_table(rows, warehouse.landing(name), "csv", mode=mode)
+        save_table(rows, path, "csv", mode=mode)
+
+
+def _file_names(rows: DataFrame) -> set[str]:
+    return {path.rpartition("/")[2] for path in rows.inputFiles()}
+
+
+def land(warehouse: Warehouse, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
+    """Deliver rows to a table's landing folder: the fact as Parquet per store, dimensions as CSV."""
+    _write_delivery(rows, name, warehouse.landing(name), mode)
+
+
+def land_anew(warehouse: Warehouse, name: str, source: DataFrame) -> None:
+    """Replace all of a table's landed files by the rows of its input table."""
+    staging = Folder(warehouse.spark, warehouse.path("staging", name))
+    if staging.is_raised(READY):
+        staging.set_flag(READY, raised=False)
+    land(warehouse, name, source)
+    Folder(warehouse.spark, warehouse.landing(name)).write_text(f"{RECEIPT}0", "\n".join(_file_names(source)))
+
+
+def land_missing(warehouse: Warehouse, name: str, source: DataFrame) -> None:
+    """Add the rows of those files of an input table that have not been landed yet, and touch nothing else.
+
+    The delivery is written aside with its receipt and only then moved in. So after a stop it is
+    either written again or its move is finished, and no row lands twice.
+    """
+    spark, aside = warehouse.spark, warehouse.path("staging", name)
+    landing, staging, delivery = (Folder(spark, path) for path in (warehouse.landing(name), aside, f"{aside}/delivery"))
+
+    def move_in() -> None:
+        if staging.is_raised(READY):
+            delivery.move_into(landing)
+            staging.set_flag(READY, raised=False)
+
+    move_in()
+    receipts = [landing.read_text(f"{RECEIPT}{number}") for number in landing.numbers(RECEIPT)]
+    if missing := _file_names(source).difference(*[receipt.split("\n") for receipt in receipts]):
+        rows = source.where(F.col("_metadata.file_name").isin(missing)) if receipts else source
+        _write_delivery(rows, name, f"{aside}/delivery")
+        delivery.write_text(f"{RECEIPT}{len(receipts)}", "\n".join(missing))
+        staging.set_flag(READY)
+        move_in()
 
 
 def ingest(warehouse: Warehouse, name: str, full_refresh: bool = False, run: int | None = None) -> DataFrame:
@@ -104,10 +152,10 @@ def promote(warehouse: Warehouse, name: str, silver: Mapping[str, DataFrame]) ->
     return warehouse.materialize("gold", name, promote_dimension(silver[name], GOLD_SCHEMAS[name].names))
 
 
-def land_star(warehouse: Warehouse, star: Star) -> None:
-    """Replace the landed files of all five tables."""
-    deliveries = {name: partial(land, warehouse, name, rows) for name, rows in star._asdict().items()}
-    run_together(warehouse.spark, deliveries)
+def land_star(warehouse: Warehouse, inputs: Star, replace: bool = False) -> None:
+    """Land what the five input tables have not delivered yet, or ``replace`` all landed files by them."""
+    deliver = partial(land_anew if replace else land_missing, warehouse)
+    run_together(warehouse.spark, {name: partial(deliver, name, rows) for name, rows in inputs._asdict().items()})
 
 
 def build_star(warehouse: Warehouse, full_refresh: bool = False) -> Star:
@@ -116,3 +164,19 @@ def build_star(warehouse: Warehouse, full_refresh: bool = False) -> Star:
     with small_file_tuning(spark):
         silver = run_together(spark, {name: partial(ingest, warehouse, name, full_refresh) for name in Star._fields})
     return Star(**run_together(spark, {name: partial(promote, warehouse, name, silver) for name in Star._fields}))
+
+
+def stored_star(warehouse: Warehouse, data_dir: str) -> Star:
+    """The warehouse's gold star. Only the tables that it lacks are built, from the data folder."""
+    spark = warehouse.spark
+
+    def silver_table(name: str) -> DataFrame:
+        if warehouse.has("silver", name):
+            return warehouse.read("silver", name)
+        land_missing(warehouse, name, *read_inputs(spark, data_dir, name))
+        return ingest(warehouse, name)
+
+    if lacking := [name for name in Star._fields if not warehouse.has("gold", name)]:
+        silver = run_together(spark, {name: partial(silver_table, name) for name in Star._fields})
+        run_together(spark, {name: partial(promote, warehouse, name, silver) for name in lacking})
+    return Star.from_gold(warehouse)

@@ -3,15 +3,18 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from brewline.operators.metric_view import Lookup
 from brewline.plans.sales import questions
 from brewline.plans.sales.dashboard import DATASETS, refresh_dashboard
 from brewline.plans.sales.metrics import sales_metrics
 from brewline.plans.sales.quality import quarantine_lines
 from brewline.plans.sales.questions import PREVIOUS_DAY
 from brewline.plans.sales.star import Star, enrich_sales
+from brewline.sources.warehouse import Warehouse
 from tests.builders import calendar, line, product, store
-from tests.support import data_folder, final_plan, ordered_rows, rows, settings
+from tests.support import data_folder, final_plan, ordered_rows, rows, settings, table
 
 JAN_30, JAN_31, FEB_1, FEB_3 = date(2026, 1, 30), date(2026, 1, 31), date(2026, 2, 1), date(2026, 2, 3)
 
@@ -137,6 +140,8 @@ def test_all_dashboard_data_sets_agree(view, warehouse):
 def test_quarantine_and_clean_table_together_are_the_fact(star, warehouse):
     audit = quarantine_lines(star, warehouse)
     assert rows(audit.good.union(audit.bad.drop("failed_rules"))) == rows(star.fact_coffee_sales)
+    later = Warehouse(warehouse.spark, warehouse.location, name="after_quarantine")
+    assert [later.read("quality", f"sales_lines_{name}").count() for name in ("clean", "quarantine")] == [5, 4]
     assert dict(rows(audit.violations)) == {
         "bad_quantity": 0,
         "unknown_date": 1,
@@ -145,3 +150,30 @@ def test_quarantine_and_clean_table_together_are_the_fact(star, warehouse):
         "unknown_customer": 1,
         "store_inactive": 0,
     }
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_large_totals_are_exact_under_any_partitioning(spark, star, partitions):
+    # Both stores sell a million of each product, the first in turns and the second one product after the other.
+    first_store = F.col("id") < 2_000_000
+    lines = spark.range(4_000_000, numPartitions=partitions).select(
+        F.when(first_store, 1).otherwise(2).alias("store_key"),
+        (F.when(first_store, F.col("id") % 2).otherwise((F.col("id") < 3_000_000).cast("int")) + 1).alias("product_key"),
+        F.lit(3).alias("quantity_sold"),
+    )
+    products = table(spark, "dim_product", [product(1, 4.35), product(2, 19.99)])
+    view = sales_metrics(star._replace(fact_coffee_sales=lines, dim_product=products))
+    compared = questions.peer_comparison(view, "gross revenue", "store_key")
+    assert rows(compared) == [(1, 73_020_000, 1, 0.5, 0), (2, 73_020_000, 1, 0.5, 0)]
+
+
+def test_a_growing_lookup_cannot_add_amounts_per_line(star):
+    with pytest.raises(ValueError, match="only add amounts by rates"):
+        Lookup(star.dim_store, "store_key", amounts={"squared": F.pow("quantity_sold", 2)})
+
+
+def test_grains_keep_null_groups_apart_from_totals(view):
+    grains = view.query_grains({"all": [], "month": ["date_month"], "same": ["date_month"]}, ["total_orders"])
+    months = [(1, 2), (2, 4), (None, 1)]
+    assert rows(grains) == [("all", None, 7), *[(grain, *month) for grain in ("month", "same") for month in months]]
+    assert rows(view.query_grains({"all": []}, ["total_orders"])) == [("all", 7)]
