@@ -1,28 +1,37 @@
-"""One similar peer for every set that has one, without comparing all pairs.
+"""One similar peer for nearly every set that has one, without comparing all pairs.
 
-Sets are similar if their Jaccard share reaches a threshold. The search is exact and has three
-steps, each of which handles only what the steps before it left:
+Sets are similar if their Jaccard share reaches a threshold. Every pair is checked exactly. The
+search has three steps, each of which handles only what the steps before it left:
 
 1. Owners of identical sets are peers, and each distinct set goes on once.
 2. Similar small sets differ by few items, so they become equal when those few are left out.
    Every set names its *cores* (itself less up to two items) and is compared with just the smallest
    set of each core, because no larger set can be a closer match through that core.
-3. Only large sets can differ by more. Those still alone are cut into more parts than a similar
-   set can differ in, so that at least one part is equal, and meet the large sets with that part.
+3. Only large sets can differ by more. They are put into buckets by bands of MinHash values, and each
+   is compared with one representative of each of its buckets. This runs in rounds with ever longer
+   bands, for as long as a set is still alone. It is the only step that can miss a peer.
+
+So a set is compared a bounded number of times, however many sets there are.
 """
 
+import random
 from fractions import Fraction
-from math import ceil
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewline.operators.frames import evaluate_once
 from brewline.operators.joins import lookup_join
 from brewline.sources.scratch import checkpoint
 
 ITEMS_LEFT_OUT = 2
 # A set has a quadratic number of cores, so larger ones go straight to the third step.
 LARGEST_SET_WITH_CORES = 64
+# The bands of each round. They are made so long that a pair at the threshold shares about three of them.
+BANDS_PER_ROUND = (20, 50, 120)
+SHARED_BANDS = 3
+MINHASH_VALUES = 96
 
 
 def jaccard(left: Column, right: Column) -> Column:
@@ -32,7 +41,7 @@ def jaccard(left: Column, right: Column) -> Column:
 
 
 def similar_peers(sets: DataFrame, owner: str, items: str, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """``owner``, a similar ``peer`` and their exact ``jaccard``, for each owner that has such a peer.
+    """``owner``, a similar ``peer`` and their exact ``jaccard``, for each owner for which one is found.
 
     ``sets`` has one row per owner, with a non-empty array of distinct ``items``.
     """
@@ -47,9 +56,17 @@ def similar_peers(sets: DataFrame, owner: str, items: str, threshold: Fraction =
     twins = twins.select("owner", twin.alias("peer"), F.lit(1.0).alias("jaccard"))
 
     variants = distinct.select(F.col("first").alias("owner"), "items", "alone")
-    near = checkpoint(_best_peers(_pairs_by_core(variants, threshold), threshold))
-    far = _best_peers(_pairs_by_part(variants, near, threshold), threshold)
-    return twins.unionByName(near).unionByName(far).withColumnRenamed("owner", owner)
+    found = checkpoint(_best_peers(_pairs_by_core(variants, threshold), threshold))
+
+    beyond_cores = min((ITEMS_LEFT_OUT + 1) * threshold / (1 - threshold), (LARGEST_SET_WITH_CORES + 1) * threshold)
+    large = variants.where(F.size("items") >= ceil(beyond_cores))
+    for bands in BANDS_PER_ROUND:
+        still_alone = (F.col("alone") & F.col("peer").isNull()).alias("alone")
+        large = checkpoint(large.join(found, "owner", "left").select("owner", "items", still_alone))
+        if large.where("alone").isEmpty():
+            break
+        found = checkpoint(found.unionByName(_best_peers(pairs_by_band(large, threshold, bands), threshold)))
+    return twins.unionByName(found).withColumnRenamed("owner", owner)
 
 
 def _times(count: Column, ratio: Fraction) -> Column:
@@ -84,37 +101,33 @@ def _cores(variants: DataFrame, threshold: Fraction) -> DataFrame:
     return cores
 
 
-def _pairs_by_core(variants: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set with the smallest set of each of its cores, both ways, for the sets that are alone."""
-    member = F.struct(F.size("items").alias("size"), "owner", "items", "alone")
-    cores = _cores(variants, threshold).select("core", member.alias("member"))
-    smallest = cores.groupBy("core").agg(F.min("member").alias("smallest"))
-    met = lookup_join(cores, smallest, "core", "inner").where("member.owner != smallest.owner")
-    both_ways = met.selectExpr("stack(2, member, smallest, smallest, member) AS (one, other)")
+def _meet_representatives(placed: DataFrame, bucket: str, priority: Column) -> DataFrame:
+    """Each set with the set of its ``bucket`` that has the lowest ``priority``, both ways, for those alone."""
+    member = F.struct(priority.alias("priority"), "owner", "items", "alone")
+    members = placed.select(bucket, member.alias("member"))
+    chosen = members.groupBy(bucket).agg(F.min("member").alias("chosen"), F.count("*").alias("members"))
+    met = lookup_join(members, chosen.where("members > 1"), bucket, "inner").where("member.owner != chosen.owner")
+    both_ways = met.selectExpr("stack(2, member, chosen, chosen, member) AS (one, other)")
     return both_ways.where("one.alone").selectExpr(
         "one.owner", "one.items", "other.owner AS peer", "other.items AS peer_items"
     )
 
 
-def _pairs_by_part(variants: DataFrame, matched: DataFrame, threshold: Fraction) -> DataFrame:
-    """The large sets that are still alone, each with the large sets that agree with it in one part."""
-    slack = (1 - threshold) / threshold
-    size = F.size("items")
-    beyond_cores = min((ITEMS_LEFT_OUT + 1) / slack, (LARGEST_SET_WITH_CORES + 1) * threshold)
-    large = variants.where(size >= ceil(beyond_cores))
-
-    def parts_for(items: Column) -> Column:
-        """One more than the number of items in which a set of that size and a similar one can differ."""
-        return F.floor(_times(items, slack)).cast("int") + 1
-
-    def with_parts(sets: DataFrame, counts: Column) -> DataFrame:
-        cut = sets.withColumn("parts", F.explode(counts))
-        cut = cut.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        inside = F.filter("items", lambda item: F.pmod(F.xxhash64(item), F.col("parts")) == F.col("part"))
-        return cut.select("owner", "items", F.xxhash64("parts", "part", inside).alias("signature"))
-
-    seekers = with_parts(large.where("alone").join(matched, "owner", "left_anti"), F.array(parts_for(size)))
-    # A set is offered in the cut of every size that a similar seeker can have.
-    smallest, largest = F.ceil(_times(size, threshold)), F.floor(_times(size, 1 / threshold))
-    offered = with_parts(large, F.sequence(parts_for(smallest), parts_for(largest)))
-    return seekers.join(offered.toDF("peer", "peer_items", "signature"), "signature")
+def _pairs_by_core(variants: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set with the smallest set of each of its cores."""
+    return _meet_representatives(_cores(variants, threshold), "core", F.size("items"))
+
+
+def pairs_by_band(sets: DataFrame, threshold: Fraction, bands: int) -> DataFrame:
+    """Each set with a random set of each of its ``bands`` buckets: at most two pairs per set and band."""
+    length = min(max(round(log(SHARED_BANDS / bands, threshold)), 1), MINHASH_VALUES)
+    chance = random.Random(bands)
+    picks = [", ".join(map(str, chance.sample(range(MINHASH_VALUES), length))) for _ in range(bands)]
+
+    def minhash(number: Column) -> Column:
+        return F.array_min(F.transform("items", lambda item: F.xxhash64(F.lit(bands), number, item)))
+
+    signed = evaluate_once(sets, "values", F.transform(F.sequence(F.lit(1), F.lit(MINHASH_VALUES)), minhash))
+    banded = signed.withColumn("band", F.explode(F.array(*[F.expr(f"array({pick})") for pick in picks])))
+    signature = F.xxhash64(*[F.col("values")[F.col("band")[at]] for at in range(length)])
+    return _meet_representatives(banded.withColumn("signature", signature), "signature", F.xxhash64("signature", "owner"))

@@ -57,7 +57,7 @@ def similar_faults(events: DataFrame, machine_id: str) -> DataFrame:
 
 
 def similar_machines(events: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """For every machine that has one, another machine with nearly the same set of fault codes."""
+    """For nearly every machine that has one, another machine with nearly the same set of fault codes."""
     peers = similar_peers(fault_sets(events), "machine_id", "codes", threshold)
     return peers.withColumnRenamed("peer", "peer_machine_id")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brewline.operators import dates, frames, ordering, rules
 from brewline.operators.joins import flag_matches
-from brewline.operators.similarity import similar_peers
+from brewline.operators.similarity import pairs_by_band, similar_peers
 from tests.builders import START
 from tests.support import final_plan, frame, ordered_rows, rows, settings
 
@@ -150,3 +150,15 @@ def test_every_set_with_a_similar_one_finds_a_peer(spark, threshold):
     found = rows(similar_peers(table, "id", "items", threshold))
     assert [row[0] for row in found] == [a for a in owners if any(a != b and share(a, b) >= threshold for b in owners)]
     assert all(a != b and share(a, b) >= threshold and jaccard == float(share(a, b)) for a, b, jaccard in found)
+
+
+def test_dense_sets_are_matched_with_linearly_many_comparisons(spark):
+    chance = random.Random(5)
+    sets = [chance.sample(range(24), chance.randint(12, 16)) for _ in range(2000)]
+    table = frame(spark, "owner int, items array<int>, alone boolean", [(*entry, True) for entry in enumerate(sets)])
+    assert pairs_by_band(table, Fraction(4, 5), bands=20).count() < 2 * 20 * len(sets)
+
+    bits = [sum(1 << item for item in items) for items in sets]
+    similar = {n for n, a in enumerate(bits) if sum(5 * (a & b).bit_count() >= 4 * (a | b).bit_count() for b in bits) > 1}
+    found = {row.owner for row in similar_peers(table, "owner", "items").collect()}
+    assert found <= similar and len(found) >= 0.99 * len(similar)
