@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewline.plans.traces import grounding, ratings, spans
+from brewline.plans.traces import grounding, ratings, routing, spans
 from brewline.sources.inputs import read_input, read_inputs
 from brewline.sources.warehouse import Warehouse
 
@@ -61,3 +61,8 @@ def reviewed_evaluation_set(spark: SparkSession, data_dir: str, location: str |
 def answer_quality_judge(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """For each answer from the cutoff on, the probability that the experts would call it good."""
     return ratings.judge_answers(*read_inputs(spark, data_dir, *RATED_TRACES), cutoff)
+
+
+def question_routing_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+    """For each question from the cutoff on, the sub-agents and tools that earlier traces suggest, and those used."""
+    return routing.route_questions(read_input(spark, data_dir, "trace_spans"), cutoff)

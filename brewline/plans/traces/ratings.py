@@ -52,23 +52,31 @@ def attach_assessments(traces: DataFrame, assessments: DataFrame, schemas: Label
 
 
 def rating_agreement(assessments: DataFrame, schemas: LabelSchemas = LABEL_SCHEMAS) -> DataFrame:
-    """Per question: how often two valid votes on one trace agree, and Krippendorff's alpha.
+    """Per question: how often two different reviewers of one trace agree, and Krippendorff's alpha.
 
-    Alpha is 1 if votes always agree and 0 if they agree only by chance. Agreeing pairs are counted
-    from the votes per option, never listed.
+    A reviewer has one vote per trace and question, shared equally if they gave several valid answers.
+    Votes without a reviewer are left out, as they may be anyone's. Alpha is 1 if votes always agree and
+    0 if they agree only by chance. Agreeing pairs are counted from the sums per option, never listed.
     """
     allowed = [(F.col("name") == name) & F.col("value").isin(*options) for name, options in schemas.items()]
-    per_option = _votes(assessments.where(reduce(or_, allowed))).groupBy("name", "trace_id", "value").count()
-    alike, on_trace = F.col("count"), F.col("on_trace")
-    compared = per_option.withColumn("on_trace", F.sum(alike).over(Window.partitionBy("name", "trace_id")))
+    valid = assessments.where(reduce(or_, allowed) & F.col("reviewer").isNotNull())
+    ballots = valid.groupBy("name", "trace_id", "reviewer").agg(F.collect_set("value").alias("answers"))
+    share = 1 / F.size("answers")
+    per_option = ballots.withColumn("value", F.explode("answers")).groupBy("name", "trace_id", "value")
+    per_option = per_option.agg(F.sum(share).alias("votes"), F.sum(share * share).alias("with_self"))
+
+    votes, on_trace = F.col("votes"), F.col("on_trace")
+    pairs = votes * votes - F.col("with_self")
+    compared = per_option.withColumn("on_trace", F.rint(F.sum(votes).over(Window.partitionBy("name", "trace_id"))))
     options = compared.where(on_trace > 1).groupBy("name", "value")
-    options = options.agg(F.sum(alike).alias("votes"), F.sum(alike * (alike - 1) / (on_trace - 1)).alias("agreeing"))
+    options = options.agg(
+        F.sum(pairs / (on_trace - 1)).alias("agreeing"), *[F.sum(name).alias(name) for name in ("votes", "with_self")]
+    )
 
-    votes = F.col("votes").cast("double")
-    observed = F.sum("agreeing") / F.sum(votes)
-    by_chance = F.sum(votes * (votes - 1)) / (F.sum(votes) * (F.sum(votes) - 1))
+    total = F.rint(F.sum(votes))
+    observed, by_chance = F.sum("agreeing") / total, F.sum(pairs) / (total * (total - 1))
     return options.groupBy("name").agg(
-        F.sum("votes").alias("compared_votes"),
+        total.cast("bigint").alias("compared_votes"),
         observed.alias("agreement"),
         F.try_divide(observed - by_chance, 1 - by_chance).alias("alpha"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brewline.operators.graphs import paths_to_roots
 from brewline.operators.joins import lookup_join
+from brewline.operators.ordering import running_totals
 
 ERROR = "ERROR"
 # A trace's calls are put in order one stretch of this length at a time.
@@ -91,15 +92,34 @@ def waterfall(spans: DataFrame) -> DataFrame:
     )
 
 
+def _time_in_sub_steps(steps: DataFrame) -> DataFrame:
+    """For each span, the part ``below_ms`` of its own time in which at least one of its children ran.
+
+    Children are counted in at their start and out at their end. The time runs wherever that running
+    count leaves zero and stops where it returns, so a span may have any number of children.
+    """
+    span = ["trace_id", "span_id"]
+    children = steps.select("trace_id", F.col("parent_span_id").alias("span_id"), "start_ms", "end_ms").dropna()
+    parents = steps.select(*span, F.col("start_ms").alias("origin"), "ms").dropna()
+    enters = F.greatest(F.col("start_ms") - F.col("origin"), F.lit(0))
+    leaves = F.least(F.col("end_ms") - F.col("origin"), F.col("ms"))
+    clipped = lookup_join(children, parents, span, "inner").where(enters < leaves)
+    changes = clipped.select(*span, F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("at", "change"))
+    changes = changes.groupBy(*span, "at").agg(F.sum("change").alias("change"))
+
+    counted = running_totals(changes, span, ["at"], {"running": F.col("change")})
+    was_busy, is_busy = F.col("running") > F.col("change"), F.col("running") > 0
+    return counted.groupBy(*span).agg(F.sum(F.col("at") * (was_busy.cast("int") - is_busy.cast("int"))).alias("below_ms"))
+
+
 def tool_profile(spans: DataFrame) -> DataFrame:
-    """Per tool: its calls and errors, the time that they took, and the part not spent in sub-steps.
+    """Per tool: its calls and errors, the time that they took, and the part in which no sub-step ran.
 
     A span without an end, or with one before its start, adds no time.
     """
     duration = F.when(F.col("end_ms") >= F.col("start_ms"), F.col("end_ms") - F.col("start_ms"))
-    steps = spans.select("trace_id", "span_id", "parent_span_id", "tool", "state", duration.alias("ms")).distinct()
-    delegated = steps.groupBy("trace_id", F.col("parent_span_id").alias("span_id")).agg(F.sum("ms").alias("below_ms"))
-    own = F.col("ms") - F.least("ms", F.zeroifnull("below_ms"))
+    steps = spans.drop("input", "output").distinct().withColumn("ms", duration)
+    delegated, own = _time_in_sub_steps(steps), F.col("ms") - F.zeroifnull("below_ms")
     return (
         steps.join(delegated, ["trace_id", "span_id"], "left")
         .groupBy("tool")

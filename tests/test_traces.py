@@ -5,7 +5,7 @@ import random
 import pytest
 
 from brewline.plans.catalog import sql_statement
-from brewline.plans.traces import queries, ratings
+from brewline.plans.traces import queries, ratings, spans
 from tests.builders import span
 from tests.support import assert_matches_sql, data_folder, frame, rows, table
 
@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, data_folder, frame, rows, table
 def tangled_spans() -> list[dict]:
     chance = random.Random(10)
     outputs = [None, "", "PR-21 at 7.5 bar", "éPR-21, PRT-12345", "PR-215 x7.5 bar 1.2.3 bar", "17.5 bar pr-21"]
-    spans = [
+    tangle = [
         span(
             key,
             key % 40,
@@ -28,7 +28,7 @@ def tangled_spans() -> list[dict]:
         for key in range(320)
     ]
     chain = [span(1000 + depth, 99, 999 + depth if depth else None, start=depth) for depth in range(70)]
-    return spans + spans[:30] + chain
+    return tangle + tangle[:30] + chain
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +65,25 @@ def test_votes_follow_the_callers_label_schema(spark):
     )
     assert counted.columns == ["trace_id", "warm", "cold", "invalid"]
     assert rows(counted) == [(1, 1, 1, 3), (2, 0, 0, 0)]
+
+
+@pytest.mark.parametrize(
+    "children, own_ms",
+    [([(1010, 1070)] * 2, 40), ([(990, 1020), (1010, 1015), (1020, 1030), (1090, 1200), (1200, 1300), (1050, None)], 60)],
+)
+def test_own_time_is_what_no_child_covers(spark, children, own_ms):
+    steps = [span(1, 1, None, 1000, end_ms=1100)]
+    steps += [span(key, 1, 1, start, end_ms=end) for key, (start, end) in enumerate(children, 2)]
+    assert spans.tool_profile(table(spark, "trace_spans", steps)).where("tool = 'tool1'").first().own_ms == own_ms
+
+
+def test_only_different_reviewers_can_agree(spark):
+    def agreement(*votes):
+        given = [dict(zip(("trace_id", "reviewer", "value"), vote), name="answer_quality") for vote in votes]
+        return rows(ratings.rating_agreement(table(spark, "trace_assessments", given)))
+
+    lone = [(1, "a", "Good"), (1, "a", "Poor"), (1, None, "Good")]
+    assert agreement(*lone) == []
+    # Trace 1 agrees by half and trace 2 fully. Of all six pairs of votes, 1.5 agree.
+    result = agreement(*lone, (1, "b", "Good"), (2, "a", "Fair"), (2, "b", "Fair"))
+    assert result == [("answer_quality", 4, 0.75, pytest.approx((0.75 - 0.25) / 0.75))]
