@@ -44,8 +44,10 @@ def weekday_factor(day: Value, weights: Column | str | list[float] | None = None
     return F.coalesce(own, F.try_element_at(F.lit(WEEKDAY_WEIGHTS), place))
 
 
-def season_factor(day: Value, weights: Mapping[str, float] = SEASON_WEIGHTS) -> Column:
-    return F.try_element_at(F.lit([float(weights[name]) for name in MONTH_SEASONS]), F.month(as_column(day)))
+def season_factor(day: Value, weights: Mapping[str, Value] = SEASON_WEIGHTS) -> Column:
+    """The weight of the day's season; a missing one takes that season's default."""
+    own = {name: setting(weights.get(name), default).cast("double") for name, default in SEASON_WEIGHTS.items()}
+    return F.try_element_at(F.array(*[own[name] for name in MONTH_SEASONS]), F.month(as_column(day)))
 
 
 def growth_factor(day: Value, monthly_pct: Value = None, origin: Value = GROWTH_ORIGIN) -> Column:

@@ -3,7 +3,8 @@
 One store sells too little per day to show a weekly or seasonal pattern, so the pattern is learned
 from the whole chain: a Poisson regression of daily lines on weekday, season, holiday and trend.
 Only the level is the store's own. It is the ratio of sold to expected lines, with recent days
-counting most, and it leans on the planners' base volume where the history is short.
+counting most, and it leans on the planners' base volume where the history is short. Both use all
+sales on record; a day's weight only fades with its age.
 """
 
 from datetime import date, timedelta
@@ -20,8 +21,9 @@ from brewline.operators.dates import active_days, flag_holidays
 from brewline.operators.learning import linear_score
 from brewline.sources.scratch import checkpoint
 
-HISTORY_DAYS = 728
-HALF_LIFE_DAYS = 120
+# The age at which a day counts half: for a store's level, and for the chain's pattern, which needs whole years.
+LEVEL_HALF_LIFE_DAYS = 120
+PATTERN_HALF_LIFE_DAYS = 365
 # The base volume weighs as much as this many ordinary days of sales.
 PRIOR_DAYS = 7.0
 
@@ -32,8 +34,7 @@ def forecast_demand(fact: DataFrame, stores: DataFrame, dates: DataFrame, last_k
     Lines dated after ``last_known`` are never read into the model.
     """
     first_ahead = last_known + timedelta(days=1)
-    start = first_ahead - timedelta(days=HISTORY_DAYS)
-    known_days = dates.where(F.col("date").between(start, last_known)).select("date_key", "date")
+    known_days = dates.where(F.col("date") <= last_known).select("date_key", "date")
     sold = checkpoint(fact.join(known_days, "date_key").groupBy("store_key", "date").agg(F.count("*").alias("lines")))
     # Days before the first sale on record are missing history, not days without demand.
     first_sale = F.coalesce(sold.agg(F.min("date")).scalar(), F.lit(first_ahead))
@@ -41,7 +42,7 @@ def forecast_demand(fact: DataFrame, stores: DataFrame, dates: DataFrame, last_k
     history = checkpoint(history.withColumn("lines", F.zeroifnull("lines")))
 
     expected = F.col("ramp") * _chain_pattern(history, last_known)
-    recency = F.pow(F.lit(0.5), F.datediff(F.lit(last_known), "date") / HALF_LIFE_DAYS)
+    recency = _recency(last_known, LEVEL_HALF_LIFE_DAYS)
     records = history.groupBy("store_key", "base").agg(
         F.sum(recency * F.col("lines")).alias("sold"), F.sum(recency * expected).alias("expected")
     )
@@ -55,6 +56,10 @@ def forecast_demand(fact: DataFrame, stores: DataFrame, dates: DataFrame, last_k
     )
 
 
+def _recency(last_known: date, half_life_days: int) -> Column:
+    return F.pow(F.lit(0.5), F.datediff(F.lit(last_known), "date") / half_life_days)
+
+
 def _open_days(stores: DataFrame, dates: DataFrame, start: date | Column, end: date) -> DataFrame:
     """The stores' open days with what is known about them in advance."""
     days = active_days(stores, "open_date", "close_date", start, end).select(
@@ -84,7 +89,9 @@ def _chain_pattern(history: DataFrame, last_known: date) -> Column:
     Each day is measured against the usual lines of the stores that were open on it, so openings
     and closures are not mistaken for a trend.
     """
-    usual = history.groupBy("store_key").agg((F.sum("lines") / F.sum("ramp")).alias("usual"))
+    weight = _recency(last_known, PATTERN_HALF_LIFE_DAYS)
+    usual = F.try_divide(F.sum(weight * F.col("lines")), F.sum(weight * F.col("ramp")))
+    usual = history.groupBy("store_key").agg(usual.alias("usual"))
     daily = checkpoint(
         history.join(usual.where("usual > 0"), "store_key")
         .groupBy("date", "is_online", "is_holiday")
@@ -93,6 +100,8 @@ def _chain_pattern(history: DataFrame, last_known: date) -> Column:
     if daily.isEmpty():
         return F.lit(1.0)
     features = _pattern_features(last_known)
-    regression = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=1e-3, tol=1e-4)
-    model = regression.fit(daily.withColumn("features", array_to_vector(F.array(*features))))
+    regression = GeneralizedLinearRegression(
+        family="poisson", offsetCol="offset", weightCol="weight", regParam=1e-3, tol=1e-4
+    )
+    model = regression.fit(daily.withColumns({"features": array_to_vector(F.array(*features)), "weight": weight}))
     return F.exp(linear_score(features, model.coefficients, model.intercept))

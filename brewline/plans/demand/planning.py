@@ -12,7 +12,10 @@ from brewline.functions.draws import keyed_jitter
 from brewline.operators.dates import active_days, date_dimension, holiday_dates
 from brewline.operators.frames import union_feeds
 
-FIXED_HOLIDAYS = ("New Year's Day", "Fourth of July", "Christmas")
+# The holidays that the date dimension flags.
+PUBLIC_HOLIDAYS = ("New Year's Day", "Memorial Day", "Fourth of July", "Labor Day", "Thanksgiving", "Christmas")
+# Optional settings of a store: its own weight for each season.
+SEASON_SETTINGS = {season: f"{season}_weight" for season in demand.SEASON_WEIGHTS}
 
 PLAN_FACTORS = (
     "holiday_factor",
@@ -24,7 +27,7 @@ PLAN_FACTORS = (
 )
 
 
-def extend_calendar(dates: DataFrame, start: date, end: date, holidays: Sequence[str] = FIXED_HOLIDAYS) -> DataFrame:
+def extend_calendar(dates: DataFrame, start: date, end: date, holidays: Sequence[str] = PUBLIC_HOLIDAYS) -> DataFrame:
     """The rows that the date dimension lacks from ``start`` to ``end``, with the named holidays flagged."""
     whole = date_dimension(dates.sparkSession, start, end, holiday_dates(start.year, end.year, holidays))
     return whole.join(dates, "date", "left_anti").select(*whole.columns)
@@ -42,7 +45,7 @@ def factor_columns() -> dict[str, Column]:
     return {
         "holiday_factor": demand.holiday_factor("is_us_public_holiday"),
         "weekday_factor": demand.weekday_factor("date", "weekday_weights"),
-        "season_factor": demand.season_factor("date"),
+        "season_factor": demand.season_factor("date", SEASON_SETTINGS),
         "growth_factor": demand.growth_factor("date", "monthly_growth_pct"),
         "launch_ramp_factor": demand.launch_ramp("date", "open_date", "ramp_months"),
         "days_since_shock": days_since("date", shock_start),
@@ -56,7 +59,8 @@ def factor_columns() -> dict[str, Column]:
 
 def demand_factors(stores: DataFrame, dates: DataFrame) -> DataFrame:
     """``store_days`` with all working columns. Spark computes only those that the caller selects."""
-    return store_days(stores, dates).withColumns(factor_columns())
+    unset = {name: F.lit(None) for name in SEASON_SETTINGS.values() if name not in stores.columns}
+    return store_days(stores, dates).withColumns(unset).withColumns(factor_columns()).drop(*unset)
 
 
 def drop_helpers(df: DataFrame) -> DataFrame:

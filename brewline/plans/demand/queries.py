@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from brewline.operators.dates import active_days, calendar_features
-from brewline.plans.demand import planning
+from brewline.plans.demand import planning, seasons
 from brewline.plans.demand.calibration import fit_demand_factors
 from brewline.plans.demand.forecast import forecast_demand
 from brewline.sources.inputs import read_input, read_inputs
@@ -53,13 +53,33 @@ def keyed_demand_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
     return _factors(spark, data_dir, "date_key", "noise_factor")
 
 
-def demand_plan(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store and return the planned lines of every store day."""
-    days = planning.plan_days(*read_inputs(spark, data_dir, "dim_store", "dim_date"))
-    plan = days.select("store_key", "date_key", "total_factor", "planned_lines")
+def demand_plan(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    own_seasons: bool = False,
+    season_weights: DataFrame | None = None,
+) -> DataFrame:
+    """Store and return the planned lines of every store day.
+
+    The chain's season weights apply unless ``season_weights`` has a ``season_weight`` for the
+    ``store_key`` and ``season``. With ``own_seasons`` and no such table, they are derived from the sales.
+    """
+    stores, dates = read_inputs(spark, data_dir, "dim_store", "dim_date")
+    if own_seasons and season_weights is None:
+        season_weights = seasons.observed_season_weights(read_input(spark, data_dir, "fact_coffee_sales"), stores, dates)
+    if season_weights is not None:
+        stores = seasons.with_season_weights(stores, season_weights)
+    plan = planning.plan_days(stores, dates).select("store_key", "date_key", "total_factor", "planned_lines")
     return Warehouse.at(spark, location).materialize("planning", "demand_plan", plan)
 
 
+def store_season_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's own four season weights, derived from its sales, and the lines planned with them."""
+    fact, stores, dates = read_inputs(spark, data_dir, "fact_coffee_sales", "dim_store", "dim_date")
+    return seasons.plan_by_season(stores, dates, seasons.observed_season_weights(fact, stores, dates))
+
+
 def what_if_demand_plan(spark: SparkSession, data_dir: str, without: str = "shock_factor") -> DataFrame:
     """Each store's yearly plan beside one with daily noise and one with a factor left out."""
     return planning.what_if_plans(*read_inputs(spark, data_dir, "dim_store", "dim_date"), without)

@@ -1,8 +1,9 @@
 """Learning which machines will log a fault soon.
 
-The log supplies its own labels. Seen from several earlier cutoffs, each machine has a history and
-a known outcome, and a logistic regression learns how the one leads to the other. Only fault times
-and the install date are used, since statuses and resolutions can be written after the cutoff.
+The log supplies its own labels. Seen from earlier cutoffs, one horizon apart and as far back as the
+log goes, each machine has a history and a known outcome, and a logistic regression learns how the one
+leads to the other. Only fault times and the install date are used, since statuses and resolutions can
+be written after the cutoff.
 """
 
 from datetime import datetime, timedelta
@@ -17,9 +18,6 @@ from brewline.operators.learning import with_probability
 from brewline.plans.maintenance.fleet import distinct_events
 from brewline.sources.scratch import checkpoint
 
-# Earlier cutoffs to learn from, one horizon apart.
-TRAINING_CUTOFFS = 6
-
 
 def fault_risk(
     machines: DataFrame, events: DataFrame, cutoff: datetime, horizon: timedelta = timedelta(days=30)
@@ -30,6 +28,7 @@ def fault_risk(
     features = F.array(
         F.log1p(faults),
         F.log1p(periods),
+        F.log1p("logged_periods"),
         F.log1p("recent_faults"),
         F.zeroifnull(F.exp(-F.col("quiet_for") * 4)),
         F.zeroifnull(F.exp(-F.col("quiet_for") / 4)),
@@ -44,17 +43,18 @@ def fault_risk(
 
 def _cases(machines: DataFrame, events: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
     """One row per machine and cutoff, ``back`` horizons before the real one, with history and ``label``."""
-    cutoffs = F.explode(F.sequence(F.lit(0), F.lit(TRAINING_CUTOFFS)))
     back, period = F.col("back"), F.col("period")
 
     # Age is measured in horizons before the cutoff, so period 1 is the horizon that ends at it.
     age = (F.unix_micros(as_column(cutoff)) - F.unix_micros("event_ts")) / micros(horizon)
-    per_period = (
+    per_period = checkpoint(
         distinct_events(events.where(F.col("event_ts") < as_column(cutoff)), "machine_id", "event_ts")
         .groupBy("machine_id", F.ceil(age).alias("period"))
         .agg(F.count("*").alias("faults"), F.min(age).alias("age"))
     )
-    earlier = period > back
+    # Every period in which anything was logged supplies labels. The calendar bounds their number.
+    backs = F.lit([0, *sorted(row.period for row in per_period.select("period").distinct().collect())])
+    cutoffs, earlier = F.explode(backs), period > back
     histories = (
         per_period.withColumn("back", cutoffs)
         .groupBy("machine_id", "back")
@@ -67,6 +67,9 @@ def _cases(machines: DataFrame, events: DataFrame, cutoff: datetime, horizon: ti
         )
     )
     age_days = F.datediff(utc_day(cutoff), "install_date") - back * horizon.days
-    fleet = machines.withColumn("back", cutoffs).select("machine_id", "back", age_days.alias("age_days"))
+    logged_periods = F.size(backs) - F.array_position(backs, back)
+    fleet = machines.withColumn("back", cutoffs).select(
+        "machine_id", "back", age_days.alias("age_days"), logged_periods.alias("logged_periods")
+    )
     counts = ["past_faults", "troubled_periods", "recent_faults", "label"]
     return fleet.join(histories, ["machine_id", "back"], "left").fillna(0, counts)

@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from brewline.plans.demand.calibration import fit_demand_factors
 from brewline.plans.demand.forecast import forecast_demand
+from brewline.plans.demand.queries import demand_plan, store_season_weights
 from brewline.plans.maintenance.queries import RISK_CUTOFF
 from brewline.plans.maintenance.risk import fault_risk
 from brewline.plans.reports.analysis import predict_fault_codes
 from brewline.plans.reports.extraction import structured_reports
 from brewline.plans.reports.queries import report_fault_code_model
 from brewline.plans.sales.customers import customer_reach
-from brewline.plans.traces.queries import TRAINING_CUTOFF
+from brewline.plans.traces.queries import TRAINING_CUTOFF, question_routing_model
 from brewline.plans.traces.ratings import judge_answers
+from brewline.plans.traces.routing import route_questions
 from brewline.sources.inputs import read_inputs
-from tests.builders import START, calendar, day_key, line, pdf, report_file, span, store
-from tests.support import data_dir, records, rows, table
+from tests.builders import START, calendar, day_key, fault, line, pdf, report_file, span, store
+from tests.support import data_dir, data_folder, frame, records, rows, table
 
 DEMAND_INPUTS = ("fact_coffee_sales", "dim_store", "dim_date")
 
@@ -124,6 +126,43 @@ def test_stores_without_history_get_their_base_volume(spark):
     assert rows(forecast) == [(1, date(2026, 6, 2), 3.0), (2, date(2026, 6, 1), 1.0)]
 
 
+def test_a_sale_of_three_years_ago_still_counts(spark):
+    last_known, long_ago = date(2026, 5, 31), date(2023, 6, 1)
+    dates, usual = calendar(long_ago, last_known), [line(long_ago + timedelta(days=day)) for day in range(0, 1095, 3)]
+    without, with_it = (
+        rows(forecast_demand(*demand_tables(spark, lines, [store(1)], dates), last_known, 7))
+        for lines in (usual, [*usual, line(long_ago)])
+    )
+    assert without != with_it
+
+
+def test_a_store_is_planned_with_its_own_season_weights(spark, tmp_path):
+    first, last = date(2026, 2, 26), date(2026, 3, 2)
+    flat = {"base_volume": 100, "monthly_growth_pct": 0.0, "shock_depth": 0.0, "weekday_weights": [1.0] * 7}
+    folder = data_folder(
+        tmp_path,
+        dim_date=calendar(first, last, holidays=(date(2026, 2, 27),)),
+        dim_store=[store(1, **flat)],
+        fact_coffee_sales=[line(first), line(date(2026, 2, 27)), *[line(last)] * 3],
+    )
+    assert rows(store_season_weights(spark, folder).drop("store_key")) == [
+        ("autumn", 0, 0.98, None),
+        ("spring", 2, 1.5, 270),
+        ("summer", 0, 1.1, None),
+        ("winter", 2, 0.5, 90),
+    ]
+    assert [row[3] for row in rows(demand_plan(spark, folder, own_seasons=True))] == [45, 0, 45, 135, 135]
+    given = frame(spark, "store_key bigint, season string, season_weight double", [(1, "spring", 2.0)])
+    assert [row[3] for row in rows(demand_plan(spark, folder, season_weights=given))] == [85, 0, 85, 180, 180]
+
+
+def test_fault_risk_learns_from_outcomes_of_any_age(spark):
+    machines = table(spark, "machines", [{"machine_id": name} for name in "AB"])
+    old_faults = [fault(str(days), "A", "x", -24 * days) for days in range(400, 700, 30)]
+    risks = rows(fault_risk(machines, table(spark, "fault_events", old_faults), START))
+    assert risks[0][2] > risks[1][2]
+
+
 def test_fault_risk_ranks_and_is_calibrated_without_seeing_the_future(spark):
     folder = data_dir("sf0.1")
     machines, events = read_inputs(spark, folder, "machines", "fault_events")
@@ -176,3 +215,20 @@ def test_an_untrained_judge_is_undecided(spark):
     later = 2 * 10**12
     spans = table(spark, "trace_spans", [span(1, 1, None, later, output=""), span(2, 2, None, later)])
     assert rows(judge_answers(spans, table(spark, "trace_assessments"), TRAINING_CUTOFF)) == [(1, 0.5)]
+
+
+def test_later_questions_are_routed_well(spark):
+    routed = question_routing_model(spark, data_dir("sf0.1")).collect()
+    assert len(routed) >= 100 and fmean(row.predicted_route == row.actual_route for row in routed) >= 0.8
+
+
+def test_a_later_traces_own_route_is_never_used(spark):
+    later = 2 * 10**12
+    asked = [(0, "profit?", ["web_search", "sales_agent", "sql_query"]), (0, "a poem", []), (0, "a song", [])]
+    asked += [(later, "Profit now?", ["maintenance_agent"]), (later, "???", ["web_search"] * 2), (later, None, [])]
+    spans = []
+    for trace, (start, question, tools) in enumerate(asked):
+        spans.append(span(10 * trace, trace, None, start, input=question))
+        spans += [span(10 * trace + n, trace, 10 * trace, start, tool=tool) for n, tool in enumerate(tools, 1)]
+    routed = route_questions(table(spark, "trace_spans", spans * 2), TRAINING_CUTOFF)
+    assert rows(routed) == [(3, "maintenance_agent", "sales_agent,web_search"), (4, "web_search", "none")]
