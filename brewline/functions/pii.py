@@ -46,10 +46,28 @@ IP = PiiKind("ip", "ips", rf"{_NUMBER_START}(?:{_OCTET}\.){{3}}{_OCTET}{WORD_END
 
 PII_KINDS = (EMAIL, CARD, SSN, PHONE, IP)
 
-# A house number, up to three capitalized words and a kind of street. Less exact than the five above.
-_STREET = "Street|St|Avenue|Ave|Boulevard|Blvd|Road|Rd|Lane|Ln|Drive|Dr|Court|Ct|Place|Pl|Way"
+# English words that are never part of a name, and those that name a kind of street or a part of a house.
+FUNCTION_WORDS = (
+    "a|about|after|all|an|and|any|are|as|at|be|because|been|before|but|by|could|did|does|down|each|every|for|from|had|"
+    "has|have|her|here|him|his|how|i|if|in|into|is|it|its|me|my|no|not|of|on|one|or|our|over|per|please|she|should|"
+    "that|the|their|them|then|there|these|they|this|to|up|us|was|we|were|what|when|where|which|who|why|with|would|you|your"
+)
+STREET_WORDS = (
+    "street|st|avenue|ave|boulevard|blvd|road|rd|lane|ln|drive|dr|court|ct|place|pl|way|close|terrace|crescent|"
+    "square|parkway|pkwy|highway|hwy|circle|alley|gardens|grove|mews"
+)
+UNIT_WORDS = "apartment|apt|flat|suite|ste|unit|floor"
+
+# A postal address: a house number and street or a box, then perhaps a flat, a town and a US or UK postal code.
+# Less exact than the five kinds above.
+_UNIT = rf"(?:(?i:{UNIT_WORDS})\.? #?|#)\d{{1,4}}[A-Za-z]?"
+_PLACE_WORD = rf"(?!(?i:{FUNCTION_WORDS}){WORD_END})(?:[NSEW]\.|\d+(?:st|nd|rd|th)|\p{{L}}[\p{{L}}'’-]*+)"
+_STREET = rf"\d{{1,5}}[A-Za-z]? (?:{_PLACE_WORD} ){{1,3}}(?i:{STREET_WORDS})(?: [NS][EW])?{WORD_END}"
+_BOX = r"(?i:p\.? ?o\.? box) \d+"
+_POSTAL_CODE = r"(?i:(?:[a-z]{2} )?\d{5}(?:-\d{4})?|[a-z]{1,2}\d[a-z\d]? \d[a-z]{2})"
+_TOWN = rf"(?:\.?,\s|\s)(?:{_PLACE_WORD},? ){{1,3}}{_POSTAL_CODE}|,(?: (?=\p{{Lu}}){_PLACE_WORD}){{1,2}}"
 ADDRESS = PiiKind(
-    "address", "addresses", rf"{_NUMBER_START}\d{{1,5}}(?: [\p{{Lu}}\d]\S*+){{1,3}} (?:{_STREET}){WORD_END}"
+    "address", "addresses", rf"{WORD_START}(?:{_UNIT},? )?(?:{_STREET}|{_BOX})(?:\.?,? {_UNIT})?(?:{_TOWN})?{WORD_END}"
 )
 
 

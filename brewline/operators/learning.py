@@ -22,6 +22,14 @@ def linear_score(features: Sequence[Column], coefficients: Iterable[float], inte
     return sum((feature * float(weight) for feature, weight in zip(features, coefficients)), F.lit(intercept))
 
 
+def fit_logistic(examples: DataFrame, **options) -> LogisticRegressionModel:
+    """Spark's logistic regression of ``label`` on ``features``, with its ``options``."""
+    # A fresh model refers to its training session, which cannot always be sent to tasks. A stored one does not.
+    path = new_folder(examples.sparkSession, "model")
+    LogisticRegression(maxIter=50, tol=1e-4, **options).fit(examples).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def with_probability(examples: DataFrame, rows: DataFrame, name: str, penalty: float = 0.01) -> DataFrame:
     """Learn a 0/1 ``label`` from the ``features`` vector by logistic regression, and score ``rows``.
 
@@ -32,10 +40,7 @@ def with_probability(examples: DataFrame, rows: DataFrame, name: str, penalty: f
     total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positive in (0, total):
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
-    # A fresh model refers to its training session, which cannot always be sent to tasks. A stored one does not.
-    path = new_folder(rows.sparkSession, "model")
-    LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(examples).save(path)
-    model = LogisticRegressionModel.load(path)
+    model = fit_logistic(examples, regParam=penalty)
     return model.transform(rows).select(*rows.columns, six_decimals(vector_to_array("probability")[1]).alias(name))
 
 

@@ -63,9 +63,18 @@ def pii_listed_name_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return guardrails.mask_listed_names(_log(spark, data_dir), managers)
 
 
-def pii_model_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prompt with identifiers, street addresses and whatever a learned model takes for a name masked."""
-    return redaction.redact_prompts(_log(spark, data_dir))
+def pii_model_redaction(spark: SparkSession, data_dir: str, max_examples: int = redaction.MAX_EXAMPLES) -> DataFrame:
+    """Every gateway prompt with identifiers masked, and whatever a learned model takes for a name or an address."""
+    model = redaction.train_redaction(read_input(spark, data_dir, "pii_examples"), max_examples)
+    return redaction.redact_prompts(_log(spark, data_dir), model)
+
+
+def support_prompt_redaction(
+    spark: SparkSession, data_dir: str, max_examples: int = redaction.MAX_EXAMPLES
+) -> DataFrame:
+    """Every customer-care prompt with identifiers, names and addresses masked by the same learned model."""
+    model = redaction.train_redaction(read_input(spark, data_dir, "pii_examples"), max_examples)
+    return redaction.redact_prompts(read_input(spark, data_dir, "support_prompts"), model)
 
 
 def pii_block(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -1,55 +1,167 @@
-"""Masking names that are on no list.
+"""Masking names and addresses that are on no list, by classifying every token in its context.
 
-The log teaches its own model. Addresses such as ``first.last@...`` show how the names of the
-people in it are spelled, and two neighbouring words that are both spelled that way are judged to
-be a name. Each distinct word is judged once, however many prompts use it. The judgement is
-statistical: it misses lone first names and names unlike any example.
+A logistic regression learns from marked examples. It sees each token's capitals, whether it is a
+title or a kind of street, whether the examples use it as an ordinary word, and the same of its
+neighbours. It never sees how a name is spelled, so it cannot learn the examples' names by heart. Each
+example is also shown with some of its ordinary words hidden, as they would be in an unfamiliar wording.
+The judgement is statistical: it does miss some names, and it masks some things that only look like one.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from brewline.functions.pii import ADDRESS, PII_KINDS
+from brewline.functions.pii import ADDRESS, FUNCTION_WORDS, PII_KINDS, STREET_WORDS, UNIT_WORDS
 from brewline.functions.text import matches
 from brewline.operators.joins import lookup_join
-from brewline.operators.learning import spelling_scores
-from brewline.operators.phrases import mask_phrases
+from brewline.operators.learning import fit_logistic
 from brewline.operators.privacy import mask_pii
+from brewline.operators.sizing import spread_if_small
 from brewline.plans.gateway.guardrails import NAME_TAG, prompts_to_mask
-from brewline.sources.scratch import checkpoint
+from brewline.sources.scratch import checkpoint, snapshot
+
+MAX_EXAMPLES = 20_000
+PLAIN, NAME, PLACE = 0, 1, 2
+LABELS = {"NAME": NAME, "ADDRESS": PLACE}
+# A word is ordinary if the examples use it this often outside their marks, and more often than inside.
+ORDINARY_USES = 3
+# The share of ordinary words that is hidden in each showing of an example.
+HIDDEN_SHARES = [0.0, 0.5]
+HASHED_FEATURES = 1 << 14
+
+TITLES = "mr|mrs|ms|mx|miss|dr|prof|sir"
+# Words of one class count as one word, so that what is learned of "Mr." also holds for "Prof.".
+WORD_CLASSES = {
+    "<title>": rf"(?:{TITLES})\.?",
+    "<street>": STREET_WORDS,
+    "<unit>": UNIT_WORDS,
+    "<salute>": "dear|hi|hello|hey|thanks|regards|cheers|sincerely|wishes",
+    "<day>": "(?:mon|tues|wednes|thurs|fri|satur|sun|to|yester)day|tomorrow",
+    "<month>": "january|february|march|july|august|september|october|november|december",
+    "<s>": "['’]s",
+}
+_IDENTIFIER = "|".join(kind.pattern for kind in PII_KINDS)
+_WORD = r"[\p{L}\d][\p{L}\p{M}\d]*+(?:(?:-|['’](?![sS]\b))\p{L}++)*+"
+# With the white space before them, a text's tokens give the text back. What a pattern finds is one token.
+TOKEN = rf"\s*+(?:{_IDENTIFIER}|{ADDRESS.pattern}|(?i:{TITLES})\.|\p{{L}}\.(?= )|['’]s\b|{_WORD}|\S)|\s++"
+SHAPES = {
+    "x": r"[\p{Ll}\p{M}'’-]+",
+    "X.": r"\p{L}\.",
+    "X": r"[\p{Lu}\p{M}'’-]+",
+    "Xx": r"\p{Lu}[\p{L}\p{M}'’.-]*",
+    "9": r"\d{1,4}",
+    "99999": r"\d{5}",
+    "9x": r"[\p{L}\d]+",
+    "sign": r"(?s).?",
+    "address": ADDRESS.pattern,
+}
+
+
+class RedactionModel(NamedTuple):
+    """A table of the ordinary words, and the classifier, which is missing if there was nothing to learn."""
+
+    ordinary_words: DataFrame
+    classifier: LogisticRegressionModel | None
+
+
+def _first_match(text: Column, patterns: dict[str, str]) -> Column:
+    return F.coalesce(*[F.when(text.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in patterns.items()])
+
+
+def _in_text() -> WindowSpec:
+    return Window.partitionBy("owner").orderBy("place")
+
 
-NAME_WORD = r"\p{L}(?:[\p{L}'’-]*\p{L})?+"
-# Two words with a space between them. Only the first is consumed, so neighbouring pairs overlap.
-WORD_PAIR = rf"(?=({NAME_WORD} {NAME_WORD})?){NAME_WORD}"
-PERSONAL_MAILBOX = r"(?<![\w.])([A-Za-z]{2,}+[._][A-Za-z]{2,}+)(?:\+\w++)?@"
+def _tokens(texts: DataFrame) -> DataFrame:
+    """A row for each token of each ``text``, and one of nulls for a text without any."""
+    pieces = texts.select("*", F.posexplode_outer(matches("text", TOKEN)).alias("place", "piece")).drop("text")
+    bare = pieces.withColumn("token", F.regexp_replace("piece", r"\A\s+", ""))
+    shape = F.coalesce(_first_match(F.col("token"), SHAPES), F.lit("other"))
+    return bare.withColumns({"word": F.lower("token"), "shape": shape})
 
 
-def likely_names(prompts: DataFrame, text: str, known_names: DataFrame) -> DataFrame:
-    """The distinct word pairs of the prompts, as ``phrase``, that are spelled like the known names."""
-    pairs = prompts.select(F.explode(matches(text, WORD_PAIR, 1)).alias("phrase")).where("phrase != ''")
-    pairs = checkpoint(pairs.groupBy("phrase").count())
-    in_pairs = pairs.select("phrase", "count", F.explode(F.split("phrase", " ")).alias("text"))
+def _with_features(tokens: DataFrame, ordinary_words: DataFrame, hidden: Column) -> DataFrame:
+    """Add each token's ``term``, which is "?" unless the word is known, and its hashed ``features``."""
+    word = F.col("word")
+    always_known = F.when(word.isin(FUNCTION_WORDS.split("|")) | (F.col("shape") == "sign"), word)
+    term = F.coalesce(_first_match(word, WORD_CLASSES), always_known, F.when(F.col("ordinary") & ~hidden, word), F.lit("?"))
+    known = lookup_join(tokens, ordinary_words, "word").withColumn("term", term)
+    kind = F.when(F.col("term").startswith("<") | (F.col("shape") == "sign"), F.col("term"))
+    kind = kind.otherwise(F.concat("shape", F.when(F.col("term") == "?", "?").otherwise("")))
+    opens = F.col("piece").rlike(r"\A\s*\n") | F.lag("word", 1, ".").over(_in_text()).isin(".", "!", "?")
+    known = known.withColumn("kind", F.concat(F.when(opens, "^").otherwise(""), kind))
 
-    example = F.explode(matches(known_names.columns[0], NAME_WORD))
-    examples = known_names.select(F.lit("name").alias("label"), example.alias("text"))
-    vocabulary = in_pairs.groupBy("text").agg(F.sum("count").alias("uses"))
-    name_like = spelling_scores(examples, vocabulary, ["name"]).where(F.col("scores")[0] > 0)
-    name_words = lookup_join(in_pairs, name_like, "text", "left_semi").groupBy("phrase").count()
-    return checkpoint(name_words.where("count = 2").select("phrase"))
+    near = {f"{name}{step}": F.lead(name, step, "").over(_in_text()) for name in ("term", "kind") for step in range(-2, 3)}
+    views = [[name] for name in near]
+    views += [["kind0", name] for name in ("term-2", "term-1", "term1", "term2", "kind-1", "kind1")]
+    views += [["kind-1", "kind0", "kind1"], ["term-2", "kind-1", "kind0"], ["term-1", "kind0", "kind1"]]
+    views += [["kind0", "kind1", "term2"], ["term-2", "term-1", "kind0"]]
+    clues = F.array(*[F.concat_ws("|", F.lit(n), *[near[name] for name in view]) for n, view in enumerate(views)])
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES)
+    return hashing.transform(known.withColumn("clues", clues))
 
 
-def redact_prompts(log: DataFrame, known_names: DataFrame | None = None) -> DataFrame:
-    """Each prompt with identifiers, street addresses and likely names masked, and the count of each.
+def train_redaction(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> RedactionModel:
+    """Learn from at most ``max_examples`` reviewed texts, chosen by a hash of their id.
 
-    The one-column table ``known_names`` adds examples to those taken from the log's email addresses.
+    A token takes the kind of a mark that holds its last character. Texts without a list of ``marks``
+    were never reviewed and are left out, and a mark with null fields or beyond the text marks nothing.
     """
-    mailboxes = F.explode(matches("request_text", PERSONAL_MAILBOX, 1))
-    examples = log.where(F.col("request_text").contains("@")).select(mailboxes)
-    if known_names is not None:
-        examples = examples.union(known_names)
-    prompts = checkpoint(mask_pii(prompts_to_mask(log), "masked_text", [*PII_KINDS, ADDRESS]))
-    names = likely_names(prompts, "masked_text", examples)
+    reviewed = examples.dropna(subset=["text", "marks"]).orderBy(F.xxhash64("example_id")).limit(max_examples)
+    tokens = _tokens(spread_if_small(reviewed.select(F.col("example_id").alias("owner"), "text", "marks")))
+    end = F.col("end")
+    held_by = F.filter("marks", lambda mark: (mark["start"] <= end) & (end - mark["start"] < mark["length"]))
+    label = F.coalesce(*[F.when(F.array_contains(held_by["kind"], kind), n) for kind, n in LABELS.items()], F.lit(PLAIN))
+    tokens = tokens.where("token != ''").withColumn("end", F.sum(F.length("piece")).over(_in_text()))
+    tokens = checkpoint(tokens.withColumn("label", label).drop("marks", "end"))
+
+    plain_uses = F.count_if(F.col("label") == PLAIN)
+    is_ordinary = (plain_uses >= ORDINARY_USES) & (2 * plain_uses > F.count("*"))
+    words = tokens.where(~F.col("shape").startswith("9")).groupBy("word").agg(is_ordinary.alias("ordinary"))
+    ordinary_words = snapshot(words.where("ordinary"))
+    if tokens.select("label").distinct().count() < 2:
+        return RedactionModel(ordinary_words, None)
+
+    shown = tokens.withColumn("share", F.explode(F.lit(HIDDEN_SHARES))).withColumn("owner", F.struct("owner", "share"))
+    hidden = F.pmod(F.xxhash64("owner", "word"), 1000) < 1000 * F.col("share")
+    cases = checkpoint(_with_features(shown, ordinary_words, hidden).select("features", "label"))
+    return RedactionModel(ordinary_words, fit_logistic(cases, regParam=1e-5, standardization=False))
+
+
+def _labelled_tokens(texts: DataFrame, model: RedactionModel) -> DataFrame:
+    """Each token's ``label``. Patterns overrule the classifier, and a name takes in the unknown capitals beside it."""
+    tokens = _with_features(_tokens(texts), model.ordinary_words, F.lit(False))
+    guessed = model.classifier.transform(tokens) if model.classifier else tokens.withColumn("prediction", F.lit(PLAIN))
+    shape, label = F.col("shape"), F.col("label")
+    settled = F.when(shape == "address", PLACE).when(F.col("token").rlike(_IDENTIFIER), PLAIN)
+    labelled = guessed.withColumn("label", F.coalesce(settled, F.col("prediction").cast("int")))
+    beside_name = (F.lag(label).over(_in_text()) == NAME) | (F.lead(label).over(_in_text()) == NAME)
+    joins_name = (label == PLAIN) & (F.col("kind") == "Xx?") & beside_name
+    return labelled.select("owner", "place", "piece", F.when(joins_name, NAME).otherwise(label).alias("label"))
+
+
+def redact_prompts(log: DataFrame, model: RedactionModel) -> DataFrame:
+    """Each request's ``masked_text``, and how many ``identifiers``, ``addresses`` and ``names`` were masked.
+
+    A run of tokens of one kind becomes one tag, and all other text stays as it is. Null stays null.
+    """
+    text, label = F.col("masked_text"), F.col("label")
+    owner = F.struct("request_id", text.isNull().alias("is_null"))
+    tokens = _labelled_tokens(spread_if_small(prompts_to_mask(log).select(owner.alias("owner"), text.alias("text"))), model)
+
+    runs = tokens.withColumn("opens_run", label != F.lag(label, 1, PLAIN).over(_in_text()))
+    tag = F.concat(F.regexp_extract("piece", r"\A\s*", 0), F.when(label == NAME, NAME_TAG).otherwise(ADDRESS.tag))
+    shown = F.when(label == PLAIN, F.col("piece")).when(F.col("opens_run"), tag)
+    rebuilt = F.array_join(F.sort_array(F.collect_list(F.struct("place", shown.alias("shown"))))["shown"], "")
+    prompts = runs.groupBy("owner").agg(
+        F.when(~F.col("owner.is_null"), rebuilt).alias("masked_text"),
+        F.count_if(F.col("opens_run") & (label == PLACE)).cast("int").alias("addresses"),
+        F.count_if(F.col("opens_run") & (label == NAME)).cast("int").alias("names"),
+    )
     identifiers = sum(F.col(kind.plural) for kind in PII_KINDS)
-    return mask_phrases(prompts, "request_id", "masked_text", names, NAME_TAG, "names").select(
-        "request_id", "masked_text", identifiers.alias("identifiers"), ADDRESS.plural, "names"
+    return mask_pii(prompts, "masked_text").select(
+        "owner.request_id", "masked_text", identifiers.alias("identifiers"), "addresses", "names"
     )

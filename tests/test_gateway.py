@@ -8,9 +8,12 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date
 
+import pytest
+
 from brewline.operators.privacy import mask_pii
 from brewline.plans.catalog import sql_statement
 from brewline.plans.gateway import guardrails, queries, redaction, usage
+from brewline.sources.inputs import read_input
 from tests.builders import START, request
 from tests.support import assert_matches_sql, data_dir, data_folder, frame, records, rows, table
 
@@ -72,16 +75,36 @@ def test_an_empty_name_list_masks_nothing(spark):
     assert rows(masked) == [("0000", "Ann Lee", 0)]
 
 
-def test_unlisted_names_are_recognised_by_their_spelling(spark):
-    texts = ["Please fix the build and keep it short."] * 30 + [None, "Mail wyluvin.skelamoor@example.com today."]
-    texts += ["Please ask Wylorin Skelavane at 12 North Harbour Rd to fix it."]
-    redacted = redaction.redact_prompts(log_of(spark, texts), frame(spark, "name string", ["Velorin Plimavane"]))
-    assert [row[1:] for row in rows(redacted)[29:]] == [
-        (texts[0], 0, 0, 0),
-        (None, 0, 0, 0),
-        ("Mail [EMAIL] today.", 1, 0, 0),
-        ("Please ask [NAME] at [ADDRESS] to fix it.", 0, 1, 1),
-    ]
+@pytest.fixture(scope="module")
+def model(spark):
+    return redaction.train_redaction(read_input(spark, data_dir("sf0.01"), "pii_examples"))
+
+
+def test_unlisted_names_and_addresses_are_masked_whole_and_other_words_stay(spark, model):
+    expected = {
+        "Please fix the build and keep it short.": "Please fix the build and keep it short.",
+        "Mail wyluvin.skelamoor@example.com today.": "Mail [EMAIL] today.",
+        "Please ask Wylorin Skelavane at 12 North Harbour Rd to fix it.": "Please ask [NAME] at [ADDRESS] to fix it.",
+        "Please call Maria Garcia about the refund.": "Please call [NAME] about the refund.",
+        "Ask Priya Patel and Wei Zhang to review.": "Ask [NAME] and [NAME] to review.",
+        "Tell Dr. Okafor that Susan called.": "Tell Dr. [NAME] that [NAME] called.",
+        "Invoice for Robert Johnson, PO Box 1234, Oakland CA 94607.": "Invoice for [NAME], [ADDRESS].",
+        "Ship to 221B Baker Street, London NW1 6XE.": "Ship to [ADDRESS].",
+        "Send it to 12 main street, apt 4.": "Send it to [ADDRESS].",
+        " Ship 14 boxes by road ☕\n\t": " Ship 14 boxes by road ☕\n\t",
+        "": "",
+        None: None,
+    }
+    found = rows(redaction.redact_prompts(log_of(spark, list(expected)), model))
+    assert [row[1] for row in found] == list(expected.values())
+    assert [row[2:] for row in found[:5]] == [(0, 0, 0), (1, 0, 0), (0, 1, 1), (0, 0, 1), (0, 0, 2)]
+
+
+def test_without_examples_the_patterns_still_apply(spark):
+    odd = [{"example_id": 1, "text": "Ann"}, {"example_id": 2, "text": "Bo", "marks": [{"kind": "NAME", "start": 9}]}]
+    untrained = redaction.train_redaction(table(spark, "pii_examples", odd))
+    found = redaction.redact_prompts(log_of(spark, ["Ann, 1 Elm St, ann@example.com"]), untrained)
+    assert found.first().masked_text == "Ann, [ADDRESS], [EMAIL]"
 
 
 def test_the_name_model_finds_the_contacts_of_the_log_without_being_told_of_them(spark):
