@@ -22,6 +22,7 @@ def _truth(text: str) -> bool:
 READERS = {
     str: str,
     str | None: str,
+    Sequence[str]: lambda text: text.split("|"),
     int: int,
     float: float,
     bool: _truth,

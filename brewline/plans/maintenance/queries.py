@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from brewline.operators.frames import union_labelled
-from brewline.operators.sizing import spread_if_small
 from brewline.plans.maintenance import fleet, orders, patterns, risk, tables
+from brewline.plans.reports.access import read_reports
 from brewline.plans.reports.analysis import latest_report
-from brewline.plans.reports.extraction import structured_reports
 from brewline.session import run_together
 from brewline.sources.files import read_files, save_table
 from brewline.sources.inputs import read_input, read_inputs
@@ -95,10 +94,12 @@ def machines_needing_attention(spark: SparkSession, data_dir: str, as_of: date =
     return fleet.needs_attention(*read_inputs(spark, data_dir, *FLEET), as_of)
 
 
-def machine_briefing(spark: SparkSession, data_dir: str, as_of: date = AS_OF.date()) -> DataFrame:
+def machine_briefing(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF.date(), location: str | None = None
+) -> DataFrame:
     """Every machine's status, age, fault history, latest complaint, orders and parts on order."""
-    machines, events, placed, files = read_inputs(spark, data_dir, *FLEET_AND_ORDERS, "fault_report_files")
-    reports = structured_reports(spread_if_small(files))
+    machines, events, placed = read_inputs(spark, data_dir, *FLEET_AND_ORDERS)
+    reports = read_reports(spark, data_dir, location)
     return fleet.machine_briefing(machines, events, latest_report(reports), placed, as_of)
 
 
@@ -118,7 +119,7 @@ def similar_fault_machines(spark: SparkSession, data_dir: str, machine_id: str =
 
 
 def approx_similar_machines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every machine that has one, a peer that shares at least four fifths of their fault codes."""
+    """For nearly every machine that has one, a peer that shares at least four fifths of their fault codes."""
     return patterns.similar_machines(read_input(spark, data_dir, "fault_events"))
 
 

@@ -1,68 +1,198 @@
 """The seven fields of reports written as free prose.
 
 The labelled reports show what the values of each field look like, so they train one small language
-model per field. Every line of a prose report, and every run of capitalized words and numbers in
-it, is scored by all of them. A stretch goes to the field that explains it best, and each field
-keeps its best stretch. Dates follow fixed forms and are read by pattern.
+model per field. A letter is cut into sentences, and its runs of capitalized words and numbers into all
+their parts. Each stretch is scored by all models and goes to the field that explains it best. Where no
+model knows a run, the words before it decide: "this is ..." introduces the writer, "at ..." a place.
+Clauses about another machine or the past are set aside first. Dates are read by pattern.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions.calendar import utc_day
-from brewline.functions.documents import text_lines
 from brewline.functions.text import matches
+from brewline.operators.frames import evaluate_once, union_feeds
 from brewline.operators.joins import lookup_join
 from brewline.operators.learning import spelling_scores
+from brewline.operators.sizing import spread_if_small
 from brewline.plans.reports.extraction import REPORT_FIELDS, extract_fields
 from brewline.sources.scratch import snapshot
 
 FIELD_NAMES = [field.name for field in REPORT_FIELDS]
-ISSUE = "issue_description"
+ISSUE, CONTACT = "issue_description", "contact_name"
 LEARNED_FIELDS = [name for name in FIELD_NAMES if name != "report_date"]
+MOST_WORDS = 5
+# A field's model explains a stretch if it scores this much, in all and per character.
+MIN_SCORE, MIN_SCORE_PER_CHARACTER = 4.0, 0.7
 
-_NAME_PART = r"[\p{Lu}\d][\p{L}\d'’-]*+"
-NAME_RUN = rf"(?<![\p{{L}}\d]){_NAME_PART}(?: (?:{_NAME_PART}|\({_NAME_PART}\)))*+"
+_SIGN_OFF = r"regards|thanks|thank you|wishes|sincerely|cheers|best|yours"
+GREETING = r"(?i)\A(?:hi|hello|hey|dear|good (?:morning|afternoon|evening))\b[^,.!:]{0,30}(?:[,.!:] *|\z)"
+COURTESY = rf"(?i)\A(?:\w+ )?(?:{_SIGN_OFF})\b|\A(?:please|could|can|sent)\b"
+# A full stop after an initial or a title ends no sentence, and neither does a line break after a comma.
+SENTENCE_BREAK = r"(?<=[.!?])(?<!(?<![^ ])(?i:\p{L}|dr|mr|ms|mrs|st)\.) +(?![\d ])|[\r\n]+"
+CLAUSE_BREAK = r"; | (?:but|although|while|whereas) "
+ASIDE = (
+    r"(?i)\b(?:(?:work|runn?)(?:s|ing) (?:fine|well|normally)|is fine|no need|(?:was|been|were) (?:fixed|repaired)"
+    r"|not the old|last (?:service|repair|year)|installed|serviced|technician|engineer)\b"
+)
+
+_NAME_PART = r"(?:\p{Lu}\.|[\p{Lu}\d][\p{L}\d'’-]*+)"
+NAME_RUN = rf"(?<![\p{{L}}\d'’])(?!I\b(?!\.)){_NAME_PART}(?: (?:{_NAME_PART}|\({_NAME_PART}\)))*+"
+# In a letter without capitals, any words up to the next punctuation may hold a value.
+ANY_RUN = r"[\p{L}\d][\p{L}\d'’-]*+(?: (?:[\p{L}\d][\p{L}\d'’-]*+|\(\p{L}++\)))*+"
+
+# For each field: the words that introduce a value, and the form that such a value must have.
+_TAG = r"[A-Za-z]+-?\d[\w-]*"
+CUES = {
+    CONTACT: (
+        rf"this is|i am|i['’]m|name is|ask for(?: me,)?|contact|signed|reported by|(?:{_SIGN_OFF})[,!]?(?: -)?",
+        r"[\p{L}'’. -]+",
+    ),
+    "fault_code": (r"code|error|fault|show(?:s|n|ed|ing)|says|displays|flash(?:es|ing)", _TAG),
+    "machine_id": (r"machine|unit|tag|serial|id", _TAG),
+    "machine_model": (r"model(?: is)?|is an?|, an?|our", r"\p{Lu}.* .*"),
+    "location_name": (r"at(?: the)?|writing from|here in", r"\p{Lu}\p{Ll}.*"),
+}
+
+_MONTH = (
+    r"(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)(?:uary|ruary|ch|il|e|y|ust|t|tember|ober|ember)?\.?"
+)
+_DAY = r"(\d\d?)(?:st|nd|rd|th)?"
+# Each written form of a date, how to rearrange its parts, and the format of the result.
+DATE_FORMS = [
+    (r"(\d{4}-\d\d-\d\d)", "$1", "y-M-d"),
+    (r"(\d\d?/\d\d?/\d{4})", "$1", "M/d/y"),
+    (r"(\d\d?\.\d\d?\.\d{4})", "$1", "d.M.y"),
+    (rf"{_MONTH} {_DAY},? (\d{{4}})", "$1 $2 $3", "MMM d y"),
+    (rf"{_DAY} (?:of )?{_MONTH},? (\d{{4}})", "$2 $1 $3", "MMM d y"),
+]
+FORMS_WITHOUT_YEAR = [
+    (r"(\d\d?/\d\d?)", "$1", "M/d"),
+    (rf"{_MONTH} {_DAY}", "$1 $2", "MMM d"),
+    (rf"{_DAY} (?:of )?{_MONTH}", "$2 $1", "MMM d"),
+]
 
 
 def written_date(text: str, uploaded: str) -> Column:
     """A date in the text, as yyyy-MM-dd. A month and day alone mean the last such day up to the upload."""
 
-    def first(pattern: str) -> Column:
-        return F.regexp_extract(text, rf"(?<![\w/-]){pattern}(?![\w/-])", 0)
+    def first(pattern: str, parts: str) -> Column:
+        found = F.regexp_extract(text, rf"(?i)(?<![\w/-]){pattern}(?![\w/-])", 0)
+        return F.nullif(F.regexp_replace(found, f"(?i){pattern}\\z", parts), F.lit(""))
 
-    upload_day, month_day = utc_day(uploaded), first(r"\d\d?/\d\d?")
-    this_year, last_year = (
-        F.try_to_date(F.concat(month_day, F.lit("/"), F.year(upload_day) - back), "M/d/y") for back in (0, 1)
-    )
-    return F.coalesce(
-        first(r"\d{4}-\d\d-\d\d").try_cast("date"),
-        F.try_to_date(first(r"\d\d?/\d\d?/\d{4}"), "M/d/y"),
-        F.when(this_year <= upload_day, this_year).otherwise(last_year),
-    ).cast("string")
+    upload_day = utc_day(uploaded)
+    readings = [F.try_to_date(first(pattern, parts), form) for pattern, parts, form in DATE_FORMS]
+    for pattern, parts, form in FORMS_WITHOUT_YEAR:
+        this_year, last_year = (
+            F.try_to_date(F.concat(first(pattern, parts), F.lit(" "), F.year(upload_day) - back), f"{form} y")
+            for back in (0, 1)
+        )
+        readings.append(F.when(this_year <= upload_day, this_year).otherwise(last_year))
+    return F.coalesce(*readings).cast("string")
 
 
-def extract_from_prose(texts: DataFrame) -> DataFrame:
-    """The fields of each report whose ``raw_text`` has no labelled value; null where none is found."""
+def split_by_style(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readable reports that have labelled values, with those fields, and the reports that have none."""
     readable = texts.select("source_file", "modification_time", "raw_text").where("raw_text != ''")
-    reports = snapshot(extract_fields(readable))
-    examples = reports.unpivot([], LEARNED_FIELDS, "label", "text").dropna()
-    letters = reports.where(F.coalesce(*FIELD_NAMES).isNull())
+    reports, is_prose = snapshot(extract_fields(readable)), F.coalesce(*FIELD_NAMES).isNull()
+    return reports.where(~is_prose), reports.where(is_prose)
+
+
+def _sentences(text: Column) -> Column:
+    pieces = F.split(F.regexp_replace(text, r", *[\r\n]\s*", ", "), SENTENCE_BREAK)
+    return F.array_remove(F.transform(pieces, lambda piece: F.regexp_replace(F.trim(piece), GREETING, "")), "")
+
+
+def _stretches(letters: DataFrame) -> DataFrame:
+    """Each ``letter``'s sentences, and each part of each ``run`` in them with the field that its ``cue`` suggests."""
+    sentences = letters.select("*", F.posexplode("sentences").alias("sentence", "text"))
+    runs = F.when(F.col("has_capitals"), matches("topical", NAME_RUN)).otherwise(matches("topical", ANY_RUN))
+    each_run = evaluate_once(sentences, "topical", _without_asides(F.col("text"))).withColumn("run", F.explode(runs))
+    lead_in = F.right(F.split_part("topical", "run", F.lit(1)), F.lit(40))
+    split = each_run.select("letter", "sentence", "run", lead_in.alias("lead_in"), F.split("run", " ").alias("words"))
+
+    start, length, size = F.col("start"), F.col("length"), F.size("words")
+    parts = split.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
+    parts = parts.withColumn("length", F.explode(F.sequence(F.lit(1), F.least(size - start, F.lit(MOST_WORDS)))))
+    before = F.concat("lead_in", F.when(start > 0, F.concat(F.get("words", start - 1), F.lit(" "))).otherwise(""))
+    parts = parts.withColumns({"text": F.array_join(F.slice("words", start + 1, length), " "), "before": before})
+    cues = [
+        F.when(F.col("before").rlike(rf"(?i)(?:\b|(?=,))(?:{words}):? \z") & F.col("text").rlike(rf"\A{form}\z"), name)
+        for name, (words, form) in CUES.items()
+    ]
+    cued = parts.select("letter", "sentence", "run", "text", F.when(start + length == size, F.coalesce(*cues)).alias("cue"))
+    return union_feeds([cued, sentences.select("letter", "sentence", "text")])
+
+
+def _without_asides(sentence: Column) -> Column:
+    return F.array_join(F.filter(F.split(sentence, CLAUSE_BREAK), lambda clause: ~clause.rlike(ASIDE)), "; ")
 
-    def stretches(pieces: Column, is_line: bool) -> DataFrame:
-        return letters.select("source_file", F.explode(pieces).alias("text"), F.lit(is_line).alias("is_line"))
 
-    found = stretches(text_lines("raw_text"), True).union(stretches(matches("raw_text", NAME_RUN), False))
-    scores = spelling_scores(examples, found.groupBy("text").agg(F.count("*").alias("uses")), LEARNED_FIELDS)
+def _scored(stretches: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add the field that each stretch is ``spelled`` like, if any, that ``score``, and its ``issue_score``."""
+    # Whatever follows the first sentence of a labelled issue is remarks.
+    values = labelled.withColumn(ISSUE, F.get(_sentences(F.col(ISSUE)), 0))
+    examples = values.unpivot([], LEARNED_FIELDS, "label", "text").dropna()
+    # The models are measured against all wordings, each of which counts once.
+    wordings = stretches.select("text", F.col("run").isNull().alias("whole")).union(examples.select("text", F.lit(True)))
+    candidates = wordings.groupBy("text").agg(F.when(F.max("whole"), 1.0).otherwise(0.01).alias("uses"))
+
     score = F.array_max("scores")
     field = F.get(F.lit(LEARNED_FIELDS), F.array_position("scores", score).cast("int") - 1)
-    verdicts = scores.select("text", score.alias("score"), field.alias("field")).where("score > 0")
+    explained = score >= F.greatest(F.lit(MIN_SCORE), MIN_SCORE_PER_CHARACTER * F.length("text"))
+    verdicts = spelling_scores(examples, candidates, LEARNED_FIELDS).select(
+        "text",
+        score.alias("score"),
+        F.when(explained & (field != ISSUE), field).alias("spelled"),
+        F.col("scores")[LEARNED_FIELDS.index(ISSUE)].alias("issue_score"),
+    )
+    return lookup_join(stretches, verdicts, "text")
 
-    # An issue is a whole line, and every other value is a name-like run.
-    fitting = lookup_join(found, verdicts, "text", "inner").where(F.col("is_line") == (F.col("field") == ISSUE))
-    best = [
-        F.max(F.when(F.col("field") == name, F.struct("score", "text")))["text"].alias(name) for name in LEARNED_FIELDS
-    ]
-    dated = letters.select("source_file", written_date("raw_text", "modification_time").alias("report_date"))
-    values = fitting.groupBy("source_file").agg(*best)
-    return dated.join(values, "source_file", "left").select("source_file", *FIELD_NAMES)
+
+def _best_values(scored: DataFrame) -> DataFrame:
+    """Each letter's best stretch for each learned field."""
+    spelled, cue, is_run = F.col("spelled"), F.col("cue"), F.col("run").isNotNull()
+    names_a_thing = is_run & (spelled != CONTACT)
+    judged = scored.repartition("letter").withColumns(
+        {
+            "run_is_known": F.count_if(names_a_thing).over(Window.partitionBy("letter", "sentence", "run")) > 0,
+            "has_values": F.count_if(is_run & F.coalesce(spelled, cue).isNotNull()).over(
+                Window.partitionBy("letter", "sentence")
+            )
+            > 0,
+        }
+    )
+
+    def best(name: str) -> Column:
+        by_spelling, by_cue = is_run & (spelled == name), (cue == name) & ~F.col("run_is_known")
+        # People's names are too varied for their spelling to outweigh the words that introduce them.
+        tier = F.when(by_cue, 3 if name == CONTACT else 1).otherwise(2)
+        merit = F.when(by_cue, F.length("text")).otherwise(F.col("score"))
+        return F.max(F.when(by_spelling | by_cue, F.struct(tier, merit, -F.col("sentence"), "text")))["text"]
+
+    # A symptom that no labelled report describes is still the likeliest of the sentences that do nothing else.
+    text, likeness = F.col("text"), F.col("issue_score") / F.length("text")
+    is_statement = ~is_run & text.rlike(r" .* ") & ~text.rlike(COURTESY)
+    is_plain = ~F.col("has_values") & ~text.rlike(ASIDE)
+    issue = F.max(F.when(is_statement & ((likeness > 0) | is_plain), F.struct(likeness, "text")))["text"]
+    return judged.groupBy("letter").agg(*[(issue if name == ISSUE else best(name)).alias(name) for name in LEARNED_FIELDS])
+
+
+def extract_from_prose(letters: DataFrame, labelled: DataFrame, key: str, text: str, received: str) -> DataFrame:
+    """The unique ``key`` and the seven fields of each letter's ``text``; null where none is found.
+
+    ``labelled`` has example values in the fields' columns. The time ``received`` completes dates without a year.
+    """
+    body = F.col(text)
+    cut = spread_if_small(letters).select(
+        F.col(key).alias("letter"),
+        F.col(received).alias("received"),
+        F.array_distinct(_sentences(body)).alias("sentences"),
+        body.rlike(r"\p{Lu}").alias("has_capitals"),
+    )
+    cut = snapshot(cut)
+    values = _best_values(_scored(snapshot(_stretches(cut)), labelled))
+    topical = evaluate_once(cut, "topical", F.array_join(F.transform("sentences", _without_asides), "\n"))
+    dated = topical.select("letter", written_date("topical", "received").alias("report_date"))
+    return dated.join(values, "letter", "left").select(F.col("letter").alias(key), *FIELD_NAMES)

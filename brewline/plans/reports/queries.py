@@ -1,33 +1,34 @@
-"""Fault report queries and jobs over a data folder."""
+"""Fault report queries and jobs over a data folder.
+
+Questions with a ``location`` are answered from the report tables stored there, which are built first
+if they are missing; without one they parse the data folder's files on the way.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewline.operators.sizing import spread_if_small
-from brewline.plans.reports import analysis, extraction, parsing, prose, recovery
-from brewline.plans.reports.extraction import REPAIR_FIELDS, ReportField
-from brewline.sources.documents import land_documents
+from brewline.operators.search import best_matches
+from brewline.plans.reports import analysis, extraction, parsing, prose
+from brewline.plans.reports.access import read_files, read_reports, read_texts
+from brewline.plans.reports.extraction import REPAIR_FIELDS, REPORT_FIELDS, ReportField
 from brewline.sources.inputs import read_input, read_inputs
 from brewline.sources.warehouse import Warehouse
-from brewline.streaming.reports import FEED, report_stream, take_inventory
+from brewline.streaming.reports import INVENTORY, land_new_reports, report_stream, take_inventory
 
 TRAINING_CUTOFF = datetime(2026, 1, 1, tzinfo=UTC)
-
-
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_small(read_input(spark, data_dir, "fault_report_files"))
-
-
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction.structured_reports(_files(spark, data_dir))
+STANDING_QUESTIONS = (
+    "What did the report for ESM-0000003 say about pressure?",
+    "Steam wand drips at Larkfen Quay",
+    "Why do the burrs lock up?",
+)
 
 
 def fault_report_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Land the report files, ingest the new PDFs, and return each one's stored text and fields."""
     warehouse = Warehouse.at(spark, location)
-    land_documents(_files(spark, data_dir), warehouse.landing(FEED))
+    land_new_reports(warehouse, data_dir)
     raw, structured = report_stream(warehouse)
     return raw.drop("ingested_at").join(structured, "source_file")
 
@@ -35,62 +36,84 @@ def fault_report_ingest(spark: SparkSession, data_dir: str, location: str | None
 def report_file_scan(spark: SparkSession, data_dir: str, location: str | None = None, glob: str = "*.pdf") -> DataFrame:
     """Land the report files and return the inventory of names, sizes and fingerprints."""
     warehouse = Warehouse.at(spark, location)
-    land_documents(_files(spark, data_dir), warehouse.landing(FEED))
+    land_new_reports(warehouse, data_dir, INVENTORY)
     return take_inventory(warehouse, glob)
 
 
 def report_document_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text elements of every PDF, JSON, text and HTML report; a bad file gives an error row."""
-    return parsing.parse_documents(_files(spark, data_dir))
+    return parsing.parse_documents(read_files(spark, data_dir))
 
 
 def report_layout_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout trees of scanned reports as plain text."""
-    return parsing.flatten_layouts(_files(spark, data_dir))
+    return parsing.flatten_layouts(read_files(spark, data_dir))
 
 
-def report_extra_fields(spark: SparkSession, data_dir: str, fields: Sequence[ReportField] = REPAIR_FIELDS) -> DataFrame:
+def report_extra_fields(
+    spark: SparkSession, data_dir: str, fields: Sequence[ReportField] = REPAIR_FIELDS, location: str | None = None
+) -> DataFrame:
     """Any typed fields of every PDF report; by default the pressure, recommended parts and notes."""
-    texts = extraction.report_texts(_files(spark, data_dir))
+    texts = read_texts(spark, data_dir, location)
     return extraction.extract_fields(texts, fields=fields).select("source_file", *[field.name for field in fields])
 
 
 def report_prose_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven fields of the reports written as free prose, by models learned from the labelled ones."""
-    return prose.extract_from_prose(parsing.document_texts(_files(spark, data_dir)))
+    labelled, letters = prose.split_by_style(parsing.document_texts(read_files(spark, data_dir)))
+    return prose.extract_from_prose(letters, labelled, "source_file", "raw_text", "modification_time")
+
 
+def fault_letter_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven report fields of every mailed letter, by models learned from the labelled report files."""
+    labelled, _ = prose.split_by_style(parsing.document_texts(read_files(spark, data_dir)))
+    letters = read_input(spark, data_dir, "fault_letters").dropDuplicates(["letter_id"])
+    return prose.extract_from_prose(letters, labelled, "letter_id", "body", "received_ts")
 
-def scanned_report_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of every PDF with their page and position, also from compressed and cut-off files."""
-    return recovery.recover_layout(_files(spark, data_dir))
+
+def report_search(
+    spark: SparkSession,
+    data_dir: str,
+    questions: Sequence[str] = STANDING_QUESTIONS,
+    results: int = 5,
+    location: str | None = None,
+) -> DataFrame:
+    """The most relevant reports for each free-text question, from the stored text of all of them, new ones included."""
+    warehouse = Warehouse.at(spark, location)
+    land_new_reports(warehouse, data_dir)
+    return best_matches(report_stream(warehouse).fault_reports_raw, "source_file", "raw_text", questions, results)
 
 
-def reports_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def reports_by_date(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """All PDF reports, newest first."""
-    return analysis.reports_by_date(_reports(spark, data_dir))
+    return analysis.reports_by_date(read_reports(spark, data_dir, location))
 
 
-def latest_report_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_report_per_machine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """What the latest report of each machine says."""
-    return analysis.latest_report(_reports(spark, data_dir))
+    return analysis.latest_report(read_reports(spark, data_dir, location))
 
 
-def latest_recommended_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_recommended_parts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """What to bring to each machine: the parts its latest report recommends, and whether they were ordered."""
-    reports = extraction.extract_fields(_reports(spark, data_dir), fields=REPAIR_FIELDS)
-    return analysis.parts_to_bring(reports, read_input(spark, data_dir, "service_orders"))
+    reports = extraction.extract_fields(read_texts(spark, data_dir, location), fields=REPORT_FIELDS + REPAIR_FIELDS)
+    return analysis.parts_to_bring(extraction.with_report_day(reports), read_input(spark, data_dir, "service_orders"))
 
 
-def recurring_reported_faults(spark: SparkSession, data_dir: str, topic: str = "pressure") -> DataFrame:
+def recurring_reported_faults(
+    spark: SparkSession, data_dir: str, topic: str = "pressure", location: str | None = None
+) -> DataFrame:
     """The machines with recurring complaints on a topic."""
-    return analysis.recurring_complaints(_reports(spark, data_dir), topic)
+    reports = extraction.extract_fields(read_texts(spark, data_dir, location))
+    return analysis.recurring_complaints(extraction.with_report_day(reports), topic)
 
 
-def report_event_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_event_match(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each report checked against the registry and linked to the logged fault that it describes."""
-    return analysis.match_events(_reports(spark, data_dir), *read_inputs(spark, data_dir, "machines", "fault_events"))
+    reports = read_reports(spark, data_dir, location)
+    return analysis.match_events(reports, *read_inputs(spark, data_dir, "machines", "fault_events"))
 
 
 def report_fault_code_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """A fault code for each report uploaded from the cutoff on, inferred from its description alone."""
-    return analysis.predict_fault_codes(_reports(spark, data_dir), cutoff)
+    return analysis.predict_fault_codes(extraction.structured_reports(read_files(spark, data_dir)), cutoff)

@@ -66,20 +66,12 @@ def span(span_id: int, trace_id: int, parent: int | None, start: int = 0, **valu
     return links | {"start_ms": start, "tool": f"tool{span_id}", "state": "OK"} | values
 
 
-def pdf_with(*streams: tuple[bytes, bytes]) -> bytes:
-    """A PDF of the given dictionaries and stream data."""
-    objects = [
-        b"%d 0 obj\n<< %s /Length %d >>\nstream\n%s\nendstream\nendobj\n" % (number, entries, len(data), data)
-        for number, (entries, data) in enumerate(streams, start=2)
-    ]
-    return b"%PDF-1.4\n1 0 obj\n<< /Type /Catalog >>\nendobj\n" + b"".join(objects) + b"%%EOF\n"
-
-
 def pdf(*lines: str) -> bytes:
     """An uncompressed PDF that shows one string per line."""
     escaped = [text.replace("\\", "\\\\").replace("(", "\\(").replace(")", "\\)") for text in lines]
     program = "BT /F1 10 Tf 14 TL 50 780 Td\n" + "".join(f"({text}) Tj T*\n" for text in escaped) + "ET"
-    return pdf_with((b"", program.encode("latin-1")))
+    page = f"2 0 obj\n<< /Length {len(program)} >>\nstream\n{program}\nendstream\nendobj\n"
+    return f"%PDF-1.4\n1 0 obj\n<< /Type /Catalog >>\nendobj\n{page}%%EOF\n".encode("latin-1")
 
 
 def report_file(name: str, content: bytes, days: float = 0) -> dict:

@@ -1,14 +1,16 @@
-"""Parsing, extraction and recovery of report files. All reports here are made up."""
+"""Parsing, extraction and search of report files. All reports and letters here are made up."""
 
-import base64
-import zlib
+import math
 from datetime import date
 
+import pytest
+
+from brewline.operators.search import best_matches
 from brewline.plans.reports import analysis, extraction, parsing, queries
-from brewline.plans.reports.prose import written_date
-from brewline.plans.reports.recovery import recover_layout
-from tests.builders import fault, pdf, pdf_with, report_file
-from tests.support import data_dir, evaluate, records, rows, table, utc
+from brewline.plans.reports.access import read_files
+from brewline.plans.reports.prose import extract_from_prose, split_by_style, written_date
+from tests.builders import fault, pdf, report_file
+from tests.support import data_dir, evaluate, frame, records, rows, table, utc
 
 
 def files(spark, **contents):
@@ -57,38 +59,17 @@ def test_a_report_finds_the_latest_fault_of_its_week(spark):
     assert [row[1] for row in rows(matched.select("source_file", "event_id"))] == [None, "a"] + ["c"] * 8 + [None] * 2
 
 
-def test_text_and_positions_are_recovered_from_other_encodings(spark):
-    program = (
-        rb"BT /F1 12 Tf 1 0 0 1 72 700 Tm (Caf\351 \(a\) (b)) Tj [(c) -20 <6421>] TJ "
-        rb"5 -15 TD <FEFF6CE86587> Tj (next) ' ET"
-    )
-    packed = base64.a85encode(zlib.compress(program)) + b"~>"
-    encoded = pdf_with(
-        (b"/Length1 4", b"BT (a font, not a page) Tj ET"),
-        (b"/Filter [/ASCII85Decode /FlateDecode]", packed),
-        (b"/Type /XObject /Subtype /Image /Filter /DCTDecode", b"\xff\xd8"),
-        (b"/Filter /FlateDecode", zlib.compress(b"q BI /W 1 ID (pixels) Tj EI Q BT (last) Tj ET")),
-    )
-    # These two files are deliberately damaged.
-    cut_off, broken = pdf("kept", "lost").partition(b"st)")[0], pdf_with((b"/Filter /FlateDecode", b"not deflated"))
-    assert rows(recover_layout(files(spark, a_pdf=encoded, b_PDF=cut_off, c_pdf=broken, d_pdf=b"", e_txt=b"x"))) == [
-        ("a.pdf", 1, "text", "Café (a) (b)cd!", 1, 72, 700, 12, True),
-        ("a.pdf", 2, "text", "注文", 1, 77, 685, 12, True),
-        ("a.pdf", 3, "text", "next", 1, 77, 670, 12, True),
-        ("a.pdf", 4, "picture", None, 2, None, None, None, True),
-        ("a.pdf", 5, "picture", None, 3, None, None, None, True),
-        ("a.pdf", 6, "text", "last", 3, 0, 0, None, True),
-        ("b.PDF", 1, "text", "kept", 1, 50, 780, 10, False),
-        ("c.pdf", 0, "unreadable", None, 1, None, None, None, True),
-        ("d.pdf", 0, "unreadable", None, None, None, None, None, False),
+def test_search_scores_by_bm25_and_breaks_ties_by_name(spark):
+    given = [("b", "Pump PR-21 pump"), ("a", "pump pr-21, PUMP"), ("c", "PR-22 valve"), ("d", ""), ("e", None)]
+    texts = frame(spark, "name string, text string", given)
+    pump = math.log(2) * 4.4 / (2 + 1.2 * (0.25 + 0.75 * 3 / 2))
+    assert rows(best_matches(texts, "name", "text", ["pump? Pump!", "?", "the valve or pump"], 2)) == [
+        (1, 1, "a", pytest.approx(pump)),
+        (1, 2, "b", pytest.approx(pump)),
+        (3, 1, "c", pytest.approx(math.log(1 + 3.5 / 1.5))),
+        (3, 2, "a", pytest.approx(pump)),
     ]
-
-
-def test_recovery_agrees_with_the_line_reader_on_whole_files(spark):
-    folder = data_dir("sf0.01")
-    read = queries.report_document_parse(spark, folder).where("lower(source_file) LIKE '%.pdf' AND error IS NULL")
-    recovered = queries.scanned_report_parse(spark, folder).where("complete AND trim(content) != ''")
-    assert rows(recovered.selectExpr("source_file", "trim(content)")) == rows(read.select("source_file", "content"))
+    assert rows(best_matches(texts.limit(0), "name", "text", ["pump"], 2)) == []
 
 
 def test_a_month_and_day_mean_the_last_one_before_the_upload(spark):
@@ -98,6 +79,55 @@ def test_a_month_and_day_mean_the_last_one_before_the_upload(spark):
     assert found == ["2026-01-05", "2025-12-30", "2024-02-03", "2024-02-03", None, None, None]
 
 
+def test_dates_are_read_with_month_names(spark):
+    texts = ["March 3, 2025.", "on 3rd of march 2025", "Mar. 3 2025", "03.03.2025", "since March 3", "I may 3x it"]
+    found = evaluate(spark, "t string, up timestamp", [(t, utc("2026-01-05")) for t in texts], written_date("t", "up"))
+    assert found == ["2025-03-03"] * 5 + [None]
+
+
+LETTERS = {
+    "Hi, this is Maria Garcia at Larkfen Quay. Machine ESM-0000003 shows PR-21 since March 3, 2025. "
+    "The pressure drops during extraction. Thanks": (
+        ("ESM-0000003", None, "PR-21", "The pressure drops during extraction."),
+        ("Larkfen Quay", "Maria Garcia", "2025-03-03"),
+    ),
+    "Good evening,\nError WF-33 appeared on 12 June 2025 on our Kaldrix K40, serial ESM-0000127. Water pools "
+    "under the drip tray. ESM-0000128 works fine.\nKind regards,\nT. Okafor": (
+        ("ESM-0000127", "Kaldrix K40", "WF-33", "Water pools under the drip tray."),
+        (None, "T. Okafor", "2025-06-12"),
+    ),
+    "My name is Wei Zhang and I work at Harbour Market. Unit XK-204, a Lunaro Duo, says E-55. It was installed on "
+    "2024-01-09. The milk never gets hot.": (
+        ("XK-204", "Lunaro Duo", "E-55", "The milk never gets hot."),
+        ("Harbour Market", "Wei Zhang", None),
+    ),
+    "esm-0000042 at larkfen quay keeps flashing gr-14 since 12/30. the burrs lock up. cheers, priya patel": (
+        ("esm-0000042", None, "gr-14", "the burrs lock up."),
+        ("larkfen quay", "priya patel", "2025-12-30"),
+    ),
+    "": ((None,) * 4, (None,) * 3),
+    None: ((None,) * 4, (None,) * 3),
+}
+
+
+def test_letters_in_new_wordings_give_every_field_that_they_state(spark):
+    labelled, _ = split_by_style(parsing.document_texts(read_files(spark, data_dir("sf0.01"))))
+    letters = frame(spark, "n int, t string, at timestamp", [(n, t, utc("2026-01-05")) for n, t in enumerate(LETTERS)])
+    found = rows(extract_from_prose(letters, labelled, "n", "t", "at"))
+    assert [(row[1:5], row[5:]) for row in found] == list(LETTERS.values())
+
+
+def test_fields_of_mailed_letters_agree_with_the_registry(spark):
+    folder = data_dir("sf0.01")
+    registry = {row["machine_id"]: row for row in records(folder, "machines")}
+    letters = queries.fault_letter_extract(spark, folder).collect()
+    assert len(letters) == len({row["letter_id"] for row in records(folder, "fault_letters")})
+    for column in ("machine_model", "location_name"):
+        known = [letter for letter in letters if letter[column] and letter.machine_id in registry]
+        assert len(known) >= 0.6 * len(letters)
+        assert sum(letter[column] == registry[letter.machine_id][column] for letter in known) >= 0.9 * len(known)
+
+
 def test_prose_fields_agree_with_the_registry_that_the_model_never_saw(spark):
     folder = data_dir("sf0.01")
     registry = {row["machine_id"]: row for row in records(folder, "machines")}

@@ -7,14 +7,19 @@ import pytest
 
 from brewline.cli import main, read_parameters
 from brewline.plans.catalog import ready_made_queries
-from brewline.plans.maintenance.queries import machines_due_for_service
+from brewline.plans.gateway.queries import pii_block
+from brewline.plans.maintenance.queries import machine_briefing, machines_due_for_service
 from brewline.plans.maintenance.tables import order_table
+from brewline.plans.reports import queries as reports
+from brewline.plans.sales import queries as sales
 from brewline.plans.sales.metrics import sales_metrics
-from brewline.plans.sales.star import Star
-from brewline.plans.setup import setup_job
+from brewline.plans.sales.star import FACT, Star, land
+from brewline.plans.setup import setup_job, warehouse_catalog_publish
+from brewline.sources.folders import Folder
+from brewline.sources.warehouse import Warehouse
 from brewline.streaming.jobs import JOBS
-from tests.builders import calendar, fault, line, order, pdf, product, report_file, store
-from tests.support import data_folder, deliver, rows, table
+from tests.builders import calendar, fault, line, order, pdf, product, report_file, request, store
+from tests.support import data_folder, deliver, rows, stored_files, table
 
 DAY = date(2026, 1, 1)
 
@@ -51,11 +56,76 @@ def test_a_failed_track_spares_the_other_and_a_rerun_completes_both(spark, wareh
         "coffee_maintenance.fault_reports_structured": 2,
     }
     assert warehouse.read("metrics", "sales_fields").count() == 26
-    lines = warehouse.read("metrics", "sales_lines").select("store_name", "date", "gross_revenue_usd")
+    lines = warehouse.read("metrics", "sales_metric_view").select("store_name", "date", "gross_revenue_usd")
     assert rows(lines) == [("Store 1", DAY, 2.0)] * 2
     assert rows(JOBS["daily_revenue"](warehouse)) == daily_revenue == [(1, DAY, 2, 4, 4.0)]
 
 
+@pytest.fixture
+def small_chain(tmp_path):
+    report = pdf("Machine ID: A", "Issue: low pressure", "Report Date: 2026-01-01", "Recommended Parts: P1")
+    return data_folder(
+        tmp_path / "data",
+        fact_coffee_sales=[line(DAY, 1, customer_key=1), line(None, 2)],
+        dim_date=calendar(DAY, DAY),
+        dim_store=[store(1, tax_rate=0.25)],
+        dim_product=[product(1)],
+        dim_customer=[{"customer_key": 1, "city": "Town"}] * 2,
+        machines=[{"machine_id": "A"}],
+        fault_report_files=[report_file("a.pdf", report), report_file("b.pdf", b"")],
+        endpoint_usage=[request("r", "hello")],
+    )
+
+
+def test_the_star_build_takes_each_delivery_once_and_resumes(spark, warehouse, small_chain, monkeypatch):
+    def quantities():
+        return sorted(row.quantity_sold for row in sales.sales_star_build(spark, small_chain, warehouse.location).collect())
+
+    assert quantities() == [1, 2]
+    before = stored_files(f"{warehouse.location}/bronze") | stored_files(f"{warehouse.location}/silver")
+    assert quantities() == [1, 2]
+    assert stored_files(f"{warehouse.location}/bronze") | stored_files(f"{warehouse.location}/silver") == before
+
+    land(warehouse, FACT, table(spark, FACT, [line(DAY, 3)]), "append")
+    deliver(f"{small_chain}/{FACT}.parquet", FACT, [line(DAY, 4)])
+    move = Folder.move_into
+
+    def stop_after_moving(source, target):
+        move(source, target)
+        raise OSError("stopped before the delivery was noted as done")
+
+    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup):
+        patch.setattr(Folder, "move_into", stop_after_moving)
+        quantities()
+    assert quantities() == [1, 2, 3, 4]
+
+
+def test_published_objects_are_described_and_answer_questions_in_a_later_session(spark, warehouse, small_chain, tmp_path):
+    dictionary = warehouse_catalog_publish(spark, small_chain, warehouse.location).collect()
+    counts = {(row.object_name, row.field_name): (row.row_count, row.null_count) for row in dictionary}
+    assert len(counts) == len(dictionary) == 38
+    assert [counts["sales_metric_view", name] for name in ("date", "store_name", "total_orders")] == [(2, 1), (2, 0), (2, None)]
+    assert counts["fault_reports_raw", "raw_text"] == counts["fault_reports_structured", "machine_id"] == (2, 1)
+    assert all(row.object_comment and row.field_comment for row in dictionary)
+    assert len({row.field_comment for row in dictionary if row.kind != "column"}) == 26
+
+    # Under another name the catalog knows nothing, and these inputs have neither sales nor reports.
+    before, bare = stored_files(warehouse.location), data_folder(tmp_path / "bare", machines=[{"machine_id": "A"}])
+    assert Warehouse(spark, warehouse.location, name="later").read("metrics", "sales_metric_view").count() == 2
+    assert set(warehouse_catalog_publish(spark, bare, warehouse.location, name="still_later").collect()) == set(dictionary)
+    questions = [sales.sales_metric_view, sales.top_products_per_store, machine_briefing]
+    for question in (*questions, reports.reports_by_date, reports.latest_recommended_parts):
+        assert rows(question(spark, bare, location=warehouse.location)) == rows(question(spark, small_chain)) != []
+    assert rows(reports.report_search(spark, small_chain, ["pressure"], location=warehouse.location))[0][2] == "a.pdf"
+    assert stored_files(warehouse.location) == before
+
+
+def test_screened_requests_can_be_read_by_name_in_a_later_session(spark, warehouse, small_chain):
+    pii_block(spark, small_chain, warehouse.location)
+    later = Warehouse(spark, warehouse.location, name="after_screening")
+    assert [later.read("gateway", f"{outcome}_requests").count() for outcome in ("accepted", "rejected")] == [1, 0]
+
+
 def test_an_empty_location_is_refused(spark):
     with pytest.raises(ValueError, match="must not be empty"):
         setup_job(spark, "unused", location="")
