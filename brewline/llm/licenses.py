@@ -37,7 +37,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
         raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARACTERS} characters of templates at a time")
     pairs = F.lit([list(template) for template in templates]).cast("array<array<string>>")
     listed = spark.range(1, numPartitions=1).select(F.posexplode(pairs).alias("template", "pair"))
-    split = listed.select("template", F.col("pair")[0].alias("label"), words_of(F.col("pair")[1], BARE_WORD).alias("words"))
+    label, text = F.col("pair")[0], F.col("pair")[1]
+    split = listed.select("template", label.alias("label"), words_of(text, BARE_WORD).alias("words"))
 
     size, at = F.size("words"), F.col("at")
     is_long = size >= LONG_GRAM
@@ -86,7 +87,7 @@ def _verified_spans(diagonals: DataFrame, min_score: float, max_drift: int) -> D
 
     spans = merged.withColumns({"start": F.array_min(covered("word")), "end": F.array_max(covered("word")) + 1})
     score = F.size(covered("at")) / F.greatest("template_words", F.col("end") - F.col("start"))
-    scored = spans.select("document", "start", "end", "label", "template", score.alias("score"), is_notice.alias("notice"))
+    scored = spans.withColumns({"score": score, "notice": is_notice}).drop("votes", "run", "template_words")
     return scored.where(F.col("score") >= F.when(F.col("notice"), min_score).otherwise(1.0))
 
 

@@ -39,7 +39,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = 3, min_length: int = 20) -
     """
     with working_space(docs.sparkSession) as store:
         lines = store(_hashed_lines(docs, min_length))
-        counted = lines.groupBy("line_hash").agg(F.count("*").alias("holders"), F.max("document.doc_id").alias("keeper"))
+        keeper = F.max("document.doc_id").alias("keeper")
+        counted = lines.groupBy("line_hash").agg(F.count("*").alias("holders"), keeper)
         shared = lookup_join(lines, counted.where(F.col("holders") >= min_documents), "line_hash", "inner")
         losers = shared.where(~F.col("document.doc_id").eqNullSafe(F.col("keeper"))).groupBy("document")
         dropped = snapshot(losers.agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("dropped_lines")))

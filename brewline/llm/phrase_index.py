@@ -204,7 +204,7 @@ def search(
     The windows are broadcast in blocks of at most ``block_windows``. Each block reads the index once
     and shuffles only the postings of its own terms.
     """
-    texts = items.select(F.col("item_id").cast("string"), text_or_empty().cast("binary"))
+    texts = store(items.select(F.col("item_id").cast("string"), text_or_empty().cast("binary").alias("text")))
     blocks = _blocks(texts.toLocalIterator(), window_words, block_windows)
     found = [store(_search_block(index, block, slop)) for block in blocks]
     return union_feeds(found) if found else index.sparkSession.createDataFrame([], MATCHES)

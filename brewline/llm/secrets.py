@@ -161,7 +161,7 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", mi
     measured = candidates.withColumn("size", F.octet_length("value")).select(
         *place, *[measure.alias(name) for name, measure in features().items()]
     )
-    scored = measured.select(*place, F.expr(forest.score).alias("score")).groupBy(*place).agg(F.max("score").alias("score"))
+    scored = measured.select(*place, F.expr(forest.score).alias("score")).distinct()
 
     end = F.sum("stride").over(Window.partitionBy("owner").orderBy("number"))
     secret = F.struct((F.col("end") - F.col("size")).alias("start"), "end", "score")

@@ -60,7 +60,8 @@ def test_verdicts_on_odd_rows(spark, many_tasks):
     items = [(10, f"intro {passage} outro"), (9, passage), (9, passage), (None, "first"), (3, None), (4, "?!")]
     given = [(1, f"{passage} {prose(2, 247)}"), (2, f"{passage} {prose(2, 248)}"), (3, passage.rpartition(" ")[0])]
     given += [(4, f"{prose(3, 100_000)} {passage}"), *odd_rows(passage)]
-    result = find_contamination(documents(spark, given).withColumn("n_hit", F.lit("x")), frame(spark, ITEMS, items))
+    benchmark = frame(spark, ITEMS, items).repartition(2)
+    result = find_contamination(documents(spark, given).withColumn("n_hit", F.lit("x")), benchmark)
     assert_passes_through(result)
     found = result.collect()
     assert len(found) == len(given)

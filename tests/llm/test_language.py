@@ -31,7 +31,8 @@ def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(spark, m
     outputs = (kernel(new) @ np.linalg.solve(kernel([row[1] for row in LABELLED]) + 0.1 * np.eye(5), targets)).clip(0)
 
     model = train_language_model(documents(spark, LABELLED, "lang string"))
-    found = rows(identify_language(documents(spark, list(enumerate(new))), model).select("doc_id", "lang_pred", "score"))
+    predicted = identify_language(documents(spark, list(enumerate(new))), model)
+    found = rows(predicted.select("doc_id", "lang_pred", "score"))
     assert [row[1] for row in found[:3]] == ["en", "de", "ru"]
     assert [row[2] for row in found] == pytest.approx(outputs.max(axis=1) / outputs.sum(axis=1), abs=1e-5)
 

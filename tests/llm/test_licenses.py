@@ -18,13 +18,15 @@ def words(text):
 def test_base_phrases_equal_a_plain_search(spark, tmp_path):
     given = [(row["doc_id"], row["text"]) for row in records(data_dir("sf0.001"), "documents")]
     given += [(5001, "cc by CC-BY cc cc by"), (5002, "submit license, mit licenses, écc by, gnu general public")]
-    given += [(5003, f"{prose(1, 100_000)} Apache\nLicense"), *odd_rows("see the GNU General Public License; MIT_license")]
+    given += [(5003, f"{prose(1, 100_000)} Apache\nLicense")]
+    given += odd_rows("see the GNU General Public License; MIT_license")
     documents(spark, given).write.parquet(str(tmp_path / "documents.parquet"))
 
     expected, phrases = [], [(label, words(phrase)) for label, phrase in BASE_PHRASES]
     for doc_id, text in given:
         own = words(text)
-        found = [(at, label) for label, phrase in phrases for at in range(len(own)) if own[at : at + len(phrase)] == phrase]
+        places = range(len(own))
+        found = [(at, label) for label, phrase in phrases for at in places if own[at : at + len(phrase)] == phrase]
         starts, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
         expected.append((doc_id, len(own), len(found), min(starts, default=None), max(starts, default=None), labels))
     result = license_scan(spark, str(tmp_path)).collect()

@@ -32,7 +32,8 @@ def test_each_source_misses_its_target_by_half_a_document_at_most(spark, many_ta
     sources = ["hot"] * 6 + ["small", "middle", "middle", None]
     given = [(n, prose(n, 5 + n % 40), sources[n % 10]) for n in range(400)]
     given += [(*row, "hot") for row in odd_rows("a b c")] + [(500, prose(1, 50_000), "unweighted")]
-    weights = frame(spark, "source string, weight int", [("hot", 1), ("hot", 1), ("small", 9), ("middle", 2), (None, 1)])
+    listed = [("hot", 1), ("hot", 1), ("small", 9), ("middle", 2), (None, 1)]
+    weights = frame(spark, "source string, weight int", listed)
     docs = documents(spark, given, "source string").withColumn("target", F.lit("replaced"))
     mixed = mix_sources(docs, weights, budget_share=0.2)
     assert_passes_through(mixed)

@@ -49,15 +49,16 @@ def test_features_of_a_finding(spark):
 def test_candidates_are_long_tokens_and_assigned_values(spark):
     text = "short_token_15c aws_secret_access_key = 'abcd!efgh' and é abcdefgh.ijklmnop==. time: 12345678"
     found = find_candidates(frame(spark, "owner int, path string, text string", [(1, None, text)]))
-    assert rows(found.select("number", "value")) == [(0, "aws_secret_access_key"), (1, "abcd!efgh"), (2, "abcdefgh.ijklmnop==")]
+    values = ["aws_secret_access_key", "abcd!efgh", "abcdefgh.ijklmnop=="]
+    assert rows(found.select("number", "value")) == list(enumerate(values))
     assert found.where("number = 1").first().before.endswith("aws_secret_access_key = '")
 
 
 def test_held_out_findings_are_told_apart(spark, forest, many_tasks):
     new = list(findings(2, 40))
     given = [(n, f"é\n{before}{value}{after}", path) for n, (value, before, after, path, _) in enumerate(new)]
-    redacted = dict(scan_secrets(documents(spark, given, "source string"), forest).select("doc_id", "redacted").collect())
-    expected = [f"é\n{before}{'[SECRET]' if is_secret else value}{after}" for value, before, after, _, is_secret in new]
+    redacted = dict(rows(scan_secrets(documents(spark, given, "source string"), forest).select("doc_id", "redacted")))
+    expected = [f"é\n{before}{'[SECRET]' if secret else value}{after}" for value, before, after, _, secret in new]
     assert sum(redacted[n] == text for n, text in enumerate(expected)) >= 0.98 * len(new)
 
 

@@ -21,7 +21,8 @@ def shard_by_id(spark, count, shards, **options):
 def test_shards_equal_those_from_walking_the_ring_key_by_key(spark, many_tasks):
     points, owners = hash_ring(7, 3, 42)
     hashed = rows(ids(spark, 500).select(F.xxhash64(F.lit(42), "doc_id"), "doc_id"))
-    waiting, room, expected = [(doc_id, bisect_left(points, point)) for point, doc_id in hashed], [72] * 3 + [71] * 4, {}
+    waiting = [(doc_id, bisect_left(points, point)) for point, doc_id in hashed]
+    room, expected = [72] * 3 + [71] * 4, {}
     for doc_id, node in waiting:
         shard = owners[node % len(owners)]
         if room[shard]:

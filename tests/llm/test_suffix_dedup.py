@@ -13,7 +13,8 @@ from tests.support import data_dir, frame
 def assert_equals_brute_force(result, min_bytes):
     """Go through the corpus byte by byte, remembering every window."""
     found, seen, expected = result.collect(), set(), {}
-    for doc_id, text in sorted({(row.doc_id, row.text) for row in found}, key=lambda row: (row[0] is None, row[0] or 0)):
+    corpus = {(row.doc_id, row.text) for row in found}
+    for doc_id, text in sorted(corpus, key=lambda row: (row[0] is None, row[0] or 0)):
         data, removed = (text or "").encode(), []
         for at in range(len(data) - min_bytes + 1):
             if data[at : at + min_bytes] in seen:
@@ -32,7 +33,8 @@ def test_passages_edits_runs_and_odd_rows(spark):
     passage, long = prose(1, 80), prose(2, 30_000)
     given = [(n, f"<{n}>{passage[n : 2 * n + 90]}[{n}]") for n in range(30)]
     given += [(40, "a" * 99), (41, "b" * 100), (42, "c" * 101), (43, "xy" * 2000), (44, "b" * 100)]
-    given += [(45, "é" * 60 + "à"), (46, "é" * 60 + "ç"), (50, long), (51, long.replace("w123", "#")), *odd_rows(passage)]
+    given += [(45, "é" * 60 + "à"), (46, "é" * 60 + "ç"), (50, long), (51, long.replace("w123", "#"))]
+    given += odd_rows(passage)
     result = remove_repeats(documents(spark, given).withColumn("kept", F.lit("replaced")), group_size=8)
     assert_passes_through(result)
     assert len(assert_equals_brute_force(result, 100)) == len(given)
