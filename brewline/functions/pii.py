@@ -50,7 +50,8 @@ PII_KINDS = (EMAIL, CARD, SSN, PHONE, IP)
 FUNCTION_WORDS = (
     "a|about|after|all|an|and|any|are|as|at|be|because|been|before|but|by|could|did|does|down|each|every|for|from|had|"
     "has|have|her|here|him|his|how|i|if|in|into|is|it|its|me|my|no|not|of|on|one|or|our|over|per|please|she|should|"
-    "that|the|their|them|then|there|these|they|this|to|up|us|was|we|were|what|when|where|which|who|why|with|would|you|your"
+    "that|the|their|them|then|there|these|they|this|to|up|us|was|we|were|what|when|where|which|who|why|with|would|"
+    "you|your"
 )
 STREET_WORDS = (
     "street|st|avenue|ave|boulevard|blvd|road|rd|lane|ln|drive|dr|court|ct|place|pl|way|close|terrace|crescent|"

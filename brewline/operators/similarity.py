@@ -130,4 +130,5 @@ def pairs_by_band(sets: DataFrame, threshold: Fraction, bands: int) -> DataFrame
     signed = evaluate_once(sets, "values", F.transform(F.sequence(F.lit(1), F.lit(MINHASH_VALUES)), minhash))
     banded = signed.withColumn("band", F.explode(F.array(*[F.expr(f"array({pick})") for pick in picks])))
     signature = F.xxhash64(*[F.col("values")[F.col("band")[at]] for at in range(length)])
-    return _meet_representatives(banded.withColumn("signature", signature), "signature", F.xxhash64("signature", "owner"))
+    placed = banded.withColumn("signature", signature)
+    return _meet_representatives(placed, "signature", F.xxhash64("signature", "owner"))

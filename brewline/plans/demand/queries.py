@@ -67,7 +67,8 @@ def demand_plan(
     """
     stores, dates = read_inputs(spark, data_dir, "dim_store", "dim_date")
     if own_seasons and season_weights is None:
-        season_weights = seasons.observed_season_weights(read_input(spark, data_dir, "fact_coffee_sales"), stores, dates)
+        fact = read_input(spark, data_dir, "fact_coffee_sales")
+        season_weights = seasons.observed_season_weights(fact, stores, dates)
     if season_weights is not None:
         stores = seasons.with_season_weights(stores, season_weights)
     plan = planning.plan_days(stores, dates).select("store_key", "date_key", "total_factor", "planned_lines")

@@ -54,5 +54,6 @@ def plan_by_season(stores: DataFrame, dates: DataFrame, weights: DataFrame) -> D
     """``weights`` with the ``planned_lines`` that they lead to in each store's season, over all years."""
     weights = snapshot(weights)
     days = plan_days(with_season_weights(stores, weights), dates)
-    planned = days.groupBy("store_key", season("date").alias("season")).agg(F.sum("planned_lines").alias("planned_lines"))
+    by_season = days.groupBy("store_key", season("date").alias("season"))
+    planned = by_season.agg(F.sum("planned_lines").alias("planned_lines"))
     return weights.join(planned, ["store_key", "season"], "left")

@@ -1,7 +1,7 @@
 """Masking names and addresses that are on no list, by classifying every token in its context.
 
 A logistic regression learns from marked examples. It sees each token's capitals, whether it is a
-title or a kind of street, whether the examples use it as an ordinary word, and the same of its
+title or a kind of street, whether the examples or the log use it as an ordinary word, and the same of its
 neighbours. It never sees how a name is spelled, so it cannot learn the examples' names by heart. Each
 example is also shown with some of its ordinary words hidden, as they would be in an unfamiliar wording.
 The judgement is statistical: it does miss some names, and it masks some things that only look like one.
@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,10 +27,13 @@ from brewline.sources.scratch import checkpoint, snapshot
 MAX_EXAMPLES = 20_000
 PLAIN, NAME, PLACE = 0, 1, 2
 LABELS = {"NAME": NAME, "ADDRESS": PLACE}
-# A word is ordinary if the examples use it this often outside their marks, and more often than inside.
+# A word is ordinary if it is used this often, and mostly, outside the examples' marks or in lower case in the log.
 ORDINARY_USES = 3
-# The share of ordinary words that is hidden in each showing of an example.
-HIDDEN_SHARES = [0.0, 0.5]
+# The kinds of token that are masked from another probability than one half. Unfamiliar text is full of
+# unknown words, but few of those inside a sentence have a capital.
+MIN_PROBABILITY = {"Xx?": 0.25, "x?": 0.8, "x": 0.8}
+# The same for a token beside a name. At the start of a sentence ("^"), a capital says little.
+MIN_PROBABILITY_BESIDE_NAME = {"Xx?": 0.0, "^Xx?": 0.05}
 HASHED_FEATURES = 1 << 14
 
 TITLES = "mr|mrs|ms|mx|miss|dr|prof|sir"
@@ -42,11 +46,15 @@ WORD_CLASSES = {
     "<day>": "(?:mon|tues|wednes|thurs|fri|satur|sun|to|yester)day|tomorrow",
     "<month>": "january|february|march|july|august|september|october|november|december",
     "<s>": "['’]s",
+    "<is>": "['’](?:m|re|ve|ll|d)|am|is|are",
 }
+_CLITIC = r"['’](?i:s|m|re|ve|ll|d)(?!\p{L})"
+# Endings that make a lower-case word ordinary English even if it was never seen.
+ORDINARY_ENDING = r"\A\p{Ll}{3,}(?:ing|ed|ly|tions?|ity|ments?|ical|ness|ous|ive|able|ful|ize)\z"
 _IDENTIFIER = "|".join(kind.pattern for kind in PII_KINDS)
-_WORD = r"[\p{L}\d][\p{L}\p{M}\d]*+(?:(?:-|['’](?![sS]\b))\p{L}++)*+"
+_WORD = rf"[\p{{L}}\d][\p{{L}}\p{{M}}\d]*+(?:(?!{_CLITIC})['’-]\p{{L}}++)*+"
 # With the white space before them, a text's tokens give the text back. What a pattern finds is one token.
-TOKEN = rf"\s*+(?:{_IDENTIFIER}|{ADDRESS.pattern}|(?i:{TITLES})\.|\p{{L}}\.(?= )|['’]s\b|{_WORD}|\S)|\s++"
+TOKEN = rf"\s*+(?:{_IDENTIFIER}|{ADDRESS.pattern}|(?i:{TITLES})\.|\p{{L}}\.(?= )|{_CLITIC}|{_WORD}|\S)|\s++"
 SHAPES = {
     "x": r"[\p{Ll}\p{M}'’-]+",
     "X.": r"\p{L}\.",
@@ -83,18 +91,26 @@ def _tokens(texts: DataFrame) -> DataFrame:
     return bare.withColumns({"word": F.lower("token"), "shape": shape})
 
 
+def _ordinary(uses: DataFrame, ordinary_uses: Column) -> DataFrame:
+    is_ordinary = (ordinary_uses >= ORDINARY_USES) & (2 * ordinary_uses > F.count("*"))
+    return uses.groupBy("word").agg(is_ordinary.alias("ordinary")).where("ordinary")
+
+
 def _with_features(tokens: DataFrame, ordinary_words: DataFrame, hidden: Column) -> DataFrame:
     """Add each token's ``term``, which is "?" unless the word is known, and its hashed ``features``."""
     word = F.col("word")
     always_known = F.when(word.isin(FUNCTION_WORDS.split("|")) | (F.col("shape") == "sign"), word)
-    term = F.coalesce(_first_match(word, WORD_CLASSES), always_known, F.when(F.col("ordinary") & ~hidden, word), F.lit("?"))
+    seen = F.when(F.col("ordinary") & ~hidden, word)
+    term = F.coalesce(_first_match(word, WORD_CLASSES), always_known, seen, F.lit("?"))
     known = lookup_join(tokens, ordinary_words, "word").withColumn("term", term)
     kind = F.when(F.col("term").startswith("<") | (F.col("shape") == "sign"), F.col("term"))
-    kind = kind.otherwise(F.concat("shape", F.when(F.col("term") == "?", "?").otherwise("")))
+    is_strange = (F.col("term") == "?") & ~F.col("token").rlike(ORDINARY_ENDING)
+    kind = kind.otherwise(F.concat("shape", F.when(is_strange, "?").otherwise("")))
     opens = F.col("piece").rlike(r"\A\s*\n") | F.lag("word", 1, ".").over(_in_text()).isin(".", "!", "?")
     known = known.withColumn("kind", F.concat(F.when(opens, "^").otherwise(""), kind))
 
-    near = {f"{name}{step}": F.lead(name, step, "").over(_in_text()) for name in ("term", "kind") for step in range(-2, 3)}
+    neighbours = [(name, step) for name in ("term", "kind") for step in range(-2, 3)]
+    near = {f"{name}{step}": F.lead(name, step, "").over(_in_text()) for name, step in neighbours}
     views = [[name] for name in near]
     views += [["kind0", name] for name in ("term-2", "term-1", "term1", "term2", "kind-1", "kind1")]
     views += [["kind-1", "kind0", "kind1"], ["term-2", "kind-1", "kind0"], ["term-1", "kind0", "kind1"]]
@@ -114,32 +130,55 @@ def train_redaction(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Re
     tokens = _tokens(spread_if_small(reviewed.select(F.col("example_id").alias("owner"), "text", "marks")))
     end = F.col("end")
     held_by = F.filter("marks", lambda mark: (mark["start"] <= end) & (end - mark["start"] < mark["length"]))
-    label = F.coalesce(*[F.when(F.array_contains(held_by["kind"], kind), n) for kind, n in LABELS.items()], F.lit(PLAIN))
+    marked = [F.when(F.array_contains(held_by["kind"], kind), number) for kind, number in LABELS.items()]
+    label = F.coalesce(*marked, F.lit(PLAIN))
     tokens = tokens.where("token != ''").withColumn("end", F.sum(F.length("piece")).over(_in_text()))
     tokens = checkpoint(tokens.withColumn("label", label).drop("marks", "end"))
 
-    plain_uses = F.count_if(F.col("label") == PLAIN)
-    is_ordinary = (plain_uses >= ORDINARY_USES) & (2 * plain_uses > F.count("*"))
-    words = tokens.where(~F.col("shape").startswith("9")).groupBy("word").agg(is_ordinary.alias("ordinary"))
-    ordinary_words = snapshot(words.where("ordinary"))
+    words = tokens.where(~F.col("shape").startswith("9"))
+    ordinary_words = snapshot(_ordinary(words, F.count_if(F.col("label") == PLAIN)))
     if tokens.select("label").distinct().count() < 2:
         return RedactionModel(ordinary_words, None)
 
-    shown = tokens.withColumn("share", F.explode(F.lit(HIDDEN_SHARES))).withColumn("owner", F.struct("owner", "share"))
-    hidden = F.pmod(F.xxhash64("owner", "word"), 1000) < 1000 * F.col("share")
+    # The second showing hides between 30% and all of an example's ordinary words.
+    percents = F.array(F.lit(0), 30 + F.pmod(F.hash("owner"), 71))
+    shown = tokens.withColumn("percent", F.explode(percents)).withColumn("owner", F.struct("owner", "percent"))
+    hidden = F.pmod(F.xxhash64("owner", "word"), 100) < F.col("percent")
     cases = checkpoint(_with_features(shown, ordinary_words, hidden).select("features", "label"))
     return RedactionModel(ordinary_words, fit_logistic(cases, regParam=1e-5, standardization=False))
 
 
+def _lower_case_words(log: DataFrame) -> DataFrame:
+    """The words that the prompts themselves show to be ``ordinary``, by mostly writing them in lower case."""
+    written = log.select(F.explode(matches("request_text", r"(?<!\S)\p{L}++(?=[,.:;!?]?(?!\S))")).alias("written"))
+    lower_uses = F.count_if(F.col("written") == F.lower("written"))
+    return _ordinary(written.withColumn("word", F.lower("written")), lower_uses)
+
+
+def _reaches(bars: dict[str, float], otherwise: float) -> Column:
+    """Whether a token is ``personal`` with the probability that ``bars`` ask of its kind."""
+    own = F.coalesce(*[F.when(F.col("kind") == kind, bar) for kind, bar in bars.items()], F.lit(otherwise))
+    return F.col("personal") > own
+
+
+def _classify(tokens: DataFrame, classifier: LogisticRegressionModel | None) -> DataFrame:
+    """Add the probability that a token is ``personal``, and its ``label``."""
+    if classifier is None:
+        return tokens.withColumns({"personal": F.lit(0.0), "label": F.lit(PLAIN)})
+    scored = classifier.transform(tokens).withColumn("odds", vector_to_array("probability"))
+    likelier = F.when(F.get("odds", PLACE) > F.get("odds", NAME), PLACE).otherwise(NAME)
+    label = F.when(_reaches(MIN_PROBABILITY, 0.5), likelier).otherwise(PLAIN)
+    return scored.withColumn("personal", 1 - F.col("odds")[PLAIN]).withColumn("label", label)
+
+
 def _labelled_tokens(texts: DataFrame, model: RedactionModel) -> DataFrame:
     """Each token's ``label``. Patterns overrule the classifier, and a name takes in the unknown capitals beside it."""
-    tokens = _with_features(_tokens(texts), model.ordinary_words, F.lit(False))
-    guessed = model.classifier.transform(tokens) if model.classifier else tokens.withColumn("prediction", F.lit(PLAIN))
-    shape, label = F.col("shape"), F.col("label")
-    settled = F.when(shape == "address", PLACE).when(F.col("token").rlike(_IDENTIFIER), PLAIN)
-    labelled = guessed.withColumn("label", F.coalesce(settled, F.col("prediction").cast("int")))
+    guessed = _classify(_with_features(_tokens(texts), model.ordinary_words, F.lit(False)), model.classifier)
+    label = F.col("label")
+    settled = F.when(F.col("shape") == "address", PLACE).when(F.col("token").rlike(_IDENTIFIER), PLAIN)
+    labelled = guessed.withColumn("label", settled.otherwise(label))
     beside_name = (F.lag(label).over(_in_text()) == NAME) | (F.lead(label).over(_in_text()) == NAME)
-    joins_name = (label == PLAIN) & (F.col("kind") == "Xx?") & beside_name
+    joins_name = (label == PLAIN) & beside_name & _reaches(MIN_PROBABILITY_BESIDE_NAME, 1.0)
     return labelled.select("owner", "place", "piece", F.when(joins_name, NAME).otherwise(label).alias("label"))
 
 
@@ -150,7 +189,9 @@ def redact_prompts(log: DataFrame, model: RedactionModel) -> DataFrame:
     """
     text, label = F.col("masked_text"), F.col("label")
     owner = F.struct("request_id", text.isNull().alias("is_null"))
-    tokens = _labelled_tokens(spread_if_small(prompts_to_mask(log).select(owner.alias("owner"), text.alias("text"))), model)
+    texts = spread_if_small(prompts_to_mask(log).select(owner.alias("owner"), text.alias("text")))
+    ordinary_words = model.ordinary_words.union(_lower_case_words(log)).distinct()
+    tokens = _labelled_tokens(texts, model._replace(ordinary_words=ordinary_words))
 
     runs = tokens.withColumn("opens_run", label != F.lag(label, 1, PLAIN).over(_in_text()))
     tag = F.concat(F.regexp_extract("piece", r"\A\s*", 0), F.when(label == NAME, NAME_TAG).otherwise(ADDRESS.tag))

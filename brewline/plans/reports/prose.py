@@ -121,7 +121,8 @@ def _stretches(letters: DataFrame) -> DataFrame:
         F.when(F.col("before").rlike(rf"(?i)(?:\b|(?=,))(?:{words}):? \z") & F.col("text").rlike(rf"\A{form}\z"), name)
         for name, (words, form) in CUES.items()
     ]
-    cued = parts.select("letter", "sentence", "run", "text", F.when(start + length == size, F.coalesce(*cues)).alias("cue"))
+    cue = F.when(start + length == size, F.coalesce(*cues))
+    cued = parts.select("letter", "sentence", "run", "text", cue.alias("cue"))
     return union_feeds([cued, sentences.select("letter", "sentence", "text")])
 
 
@@ -135,7 +136,8 @@ def _scored(stretches: DataFrame, labelled: DataFrame) -> DataFrame:
     values = labelled.withColumn(ISSUE, F.get(_sentences(F.col(ISSUE)), 0))
     examples = values.unpivot([], LEARNED_FIELDS, "label", "text").dropna()
     # The models are measured against all wordings, each of which counts once.
-    wordings = stretches.select("text", F.col("run").isNull().alias("whole")).union(examples.select("text", F.lit(True)))
+    wordings = stretches.select("text", F.col("run").isNull().alias("whole"))
+    wordings = wordings.union(examples.select("text", F.lit(True)))
     candidates = wordings.groupBy("text").agg(F.when(F.max("whole"), 1.0).otherwise(0.01).alias("uses"))
 
     score = F.array_max("scores")
@@ -176,7 +178,8 @@ def _best_values(scored: DataFrame) -> DataFrame:
     is_statement = ~is_run & text.rlike(r" .* ") & ~text.rlike(COURTESY)
     is_plain = ~F.col("has_values") & ~text.rlike(ASIDE)
     issue = F.max(F.when(is_statement & ((likeness > 0) | is_plain), F.struct(likeness, "text")))["text"]
-    return judged.groupBy("letter").agg(*[(issue if name == ISSUE else best(name)).alias(name) for name in LEARNED_FIELDS])
+    values = [(issue if name == ISSUE else best(name)).alias(name) for name in LEARNED_FIELDS]
+    return judged.groupBy("letter").agg(*values)
 
 
 def extract_from_prose(letters: DataFrame, labelled: DataFrame, key: str, text: str, received: str) -> DataFrame:

@@ -171,7 +171,8 @@ def top_products_per_store(spark: SparkSession, data_dir: str, k: int = 3, locat
 
 def pandemic_period_impact(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Revenue per trading day before, during and after the pandemic, by channel and product category."""
-    return questions.period_impact(_view(spark, data_dir, location), ["store_online", "product_category"], *questions.PANDEMIC)
+    view = _view(spark, data_dir, location)
+    return questions.period_impact(view, ["store_online", "product_category"], *questions.PANDEMIC)
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,8 @@ def _time_in_sub_steps(steps: DataFrame) -> DataFrame:
 
     counted = running_totals(changes, span, ["at"], {"running": F.col("change")})
     was_busy, is_busy = F.col("running") > F.col("change"), F.col("running") > 0
-    return counted.groupBy(*span).agg(F.sum(F.col("at") * (was_busy.cast("int") - is_busy.cast("int"))).alias("below_ms"))
+    direction = was_busy.cast("int") - is_busy.cast("int")
+    return counted.groupBy(*span).agg(F.sum(F.col("at") * direction).alias("below_ms"))
 
 
 def tool_profile(spans: DataFrame) -> DataFrame:

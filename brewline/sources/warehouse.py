@@ -145,7 +145,8 @@ class Warehouse:
             entries.write_text(f"{layer}.{self.prefix}{name}.json", json.dumps(entry))
 
     def _create_namespace(self, layer: str) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{layer} LOCATION {_quoted(f'{self.location}/{layer}')}")
+        folder = _quoted(f"{self.location}/{layer}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{layer} LOCATION {folder}")
 
     def _declare_table(self, layer: str, name: str, entry: dict) -> None:
         self._create_namespace(layer)

@@ -7,6 +7,7 @@ import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date
+from difflib import SequenceMatcher
 
 import pytest
 
@@ -15,6 +16,7 @@ from brewline.plans.catalog import sql_statement
 from brewline.plans.gateway import guardrails, queries, redaction, usage
 from brewline.sources.inputs import read_input
 from tests.builders import START, request
+from tests.held_out_prompts import PROMPTS
 from tests.support import assert_matches_sql, data_dir, data_folder, frame, records, rows, table
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -100,6 +102,25 @@ def test_unlisted_names_and_addresses_are_masked_whole_and_other_words_stay(spar
     assert [row[2:] for row in found[:5]] == [(0, 0, 0), (1, 0, 0), (0, 1, 1), (0, 0, 1), (0, 0, 2)]
 
 
+def span_scores(spark, model, marked: list[str]) -> tuple[float, float]:
+    """Recall and precision, where only a mask of exactly a marked span is right."""
+
+    def masked_spans(text: str, masked: str) -> set[tuple]:
+        sides = [re.findall(r"\[[A-Z]+\]|\w+|\S", side) for side in (text, masked)]
+        changes = SequenceMatcher(None, *sides, autojunk=False).get_opcodes()
+        return {(text, a, b) for _, a, b, c, d in changes if {"[NAME]", "[ADDRESS]"}.intersection(sides[1][c:d])}
+
+    texts = [re.sub("[{}]", "", text) for text in marked]
+    redacted = [row[1] for row in rows(redaction.redact_prompts(log_of(spark, texts), model))]
+    found = set().union(*map(masked_spans, texts, redacted))
+    wanted = set().union(*map(masked_spans, texts, [re.sub(r"{[^}]*}", "[NAME]", text) for text in marked]))
+    return len(found & wanted) / len(wanted), len(found & wanted) / len(found)
+
+
+def test_most_spans_of_unfamiliar_prompts_are_masked_exactly(spark, model):
+    assert min(span_scores(spark, model, PROMPTS)) >= 0.75
+
+
 def test_without_examples_the_patterns_still_apply(spark):
     odd = [{"example_id": 1, "text": "Ann"}, {"example_id": 2, "text": "Bo", "marks": [{"kind": "NAME", "start": 9}]}]
     untrained = redaction.train_redaction(table(spark, "pii_examples", odd))

@@ -158,7 +158,7 @@ def test_large_totals_are_exact_under_any_partitioning(spark, star, partitions):
     first_store = F.col("id") < 2_000_000
     lines = spark.range(4_000_000, numPartitions=partitions).select(
         F.when(first_store, 1).otherwise(2).alias("store_key"),
-        (F.when(first_store, F.col("id") % 2).otherwise((F.col("id") < 3_000_000).cast("int")) + 1).alias("product_key"),
+        (F.when(first_store, F.col("id") % 2).otherwise(F.floor(F.col("id") / 3_000_000)) + 1).alias("product_key"),
         F.lit(3).alias("quantity_sold"),
     )
     products = table(spark, "dim_product", [product(1, 4.35), product(2, 19.99)])

@@ -159,6 +159,7 @@ def test_dense_sets_are_matched_with_linearly_many_comparisons(spark):
     assert pairs_by_band(table, Fraction(4, 5), bands=20).count() < 2 * 20 * len(sets)
 
     bits = [sum(1 << item for item in items) for items in sets]
-    similar = {n for n, a in enumerate(bits) if sum(5 * (a & b).bit_count() >= 4 * (a | b).bit_count() for b in bits) > 1}
+    close = [sum(5 * (a & b).bit_count() >= 4 * (a | b).bit_count() for b in bits) for a in bits]
+    similar = {owner for owner, count in enumerate(close) if count > 1}
     found = {row.owner for row in similar_peers(table, "owner", "items").collect()}
     assert found <= similar and len(found) >= 0.99 * len(similar)

@@ -79,7 +79,8 @@ def small_chain(tmp_path):
 
 def test_the_star_build_takes_each_delivery_once_and_resumes(spark, warehouse, small_chain, monkeypatch):
     def quantities():
-        return sorted(row.quantity_sold for row in sales.sales_star_build(spark, small_chain, warehouse.location).collect())
+        gold = sales.sales_star_build(spark, small_chain, warehouse.location)
+        return sorted(row.quantity_sold for row in gold.collect())
 
     assert quantities() == [1, 2]
     before = stored_files(f"{warehouse.location}/bronze") | stored_files(f"{warehouse.location}/silver")
@@ -100,11 +101,12 @@ def test_the_star_build_takes_each_delivery_once_and_resumes(spark, warehouse, s
     assert quantities() == [1, 2, 3, 4]
 
 
-def test_published_objects_are_described_and_answer_questions_in_a_later_session(spark, warehouse, small_chain, tmp_path):
+def test_published_objects_are_described_and_answer_questions_later(spark, warehouse, small_chain, tmp_path):
     dictionary = warehouse_catalog_publish(spark, small_chain, warehouse.location).collect()
     counts = {(row.object_name, row.field_name): (row.row_count, row.null_count) for row in dictionary}
     assert len(counts) == len(dictionary) == 38
-    assert [counts["sales_metric_view", name] for name in ("date", "store_name", "total_orders")] == [(2, 1), (2, 0), (2, None)]
+    in_view = [counts["sales_metric_view", name] for name in ("date", "store_name", "total_orders")]
+    assert in_view == [(2, 1), (2, 0), (2, None)]
     assert counts["fault_reports_raw", "raw_text"] == counts["fault_reports_structured", "machine_id"] == (2, 1)
     assert all(row.object_comment and row.field_comment for row in dictionary)
     assert len({row.field_comment for row in dictionary if row.kind != "column"}) == 26
@@ -112,7 +114,8 @@ def test_published_objects_are_described_and_answer_questions_in_a_later_session
     # Under another name the catalog knows nothing, and these inputs have neither sales nor reports.
     before, bare = stored_files(warehouse.location), data_folder(tmp_path / "bare", machines=[{"machine_id": "A"}])
     assert Warehouse(spark, warehouse.location, name="later").read("metrics", "sales_metric_view").count() == 2
-    assert set(warehouse_catalog_publish(spark, bare, warehouse.location, name="still_later").collect()) == set(dictionary)
+    again = warehouse_catalog_publish(spark, bare, warehouse.location, name="still_later")
+    assert set(again.collect()) == set(dictionary)
     questions = [sales.sales_metric_view, sales.top_products_per_store, machine_briefing]
     for question in (*questions, reports.reports_by_date, reports.latest_recommended_parts):
         assert rows(question(spark, bare, location=warehouse.location)) == rows(question(spark, small_chain)) != []

@@ -69,7 +69,10 @@ def test_votes_follow_the_callers_label_schema(spark):
 
 @pytest.mark.parametrize(
     "children, own_ms",
-    [([(1010, 1070)] * 2, 40), ([(990, 1020), (1010, 1015), (1020, 1030), (1090, 1200), (1200, 1300), (1050, None)], 60)],
+    [
+        ([(1010, 1070)] * 2, 40),
+        ([(990, 1020), (1010, 1015), (1020, 1030), (1090, 1200), (1200, 1300), (1050, None)], 60),
+    ],
 )
 def test_own_time_is_what_no_child_covers(spark, children, own_ms):
     steps = [span(1, 1, None, 1000, end_ms=1100)]
