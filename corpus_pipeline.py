@@ -19,7 +19,7 @@ from brewline.llm.queries import MAX_EPOCHS, SHARDS, SOURCE_WEIGHTS, read_benchm
 from brewline.llm.sharding import assign_shards, write_shards
 from brewline.llm.simhash import drop_near_duplicates
 from brewline.session import build_session
-from brewline.sources.scratch import snapshot, working_space
+from brewline.sources.scratch import working_space
 
 # A document stays if one language has at least half of the evidence.
 MIN_LANGUAGE_SCORE = 0.5
@@ -81,7 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with working_space(spark) as store:
         for stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
-        return snapshot(last(spark, docs, sf_dir))
+        # Sharding stores its sorted rows itself, outside the working space.
+        return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
