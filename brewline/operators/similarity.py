@@ -58,8 +58,7 @@ def similar_peers(sets: DataFrame, owner: str, items: str, threshold: Fraction =
     variants = distinct.select(F.col("first").alias("owner"), "items", "alone")
     found = checkpoint(_best_peers(_pairs_by_core(variants, threshold), threshold))
 
-    beyond_cores = min((ITEMS_LEFT_OUT + 1) * threshold / (1 - threshold), (LARGEST_SET_WITH_CORES + 1) * threshold)
-    large = variants.where(F.size("items") >= ceil(beyond_cores))
+    large = variants.where(F.size("items") >= ceil(_beyond_cores(threshold) * threshold))
     for bands in BANDS_PER_ROUND:
         still_alone = (F.col("alone") & F.col("peer").isNull()).alias("alone")
         large = checkpoint(large.join(found, "owner", "left").select("owner", "items", still_alone))
@@ -69,6 +68,11 @@ def similar_peers(sets: DataFrame, owner: str, items: str, threshold: Fraction =
     return twins.unionByName(found).withColumnRenamed("owner", owner)
 
 
+def _beyond_cores(threshold: Fraction) -> int:
+    """The least size of the larger of two similar sets that share no core."""
+    return min(ceil((ITEMS_LEFT_OUT + 1) / (1 - threshold)), LARGEST_SET_WITH_CORES + 1)
+
+
 def _times(count: Column, ratio: Fraction) -> Column:
     """``count * ratio``, exact wherever that is a whole number."""
     return count * ratio.numerator / ratio.denominator
@@ -119,7 +123,10 @@ def _pairs_by_core(variants: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def pairs_by_band(sets: DataFrame, threshold: Fraction, bands: int) -> DataFrame:
-    """Each set with a random set of each of its ``bands`` buckets: at most two pairs per set and band."""
+    """Each set with a random set of each of its ``bands`` buckets: at most two pairs per set and band.
+
+    Only a set that is beyond the reach of cores can be a representative, as all other pairs are settled.
+    """
     length = min(max(round(log(SHARED_BANDS / bands, threshold)), 1), MINHASH_VALUES)
     chance = random.Random(bands)
     picks = [", ".join(map(str, chance.sample(range(MINHASH_VALUES), length))) for _ in range(bands)]
@@ -131,4 +138,6 @@ def pairs_by_band(sets: DataFrame, threshold: Fraction, bands: int) -> DataFrame
     banded = signed.withColumn("band", F.explode(F.array(*[F.expr(f"array({pick})") for pick in picks])))
     signature = F.xxhash64(*[F.col("values")[F.col("band")[at]] for at in range(length)])
     placed = banded.withColumn("signature", signature)
-    return _meet_representatives(placed, "signature", F.xxhash64("signature", "owner"))
+    priority = F.struct(F.size("items") < _beyond_cores(threshold), F.xxhash64("signature", "owner"))
+    pairs = _meet_representatives(placed, "signature", priority)
+    return pairs.where(F.greatest(F.size("items"), F.size("peer_items")) >= _beyond_cores(threshold))
