@@ -83,7 +83,7 @@ def weighted_fingerprints(
         .withColumn("bid", F.explode(F.array(F.col("c") * F.exp(-r * (F.col("t") - F.col("b") + 1)))))
         .where(count.isNull() | (F.col("bid") * F.col("n_words") <= HOPELESS_BID))
     )
-    winners = [F.hash(F.min(F.when(F.col("sample") == k, F.col("bid")))) for k in range(samples)]
+    winners = [F.hash(F.expr(f"min(bid) FILTER (WHERE sample = {k})")) for k in range(samples)]
     signed = bids.groupBy(*owner).agg(F.array(*winners).alias("fingerprint"))
     return signed.select(*[F.col(name).alias(key) for name, key in given.items()], "fingerprint")
 
