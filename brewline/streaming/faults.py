@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.calendar import utc_day
+from brewline.functions.calendar import utc_day, utc_month
 from brewline.operators.joins import lookup_join
 from brewline.operators.ordering import rolling_counts
 from brewline.plans.maintenance.fleet import is_open
@@ -41,12 +41,15 @@ def raise_recurrence_alerts(
     Returns all stored alerts.
     """
     faults, day, no_time = timed_faults(events), utc_day("event_ts"), timedelta(0)
-    ledger = warehouse.period_table(LAYER, "counted_faults", faults.schema, day)
+    # The ledger is only appended to and is read weeks at a time, so months spare it many small files.
+    ledger = warehouse.period_table(LAYER, "counted_faults", faults.schema, utc_month("event_ts"))
     alerts = warehouse.period_table(LAYER, "recurring_fault_alerts", ALERTS, day)
 
     def handle(batch: DataFrame, _: int) -> None:
-        affected = _days_near(ledger.append_new(batch, "event_id"), no_time, span)
-        context = ledger.read(_days_near(affected, span, no_time))
+        ledger.append_new(batch, "event_id")
+        affected = _days_near(alerts.periods_of(batch), no_time, span)
+        needed = _days_near(affected, span, no_time)
+        context = ledger.read(sorted({each.replace(day=1) for each in needed})).where(day.isin(needed))
         context = lookup_join(context, batch.select(*SERIES).distinct(), SERIES, "left_semi")
         counts = rolling_counts(context, SERIES, "event_ts", span)
         reached = counts.where((F.col("window_count") >= min_count) & day.isin(affected))
