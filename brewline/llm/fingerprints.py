@@ -69,7 +69,8 @@ def weighted_fingerprints(
     keyed = [F.col(key).alias(name) for name, key in given.items()]
     counts = _word_counts(docs.select(*keyed, F.xxhash64("text").alias("digest"), text_or_empty().alias("text")), owner)
 
-    salts = [F.struct(F.lit(k).alias("sample"), F.xxhash64(F.lit(seed), F.lit(k)).alias("salt")) for k in range(samples)]
+    numbers = [F.lit(sample) for sample in range(samples)]
+    salts = [F.struct(number.alias("sample"), F.xxhash64(F.lit(seed), number).alias("salt")) for number in numbers]
     (u1, u2), (u3, u4), (b, _) = map(_uniform_pair, range(3))
     count, r = F.col("count"), F.col("r")
     # A bid is at least c exp(-r) / count, where exp(-r) = u1 u2 and c = -ln(u3 u4) >= 1 - u3 u4.
