@@ -17,7 +17,7 @@ in one hash to collide in another.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions.columns import let
@@ -106,31 +106,42 @@ def _undecided(suffixes: DataFrame, repeats: DataFrame) -> DataFrame:
     return both.withColumn("reach", reach).where(F.col("reach") < F.col("end")).drop("reach")
 
 
-def _check_windows(suffixes: DataFrame, texts: DataFrame, min_bytes: int, group_size: int, store: Store) -> DataFrame:
-    """The places ``[start, end)`` of those windows of ``suffixes`` that are equal to an earlier one."""
+def _excerpts(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``bytes`` that the windows of each suffix cover, for those that have ``rivals`` with the same seed."""
     rivals = suffixes.groupBy("seed").agg(F.count("*").alias("rivals")).where(F.col("rivals") > 1)
     wanted = lookup_join(suffixes, rivals, "seed", "inner").groupBy("origin")
     wanted = wanted.agg(F.collect_list(F.struct("seed", "rivals", "start", "end")).alias("wanted"))
 
-    def with_bytes(text, suffix):
+    def with_bytes(text: Column, suffix: Column) -> Column:
         offset, size = suffix["start"] - F.col("origin"), suffix["end"] - suffix["start"]
         return suffix.withField("bytes", F.substring(text, (offset + 1).cast("int"), size.cast("int")))
 
     fetched = let(F.col("text"), lambda text: F.transform("wanted", lambda suffix: with_bytes(text, suffix)))
-    excerpts = store(texts.join(wanted, "origin").select("origin", F.inline_outer(fetched)).drop("end"))
+    return texts.join(wanted, "origin").select("origin", F.inline_outer(fetched))
+
+
+def _check_windows(excerpts: DataFrame, min_bytes: int, group_size: int) -> DataFrame:
+    """The places ``[start, end)`` of those windows of the excerpts that are equal to an earlier one."""
+    place = F.col("place")
 
     def windows(some: DataFrame) -> DataFrame:
-        steps = some.withColumn("step", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_bytes)))
-        content = F.xxhash64(F.substring("bytes", F.col("step") + 1, F.lit(min_bytes)))
-        return steps.select(content.alias("content"), "seed", "origin", (F.col("start") + F.col("step")).alias("place"))
+        return some.withColumn("place", F.explode(F.sequence("start", F.col("end") - min_bytes)))
+
+    def first_occurrences(some: DataFrame) -> DataFrame:
+        content = F.xxhash64(F.substring("bytes", (place - F.col("start") + 1).cast("int"), F.lit(min_bytes)))
+        return windows(some).groupBy("seed", content).agg(F.min("origin").alias("origin"), F.min(place).alias("place"))
 
     # A small group is brought together before it is exploded, so that its windows are never shuffled.
-    fits, same = F.col("rivals") <= group_size, ["content", "seed"]
-    small = windows(excerpts.where(fits).repartition("seed"))
-    small = small.withColumn("rank", F.min("place").over(Window.partitionBy(*same)))
-    repeated = union_feeds([small, _rerank(windows(excerpts.where(~fits)), same)]).where("rank < place")
-    overlapping = repeated.groupBy("origin", F.col("place") - F.col("place") % min_bytes)
-    return overlapping.agg(F.min("place").alias("start"), (F.max("place") + min_bytes).alias("end"))
+    fits = F.col("rivals") <= group_size
+    firsts = [first_occurrences(excerpts.where(fits).repartition("seed")), first_occurrences(excerpts.where(~fits))]
+
+    # Each window sets a bit in its block and each first occurrence clears one. A block's windows all overlap.
+    bit = (place % min(min_bytes, 63)).cast("int")
+    blocks = union_feeds([windows(excerpts), *firsts]).groupBy("origin", (place - bit).alias("block"))
+    repeated = blocks.agg(F.bit_xor(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
+    bits = F.col("bits")
+    lowest, highest = (F.col("block") + F.length(F.bin(some)) - 1 for some in (bits.bitwiseAND(-bits), bits))
+    return repeated.where(bits != 0).select("origin", lowest.alias("start"), (highest + min_bytes).alias("end"))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_size: int = 1024) -> DataFrame:
@@ -152,7 +163,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_size: int = 1024
 
         suffixes = _shared_suffixes(texts, min_bytes, store)
         repeats = store(double_prefixes(suffixes, min_bytes, store))
-        edges = _check_windows(store(_undecided(suffixes, repeats)), texts, min_bytes, group_size, store)
+        undecided = store(_undecided(suffixes, repeats))
+        edges = _check_windows(store(_excerpts(undecided, texts)), min_bytes, group_size)
 
         in_text = [(F.col(border) - F.col("origin")).alias(border) for border in ("start", "end")]
         spans = merge_spans(union_feeds(part.select("origin", *in_text) for part in (repeats, edges)), ["origin"])
