@@ -33,7 +33,7 @@ from brewline.llm.corpus import (
     text_or_empty,
     total_length,
 )
-from brewline.llm.winnowing import sample_positions, seed_length
+from brewline.llm.winnowing import seed_length, shared_samples
 from brewline.operators.frames import union_feeds
 from brewline.operators.joins import lookup_join
 from brewline.operators.ordering import running_totals
@@ -56,12 +56,11 @@ def _lay_out(docs: DataFrame, min_bytes: int, store: Store) -> DataFrame:
 
 def _shared_suffixes(texts: DataFrame, min_bytes: int, store: Store) -> DataFrame:
     """The sampled suffixes whose seed is not unique, and the places ``[start, end)`` that their windows cover."""
-    samples = sample_positions(texts, min_bytes)
-    shared = store(samples.groupBy("seed").count().where(F.col("count") > 1).select("seed"))
     place = F.col("origin") + F.col("offset")
     start = place - F.col("lead")
-    return store(samples.join(shared, "seed", "left_semi")).select(
+    return store(shared_samples(texts, min_bytes)).select(
         "seed",
+        "is_crowded",
         "origin",
         (F.col("origin") + F.col("number")).alias("number"),
         place.alias("place"),

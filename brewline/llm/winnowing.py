@@ -10,10 +10,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brewline.llm.batches import by_text_size
 
-SAMPLES = "seed bigint, origin bigint, number int, offset int, lead smallint, windows smallint"
+SAMPLES = "seed bigint, origin bigint, number int, offset int, lead smallint, windows smallint, is_crowded boolean"
+# The same as a packed record. Most samples are discarded, so they are shuffled in blocks and not as rows.
+SAMPLE = np.dtype({"names": SAMPLES.split()[::2], "formats": ["<i8", "<i8", "<i4", "<i4", "<i2", "<i2", "?"]})
+SAMPLES_PER_BUCKET = 2**17
+MIN_BUCKETS = 256
+# A seed is crowded if it has more samples than this in one batch of texts, or in all.
+CROWD_IN_BATCH, CROWD = 64, 4096
 BYTES_AT_ONCE = 2**22
 # Small enough for the processor's cache. The low bits of a hash make room for its place in the chunk.
 WINDOWS_AT_ONCE = 2**15
@@ -54,7 +61,7 @@ def _winnow(data: np.ndarray, window: int) -> np.ndarray:
     return samples[:, np.diff(samples[0], prepend=-1) > 0]
 
 
-def _sample_batch(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _sample_batch(batch: pa.RecordBatch, window: int) -> np.ndarray:
     """Winnow the batch's texts as one, and then leave out the windows that cross from one text to the next."""
     texts = batch["text"].to_pylist()
     borders = np.cumsum([0, *map(len, texts)])
@@ -63,28 +70,51 @@ def _sample_batch(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     beyond = np.minimum(np.append(firsts[1:], borders[-1]), borders[text + 1] - window + 1)
     firsts = np.maximum(firsts, borders[text])
     text, places, firsts, beyond, seeds = np.stack([text, places, firsts, beyond, seeds])[:, firsts < beyond]
-    return pa.record_batch(
-        {
-            "seed": seeds,
-            "origin": batch["origin"].take(text),
-            "number": (np.arange(len(text)) - np.searchsorted(text, text)).astype(np.int32),
-            "offset": (places - borders[text]).astype(np.int32),
-            "lead": (places - firsts).astype(np.int16),
-            "windows": (beyond - firsts).astype(np.int16),
-        }
-    )
-
-
-def sample_positions(texts: DataFrame, window: int) -> DataFrame:
-    """The samples of binary texts (``origin``, ``text``) that are at least ``window`` bytes long.
-
-    Each has the hash of its ``seed``, its text's ``origin``, its ``number`` and byte ``offset`` in the
+    numbers, origins = np.arange(len(text)) - np.searchsorted(text, text), batch["origin"].to_numpy()[text]
+    fields = [seeds, origins, numbers, places - borders[text], places - firsts, beyond - firsts, np.zeros(len(text))]
+    return np.rec.fromarrays(fields, dtype=SAMPLE)
+
+
+def _deal(samples: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pack samples by the bucket of their seed. A crowded seed sends only one there and scatters the others."""
+    _, firsts, group, counts = np.unique(samples["seed"], return_index=True, return_inverse=True, return_counts=True)
+    samples["is_crowded"] = counts[group] > CROWD_IN_BATCH
+    targets = np.where(samples["is_crowded"], samples["origin"] + samples["number"], samples["seed"])
+    targets[firsts] = samples["seed"][firsts]
+    targets %= buckets
+    order = np.argsort(targets)
+    starts = np.flatnonzero(np.diff(targets[order], prepend=-1))
+    blocks = np.split(np.frombuffer(samples, np.uint8).reshape(len(samples), -1)[order], starts[1:])
+    return pa.record_batch({"bucket": targets[order[starts]], "block": [block.tobytes() for block in blocks]})
+
+
+def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on a bucket's samples as soon as their seed is seen again, holding one entry per distinct seed."""
+    lone, shared_seeds, shared_counts = np.zeros(0, SAMPLE), np.zeros(0, np.int64), np.zeros(0)
+    for batch in batches:
+        samples = np.frombuffer(b"".join([lone.tobytes(), *batch["block"].to_pylist()]), SAMPLE)
+        seeds, group = np.unique(np.append(samples["seed"], shared_seeds), return_inverse=True)
+        counts = np.bincount(group, np.append(1 + CROWD * samples["is_crowded"], shared_counts))
+        own = counts[group[: len(samples)]]
+        kept = np.flatnonzero(own > 1)
+        yield pa.record_batch({name: samples[name][kept] for name in SAMPLE.names} | {"is_crowded": own[kept] > CROWD})
+        lone, shared_seeds, shared_counts = samples.compress(own == 1), seeds[counts > 1], counts[counts > 1]
+
+
+def shared_samples(texts: DataFrame, window: int) -> DataFrame:
+    """The samples whose seed is not unique, from binary texts of at least ``window`` bytes.
+
+    ``origin`` is where a ``text`` starts if all are laid end to end. Each sample has the hash of its
+    ``seed``, whether that ``is_crowded``, its text's ``origin``, its ``number`` and byte ``offset`` in the
     text, and the count of ``windows`` that pick it, of which the first starts ``lead`` bytes before it.
     """
     if not 1 <= window <= WINDOWS_AT_ONCE:
         raise ValueError(f"a window must have 1 to {WINDOWS_AT_ONCE} bytes")
+    # On average a quarter of a window lies between two samples.
+    expected = 4 * (texts.agg(F.max("origin")).first()[0] or 0) // window
+    buckets = max(expected // SAMPLES_PER_BUCKET, MIN_BUCKETS)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_sample_batch(batch, window) for batch in by_text_size(batches, BYTES_AT_ONCE))
+        return (_deal(_sample_batch(batch, window), buckets) for batch in by_text_size(batches, BYTES_AT_ONCE))
 
-    return texts.mapInArrow(sample, SAMPLES)
+    return texts.mapInArrow(sample, "bucket bigint, block binary").groupBy("bucket").applyInArrow(_keep_shared, SAMPLES)
