@@ -39,6 +39,9 @@ from brewline.operators.joins import lookup_join
 from brewline.operators.ordering import running_totals
 from brewline.sources.scratch import Store, snapshot, working_space
 
+# Work that only needs nearby texts together is grouped by stretches of this power of two in bytes.
+SALTED_STRETCH_BITS = 26
+
 
 def _lay_out(docs: DataFrame, min_bytes: int, store: Store) -> DataFrame:
     """Each long enough ``document`` with its ``size`` and ``origin``: its first place, or null for a later copy."""
@@ -69,23 +72,22 @@ def _shared_suffixes(texts: DataFrame, min_bytes: int, store: Store) -> DataFram
     )
 
 
-def _rerank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``rank``, the first ``place`` with the same keys, and discard the rows whose keys are unique."""
-    ranks = rows.groupBy(*keys).agg(F.min("place").alias("rank"), F.count("*").alias("ties"))
-    return lookup_join(rows, ranks.where(F.col("ties") > 1).drop("ties"), keys, "inner")
-
-
 def double_prefixes(suffixes: DataFrame, min_bytes: int, store: Store) -> DataFrame:
     """Repeats of ``min_bytes`` or more: places ``[start, end)`` whose bytes also stand ``shift`` places earlier."""
     place, length, rank = F.col("place"), F.col("length"), F.col("rank")
-    seed_bytes = F.lit(seed_length(min_bytes))
-    ranked = suffixes.select("origin", "number", "place", seed_bytes.alias("length"), F.col("seed").alias("rank"))
+    # A crowded seed is ranked stretch by stretch, so no rank is hot. Each stretch's first is left to the last step.
+    salted = F.xxhash64("seed", F.shiftright("origin", SALTED_STRETCH_BITS))
+    first_rank = F.when(F.col("is_crowded"), salted).otherwise(F.col("seed"))
+    ranked = suffixes.withColumns({"length": F.lit(seed_length(min_bytes)), "rank": first_rank})
     step, repeats = 1, []
     while True:
-        ahead = ranked.select((F.col("number") - step).alias("number"), rank.alias("tail"), (place + length).alias("end"))
-        pairs = ranked.where(length < min_bytes).withColumnRenamed("rank", "head").join(ahead, "number")
-        pairs = pairs.withColumn("length", F.col("end") - place).drop("end")
-        ranked = store(_rerank(pairs, ["head", "tail", "length"]).drop("head", "tail"))
+        ahead = Window.partitionBy("origin").orderBy("number").rangeBetween(step, step)
+        pairs = ranked.withColumns({"tail": F.first(rank).over(ahead), "end": F.first(place + length).over(ahead)})
+        pairs = pairs.where((length < min_bytes) & F.col("tail").isNotNull()).withColumn("length", F.col("end") - place)
+
+        ties = Window.partitionBy("rank", "tail", "length")
+        reranked = pairs.withColumns({"rank": F.min(place).over(ties), "ties": F.count("*").over(ties)})
+        ranked = store(reranked.where(F.col("ties") > 1).select("origin", "number", "place", "length", "rank"))
         repeats.append(ranked.where((length >= min_bytes) & (rank < place)))
         if ranked.where(length < min_bytes).isEmpty():
             break
