@@ -15,8 +15,9 @@ Seeds and windows are compared by 64-bit hashes. A wrong removal would need two
 in one hash to collide in another.
 """
 
-from collections.abc import Sequence
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ from brewline.operators.ordering import running_totals
 from brewline.sources.scratch import Store, snapshot, working_space
 
 # Work that only needs nearby texts together is grouped by stretches of this power of two in bytes.
-SALTED_STRETCH_BITS = 26
+STRETCH_BITS, SALTED_STRETCH_BITS = 20, 26
 
 
 def _lay_out(docs: DataFrame, min_bytes: int, store: Store) -> DataFrame:
@@ -92,19 +93,34 @@ def double_prefixes(suffixes: DataFrame, min_bytes: int, store: Store) -> DataFr
         if ranked.where(length < min_bytes).isEmpty():
             break
         step *= 2
-    spans = union_feeds(repeats).select(
+    return union_feeds(repeats).select(
         "origin", (place - rank).alias("shift"), place.alias("start"), (place + length).alias("end")
     )
-    return merge_spans(spans, ["origin", "shift"])
 
 
-def _undecided(suffixes: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The suffixes with a window that lies in no single repeat. Every window's first occurrence is among them."""
-    both = union_feeds([repeats.select("origin", "start", "end"), suffixes.select("origin", "start", "end", "seed")])
-    is_repeat = F.col("seed").isNull()
-    in_order = Window.partitionBy("origin").orderBy("start", F.asc_nulls_first("seed"))
-    reach = F.max(F.when(is_repeat, F.col("end")).otherwise(0)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return both.withColumn("reach", reach).where(F.col("reach") < F.col("end")).drop("reach")
+def _longest_repeats(repeats: pa.Table) -> pa.Table:
+    """Join the repeats that overlap or touch and have the same shift."""
+    repeats = repeats.sort_by([("shift", "ascending"), ("start", "ascending")])
+    shifts, starts, ends = (repeats[name].to_numpy() for name in ("shift", "start", "end"))
+    # Each shift gets a range of numbers of its own, so that one running maximum serves all of them.
+    apart = np.cumsum(np.diff(shifts, prepend=0) != 0) * (ends.max() - starts.min() + 1)
+    firsts = np.flatnonzero(starts + apart > np.append(0, np.maximum.accumulate(ends + apart)[:-1]))
+    return repeats.take(firsts).set_column(repeats.column_names.index("end"), "end", [np.maximum.reduceat(ends, firsts)])
+
+
+def _settle(rows: pa.Table) -> pa.Table:
+    """Of a stretch's repeats and suffixes: the longest repeats, and the suffixes with a window in none of them.
+
+    Every window's first occurrence belongs to such a suffix.
+    """
+    is_suffix = rows["seed"].is_valid()
+    suffixes, repeats = rows.filter(is_suffix), rows.filter(pc.invert(is_suffix))
+    if not repeats:
+        return suffixes
+    repeats = _longest_repeats(repeats).sort_by("start")
+    reach = np.maximum.accumulate(np.append(0, repeats["end"].to_numpy()))
+    begun = np.searchsorted(repeats["start"].to_numpy(), suffixes["start"].to_numpy(), side="right")
+    return pa.concat_tables([repeats, suffixes.filter(reach[begun] < suffixes["end"].to_numpy())])
 
 
 def _excerpts(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -163,8 +179,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_size: int = 1024
         texts = store(texts.select("origin", F.col("text").cast("binary")))
 
         suffixes = _shared_suffixes(texts, min_bytes, store)
-        repeats = store(double_prefixes(suffixes, min_bytes, store))
-        undecided = store(_undecided(suffixes, repeats))
+        both = union_feeds([double_prefixes(suffixes, min_bytes, store), suffixes["origin", "start", "end", "seed"]])
+        stretches = both.withColumn("stretch", F.shiftright("origin", STRETCH_BITS))
+        settled = store(stretches.groupBy("stretch").applyInArrow(_settle, stretches.schema).drop("stretch", "shift"))
+        repeats, undecided = settled.where("seed IS NULL"), settled.where("seed IS NOT NULL")
         edges = _check_windows(store(_excerpts(undecided, texts)), min_bytes, group_size)
 
         in_text = [(F.col(border) - F.col("origin")).alias(border) for border in ("start", "end")]

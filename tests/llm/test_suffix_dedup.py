@@ -3,11 +3,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from brewline.llm.corpus import merge_spans
 from brewline.llm.queries import read_documents
 from brewline.llm.suffix_dedup import _shared_suffixes, double_prefixes, remove_repeats
 from brewline.sources.scratch import snapshot
 from tests.llm.samples import assert_passes_through, documents, odd_rows, prose, spans
-from tests.support import data_dir, frame
+from tests.support import data_dir, frame, settings
 
 
 def assert_equals_brute_force(result, min_bytes):
@@ -48,6 +49,14 @@ def test_random_texts_full_of_short_repeats(spark, many_tasks, min_bytes):
     assert 0.2 < sum(row.n_removed for row in found) / sum(row.n_bytes for row in found) < 0.95
 
 
+def test_a_seed_that_is_crowded_in_one_batch_is_found_in_others(spark):
+    passage = prose(5, 30)
+    given = [(1, f"before {passage}"), (2, "".join(f"{n}:{passage}" for n in range(100))), (3, f"{passage} after")]
+    given += [(n, f"{n} {prose(6, 30)}") for n in range(4, 8)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_equals_brute_force(remove_repeats(documents(spark, given)), 100)
+
+
 def test_the_sample_corpus(spark):
     assert_equals_brute_force(remove_repeats(read_documents(spark, data_dir("sf0.001"))), 100)
 
@@ -55,7 +64,8 @@ def test_the_sample_corpus(spark):
 def test_doubling_alone_finds_a_repeat_up_to_its_edges(spark):
     passage = prose(3, 400).encode()
     texts = frame(spark, "origin bigint, text binary", [(1, passage), (10_001, b"-" + passage)])
-    (repeat,) = double_prefixes(_shared_suffixes(texts, 100, snapshot), 100, snapshot).collect()
+    repeats = double_prefixes(_shared_suffixes(texts, 100, snapshot), 100, snapshot)
+    (repeat,) = merge_spans(repeats, ["origin", "shift"]).collect()
     assert (repeat.origin, repeat.shift) == (10_001, 10_001)
     assert repeat.end - repeat.start > len(passage) - 100
 
