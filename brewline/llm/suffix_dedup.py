@@ -40,8 +40,8 @@ from brewline.operators.joins import lookup_join
 from brewline.operators.ordering import running_totals
 from brewline.sources.scratch import Store, snapshot, working_space
 
-# Work that only needs nearby texts together is grouped by stretches of this power of two in bytes.
-STRETCH_BITS, SALTED_STRETCH_BITS = 20, 26
+# Work that only needs nearby bytes together is grouped by stretches of these powers of two.
+STRETCH_BITS, LONG_STRETCH_BITS = 20, 30
 
 
 def _lay_out(docs: DataFrame, min_bytes: int, store: Store) -> DataFrame:
@@ -64,6 +64,7 @@ def _shared_suffixes(texts: DataFrame, min_bytes: int, store: Store) -> DataFram
     start = place - F.col("lead")
     return store(shared_samples(texts, min_bytes)).select(
         "seed",
+        "is_dense",
         "is_crowded",
         "origin",
         (F.col("origin") + F.col("number")).alias("number"),
@@ -76,8 +77,9 @@ def _shared_suffixes(texts: DataFrame, min_bytes: int, store: Store) -> DataFram
 def double_prefixes(suffixes: DataFrame, min_bytes: int, store: Store) -> DataFrame:
     """Repeats of ``min_bytes`` or more: places ``[start, end)`` whose bytes also stand ``shift`` places earlier."""
     place, length, rank = F.col("place"), F.col("length"), F.col("rank")
-    # A crowded seed is ranked stretch by stretch, so no rank is hot. Each stretch's first is left to the last step.
-    salted = F.xxhash64("seed", F.shiftright("origin", SALTED_STRETCH_BITS))
+    # A frequent seed is ranked stretch by stretch, so no rank is hot. Each stretch's first is left to the last step.
+    stretch = F.when(F.col("is_dense"), F.shiftright(place, STRETCH_BITS))
+    salted = F.xxhash64("seed", stretch.otherwise(F.shiftright(place, LONG_STRETCH_BITS)))
     first_rank = F.when(F.col("is_crowded"), salted).otherwise(F.col("seed"))
     ranked = suffixes.withColumns({"length": F.lit(seed_length(min_bytes)), "rank": first_rank})
     step, repeats = 1, []
@@ -105,7 +107,8 @@ def _longest_repeats(repeats: pa.Table) -> pa.Table:
     # Each shift gets a range of numbers of its own, so that one running maximum serves all of them.
     apart = np.cumsum(np.diff(shifts, prepend=0) != 0) * (ends.max() - starts.min() + 1)
     firsts = np.flatnonzero(starts + apart > np.append(0, np.maximum.accumulate(ends + apart)[:-1]))
-    return repeats.take(firsts).set_column(repeats.column_names.index("end"), "end", [np.maximum.reduceat(ends, firsts)])
+    longest = np.maximum.reduceat(ends, firsts)
+    return repeats.take(firsts).set_column(repeats.column_names.index("end"), "end", [longest])
 
 
 def _settle(rows: pa.Table) -> pa.Table:

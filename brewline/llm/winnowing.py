@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from brewline.llm.batches import by_text_size
 
-SAMPLES = "seed bigint, origin bigint, number int, offset int, lead smallint, windows smallint, is_crowded boolean"
+FIELDS = "seed bigint, origin bigint, number int, offset int, lead smallint, windows smallint, is_dense boolean"
 # The same as a packed record. Most samples are discarded, so they are shuffled in blocks and not as rows.
-SAMPLE = np.dtype({"names": SAMPLES.split()[::2], "formats": ["<i8", "<i8", "<i4", "<i4", "<i2", "<i2", "?"]})
+SAMPLE = np.dtype({"names": FIELDS.split()[::2], "formats": ["<i8", "<i8", "<i4", "<i4", "<i2", "<i2", "?"]})
 SAMPLES_PER_BUCKET = 2**17
 MIN_BUCKETS = 256
-# A seed is crowded if it has more samples than this in one batch of texts, or in all.
-CROWD_IN_BATCH, CROWD = 64, 4096
+# A seed is dense in a batch of texts that has more samples of it than this, and crowded with more in all.
+DENSE, CROWD = 64, 4096
 BYTES_AT_ONCE = 2**22
 # Small enough for the processor's cache. The low bits of a hash make room for its place in the chunk.
 WINDOWS_AT_ONCE = 2**15
@@ -76,10 +76,10 @@ def _sample_batch(batch: pa.RecordBatch, window: int) -> np.ndarray:
 
 
 def _deal(samples: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Pack samples by the bucket of their seed. A crowded seed sends only one there and scatters the others."""
+    """Pack samples by the bucket of their seed. A dense seed sends only one there and scatters the others."""
     _, firsts, group, counts = np.unique(samples["seed"], return_index=True, return_inverse=True, return_counts=True)
-    samples["is_crowded"] = counts[group] > CROWD_IN_BATCH
-    targets = np.where(samples["is_crowded"], samples["origin"] + samples["number"], samples["seed"])
+    samples["is_dense"] = counts[group] > DENSE
+    targets = np.where(samples["is_dense"], samples["origin"] + samples["number"], samples["seed"])
     targets[firsts] = samples["seed"][firsts]
     targets %= buckets
     order = np.argsort(targets)
@@ -94,7 +94,7 @@ def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         samples = np.frombuffer(b"".join([lone.tobytes(), *batch["block"].to_pylist()]), SAMPLE)
         seeds, group = np.unique(np.append(samples["seed"], shared_seeds), return_inverse=True)
-        counts = np.bincount(group, np.append(1 + CROWD * samples["is_crowded"], shared_counts))
+        counts = np.bincount(group, np.append(1 + CROWD * samples["is_dense"], shared_counts))
         own = counts[group[: len(samples)]]
         kept = np.flatnonzero(own > 1)
         yield pa.record_batch({name: samples[name][kept] for name in SAMPLE.names} | {"is_crowded": own[kept] > CROWD})
@@ -105,8 +105,9 @@ def shared_samples(texts: DataFrame, window: int) -> DataFrame:
     """The samples whose seed is not unique, from binary texts of at least ``window`` bytes.
 
     ``origin`` is where a ``text`` starts if all are laid end to end. Each sample has the hash of its
-    ``seed``, whether that ``is_crowded``, its text's ``origin``, its ``number`` and byte ``offset`` in the
-    text, and the count of ``windows`` that pick it, of which the first starts ``lead`` bytes before it.
+    ``seed``, whether that ``is_dense`` nearby and ``is_crowded`` overall, its text's ``origin``, its
+    ``number`` and byte ``offset`` in the text, and the count of ``windows`` that pick it, of which the
+    first starts ``lead`` bytes before it.
     """
     if not 1 <= window <= WINDOWS_AT_ONCE:
         raise ValueError(f"a window must have 1 to {WINDOWS_AT_ONCE} bytes")
@@ -117,4 +118,5 @@ def shared_samples(texts: DataFrame, window: int) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_deal(_sample_batch(batch, window), buckets) for batch in by_text_size(batches, BYTES_AT_ONCE))
 
-    return texts.mapInArrow(sample, "bucket bigint, block binary").groupBy("bucket").applyInArrow(_keep_shared, SAMPLES)
+    blocks = texts.mapInArrow(sample, "bucket bigint, block binary")
+    return blocks.groupBy("bucket").applyInArrow(_keep_shared, f"{FIELDS}, is_crowded boolean")
