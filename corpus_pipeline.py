@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from brewline.llm.decontamination import find_contamination
 from brewline.llm.language import has_letter, identify_language, train_language_model
 from brewline.llm.mixing import cyclic_weights, mix_sources, repeat_rows
-from brewline.llm.queries import MAX_EPOCHS, SHARDS, SOURCE_WEIGHTS, read_benchmark, read_documents
+from brewline.llm.queries import MAX_EPOCHS, SHARDS, SOURCE_WEIGHTS
 from brewline.llm.sharding import assign_shards, write_shards
 from brewline.llm.simhash import drop_near_duplicates
 from brewline.session import build_session
@@ -49,7 +49,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of which 5% or more lies in 13-word windows of the benchmark. Texts without words stay."""
-    judged = find_contamination(_with_row(docs, "doc_id", "text"), read_benchmark(spark, sf_dir))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    judged = find_contamination(_with_row(docs, "doc_id", "text"), benchmark)
     return judged.where(~F.col("contaminated")).select("row.*")
 
 
@@ -76,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the sharded training set."""
-    docs = read_documents(spark, sf_dir)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *earlier, last = (stage for _, stage in STAGES)
     with working_space(spark) as store:
         for stage in earlier:
