@@ -9,6 +9,7 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,6 @@ from pyspark.sql.types import StructType
 
 from brewline.llm.batches import by_text_size, even_slices, ranges
 from brewline.llm.corpus import DOCUMENT_TYPE, document_key, text_or_empty
-from brewline.operators.frames import union_feeds
 from brewline.sources.scratch import Store, snapshot
 
 INDEX = (
@@ -207,4 +207,4 @@ def search(
     texts = store(items.select(F.col("item_id").cast("string"), text_or_empty().cast("binary").alias("text")))
     blocks = _blocks(texts.toLocalIterator(), window_words, block_windows)
     found = [store(_search_block(index, block, slop)) for block in blocks]
-    return union_feeds(found) if found else index.sparkSession.createDataFrame([], MATCHES)
+    return reduce(DataFrame.unionByName, found) if found else index.sparkSession.createDataFrame([], MATCHES)

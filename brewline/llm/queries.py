@@ -21,26 +21,17 @@ SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and any further columns."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
-
-
-def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test items that must stay out of training data: ``item_id`` and ``text``."""
-    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with sources weighing 5, 2, 1 in turn."""
-    docs = read_documents(spark, data_dir)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     mixed = mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines of 20 characters or more that three documents share."""
-    return dedup_lines(read_documents(spark, data_dir)).select(
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return dedup_lines(docs).select(
         "doc_id",
         "n_lines",
         F.size("dropped_lines").cast("bigint").alias("n_dropped"),
@@ -50,14 +41,17 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group of documents linked within three bits."""
-    return near_duplicate_groups(read_documents(spark, data_dir)).select(
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return near_duplicate_groups(docs).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 13-word windows of the benchmark, and whether that is 5% or more."""
-    return find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir)).select(
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -71,7 +65,8 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of 40 shards whose row counts are at most one apart: each record's size, checksum and place."""
     data = text_or_empty().cast("binary")
     size = F.octet_length(data).cast("bigint") + RECORD_OVERHEAD_BYTES
-    records = read_documents(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    records = docs.select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"))
     return assign_shards(records, SHARDS).select(
         *records.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
@@ -79,7 +74,8 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 100 bytes that also stand earlier in the corpus."""
-    return remove_repeats(read_documents(spark, data_dir)).select(
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return remove_repeats(docs).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -90,7 +86,7 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that never saw the quarter of them that is ``held_out``."""
-    docs = read_documents(spark, data_dir)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predicted = identify_language(docs, train_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -98,7 +94,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names one of the four base licenses, and the labels of all licenses found in it."""
-    scanned = scan_licenses(read_documents(spark, data_dir))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    scanned = scan_licenses(docs)
     return scanned.withColumn("base", F.filter("spans", lambda span: span["template"] < len(BASE_PHRASES))).select(
         "doc_id",
         "n_words",

@@ -7,6 +7,7 @@ Crawling", 2007). For d = 3 a bucket is named by 32 bits or so, which few strang
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from brewline.llm.batches import even_slices
 from brewline.llm.components import LINKS, connected_components, star_links
 from brewline.llm.corpus import attach, corpus_order, distinct_documents, document_key, text_or_empty
-from brewline.operators.frames import union_feeds
 from brewline.operators.joins import lookup_join
 from brewline.sources.scratch import Store, snapshot, working_space
 
@@ -112,7 +112,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, bucket_size: int, st
         links.append(buckets.select("members").mapInArrow(verify, LINKS))
         crowded = members.where(~fits)
         if crowded.isEmpty():
-            return union_feeds(links).distinct()
+            return reduce(DataFrame.unionByName, links).distinct()
         finer = _finer_masks(F.col("mask"), F.col("varying"), max_distance)
         pending = crowded.select(fingerprint, F.explode(finer).alias("mask")).distinct()
 
@@ -157,4 +157,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, the first, with all its columns unchanged."""
     groups = _groups(docs, shingle_words, max_distance, bucket_size)
-    return distinct_documents(docs, groups.where("is_first").select("document"))
+    return distinct_documents(docs, groups.where(F.col("is_first")).select("document"))

@@ -15,6 +15,8 @@ Seeds and windows are compared by 64-bit hashes. A wrong removal would need two
 in one hash to collide in another.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,7 +37,6 @@ from brewline.llm.corpus import (
     total_length,
 )
 from brewline.llm.winnowing import seed_length, shared_samples
-from brewline.operators.frames import union_feeds
 from brewline.operators.joins import lookup_join
 from brewline.operators.ordering import running_totals
 from brewline.sources.scratch import Store, snapshot, working_space
@@ -95,7 +96,7 @@ def double_prefixes(suffixes: DataFrame, min_bytes: int, store: Store) -> DataFr
         if ranked.where(length < min_bytes).isEmpty():
             break
         step *= 2
-    return union_feeds(repeats).select(
+    return reduce(DataFrame.unionByName, repeats).select(
         "origin", (place - rank).alias("shift"), place.alias("start"), (place + length).alias("end")
     )
 
@@ -182,18 +183,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_size: int = 1024
         texts = store(texts.select("origin", F.col("text").cast("binary")))
 
         suffixes = _shared_suffixes(texts, min_bytes, store)
-        both = union_feeds([double_prefixes(suffixes, min_bytes, store), suffixes["origin", "start", "end", "seed"]])
+        covered = suffixes.select("origin", "start", "end", "seed")
+        both = double_prefixes(suffixes, min_bytes, store).unionByName(covered, allowMissingColumns=True)
         stretches = both.withColumn("stretch", F.shiftright("origin", STRETCH_BITS))
         settled = store(stretches.groupBy("stretch").applyInArrow(_settle, stretches.schema).drop("stretch", "shift"))
-        repeats, undecided = settled.where("seed IS NULL"), settled.where("seed IS NOT NULL")
+        repeats, undecided = settled.where(F.col("seed").isNull()), settled.where(F.col("seed").isNotNull())
         edges = _check_windows(store(_excerpts(undecided, texts)), min_bytes, group_size)
 
         in_text = [(F.col(border) - F.col("origin")).alias(border) for border in ("start", "end")]
-        spans = merge_spans(union_feeds(part.select("origin", *in_text) for part in (repeats, edges)), ["origin"])
+        pieces = repeats.select("origin", *in_text).unionByName(edges.select("origin", *in_text))
+        spans = merge_spans(pieces, ["origin"])
         cut = spans.groupBy("origin").agg(span_list().alias("removed_spans")).join(originals, "origin")
         everything = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.col("size").alias("end")))
         copies = layout.where(F.col("origin").isNull()).withColumn("removed_spans", everything)
-        removed = snapshot(union_feeds([cut, copies]).select("document", "removed_spans"))
+        removed = snapshot(cut.unionByName(copies, allowMissingColumns=True).select("document", "removed_spans"))
 
     data, spans = text_or_empty().cast("binary"), or_empty("removed_spans")
     kept = F.array_join(let(data, lambda once: between_spans(once, spans)), "").cast("binary")

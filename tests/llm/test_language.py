@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewline.llm.language import CHARACTERS_AT_ONCE, identify_language, spectrum, train_language_model
-from brewline.llm.queries import language_id, read_documents
+from brewline.llm.queries import language_id
 from tests.llm.samples import assert_passes_through, documents
 from tests.support import data_dir, rows
 
@@ -56,9 +56,11 @@ def test_without_labels_every_language_is_undetermined(spark):
 
 
 def test_held_out_accuracy_and_that_held_out_labels_are_never_read(spark, tmp_path):
-    docs, predicted = read_documents(spark, data_dir("sf0.01")), language_id(spark, data_dir("sf0.01"))
+    folder = data_dir("sf0.01")
+    docs, predicted = spark.read.parquet(f"{folder}/documents.parquet"), language_id(spark, folder)
     joined = docs.join(predicted, "doc_id")
-    assert joined.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+    held_out = joined.where(F.col("held_out"))
+    assert held_out.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
     spoiled = joined.withColumn("lang", F.when(F.col("held_out"), "xx").otherwise(F.col("lang")))
     spoiled.select(*docs.columns).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(language_id(spark, str(tmp_path))) == rows(predicted)

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewline.llm.corpus import merge_spans
-from brewline.llm.queries import read_documents
 from brewline.llm.suffix_dedup import _shared_suffixes, double_prefixes, remove_repeats
 from brewline.sources.scratch import snapshot
 from tests.llm.samples import assert_passes_through, documents, odd_rows, prose, spans
@@ -58,7 +57,8 @@ def test_a_seed_that_is_crowded_in_one_batch_is_found_in_others(spark):
 
 
 def test_the_sample_corpus(spark):
-    assert_equals_brute_force(remove_repeats(read_documents(spark, data_dir("sf0.001"))), 100)
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    assert_equals_brute_force(remove_repeats(docs), 100)
 
 
 def test_doubling_alone_finds_a_repeat_up_to_its_edges(spark):
