@@ -47,10 +47,14 @@ def _invert(batch: pa.RecordBatch) -> Iterator[dict[str, pa.Array]]:
     yield {"documents": pa.ListArray.from_arrays([0, len(batch)], documents)}
 
     coded = words.flatten().dictionary_encode()
-    terms = coded.indices.to_numpy().astype(np.int64)
-    positions = np.sort(terms << POSITION_BITS | np.arange(len(terms))).astype(np.int32)
-    borders = np.concatenate([[0], np.cumsum(np.bincount(terms))]).astype(np.int32)
-    yield {"term": coded.dictionary.view(pa.string()), "positions": pa.ListArray.from_arrays(borders, positions)}
+    del words
+    postings = coded.indices.to_numpy().astype(np.int64)
+    borders = np.concatenate([[0], np.cumsum(np.bincount(postings))]).astype(np.int32)
+    postings <<= POSITION_BITS
+    postings |= np.arange(len(postings), dtype=np.int32)
+    postings.sort()
+    positions = pa.ListArray.from_arrays(borders, postings.astype(np.int32))
+    yield {"term": coded.dictionary.view(pa.string()), "positions": positions}
 
 
 def build_index(docs: DataFrame, segment_bytes: int = 2**23) -> DataFrame:
@@ -68,6 +72,8 @@ def build_index(docs: DataFrame, segment_bytes: int = 2**23) -> DataFrame:
                 rows = len(next(iter(columns.values())))
                 empty = {field.name: pa.nulls(rows, field.type) for field in schema}
                 yield pa.record_batch(empty | columns | {"segment": np.full(rows, segment)}).cast(schema)
+            # Python workers are reused, and Arrow would keep a segment's memory through all later stages.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(document_key().alias("document"), text_or_empty().cast("binary").alias("text"))
     return texts.mapInArrow(segments, INDEX)
@@ -170,6 +176,7 @@ def _search_block(index: DataFrame, windows: list[tuple[str, list[bytes]]], slop
     def search_segment(rows: pa.Table) -> pa.Table:
         item_ids, n_terms, numbered = block.value
         segment, found = _Segment(rows, n_terms), [np.zeros((3, 0), np.int64)]
+        pa.default_memory_pool().release_unused()
         for table in numbered:
             owners, phrases = table[:, 0], table[:, 1:]
             for matched, starts, ends in segment.find(phrases, slop):
