@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from brewline.operators.ordering import number_rows
 from brewline.sources.scratch import snapshot
 
+# This bounds what is collected and broadcast: an arc per node, and a piece of the rows per arc and per shard.
+MAX_NODES = 2**21
+
 
 def hash_ring(shards: int, virtual_nodes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The virtual nodes' points in ascending order, and the shard of each. New shards move no old node."""
@@ -35,7 +38,7 @@ def _capacities(rows: int, shards: int, slack: float) -> list[int]:
 
 
 def _place(rows_on_arc: dict[int, int], owners: list[int], capacities: list[int]) -> np.ndarray:
-    """Cut the rows in ring order into pieces: for each, its first position, its shard and its first slot.
+    """Cut the rows in ring order into pieces: for each, its first and last position, its shard and its first slot.
 
     All rows try their own node before any overflow is placed, so only true overflow leaves its shard.
     """
@@ -49,11 +52,24 @@ def _place(rows_on_arc: dict[int, int], owners: list[int], capacities: list[int]
         shard = owners[node % len(owners)]
         taken = min(rows, capacities[shard] - loads[shard])
         if taken:
-            pieces.append((position, shard, loads[shard]))
+            pieces.append((position, position + taken - 1, shard, loads[shard]))
             loads[shard] += taken
         if taken < rows:
             waiting.append((node + 1, position + taken, rows - taken))
-    return np.array(sorted(pieces), np.int64).reshape(-1, 3)
+    return np.array(sorted(pieces), np.int64).reshape(-1, 4)
+
+
+def _look_up(rows: DataFrame, value: str, ranges: pa.Table, extent: int) -> DataFrame:
+    """Give each row the range from ``low`` to ``high`` that holds its ``value``. Together they cover ``extent`` values.
+
+    The values are cut into about as many equal cells as there are ranges, and a range is listed in each
+    cell that it touches. That makes the search a hash join with about two rows per range at most.
+    """
+    bits = min((extent // max(len(ranges), 1)).bit_length(), 63)
+    cells = F.sequence(F.shiftright("low", bits), F.shiftright("high", bits))
+    listed = rows.sparkSession.createDataFrame(ranges).withColumn("cell", F.explode(cells))
+    nearby = rows.withColumn("cell", F.shiftright(value, bits)).join(F.broadcast(listed), "cell")
+    return nearby.where(F.col(value).between(F.col("low"), F.col("high")))
 
 
 def assign_shards(
@@ -71,11 +87,8 @@ def assign_shards(
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")
-    points, owners = hash_ring(shards, virtual_nodes, seed)
-
-    @F.arrow_udf("bigint")
-    def arc_of(hashes: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(points, hashes.to_numpy()))
+    if shards * virtual_nodes > MAX_NODES:
+        raise ValueError(f"a ring holds at most {MAX_NODES} nodes; give each shard fewer virtual_nodes")
 
     hashed = docs.drop("shard", "slot").select(
         F.struct("*").alias("row"),
@@ -84,17 +97,18 @@ def assign_shards(
         F.spark_partition_id().alias("origin"),
     )
     ring = number_rows(hashed, ["point", "values", "origin"], store=snapshot)
-    rows_on_arc = dict(ring.select(arc_of("point").alias("arc")).groupBy("arc").count().collect())
-    capacities = _capacities(sum(rows_on_arc.values()), shards, slack)
-    starts, piece_shards, first_slots = _place(rows_on_arc, owners.tolist(), capacities).T
 
-    @F.arrow_udf("struct<shard: int, slot: bigint>")
-    def seat_of(positions: pa.Array) -> pa.Array:
-        piece = np.searchsorted(starts, positions.to_numpy(), side="right") - 1
-        slots = first_slots[piece] + positions.to_numpy() - starts[piece]
-        return pa.StructArray.from_arrays([piece_shards[piece].astype(np.int32), slots], ["shard", "slot"])
-
-    return ring.select("row", seat_of("position").alias("seat")).select("row.*", "seat.*")
+    # An arc ends at its node. The one after the last node wraps around to the first.
+    points, owners = hash_ring(shards, virtual_nodes, seed)
+    lows, highs = np.append(-(2**63), points + 1), np.append(points, 2**63 - 1)
+    arcs = pa.table({"low": lows, "high": highs, "arc": np.arange(len(lows))})
+    rows_on_arc = dict(_look_up(ring, "point", arcs, 2**64).groupBy("arc").count().collect())
+
+    total = sum(rows_on_arc.values())
+    lows, highs, piece_shards, slots = _place(rows_on_arc, owners.tolist(), _capacities(total, shards, slack)).T
+    pieces = pa.table({"low": lows, "high": highs, "shard": piece_shards.astype(np.int32), "first_slot": slots})
+    slot = F.col("first_slot") + F.col("position") - F.col("low")
+    return _look_up(ring, "position", pieces, total).select("row.*", "shard", slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -54,6 +54,12 @@ def test_hot_and_odd_rows_are_balanced_in_gapless_slots(spark, many_tasks):
     assert rows(assign_shards(docs.repartition(2), 10).select("shard", "slot", "doc_id", "text")) == placed
 
 
+def test_a_ring_of_one_node_and_more_shards_than_rows(spark):
+    alone = assign_shards(ids(spark, 50), 1, virtual_nodes=1)
+    assert rows(alone.select("shard", "slot")) == [(0, slot) for slot in range(50)]
+    assert rows(assign_shards(ids(spark, 3), 40).select("shard", "slot")) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_written_shards_are_in_slot_order(spark, many_tasks, tmp_path):
     write_shards(assign_shards(ids(spark, 300), 2), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
@@ -65,3 +71,5 @@ def test_an_empty_corpus_and_an_impossible_request(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
     with pytest.raises(ValueError, match="positive"):
         assign_shards(ids(spark, 1), 0)
+    with pytest.raises(ValueError, match="fewer virtual_nodes"):
+        assign_shards(ids(spark, 1), 100_000)
