@@ -70,7 +70,9 @@ def distinct_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Like an inner ``attach``, but with one row, the first by its other values, for each document."""
     key, copy = unused_name(docs, "_document"), unused_name(docs, "_copy")
     others = F.to_json(F.struct("*").dropFields("text"))
-    keyed = docs.withColumns({key: document_key(), copy: others}).drop(*findings.drop("document").columns)
+    # A stored key has nullable fields. Left to the join, this cast would cost a second shuffle of the texts.
+    stored_key = document_key().cast(DOCUMENT_TYPE)
+    keyed = docs.withColumns({key: stored_key, copy: others}).drop(*findings.drop("document").columns)
     numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
     return numbered.where(F.col(copy) == 1).join(findings.withColumnRenamed("document", key), key).drop(key, copy)
 
