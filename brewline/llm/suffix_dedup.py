@@ -154,11 +154,13 @@ def _check_windows(excerpts: DataFrame, min_bytes: int, group_size: int) -> Data
 
     # A small group is brought together before it is exploded, so that its windows are never shuffled.
     fits = F.col("rivals") <= group_size
-    firsts = [first_occurrences(excerpts.where(fits).repartition("seed")), first_occurrences(excerpts.where(~fits))]
+    small, large = excerpts.where(fits).repartition("seed"), excerpts.where(~fits)
+    firsts = first_occurrences(small).unionByName(first_occurrences(large))
 
     # Each window sets a bit in its block and each first occurrence clears one. A block's windows all overlap.
     bit = (place % min(min_bytes, 63)).cast("int")
-    blocks = union_feeds([windows(excerpts), *firsts]).groupBy("origin", (place - bit).alias("block"))
+    places = windows(excerpts).select("origin", "place").unionByName(firsts.select("origin", "place"))
+    blocks = places.groupBy("origin", (place - bit).alias("block"))
     repeated = blocks.agg(F.bit_xor(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
     bits = F.col("bits")
     lowest, highest = (F.col("block") + F.length(F.bin(some)) - 1 for some in (bits.bitwiseAND(-bits), bits))
