@@ -1,11 +1,12 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import documents, odd_rows, prose
-from tests.support import frame
+from tests.support import frame, rows, settings
 
 EXTRA = "lang string, source string"
 TEST_ITEM = prose(-1, 30)
@@ -42,3 +43,18 @@ def test_a_stage_returns_odd_rows_unchanged_and_takes_an_empty_table(spark, fold
     kept = {tuple(row) for row in result.drop("shard", "slot").collect()}
     assert kept and kept <= {tuple(row) for row in docs.collect()}
     assert stage(spark, documents(spark, [], EXTRA), folder).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_a_stage_gives_the_same_rows_when_its_reading_tasks_die_once(spark, folder, name, stage):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("this task's executor is gone")
+            yield batch
+
+    given = [(n, prose(n % 25, 30), "en", "ab"[n % 2]) for n in range(30)] + [(30, TEST_ITEM, "en", "a")]
+    docs = frame(spark, f"doc_id bigint, text string, {EXTRA}", given).coalesce(1)
+    expected = rows(stage(spark, docs, folder))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert rows(stage(spark, docs.mapInArrow(die_once, docs.schema), folder)) == expected

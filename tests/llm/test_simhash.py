@@ -69,3 +69,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_an_empty_corpus(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, tmp_path):
+    folder = str(tmp_path / "documents")
+    documents(spark, [(n, prose(n % 2, 20)) for n in range(4)]).write.parquet(folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = drop_near_duplicates(spark.read.parquet(folder))._jdf.queryExecution().executedPlan().toString()
+    # One exchange is for the texts and one for the keys of the documents that stay.
+    assert plan.count("Exchange hashpartitioning") == 2
