@@ -57,7 +57,7 @@ def split_head(
 ) -> tuple[DataFrame, DataFrame]:
     """The first ``n`` rows, and all others."""
     marked = mark_head(df, n, order_by, row_id, "_in_head")
-    return marked.where("_in_head").drop("_in_head"), marked.where("NOT _in_head").drop("_in_head")
+    return marked.where(F.col("_in_head")).drop("_in_head"), marked.where(~F.col("_in_head")).drop("_in_head")
 
 
 def patch_rows(df: DataFrame, where: Value, values: Mapping[str, Value]) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from brewline.functions.columns import best_by, six_decimals
 from brewline.functions.text import letter_trigrams, words
-from brewline.operators.frames import union_feeds
 from brewline.operators.joins import lookup_join
 from brewline.sources.scratch import checkpoint, new_folder
 
@@ -72,7 +71,7 @@ def spelling_scores(examples: DataFrame, candidates: DataFrame, labels: Sequence
     background does, so it is positive for a text that looks like the label's.
     """
     gram = F.explode(letter_trigrams("text")).alias("gram")
-    spelled = union_feeds([examples.select("label", "text").distinct(), candidates])
+    spelled = examples.select("label", "text").distinct().unionByName(candidates, allowMissingColumns=True)
     per_label = F.array(*[F.count_if(F.col("label") == label) for label in labels])
     grams = spelled.select("label", "uses", gram)
     counts = checkpoint(grams.groupBy("gram").agg(per_label.alias("seen"), F.sum("uses").alias("uses")))
@@ -81,7 +80,7 @@ def spelling_scores(examples: DataFrame, candidates: DataFrame, labels: Sequence
     scales = counts.agg(F.array(*[F.try_divide(F.sum("uses"), F.sum(seen[at])) for at in places])).scalar()
     lifts = F.zip_with(seen, "scales", lambda count, scale: F.zeroifnull(count * scale) / F.col("uses"))
     weights = F.transform(lifts, lambda lift: F.log((1 - BACKGROUND_SHARE) * lift + BACKGROUND_SHARE))
-    model = counts.where("uses > 0").withColumn("scales", scales).select("gram", weights.alias("weights"))
+    model = counts.where(F.col("uses") > 0).withColumn("scales", scales).select("gram", weights.alias("weights"))
 
     scores = F.array(*[six_decimals(F.sum(F.col("weights")[at])) for at in places])
     return lookup_join(candidates.select("text", gram), model, "gram").groupBy("text").agg(scores.alias("scores"))

@@ -300,7 +300,7 @@ class MetricView:
         sets = {grain: tuple(d.name for d in groups if d in dimensions) for grain, dimensions in grains.items()}
         # A row of nulls gives the grand total its row even where there are no facts.
         blank = self.facts.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias(names[0]))
-        rows = union_feeds([self._totals(groups, where), blank])
+        rows = self._totals(groups, where).unionByName(blank, allowMissingColumns=True)
 
         grouped_by = F.array(*[F.grouping(name) == 0 for name in names])
         labels = [F.when(grouped_by == F.lit([name in own for name in names]), grain) for grain, own in sets.items()]

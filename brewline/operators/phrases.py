@@ -33,7 +33,7 @@ def find_phrases(texts: DataFrame, key: str, text: str, phrases: DataFrame) -> D
     phrases that begin with it, and the stretch of that length is then joined to the phrases.
     Phrases that share a first word therefore cost one comparison, not one each.
     """
-    listed = phrases.select(ascii_lower(F.trim("phrase")).alias("phrase")).where("phrase != ''").distinct()
+    listed = phrases.select(ascii_lower(F.trim("phrase")).alias("phrase")).where(F.col("phrase") != "").distinct()
     pieces = tokens("phrase")
     openings = listed.select(F.lower(pieces[0]).alias("_opening"), F.size(pieces).alias("length")).distinct()
 

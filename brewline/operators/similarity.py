@@ -62,7 +62,7 @@ def similar_peers(sets: DataFrame, owner: str, items: str, threshold: Fraction =
     for bands in BANDS_PER_ROUND:
         still_alone = (F.col("alone") & F.col("peer").isNull()).alias("alone")
         large = checkpoint(large.join(found, "owner", "left").select("owner", "items", still_alone))
-        if large.where("alone").isEmpty():
+        if large.where(F.col("alone")).isEmpty():
             break
         found = checkpoint(found.unionByName(_best_peers(pairs_by_band(large, threshold, bands), threshold)))
     return twins.unionByName(found).withColumnRenamed("owner", owner)
@@ -110,10 +110,11 @@ def _meet_representatives(placed: DataFrame, bucket: str, priority: Column) -> D
     member = F.struct(priority.alias("priority"), "owner", "items", "alone")
     members = placed.select(bucket, member.alias("member"))
     chosen = members.groupBy(bucket).agg(F.min("member").alias("chosen"), F.count("*").alias("members"))
-    met = lookup_join(members, chosen.where("members > 1"), bucket, "inner").where("member.owner != chosen.owner")
-    both_ways = met.selectExpr("stack(2, member, chosen, chosen, member) AS (one, other)")
-    return both_ways.where("one.alone").selectExpr(
-        "one.owner", "one.items", "other.owner AS peer", "other.items AS peer_items"
+    met = lookup_join(members, chosen.where(F.col("members") > 1), bucket, "inner")
+    met = met.where(F.col("member.owner") != F.col("chosen.owner"))
+    both_ways = met.select(F.stack(F.lit(2), "member", "chosen", "chosen", "member").alias("one", "other"))
+    return both_ways.where(F.col("one.alone")).select(
+        "one.owner", "one.items", F.col("other.owner").alias("peer"), F.col("other.items").alias("peer_items")
     )
 
 

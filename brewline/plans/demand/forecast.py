@@ -69,7 +69,7 @@ def _open_days(stores: DataFrame, dates: DataFrame, start: date | Column, end: d
         launch_ramp("date", "open_date", "ramp_months").alias("ramp"),
         F.greatest("base_volume", F.lit(1)).alias("base"),
     )
-    return flag_holidays(days, dates.where("is_us_public_holiday"))
+    return flag_holidays(days, dates.where(F.col("is_us_public_holiday")))
 
 
 def _pattern_features(last_known: date) -> list[Column]:
@@ -93,7 +93,7 @@ def _chain_pattern(history: DataFrame, last_known: date) -> Column:
     usual = F.try_divide(F.sum(weight * F.col("lines")), F.sum(weight * F.col("ramp")))
     usual = history.groupBy("store_key").agg(usual.alias("usual"))
     daily = checkpoint(
-        history.join(usual.where("usual > 0"), "store_key")
+        history.join(usual.where(F.col("usual") > 0), "store_key")
         .groupBy("date", "is_online", "is_holiday")
         .agg(F.sum("lines").alias("label"), F.log(F.sum(F.col("usual") * F.col("ramp"))).alias("offset"))
     )

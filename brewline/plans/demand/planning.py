@@ -10,7 +10,6 @@ from brewline.functions import demand
 from brewline.functions.calendar import days_since, event_progress
 from brewline.functions.draws import keyed_jitter
 from brewline.operators.dates import active_days, date_dimension, holiday_dates
-from brewline.operators.frames import union_feeds
 
 # The holidays that the date dimension flags.
 PUBLIC_HOLIDAYS = ("New Year's Day", "Memorial Day", "Fourth of July", "Labor Day", "Thanksgiving", "Christmas")
@@ -101,7 +100,7 @@ def plan_versus_actual(stores: DataFrame, dates: DataFrame, fact: DataFrame) ->
     planned = plan_days(stores, dates).select(*month, "planned_lines")
     sold = fact.join(dates, "date_key").select(*month, F.lit(True).alias("sold"))
     months = (
-        union_feeds([planned, sold])
+        planned.unionByName(sold, allowMissingColumns=True)
         .groupBy("store_key", "date_year", "date_month")
         .agg(F.sum("planned_lines").alias("planned_lines"), F.count("sold").alias("actual_lines"))
     )

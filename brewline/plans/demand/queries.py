@@ -8,12 +8,14 @@ from brewline.operators.dates import active_days, calendar_features
 from brewline.plans.demand import planning, seasons
 from brewline.plans.demand.calibration import fit_demand_factors
 from brewline.plans.demand.forecast import forecast_demand
-from brewline.sources.inputs import read_input, read_inputs
+from brewline.sources.schemas import DIM_DATE, DIM_STORE, FACT_COFFEE_SALES
 from brewline.sources.warehouse import Warehouse
 
 
 def _factors(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    days = planning.demand_factors(*read_inputs(spark, data_dir, "dim_store", "dim_date"))
+    stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+    dates = spark.read.schema(DIM_DATE).parquet(f"{data_dir}/dim_date.parquet")
+    days = planning.demand_factors(stores, dates)
     return days.select("store_key", *columns)
 
 
@@ -21,14 +23,16 @@ def calendar_extension(
     spark: SparkSession, data_dir: str, start: date = date(2010, 1, 1), end: date = date(2030, 12, 31)
 ) -> DataFrame:
     """The rows that extend the date dimension to a longer period."""
-    return planning.extend_calendar(read_input(spark, data_dir, "dim_date"), start, end)
+    dates = spark.read.schema(DIM_DATE).parquet(f"{data_dir}/dim_date.parquet")
+    return planning.extend_calendar(dates, start, end)
 
 
 def store_day_spine(
     spark: SparkSession, data_dir: str, start: date = date(2027, 1, 1), end: date = date(2027, 12, 31)
 ) -> DataFrame:
     """The planning grid: every day of a period on which each store is open, with calendar features."""
-    days = active_days(read_input(spark, data_dir, "dim_store"), "open_date", "close_date", start, end)
+    stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+    days = active_days(stores, "open_date", "close_date", start, end)
     features = ["date_key", "calendar_week", "day_of_week", "is_weekend", "season", "fiscal_year"]
     return calendar_features(days).select("store_key", "date", *features, "months_since_start")
 
@@ -65,9 +69,10 @@ def demand_plan(
     The chain's season weights apply unless ``season_weights`` has a ``season_weight`` for the
     ``store_key`` and ``season``. With ``own_seasons`` and no such table, they are derived from the sales.
     """
-    stores, dates = read_inputs(spark, data_dir, "dim_store", "dim_date")
+    stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+    dates = spark.read.schema(DIM_DATE).parquet(f"{data_dir}/dim_date.parquet")
     if own_seasons and season_weights is None:
-        fact = read_input(spark, data_dir, "fact_coffee_sales")
+        fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
         season_weights = seasons.observed_season_weights(fact, stores, dates)
     if season_weights is not None:
         stores = seasons.with_season_weights(stores, season_weights)
@@ -77,28 +82,41 @@ def demand_plan(
 
 def store_season_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's own four season weights, derived from its sales, and the lines planned with them."""
-    fact, stores, dates = read_inputs(spark, data_dir, "fact_coffee_sales", "dim_store", "dim_date")
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
+    stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+    dates = spark.read.schema(DIM_DATE).parquet(f"{data_dir}/dim_date.parquet")
     return seasons.plan_by_season(stores, dates, seasons.observed_season_weights(fact, stores, dates))
 
 
 def what_if_demand_plan(spark: SparkSession, data_dir: str, without: str = "shock_factor") -> DataFrame:
     """Each store's yearly plan beside one with daily noise and one with a factor left out."""
-    return planning.what_if_plans(*read_inputs(spark, data_dir, "dim_store", "dim_date"), without)
+    stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+    dates = spark.read.schema(DIM_DATE).parquet(f"{data_dir}/dim_date.parquet")
+    return planning.what_if_plans(stores, dates, without)
 
 
 def plan_versus_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's planned and sold lines, month by month."""
-    return planning.plan_versus_actual(*read_inputs(spark, data_dir, "dim_store", "dim_date", "fact_coffee_sales"))
+    stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+    dates = spark.read.schema(DIM_DATE).parquet(f"{data_dir}/dim_date.parquet")
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
+    return planning.plan_versus_actual(stores, dates, fact)
 
 
 def demand_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A base volume per store and factors for weekday, season and year, fitted to the sales."""
-    return fit_demand_factors(*read_inputs(spark, data_dir, "fact_coffee_sales", "dim_store", "dim_date"))
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
+    stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+    dates = spark.read.schema(DIM_DATE).parquet(f"{data_dir}/dim_date.parquet")
+    return fit_demand_factors(fact, stores, dates)
 
 
 def store_demand_forecast(
     spark: SparkSession, data_dir: str, last_known: date = date(2026, 5, 31), days: int = 28
 ) -> DataFrame:
     """Each store's expected daily lines for the weeks after the last known day of sales."""
-    tables = read_inputs(spark, data_dir, "fact_coffee_sales", "dim_store", "dim_date")
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
+    stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+    dates = spark.read.schema(DIM_DATE).parquet(f"{data_dir}/dim_date.parquet")
+    tables = fact, stores, dates
     return forecast_demand(*tables, last_known, days)

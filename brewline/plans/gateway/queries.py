@@ -9,75 +9,85 @@ from brewline.operators.frames import union_labelled
 from brewline.operators.privacy import mask_pii
 from brewline.operators.rules import PolicyRule
 from brewline.plans.gateway import guardrails, redaction, usage
-from brewline.sources.inputs import read_input
+from brewline.sources.schemas import DIM_STORE, ENDPOINT_USAGE, PII_EXAMPLES, SUPPORT_PROMPTS
 from brewline.sources.warehouse import Warehouse
 
 AS_OF = datetime(2026, 7, 21, tzinfo=UTC)
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "endpoint_usage")
-
-
 def hourly_usage(spark: SparkSession, data_dir: str, endpoint: str = "code-assist-large") -> DataFrame:
     """Requests and tokens per hour and requester for one model, newest hour first."""
-    return usage.hourly_usage(_log(spark, data_dir), endpoint)
+    log = spark.read.schema(ENDPOINT_USAGE).parquet(f"{data_dir}/endpoint_usage.parquet")
+    return usage.hourly_usage(log, endpoint)
 
 
 def weekly_usage_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Calls, tokens and mean latency per requester and model over the last seven days."""
-    return usage.usage_summary(_log(spark, data_dir), as_of)
+    log = spark.read.schema(ENDPOINT_USAGE).parquet(f"{data_dir}/endpoint_usage.parquet")
+    return usage.usage_summary(log, as_of)
 
 
 def token_budget_overruns(spark: SparkSession, data_dir: str, monthly_cap: int = 20_000) -> DataFrame:
     """Who went over the monthly token cap, and with which request."""
-    return usage.budget_overruns(_log(spark, data_dir), monthly_cap)
+    log = spark.read.schema(ENDPOINT_USAGE).parquet(f"{data_dir}/endpoint_usage.parquet")
+    return usage.budget_overruns(log, monthly_cap)
 
 
 def rate_limit_breaches(
     spark: SparkSession, data_dir: str, limit: int = 3, window: timedelta = timedelta(minutes=10)
 ) -> DataFrame:
     """Who sent a model more requests in a sliding window than a rate limit allows, and how often."""
-    return usage.rate_limit_breaches(_log(spark, data_dir), limit, window)
+    log = spark.read.schema(ENDPOINT_USAGE).parquet(f"{data_dir}/endpoint_usage.parquet")
+    return usage.rate_limit_breaches(log, limit, window)
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail latency of each model per day."""
-    return usage.latency_percentiles(_log(spark, data_dir))
+    log = spark.read.schema(ENDPOINT_USAGE).parquet(f"{data_dir}/endpoint_usage.parquet")
+    return usage.latency_percentiles(log)
 
 
 def request_policy(spark: SparkSession, data_dir: str, rules: Sequence[PolicyRule] | None = None) -> DataFrame:
     """Every request marked ALLOW, DENY or ASK by the first rule that holds."""
-    judged = guardrails.judge_requests(_log(spark, data_dir).dropDuplicates(["request_id"]), rules)
+    log = spark.read.schema(ENDPOINT_USAGE).parquet(f"{data_dir}/endpoint_usage.parquet")
+    judged = guardrails.judge_requests(log.dropDuplicates(["request_id"]), rules)
     return judged.select("request_id", "request_text", "decision", "rule_name")
 
 
 def pii_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prompt with emails, card, social security and phone numbers and IPv4 addresses masked."""
-    return mask_pii(guardrails.prompts_to_mask(_log(spark, data_dir)), "masked_text")
+    log = spark.read.schema(ENDPOINT_USAGE).parquet(f"{data_dir}/endpoint_usage.parquet")
+    return mask_pii(guardrails.prompts_to_mask(log), "masked_text")
 
 
 def pii_listed_name_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prompt with the names of the store managers masked."""
-    managers = read_input(spark, data_dir, "dim_store").select("store_manager")
-    return guardrails.mask_listed_names(_log(spark, data_dir), managers)
+    stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+    managers = stores.select("store_manager")
+    log = spark.read.schema(ENDPOINT_USAGE).parquet(f"{data_dir}/endpoint_usage.parquet")
+    return guardrails.mask_listed_names(log, managers)
 
 
 def pii_model_redaction(spark: SparkSession, data_dir: str, max_examples: int = redaction.MAX_EXAMPLES) -> DataFrame:
     """Every gateway prompt with identifiers masked, and whatever a learned model takes for a name or an address."""
-    model = redaction.train_redaction(read_input(spark, data_dir, "pii_examples"), max_examples)
-    return redaction.redact_prompts(_log(spark, data_dir), model)
+    examples = spark.read.schema(PII_EXAMPLES).parquet(f"{data_dir}/pii_examples.parquet")
+    model = redaction.train_redaction(examples, max_examples)
+    log = spark.read.schema(ENDPOINT_USAGE).parquet(f"{data_dir}/endpoint_usage.parquet")
+    return redaction.redact_prompts(log, model)
 
 
 def support_prompt_redaction(
     spark: SparkSession, data_dir: str, max_examples: int = redaction.MAX_EXAMPLES
 ) -> DataFrame:
     """Every customer-care prompt with identifiers, names and addresses masked by the same learned model."""
-    model = redaction.train_redaction(read_input(spark, data_dir, "pii_examples"), max_examples)
-    return redaction.redact_prompts(read_input(spark, data_dir, "support_prompts"), model)
+    examples = spark.read.schema(PII_EXAMPLES).parquet(f"{data_dir}/pii_examples.parquet")
+    model = redaction.train_redaction(examples, max_examples)
+    prompts = spark.read.schema(SUPPORT_PROMPTS).parquet(f"{data_dir}/support_prompts.parquet")
+    return redaction.redact_prompts(prompts, model)
 
 
 def pii_block(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store requests with and without personal data apart, and return each one's outcome."""
-    stored = guardrails.screen_requests(_log(spark, data_dir), Warehouse.at(spark, location))
+    log = spark.read.schema(ENDPOINT_USAGE).parquet(f"{data_dir}/endpoint_usage.parquet")
+    stored = guardrails.screen_requests(log, Warehouse.at(spark, location))
     return union_labelled(stored._asdict(), "outcome").select("request_id", "outcome", "kinds")

@@ -93,7 +93,7 @@ def _tokens(texts: DataFrame) -> DataFrame:
 
 def _ordinary(uses: DataFrame, ordinary_uses: Column) -> DataFrame:
     is_ordinary = (ordinary_uses >= ORDINARY_USES) & (2 * ordinary_uses > F.count("*"))
-    return uses.groupBy("word").agg(is_ordinary.alias("ordinary")).where("ordinary")
+    return uses.groupBy("word").agg(is_ordinary.alias("ordinary")).where(F.col("ordinary"))
 
 
 def _with_features(tokens: DataFrame, ordinary_words: DataFrame, hidden: Column) -> DataFrame:
@@ -132,7 +132,7 @@ def train_redaction(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Re
     held_by = F.filter("marks", lambda mark: (mark["start"] <= end) & (end - mark["start"] < mark["length"]))
     marked = [F.when(F.array_contains(held_by["kind"], kind), number) for kind, number in LABELS.items()]
     label = F.coalesce(*marked, F.lit(PLAIN))
-    tokens = tokens.where("token != ''").withColumn("end", F.sum(F.length("piece")).over(_in_text()))
+    tokens = tokens.where(F.col("token") != "").withColumn("end", F.sum(F.length("piece")).over(_in_text()))
     tokens = checkpoint(tokens.withColumn("label", label).drop("marks", "end"))
 
     words = tokens.where(~F.col("shape").startswith("9"))

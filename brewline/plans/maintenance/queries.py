@@ -11,20 +11,19 @@ from brewline.plans.reports.access import read_reports
 from brewline.plans.reports.analysis import latest_report
 from brewline.session import run_together
 from brewline.sources.files import read_files, save_table
-from brewline.sources.inputs import read_input, read_inputs
+from brewline.sources.schemas import FAULT_EVENTS, MACHINES, SERVICE_ORDERS, TRACE_SPANS
 from brewline.sources.warehouse import Warehouse
 
 AS_OF = datetime(2026, 7, 21, tzinfo=UTC)
 RUN_TIME = datetime(2026, 7, 25, tzinfo=UTC)
 RISK_CUTOFF = datetime(2026, 6, 21, tzinfo=UTC)
 
-FLEET = ("machines", "fault_events")
-FLEET_AND_ORDERS = (*FLEET, "service_orders")
-
 
 def maintenance_tables_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the three typed maintenance tables and report each stored column's rows and nulls."""
-    machines, events, placed = read_inputs(spark, data_dir, *FLEET_AND_ORDERS)
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    placed = spark.read.schema(SERVICE_ORDERS).parquet(f"{data_dir}/service_orders.parquet")
     warehouse = Warehouse.at(spark, location)
     tables.seed_orders(warehouse, placed)
     stored = tables.load_maintenance(warehouse, machines, events)
@@ -33,7 +32,8 @@ def maintenance_tables_load(spark: SparkSession, data_dir: str, location: str |
 
 def fault_log_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace the CSV and the Parquet export of the fault log, and return both as read back."""
-    warehouse, events = Warehouse.at(spark, location), read_input(spark, data_dir, "fault_events")
+    warehouse = Warehouse.at(spark, location)
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
 
     def export(file_format: str) -> DataFrame:
         path = warehouse.path("exports", f"fault_events_{file_format}")
@@ -51,7 +51,8 @@ def service_order_write_back(
 
     Requests that are not JSON objects are reported in the table ``rejected_order_requests``.
     """
-    spans, placed = read_inputs(spark, data_dir, "trace_spans", "service_orders")
+    spans = spark.read.schema(TRACE_SPANS).parquet(f"{data_dir}/trace_spans.parquet")
+    placed = spark.read.schema(SERVICE_ORDERS).parquet(f"{data_dir}/service_orders.parquet")
     warehouse = Warehouse.at(spark, location)
     target, requests = tables.seed_orders(warehouse, placed), orders.assistant_requests(spans)
     warehouse.materialize(tables.LAYER, "rejected_order_requests", requests.rejected)
@@ -61,73 +62,99 @@ def service_order_write_back(
 
 def maintenance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each maintenance table break each of its documented rules."""
-    return tables.audit_maintenance(*read_inputs(spark, data_dir, *FLEET_AND_ORDERS))
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    placed = spark.read.schema(SERVICE_ORDERS).parquet(f"{data_dir}/service_orders.parquet")
+    return tables.audit_maintenance(machines, events, placed)
 
 
 def machines_with_fault(spark: SparkSession, data_dir: str, code: str = "PR-21") -> DataFrame:
     """The machines that have ever logged a fault code."""
-    return fleet.machines_with_fault(*read_inputs(spark, data_dir, *FLEET), code)
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    return fleet.machines_with_fault(machines, events, code)
 
 
 def location_fault_history(spark: SparkSession, data_dir: str, location_name: str = "Larkfen Quay") -> DataFrame:
     """The faults of one location, in time order."""
-    return fleet.fault_history(*read_inputs(spark, data_dir, *FLEET), location_name)
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    return fleet.fault_history(machines, events, location_name)
 
 
 def machines_due_for_service(spark: SparkSession, data_dir: str, as_of: date = AS_OF.date()) -> DataFrame:
     """The machines that were never serviced, or not within the last year."""
-    return fleet.due_for_service(read_input(spark, data_dir, "machines"), as_of)
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    return fleet.due_for_service(machines, as_of)
 
 
 def unresolved_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of open faults of every machine, zeros included."""
-    return fleet.unresolved_faults(*read_inputs(spark, data_dir, *FLEET))
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    return fleet.unresolved_faults(machines, events)
 
 
 def weekly_fault_digest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Which machines logged faults in the last seven days, and which faults."""
-    return fleet.recent_faults(*read_inputs(spark, data_dir, *FLEET), as_of)
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    return fleet.recent_faults(machines, events, as_of)
 
 
 def machines_needing_attention(spark: SparkSession, data_dir: str, as_of: date = AS_OF.date()) -> DataFrame:
     """The machines that need attention, ranked, with the reasons."""
-    return fleet.needs_attention(*read_inputs(spark, data_dir, *FLEET), as_of)
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    return fleet.needs_attention(machines, events, as_of)
 
 
 def machine_briefing(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF.date(), location: str | None = None
 ) -> DataFrame:
     """Every machine's status, age, fault history, latest complaint, orders and parts on order."""
-    machines, events, placed = read_inputs(spark, data_dir, *FLEET_AND_ORDERS)
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    placed = spark.read.schema(SERVICE_ORDERS).parquet(f"{data_dir}/service_orders.parquet")
     reports = read_reports(spark, data_dir, location)
     return fleet.machine_briefing(machines, events, latest_report(reports), placed, as_of)
 
 
 def open_faults_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open faults that nobody has ordered a repair for, with the part usually needed."""
-    return orders.faults_without_order(*read_inputs(spark, data_dir, *FLEET_AND_ORDERS))
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    placed = spark.read.schema(SERVICE_ORDERS).parquet(f"{data_dir}/service_orders.parquet")
+    return orders.faults_without_order(machines, events, placed)
 
 
 def recurring_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machines on which the same fault came three times or more within 18 days."""
-    return patterns.recurring_faults(read_input(spark, data_dir, "fault_events"))
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    return patterns.recurring_faults(events)
 
 
 def similar_fault_machines(spark: SparkSession, data_dir: str, machine_id: str = "ESM-0000003") -> DataFrame:
     """The machines that have had the same kinds of fault as one machine."""
-    return patterns.similar_faults(read_input(spark, data_dir, "fault_events"), machine_id)
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    return patterns.similar_faults(events, machine_id)
 
 
 def approx_similar_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For nearly every machine that has one, a peer that shares at least four fifths of their fault codes."""
-    return patterns.similar_machines(read_input(spark, data_dir, "fault_events"))
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    return patterns.similar_machines(events)
 
 
 def fault_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults grouped into incidents: repeats on one machine, and faults close in time at one location."""
-    return patterns.group_incidents(*read_inputs(spark, data_dir, "fault_events", "machines"))
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    return patterns.group_incidents(events, machines)
 
 
 def machine_fault_risk(spark: SparkSession, data_dir: str, cutoff: datetime = RISK_CUTOFF) -> DataFrame:
     """Each machine's probability of logging a fault in the 30 days from the cutoff."""
-    return risk.fault_risk(*read_inputs(spark, data_dir, *FLEET), cutoff)
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    return risk.fault_risk(machines, events, cutoff)

@@ -37,7 +37,8 @@ def fault_risk(
         F.col("age_days").isNull().cast("double"),
     )
     cases = cases.withColumn("features", array_to_vector(features))
-    scored = with_probability(cases.where("back > 0"), cases.where("back = 0"), "risk", penalty=0.001)
+    past, present = cases.where(F.col("back") > 0), cases.where(F.col("back") == 0)
+    scored = with_probability(past, present, "risk", penalty=0.001)
     return scored.select("machine_id", "past_faults", "risk")
 
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewline.operators.sizing import spread_if_small
 from brewline.plans.reports import extraction
-from brewline.sources.inputs import read_input
+from brewline.sources.schemas import FAULT_REPORT_FILES
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming.reports import stored_reports
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_small(read_input(spark, data_dir, "fault_report_files"))
+    files = spark.read.schema(FAULT_REPORT_FILES).parquet(f"{data_dir}/fault_report_files.parquet")
+    return spread_if_small(files)
 
 
 def read_texts(spark: SparkSession, data_dir: str, location: str | None) -> DataFrame:

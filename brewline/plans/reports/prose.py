@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brewline.functions.calendar import utc_day
 from brewline.functions.text import matches
-from brewline.operators.frames import evaluate_once, union_feeds
+from brewline.operators.frames import evaluate_once
 from brewline.operators.joins import lookup_join
 from brewline.operators.learning import spelling_scores
 from brewline.operators.sizing import spread_if_small
@@ -94,7 +94,7 @@ def written_date(text: str, uploaded: str) -> Column:
 
 def split_by_style(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The readable reports that have labelled values, with those fields, and the reports that have none."""
-    readable = texts.select("source_file", "modification_time", "raw_text").where("raw_text != ''")
+    readable = texts.select("source_file", "modification_time", "raw_text").where(F.col("raw_text") != "")
     reports, is_prose = snapshot(extract_fields(readable)), F.coalesce(*FIELD_NAMES).isNull()
     return reports.where(~is_prose), reports.where(is_prose)
 
@@ -123,7 +123,7 @@ def _stretches(letters: DataFrame) -> DataFrame:
     ]
     cue = F.when(start + length == size, F.coalesce(*cues))
     cued = parts.select("letter", "sentence", "run", "text", cue.alias("cue"))
-    return union_feeds([cued, sentences.select("letter", "sentence", "text")])
+    return cued.unionByName(sentences.select("letter", "sentence", "text"), allowMissingColumns=True)
 
 
 def _without_asides(sentence: Column) -> Column:

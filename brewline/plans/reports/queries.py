@@ -13,7 +13,7 @@ from brewline.operators.search import best_matches
 from brewline.plans.reports import analysis, extraction, parsing, prose
 from brewline.plans.reports.access import read_files, read_reports, read_texts
 from brewline.plans.reports.extraction import REPAIR_FIELDS, REPORT_FIELDS, ReportField
-from brewline.sources.inputs import read_input, read_inputs
+from brewline.sources.schemas import FAULT_EVENTS, FAULT_LETTERS, MACHINES, SERVICE_ORDERS
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming.reports import INVENTORY, land_new_reports, report_stream, take_inventory
 
@@ -67,7 +67,8 @@ def report_prose_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def fault_letter_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven report fields of every mailed letter, by models learned from the labelled report files."""
     labelled, _ = prose.split_by_style(parsing.document_texts(read_files(spark, data_dir)))
-    letters = read_input(spark, data_dir, "fault_letters").dropDuplicates(["letter_id"])
+    mail = spark.read.schema(FAULT_LETTERS).parquet(f"{data_dir}/fault_letters.parquet")
+    letters = mail.dropDuplicates(["letter_id"])
     return prose.extract_from_prose(letters, labelled, "letter_id", "body", "received_ts")
 
 
@@ -97,7 +98,8 @@ def latest_report_per_machine(spark: SparkSession, data_dir: str, location: str
 def latest_recommended_parts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """What to bring to each machine: the parts its latest report recommends, and whether they were ordered."""
     reports = extraction.extract_fields(read_texts(spark, data_dir, location), fields=REPORT_FIELDS + REPAIR_FIELDS)
-    return analysis.parts_to_bring(extraction.with_report_day(reports), read_input(spark, data_dir, "service_orders"))
+    placed = spark.read.schema(SERVICE_ORDERS).parquet(f"{data_dir}/service_orders.parquet")
+    return analysis.parts_to_bring(extraction.with_report_day(reports), placed)
 
 
 def recurring_reported_faults(
@@ -111,7 +113,9 @@ def recurring_reported_faults(
 def report_event_match(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each report checked against the registry and linked to the logged fault that it describes."""
     reports = read_reports(spark, data_dir, location)
-    return analysis.match_events(reports, *read_inputs(spark, data_dir, "machines", "fault_events"))
+    machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+    return analysis.match_events(reports, machines, events)
 
 
 def report_fault_code_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:

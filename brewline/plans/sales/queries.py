@@ -18,7 +18,7 @@ from brewline.plans.sales import customers, dashboard, quality, questions, star
 from brewline.plans.sales.metrics import sales_metrics
 from brewline.plans.sales.star import FACT, Star
 from brewline.sources.files import read_files
-from brewline.sources.inputs import read_input, read_inputs
+from brewline.sources.schemas import DIM_CUSTOMER, DIM_DATE, DIM_STORE, FACT_COFFEE_SALES, INPUT_SCHEMAS
 from brewline.sources.warehouse import Warehouse
 
 GRAINS = {
@@ -45,7 +45,8 @@ def sales_star_build(spark: SparkSession, data_dir: str, location: str | None =
 
 def sales_landing_write(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace the fact's landing copy, one folder per store, and summarize what each folder holds."""
-    warehouse, fact = Warehouse.at(spark, location), read_input(spark, data_dir, FACT)
+    warehouse = Warehouse.at(spark, location)
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
     star.land_anew(warehouse, FACT, fact)
     landed = read_files(spark, warehouse.landing(FACT), fact.schema)
     return landed.groupBy("store_key").agg(
@@ -59,7 +60,8 @@ def sales_landing_write(spark: SparkSession, data_dir: str, location: str | None
 def store_dimension_promote(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Take the stores from landed CSV through silver to the 20 reporting columns of gold."""
     warehouse, name = Warehouse.at(spark, location), "dim_store"
-    star.land_anew(warehouse, name, read_input(spark, data_dir, name))
+    delivered = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    star.land_anew(warehouse, name, delivered)
     return star.promote(warehouse, name, {name: star.ingest(warehouse, name, full_refresh=True)})
 
 
@@ -82,7 +84,7 @@ def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_head_patch(spark: SparkSession, data_dir: str, lines: int = 20, quantity: int = -1) -> DataFrame:
     """The fact with a known bad quantity on its earliest lines, for trying out quality checks."""
-    fact = read_input(spark, data_dir, FACT)
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
     order = ["landed_ts", "store_key", "date_key", "txn_seq", "product_key", "customer_key", "quantity_sold"]
     # Identical lines differ only in where they are stored.
     row_id = ["row_index", "file_path"]
@@ -93,7 +95,8 @@ def sales_head_patch(spark: SparkSession, data_dir: str, lines: int = 20, quanti
 
 def sales_unit_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered row per unit sold."""
-    units = expand_by_count(read_input(spark, data_dir, FACT), "quantity_sold", "unit_seq")
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
+    units = expand_by_count(fact, "quantity_sold", "unit_seq")
     return units.drop("quantity_sold", "landed_ts")
 
 
@@ -177,31 +180,39 @@ def pandemic_period_impact(spark: SparkSession, data_dir: str, location: str | N
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different customers each store, and the whole chain, served per fiscal year."""
-    return customers.customer_reach(*read_inputs(spark, data_dir, FACT, "dim_date"))
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
+    dates = spark.read.schema(DIM_DATE).parquet(f"{data_dir}/dim_date.parquet")
+    return customers.customer_reach(fact, dates)
 
 
 def customer_key_grid(spark: SparkSession, data_dir: str, size: int = 2000) -> DataFrame:
     """A block of reserved customer keys per store, each with its segment, channel and city."""
-    return customers.reserve_customer_keys(read_input(spark, data_dir, "dim_store"), size)
+    stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+    return customers.reserve_customer_keys(stores, size)
 
 
 def keyed_customer_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """All sales lines of a reproducible panel of customers."""
-    return keyed_sample(read_input(spark, data_dir, FACT), "customer_key", fraction, seed)
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
+    return keyed_sample(fact, "customer_key", fraction, seed)
 
 
 def weighted_product_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """One product to offer each customer of each store, in the proportions of the store's mix."""
-    return customers.product_offers(*read_inputs(spark, data_dir, FACT, "dim_store"))
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
+    stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+    return customers.product_offers(fact, stores)
 
 
 def tiered_pool_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's slot in its store's pool of 2,000, whose first 80 slots take 65% of the lines."""
     keys = ["store_key", "date_key", "txn_seq"]
-    return tiered_assign(read_input(spark, data_dir, FACT).select(*keys), "store_key", keys)
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
+    return tiered_assign(fact.select(*keys), "store_key", keys)
 
 
 def customer_bucket_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's campaign group: 80%, 15% and 4% of them, and two groups of 0.5%."""
-    keys = read_input(spark, data_dir, "dim_customer").select("customer_key").distinct()
+    known_customers = spark.read.schema(DIM_CUSTOMER).parquet(f"{data_dir}/dim_customer.parquet")
+    keys = known_customers.select("customer_key").distinct()
     return keys.withColumn("bucket", bucket_assign(["customer_key"]))

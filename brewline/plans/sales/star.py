@@ -13,7 +13,7 @@ from brewline.session import run_together
 from brewline.sources import schemas
 from brewline.sources.files import save_table, small_file_tuning, write_partitioned
 from brewline.sources.folders import Folder
-from brewline.sources.inputs import read_inputs
+from brewline.sources.schemas import INPUT_SCHEMAS
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming.ingest import ingest_files
 
@@ -63,7 +63,8 @@ class Star(NamedTuple):
 
     @classmethod
     def from_inputs(cls, spark: SparkSession, data_dir: str) -> "Star":
-        return cls(*read_inputs(spark, data_dir, *cls._fields))
+        tables = [spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet") for name in cls._fields]
+        return cls(*tables)
 
     @classmethod
     def from_gold(cls, warehouse: Warehouse) -> "Star":
@@ -173,7 +174,8 @@ def stored_star(warehouse: Warehouse, data_dir: str) -> Star:
     def silver_table(name: str) -> DataFrame:
         if warehouse.has("silver", name):
             return warehouse.read("silver", name)
-        land_missing(warehouse, name, *read_inputs(spark, data_dir, name))
+        delivered = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+        land_missing(warehouse, name, delivered)
         return ingest(warehouse, name)
 
     if lacking := [name for name in Star._fields if not warehouse.has("gold", name)]:

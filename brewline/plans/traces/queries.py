@@ -5,43 +5,48 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from brewline.plans.traces import grounding, ratings, routing, spans
-from brewline.sources.inputs import read_input, read_inputs
+from brewline.sources.schemas import TRACE_ASSESSMENTS, TRACE_SPANS
 from brewline.sources.warehouse import Warehouse
 
 TRAINING_CUTOFF = datetime(2026, 7, 1, tzinfo=UTC)
-RATED_TRACES = ("trace_spans", "trace_assessments")
 
 
 def trace_summary(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Each trace's question, answer, duration, state and the tools it called, in order."""
-    return spans.trace_summary(read_input(spark, data_dir, "trace_spans"), state)
+    trace_spans = spark.read.schema(TRACE_SPANS).parquet(f"{data_dir}/trace_spans.parquet")
+    return spans.trace_summary(trace_spans, state)
 
 
 def error_trace_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failed trace, the step where the failure began."""
-    return spans.error_causes(read_input(spark, data_dir, "trace_spans"))
+    trace_spans = spark.read.schema(TRACE_SPANS).parquet(f"{data_dir}/trace_spans.parquet")
+    return spans.error_causes(trace_spans)
 
 
 def span_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trace's call tree as a timeline that attributes each step to its sub-agent."""
-    return spans.waterfall(read_input(spark, data_dir, "trace_spans"))
+    trace_spans = spark.read.schema(TRACE_SPANS).parquet(f"{data_dir}/trace_spans.parquet")
+    return spans.waterfall(trace_spans)
 
 
 def tool_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the assistant's time goes: calls, errors, total and own time of each tool."""
-    return spans.tool_profile(read_input(spark, data_dir, "trace_spans"))
+    trace_spans = spark.read.schema(TRACE_SPANS).parquet(f"{data_dir}/trace_spans.parquet")
+    return spans.tool_profile(trace_spans)
 
 
 def answer_grounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fault codes, part numbers and pressure readings in each answer that no tool returned."""
-    return grounding.grounding_check(read_input(spark, data_dir, "trace_spans"))
+    trace_spans = spark.read.schema(TRACE_SPANS).parquet(f"{data_dir}/trace_spans.parquet")
+    return grounding.grounding_check(trace_spans)
 
 
 def trace_review_counts(
     spark: SparkSession, data_dir: str, schemas: ratings.LabelSchemas = ratings.LABEL_SCHEMAS
 ) -> DataFrame:
     """Every trace with the experts' votes for each allowed option, and the invalid votes."""
-    trace_spans, assessments = read_inputs(spark, data_dir, *RATED_TRACES)
+    trace_spans = spark.read.schema(TRACE_SPANS).parquet(f"{data_dir}/trace_spans.parquet")
+    assessments = spark.read.schema(TRACE_ASSESSMENTS).parquet(f"{data_dir}/trace_assessments.parquet")
     return ratings.attach_assessments(trace_spans.select("trace_id").distinct(), assessments, schemas)
 
 
@@ -49,20 +54,26 @@ def rating_agreement(
     spark: SparkSession, data_dir: str, schemas: ratings.LabelSchemas = ratings.LABEL_SCHEMAS
 ) -> DataFrame:
     """How consistently the experts answer each question, which bounds what a learned judge can reach."""
-    return ratings.rating_agreement(read_input(spark, data_dir, "trace_assessments"), schemas)
+    assessments = spark.read.schema(TRACE_ASSESSMENTS).parquet(f"{data_dir}/trace_assessments.parquet")
+    return ratings.rating_agreement(assessments, schemas)
 
 
 def reviewed_evaluation_set(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the rated questions and answers with the experts' combined verdicts."""
-    examples = ratings.evaluation_set(*read_inputs(spark, data_dir, *RATED_TRACES))
+    trace_spans = spark.read.schema(TRACE_SPANS).parquet(f"{data_dir}/trace_spans.parquet")
+    assessments = spark.read.schema(TRACE_ASSESSMENTS).parquet(f"{data_dir}/trace_assessments.parquet")
+    examples = ratings.evaluation_set(trace_spans, assessments)
     return Warehouse.at(spark, location).materialize("assistant", "evaluation_set", examples)
 
 
 def answer_quality_judge(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """For each answer from the cutoff on, the probability that the experts would call it good."""
-    return ratings.judge_answers(*read_inputs(spark, data_dir, *RATED_TRACES), cutoff)
+    trace_spans = spark.read.schema(TRACE_SPANS).parquet(f"{data_dir}/trace_spans.parquet")
+    assessments = spark.read.schema(TRACE_ASSESSMENTS).parquet(f"{data_dir}/trace_assessments.parquet")
+    return ratings.judge_answers(trace_spans, assessments, cutoff)
 
 
 def question_routing_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """For each question from the cutoff on, the sub-agents and tools that earlier traces suggest, and those used."""
-    return routing.route_questions(read_input(spark, data_dir, "trace_spans"), cutoff)
+    trace_spans = spark.read.schema(TRACE_SPANS).parquet(f"{data_dir}/trace_spans.parquet")
+    return routing.route_questions(trace_spans, cutoff)

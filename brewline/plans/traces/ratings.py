@@ -89,7 +89,7 @@ def evaluation_set(spans: DataFrame, assessments: DataFrame) -> DataFrame:
     points = sum(score * count for score, count in enumerate(options, start=1))
     yes, no = F.col("grounded_yes"), F.col("grounded_no")
     roots = trace_roots(spans, "input", "output")
-    exchanges = roots.selectExpr("trace_id", "input AS request", "output AS response").dropna()
+    exchanges = roots.select("trace_id", F.col("input").alias("request"), F.col("output").alias("response")).dropna()
     return exchanges.join(vote_counts(assessments).where(votes > 0), "trace_id").select(
         *exchanges.columns,
         votes.alias("quality_votes"),
@@ -126,6 +126,6 @@ def judge_answers(spans: DataFrame, assessments: DataFrame, cutoff: datetime) ->
 
     lead = F.col("good") + F.col("excellent") - F.col("poor") - F.col("fair")
     verdicts = vote_counts(assessments).where(lead != 0).select("trace_id", (lead > 0).alias("label"))
-    examples = answers.where("earlier").join(verdicts, "trace_id")
-    scored = with_probability(examples, answers.where("NOT earlier"), "good_probability", penalty=0.05)
+    examples = answers.where(F.col("earlier")).join(verdicts, "trace_id")
+    scored = with_probability(examples, answers.where(~F.col("earlier")), "good_probability", penalty=0.05)
     return scored.select("trace_id", "good_probability")

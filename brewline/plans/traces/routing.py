@@ -34,8 +34,8 @@ def route_questions(spans: DataFrame, cutoff: datetime) -> DataFrame:
             (F.col("start_ms") < F.unix_millis(as_column(cutoff))).alias("earlier"),
         )
     )
-    examples = asked.where("earlier").select(F.col("actual_route").alias("label"), "text")
-    later = asked.where("NOT earlier")
+    examples = asked.where(F.col("earlier")).select(F.col("actual_route").alias("label"), "text")
+    later = asked.where(~F.col("earlier"))
     voted = likeliest_labels(examples, later.select("wording", "text").distinct(), "wording")
     commonest = examples.agg(F.mode("label", deterministic=True)).scalar()
     return lookup_join(later, voted, "wording").select(

@@ -90,6 +90,6 @@ def read_listed(listed: DataFrame, path: str) -> DataFrame:
                 with store.open_input_file(f"{folder}/{name}") as file:
                     yield pa.record_batch({"source_file": [name], "content": [file.read()]})
 
-    filled = spread(listed.where("size > 0")).mapInArrow(read, "source_file string, content binary")
-    empty = listed.where("size = 0").select("source_file", F.lit(b"").alias("content"))
+    filled = spread(listed.where(F.col("size") > 0)).mapInArrow(read, "source_file string, content binary")
+    empty = listed.where(F.col("size") == 0).select("source_file", F.lit(b"").alias("content"))
     return filled.union(empty).withColumn("ingested_at", F.current_timestamp())

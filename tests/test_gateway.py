@@ -14,7 +14,7 @@ import pytest
 from brewline.operators.privacy import mask_pii
 from brewline.plans.catalog import sql_statement
 from brewline.plans.gateway import guardrails, queries, redaction, usage
-from brewline.sources.inputs import read_input
+from brewline.sources.schemas import PII_EXAMPLES
 from tests.builders import START, request
 from tests.held_out_prompts import PROMPTS
 from tests.support import assert_matches_sql, data_dir, data_folder, frame, records, rows, table
@@ -79,7 +79,8 @@ def test_an_empty_name_list_masks_nothing(spark):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return redaction.train_redaction(read_input(spark, data_dir("sf0.01"), "pii_examples"))
+    examples = spark.read.schema(PII_EXAMPLES).parquet(f"{data_dir('sf0.01')}/pii_examples.parquet")
+    return redaction.train_redaction(examples)
 
 
 def test_unlisted_names_and_addresses_are_masked_whole_and_other_words_stay(spark, model):

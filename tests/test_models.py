@@ -22,7 +22,15 @@ from brewline.plans.sales.customers import customer_reach
 from brewline.plans.traces.queries import TRAINING_CUTOFF, question_routing_model
 from brewline.plans.traces.ratings import judge_answers
 from brewline.plans.traces.routing import route_questions
-from brewline.sources.inputs import read_inputs
+from brewline.sources.schemas import (
+    DIM_DATE,
+    DIM_STORE,
+    FACT_COFFEE_SALES,
+    FAULT_EVENTS,
+    MACHINES,
+    TRACE_ASSESSMENTS,
+    TRACE_SPANS,
+)
 from tests.builders import START, calendar, day_key, fault, line, pdf, report_file, span, store
 from tests.support import data_dir, data_folder, frame, records, rows, table
 
@@ -105,7 +113,9 @@ def test_nothing_is_fitted_without_sales(spark):
 
 def test_the_forecast_beats_last_months_mean_without_seeing_the_future(spark):
     folder, last_known = data_dir("sf0.01"), date(2026, 5, 31)
-    fact, stores, dates = read_inputs(spark, folder, *DEMAND_INPUTS)
+    fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{folder}/fact_coffee_sales.parquet")
+    stores = spark.read.schema(DIM_STORE).parquet(f"{folder}/dim_store.parquet")
+    dates = spark.read.schema(DIM_DATE).parquet(f"{folder}/dim_date.parquet")
     forecast = rows(forecast_demand(fact, stores, dates, last_known, 28))
     blind = rows(forecast_demand(fact.where(F.col("date_key") <= day_key(last_known)), stores, dates, last_known, 28))
     assert [row[2] for row in blind] == pytest.approx([row[2] for row in forecast])
@@ -165,7 +175,8 @@ def test_fault_risk_learns_from_outcomes_of_any_age(spark):
 
 def test_fault_risk_ranks_and_is_calibrated_without_seeing_the_future(spark):
     folder = data_dir("sf0.1")
-    machines, events = read_inputs(spark, folder, "machines", "fault_events")
+    machines = spark.read.schema(MACHINES).parquet(f"{folder}/machines.parquet")
+    events = spark.read.schema(FAULT_EVENTS).parquet(f"{folder}/fault_events.parquet")
     risks = rows(fault_risk(machines, events, RISK_CUTOFF))
     past = events.where(F.col("event_ts") < RISK_CUTOFF).select("event_id", "machine_id", "event_ts")
     blind = rows(fault_risk(machines.drop("status", "last_service"), past, RISK_CUTOFF))
@@ -199,7 +210,8 @@ def test_a_later_reports_own_code_is_never_used(spark):
 
 def test_the_judge_agrees_with_ratings_that_it_never_saw(spark):
     folder = data_dir("sf0.01")
-    spans, assessments = read_inputs(spark, folder, "trace_spans", "trace_assessments")
+    spans = spark.read.schema(TRACE_SPANS).parquet(f"{folder}/trace_spans.parquet")
+    assessments = spark.read.schema(TRACE_ASSESSMENTS).parquet(f"{folder}/trace_assessments.parquet")
     scores = dict(rows(judge_answers(spans, assessments, TRAINING_CUTOFF)))
     blind = judge_answers(spans, assessments.where(~F.col("trace_id").isin(*scores)), TRAINING_CUTOFF)
     assert dict(rows(blind)) == pytest.approx(scores)
