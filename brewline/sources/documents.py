@@ -3,7 +3,6 @@
 import fnmatch
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,16 +11,11 @@ from pyspark.sql import functions as F
 
 from brewline.operators.sizing import spread
 from brewline.sources.files import ANY_FILE_AGE, LARGEST_BATCH
-from brewline.sources.folders import Folder
+from brewline.sources.folders import Folder, open_in_task
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of a Hadoop folder, for use inside tasks."""
-    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def land_documents(files: DataFrame, path: str) -> int:
     """Write each row's ``content`` to ``path`` under its ``file_name``, and return the number written.
 
@@ -31,7 +25,7 @@ def land_documents(files: DataFrame, path: str) -> int:
     uri = Folder(files.sparkSession, path).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _open_folder(uri)
+        store, folder = open_in_task(uri)
         store.create_dir(f"{folder}/_partial")
         partial = f"{folder}/_partial/{uuid.uuid4().hex}"
         for batch in batches:
@@ -70,7 +64,7 @@ def list_skipped(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFra
     uri = Folder(spark, path).uri
 
     def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _open_folder(uri)
+        store, folder = open_in_task(uri)
         files = (entry for entry in store.get_file_info(fs.FileSelector(folder)) if entry.is_file)
         skipped = (entry for entry in files if entry.size == 0 or entry.base_name.startswith(("_", ".")))
         if sizes := {entry.base_name: entry.size for entry in skipped if fnmatch.fnmatchcase(entry.base_name, glob)}:
@@ -84,7 +78,7 @@ def read_listed(listed: DataFrame, path: str) -> DataFrame:
     uri = Folder(listed.sparkSession, path).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = _open_folder(uri)
+        store, folder = open_in_task(uri)
         for batch in batches:
             for name in batch["source_file"].to_pylist():
                 with store.open_input_file(f"{folder}/{name}") as file:

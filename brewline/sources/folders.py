@@ -1,8 +1,16 @@
 """Folders on any file system that Spark can read. Nothing here deletes."""
 
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a ``Folder.uri``, for use inside tasks."""
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 
