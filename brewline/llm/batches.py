@@ -21,6 +21,18 @@ def by_text_size(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.
             yield batch[rows]
 
 
+def end_to_end(texts: pa.Array, ending: bytes = b"") -> tuple[bytes, np.ndarray]:
+    """Binary texts as one string, each followed by ``ending``, and their borders from 0 to its length."""
+    parts = texts.to_pylist()
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + len(ending)
+    return ending.join([*parts, b""]), prefix_sums(sizes)
+
+
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """The sum of the values before each one, and lastly of all."""
+    return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """The same as ``np.unique``, which is several times slower on integers."""
     values = np.sort(values)

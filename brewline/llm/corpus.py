@@ -4,6 +4,7 @@ Unless an operator says otherwise:
 
 - A document is a ``doc_id`` with its ``text``. Rows that repeat both count as one document and get
   the same result. Rows that share only the id are different documents. A null id is an id too.
+- Ids are integers, because they also say which document comes first. Number or hash other ids beforehand.
 - A null text is an empty text. Texts of any length are processed whole.
 - An empty table gives an empty result with the usual columns.
 - Other columns pass through untouched, except that a result replaces a column of the same name.
@@ -14,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from brewline.operators.joins import lookup_join
 
@@ -25,10 +27,28 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 BARE_WORD = r"[0-9a-z\x80-\x{10FFFF}]+"
 
 
+def require_integer_ids(docs: DataFrame) -> None:
+    """Refuse a corpus whose ids are of another type, before any work is done on it."""
+    kind = docs.select("doc_id").schema[0].dataType
+    if not isinstance(kind, IntegralType):
+        raise TypeError(f"doc_id must be an integer, not {kind.simpleString()}; number or hash the ids first")
+
+
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def text_bytes() -> Column:
+    """The column ``text`` as valid UTF-8, with U+FFFD in place of any damaged bytes."""
+    return F.make_valid_utf8(text_or_empty()).cast("binary").alias("text")
+
+
+def id_draws(doc_id: Column, seed: int) -> list[Column]:
+    """Eight unsigned 32-bit numbers from the SHA-256 of ``seed:doc_id``, in which a null id is left empty."""
+    digits = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), doc_id), 256)
+    return [F.conv(F.substring(digits, first, 8), 16, 10).cast("bigint") for first in range(1, 64, 8)]
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     # For ASCII text, lower() gives the same result many times faster.

@@ -1,10 +1,14 @@
 """Each corpus operator applied to the ``documents`` of a data folder, with digests in place of whole texts."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.llm.corpus import text_or_empty
 from brewline.llm.decontamination import find_contamination
+from brewline.llm.fill_in_middle import fill_in_middle, restore_text
+from brewline.llm.importance import resample_towards
 from brewline.llm.language import identify_language, train_language_model
 from brewline.llm.license_templates import BASE_PHRASES
 from brewline.llm.licenses import scan_licenses
@@ -13,12 +17,16 @@ from brewline.llm.mixing import cyclic_weights, mix_sources
 from brewline.llm.sharding import assign_shards
 from brewline.llm.simhash import near_duplicate_groups
 from brewline.llm.suffix_dedup import remove_repeats
+from brewline.llm.token_files import read_token_files, write_token_files
+from brewline.sources.scratch import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 SHARDS = 40
 # What a record takes in a shard besides its text.
 RECORD_OVERHEAD_BYTES = 16
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +114,33 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def token_export(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files in the order of their ids, and return what the files hold for each."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    folder = new_folder(spark, "tokens")
+    write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight by the benchmark's words, and its rank if it is in the tenth that is drawn."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return resample_towards(docs, benchmark).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for fill-in-middle training, with digests of the example and of its way back."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return fill_in_middle(docs).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
