@@ -43,7 +43,7 @@ def seed_orders(warehouse: Warehouse, placed: DataFrame) -> Table:
     """The service-order table, filled with the orders already placed if it is still empty."""
     table = order_table(warehouse)
     if table.read().isEmpty():
-        table.append(placed)
+        table.append(placed, indexed="order_id")
     return table
 
 

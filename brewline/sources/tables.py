@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brewline.operators.clustering import cluster_rows
 from brewline.session import temporary_defaults
 from brewline.sources.files import read_files, small_file_tuning, write_partitioned
 from brewline.sources.folders import Folder
@@ -20,6 +21,9 @@ from brewline.sources.versions import Copies
 PERIOD = "period"
 LAST_BATCH = "last_batch"
 PUBLISHING = "_PUBLISHING"
+# A batch of up to this many rows looks its keys up in the files' Bloom filters. A larger one would
+# need most files anyway, and scans their key column. Both find the same rows.
+PROBED_KEYS = 1000
 
 
 @contextmanager
@@ -41,14 +45,25 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*schema.names)
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def unseen_rows(rows: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
     """One row for each ``key`` of ``rows`` that ``stored`` lacks.
 
-    The stored keys are first narrowed to those of ``rows``, so a small batch only scans the
-    table's key column and never shuffles it.
+    The stored keys are first narrowed to those of ``rows``, so a small batch never shuffles them.
     """
-    seen = stored.select(key).join(rows.select(key).distinct(), key, "left_semi")
-    return rows.dropDuplicates([key]).join(seen, key, "left_anti")
+    columns = list(key)
+    seen = stored.select(*key).join(rows.select(*key).distinct(), columns, "left_semi")
+    return rows.dropDuplicates(columns).join(seen, columns, "left_anti")
+
+
+def _bloom_filter(column: str) -> dict[str, str]:
+    """Parquet options for a filter per row group, sized to its keys, that even a full probe rarely passes."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": str(1e-4 / PROBED_KEYS),
+        f"parquet.bloom.filter.candidates.number#{column}": "10",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(2**22),
+    }
 
 
 @dataclass(frozen=True)
@@ -69,14 +84,22 @@ class Table:
     def overwrite(self, df: DataFrame) -> None:
         conform(df, self.schema).write.mode("overwrite").parquet(self.path)
 
-    def append(self, df: DataFrame) -> None:
-        conform(df, self.schema).write.mode("append").parquet(self.path)
+    def append(self, df: DataFrame, indexed: str | None = None) -> None:
+        """Add rows, in files that can tell quickly which values of the column ``indexed`` they lack."""
+        options = _bloom_filter(indexed) if indexed else {}
+        conform(df, self.schema).write.options(**options).mode("append").parquet(self.path)
+
+    def read_for(self, rows: DataFrame, indexed: str) -> DataFrame:
+        """At least the stored rows that share the column ``indexed`` with ``rows``, from as few files as can be."""
+        values = [row[0] for row in rows.select(indexed).limit(PROBED_KEYS + 1).collect()]
+        return self.read() if len(values) > PROBED_KEYS else self.read().where(F.col(indexed).isin(values))
 
-    def append_new(self, df: DataFrame, key: str) -> None:
-        """Append one row per ``key`` that is not stored yet, so that a repeat adds nothing."""
+    def append_new(self, df: DataFrame, key: str, *rest_of_key: str) -> None:
+        """Append one row per key that is not stored yet, so that a repeat adds nothing. ``key`` is indexed."""
         self.create()
         with cached(conform(df, self.schema)) as rows:
-            self.append(unseen_rows(rows, self.read(), key))
+            if rows.count():
+                self.append(unseen_rows(rows, self.read_for(rows, key), key, *rest_of_key), key)
 
 
 @dataclass(frozen=True)
@@ -97,10 +120,10 @@ class SwappedTable:
     def read(self) -> DataFrame:
         return self.stored().read()
 
-    def replace(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> Table:
-        """Replace all rows and return their folder. With ``cluster_by``, readers can skip most files."""
+    def replace(self, df: DataFrame, cluster_by: Sequence[str] = (), files: int | None = None) -> Table:
+        """Replace all rows and return their folder. A filter on any of ``cluster_by`` skips most of the ``files``."""
         if cluster_by:
-            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+            df = cluster_rows(df, cluster_by, files)
         copies = Copies(self.spark, self.path)
         version = copies.current() + 1
         table = Table(self.spark, copies.folder(version), self.schema)

@@ -15,7 +15,7 @@ from brewline.session import run_together, temporary_defaults
 from brewline.sources.documents import land_documents, scan_documents
 from brewline.sources.files import read_files, save_table, write_partitioned
 from brewline.sources.scratch import checkpoint, new_folder, shared_folder, working_space
-from brewline.sources.tables import PeriodTable
+from brewline.sources.tables import PeriodTable, Table
 from brewline.sources.warehouse import Warehouse
 from tests.support import frame, rows, utc
 
@@ -82,6 +82,22 @@ def test_a_merge_touches_only_its_periods_and_survives_a_stop(spark, tmp_path, m
     assert set((tmp_path / "t" / "period=2026-01-01").iterdir()) == untouched
 
 
+def test_a_small_batch_reads_few_of_the_stored_keys(spark, tmp_path):
+    def orders(first, beyond):
+        return spark.range(first, beyond, numPartitions=10).select(F.sha2(F.col("id").cast("string"), 256).alias("key"))
+
+    table = Table(spark, str(tmp_path), orders(0, 0).schema)
+    table.append(orders(0, 20_000), indexed="key")
+    for batch, most_read in [(orders(7, 8), 2000), (orders(20_000, 20_300), 0)]:
+        narrowed = table.read_for(batch, "key")
+        narrowed.collect()
+        scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= most_read
+    for first, beyond in [(19_990, 20_010), (19_990, 20_010), (15_000, 25_000), (0, 0)]:
+        table.append_new(orders(first, beyond), "key")
+    assert table.read().count() == table.read().distinct().count() == 25_000
+
+
 def test_a_warehouse_needs_a_location_and_plain_names(spark, tmp_path):
     with pytest.raises(ValueError, match="must not be empty"):
         Warehouse.at(spark, " ")
