@@ -21,6 +21,11 @@ def as_column(value: Value) -> Column:
     return F.lit(value)
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value``, which must not be null, held within ``[low, high]``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -39,7 +39,8 @@ def small_file_tuning(spark: SparkSession) -> AbstractContextManager:
     return temporary_defaults(spark, settings)
 
 
-def _options(file_format: str) -> dict[str, str]:
+def format_options(file_format: str) -> dict[str, str]:
+    """The options for reading and writing a supported format."""
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"unsupported format {file_format!r}; use one of {', '.join(FORMAT_OPTIONS)}")
     return FORMAT_OPTIONS[file_format]
@@ -58,7 +59,7 @@ def save_table(
 
     ``single_file`` sends every row through one writer, so ask for it only with small tables.
     """
-    options = _options(file_format) | ({} if header else {"header": "false"})
+    options = format_options(file_format) | ({} if header else {"header": "false"})
     rows = df.repartition(1) if single_file else df
     rows.write.format(file_format).options(**options).mode(mode).save(path)
 
@@ -79,7 +80,7 @@ def write_partitioned(
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """All rows of a folder, with the columns in the order of ``schema``."""
-    reader = spark.read.format(file_format).schema(schema).options(**_options(file_format))
+    reader = spark.read.format(file_format).schema(schema).options(**format_options(file_format))
     return reader.option("enforceSchema", "false").load(path).select(*schema.names)
 
 
@@ -96,6 +97,6 @@ def stream_files(
     """
     reader = spark.readStream.format(file_format).schema(schema)
     batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else LARGEST_BATCH
-    reader = reader.options(**_options(file_format), **ANY_FILE_AGE, **batch_size, enforceSchema="false")
+    reader = reader.options(**format_options(file_format), **ANY_FILE_AGE, **batch_size, enforceSchema="false")
     Folder(spark, path).create()
     return reader.load(path).select(*schema.names)

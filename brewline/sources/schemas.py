@@ -1,7 +1,7 @@
 """Declared schemas of the input tables.
 
-Schemas are never inferred: inference costs a pass over the files and would turn postal codes
-into numbers.
+A declared schema saves a pass over the files and refuses a delivery with other columns. For feeds
+that have none, see ``evolving``.
 """
 
 from pyspark.sql import types as T

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from brewline.sources.evolving import EvolvingTable
 from brewline.sources.files import small_file_tuning
 from brewline.sources.folders import Folder
 from brewline.sources.scratch import new_folder
@@ -113,7 +114,8 @@ class Warehouse:
         sql_name = self.resolve(layer, name)
         with small_file_tuning(self.spark):
             if not self.spark.catalog.tableExists(sql_name):
-                return self.spark.read.parquet(current_folder(self.spark, self.path(layer, name)))
+                table = EvolvingTable(self.spark, current_folder(self.spark, self.path(layer, name)))
+                return table.read() if table.layouts() else self.spark.read.parquet(table.path)
             self.spark.catalog.refreshTable(sql_name)
             return self.spark.table(sql_name)
 

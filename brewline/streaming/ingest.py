@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from brewline.sources.files import small_file_tuning, stream_files
+from brewline.sources.evolving import EvolvingTable
+from brewline.sources.files import format_options, small_file_tuning, stream_files
 from brewline.sources.tables import Table
+from brewline.sources.undeclared import read_deliveries, stream_paths
 from brewline.sources.versions import Generations
 
 
@@ -19,9 +21,14 @@ def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> No
         writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Give ``handle`` each batch that has arrived since the last run. After a stop it may see one again."""
-    _drain(stream.sparkSession, stream.writeStream.foreachBatch(handle), checkpoint)
+def for_each_batch(
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
+    """Give ``handle`` each batch that has arrived since the last run. After a stop it may see one again.
+
+    In the ``mode`` "update", a batch of an aggregate holds the groups that have changed.
+    """
+    _drain(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
 
 
 @dataclass(frozen=True)
@@ -67,20 +74,46 @@ class StreamingTable:
         self.generations.publish(generation)
 
 
+def _ingest_undeclared(
+    spark: SparkSession, landing: str, file_format: str, target: str, full_refresh: bool, run: int | None
+) -> EvolvingTable:
+    """Stream the names of new files, so that the checkpoint does not depend on what is in them."""
+    format_options(file_format)
+    generations = Generations(spark, target)
+    generation = max(generations.begun(), default=0) + 1 if full_refresh else generations.current()
+    table = EvolvingTable(spark, generations.rows(generation))
+    run = table.finished_runs + 1 if run is None else run
+
+    def handle(files: DataFrame, batch_id: int) -> None:
+        table.append(read_deliveries(files, file_format, landing), batch_id, run)
+
+    with small_file_tuning(spark):
+        for_each_batch(stream_paths(spark, landing), f"{generations.folder(generation)}/checkpoint", handle)
+    table.finish_run(run)
+    generations.publish(generation)
+    return table
+
+
 def ingest_files(
     spark: SparkSession,
     landing: str,
     file_format: str,
-    schema: StructType,
+    schema: StructType | None,
     target: str,
     full_refresh: bool = False,
     run: int | None = None,
-) -> StreamingTable:
+) -> StreamingTable | EvolvingTable:
     """Append the unseen CSV or Parquet files of ``landing`` to the table at ``target``.
 
-    Columns held in ``name=value`` folder names come back as columns. A table whose runs are
-    numbered keeps in ``ingest_run`` the ``run`` that added each row.
+    Columns held in ``name=value`` folder names come back as columns. With a ``schema``, a table whose
+    runs are numbered keeps in ``ingest_run`` the ``run`` that added each row.
+
+    Without one, the table takes every column of whatever lands, matched by name, and notes the run
+    that brought it, counting from 1. Parquet columns keep their types. Text gets the narrowest type
+    that holds all its values so far, which widens when a later value needs it.
     """
+    if schema is None:
+        return _ingest_undeclared(spark, landing, file_format, target, full_refresh, run)
     with small_file_tuning(spark):
         stream = stream_files(spark, landing, schema, file_format)
     if run is not None:
