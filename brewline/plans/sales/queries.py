@@ -5,11 +5,13 @@ shared scratch space. Questions with a ``location`` are answered from the gold t
 built first if they are missing; without one they price the data folder's lines on the way.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewline.functions.columns import exact_sum, six_decimals
 from brewline.functions.draws import bucket_assign
 from brewline.operators.assign import keyed_sample, tiered_assign
 from brewline.operators.frames import expand_by_count, mark_head, patch_rows
@@ -18,7 +20,7 @@ from brewline.plans.sales import customers, dashboard, quality, questions, star
 from brewline.plans.sales.metrics import sales_metrics
 from brewline.plans.sales.star import FACT, Star
 from brewline.sources.files import read_files
-from brewline.sources.schemas import DIM_CUSTOMER, DIM_DATE, DIM_STORE, FACT_COFFEE_SALES, INPUT_SCHEMAS
+from brewline.sources.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_COFFEE_SALES, INPUT_SCHEMAS
 from brewline.sources.warehouse import Warehouse
 
 GRAINS = {
@@ -43,6 +45,31 @@ def sales_star_build(spark: SparkSession, data_dir: str, location: str | None =
     return star.build_star(warehouse).fact_coffee_sales
 
 
+def gold_fact_clustering(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    columns: Sequence[str] = star.CLUSTERING,
+    files: int = 64,
+) -> DataFrame:
+    """Rewrite the gold fact so that one store, or one month, needs few files, and say where each store day lies."""
+    warehouse = Warehouse.at(spark, location)
+    if warehouse.has("gold", FACT):
+        lines = warehouse.read("gold", FACT)
+    else:
+        fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
+        products = spark.read.schema(DIM_PRODUCT).parquet(f"{data_dir}/dim_product.parquet")
+        stores = spark.read.schema(DIM_STORE).parquet(f"{data_dir}/dim_store.parquet")
+        lines = star.enrich_sales(fact, products, stores)
+    stored = star.cluster_gold_fact(warehouse, lines, columns, files).read()
+    file_no = F.regexp_extract(F.min("_metadata.file_name"), r"^part-(\d+)", 1).cast("int") + 1
+    return stored.groupBy("store_key", "date_key").agg(
+        F.count("*").alias("line_count"),
+        six_decimals(exact_sum("gross_revenue_usd")).alias("gross_revenue_usd"),
+        file_no.alias("file_no"),
+    )
+
+
 def sales_landing_write(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace the fact's landing copy, one folder per store, and summarize what each folder holds."""
     warehouse = Warehouse.at(spark, location)

@@ -1,6 +1,7 @@
 """The five tables of the sales star, and their way from landed files through silver to gold."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -8,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.functions.money import line_amounts
-from brewline.operators.frames import promote_dimension
+from brewline.operators.frames import promote_dimension, union_labelled
 from brewline.session import run_together
 from brewline.sources import schemas
+from brewline.sources.file_ranges import record_ranges
 from brewline.sources.files import save_table, small_file_tuning, write_partitioned
 from brewline.sources.folders import Folder
 from brewline.sources.schemas import INPUT_SCHEMAS
+from brewline.sources.tables import Table
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming.ingest import ingest_files
 
@@ -25,6 +28,8 @@ DIMENSION_KEYS = {
     "dim_customer": "customer_key",
 }
 
+CLUSTERING = ("store_key", "date_key")
+
 # In a landing folder: numbered lists of the input files whose rows it has received.
 RECEIPT = "_RECEIPT-"
 # Beside a delivery that is complete but not yet wholly moved into its landing folder.
@@ -82,6 +87,10 @@ def enrich_sales(fact: DataFrame, products: DataFrame, stores: DataFrame) -> Dat
     return lines.withColumns(amounts).select(*GOLD_FACT.names)
 
 
+def _format_of(name: str) -> str:
+    return "parquet" if name == FACT else "csv"
+
+
 def _write_delivery(rows: DataFrame, name: str, path: str, mode: str = "overwrite") -> None:
     rows = rows.select(*SILVER_SCHEMAS[name].names)
     if name == FACT:
@@ -90,8 +99,13 @@ def _write_delivery(rows: DataFrame, name: str, path: str, mode: str = "overwrit
         save_table(rows, path, "csv", mode=mode)
 
 
-def _file_names(rows: DataFrame) -> set[str]:
-    return {path.rpartition("/")[2] for path in rows.inputFiles()}
+def _relative_path(name: str) -> str:
+    """A pattern for a file's path within the folder of its table, or for its name if it is the whole table."""
+    return rf"(?<=/{name}\.parquet/).+|[^/]+$"
+
+
+def _file_names(source: DataFrame, name: str) -> set[str]:
+    return {re.search(_relative_path(name), path)[0] for path in source.inputFiles()}
 
 
 def land(warehouse: Warehouse, name: str, rows: DataFrame, mode: str = "overwrite") -> None:
@@ -105,7 +119,7 @@ def land_anew(warehouse: Warehouse, name: str, source: DataFrame) -> None:
     if staging.is_raised(READY):
         staging.set_flag(READY, raised=False)
     land(warehouse, name, source)
-    Folder(warehouse.spark, warehouse.landing(name)).write_text(f"{RECEIPT}0", "\n".join(_file_names(source)))
+    Folder(warehouse.spark, warehouse.landing(name)).write_text(f"{RECEIPT}0", "\n".join(_file_names(source, name)))
 
 
 def land_missing(warehouse: Warehouse, name: str, source: DataFrame) -> None:
@@ -124,8 +138,9 @@ def land_missing(warehouse: Warehouse, name: str, source: DataFrame) -> None:
 
     move_in()
     receipts = [landing.read_text(f"{RECEIPT}{number}") for number in landing.numbers(RECEIPT)]
-    if missing := _file_names(source).difference(*[receipt.split("\n") for receipt in receipts]):
-        rows = source.where(F.col("_metadata.file_name").isin(missing)) if receipts else source
+    if missing := _file_names(source, name).difference(*[receipt.split("\n") for receipt in receipts]):
+        is_missing = F.regexp_extract("_metadata.file_path", _relative_path(name), 0).isin(missing)
+        rows = source.where(is_missing) if receipts else source
         _write_delivery(rows, name, f"{aside}/delivery")
         delivery.write_text(f"{RECEIPT}{len(receipts)}", "\n".join(missing))
         staging.set_flag(READY)
@@ -138,18 +153,36 @@ def ingest(warehouse: Warehouse, name: str, full_refresh: bool = False, run: int
     Use ``full_refresh`` after the folder was rewritten, or the rewritten rows would count twice.
     Give a ``run`` number to record which run added each row.
     """
-    file_format = "parquet" if name == FACT else "csv"
     landing, target = warehouse.landing(name), warehouse.path("silver", name)
-    silver = ingest_files(warehouse.spark, landing, file_format, SILVER_SCHEMAS[name], target, full_refresh, run)
+    silver = ingest_files(warehouse.spark, landing, _format_of(name), SILVER_SCHEMAS[name], target, full_refresh, run)
     warehouse.register("silver", name, silver.stored())
     return silver.read()
 
 
+def ingest_as_landed(warehouse: Warehouse) -> DataFrame:
+    """Append whatever has landed to the silver tables ``inferred_NAME``, with no declared schema, and profile them."""
+
+    def profile(name: str) -> DataFrame:
+        landing, target = warehouse.landing(name), warehouse.path("silver", f"inferred_{name}")
+        return ingest_files(warehouse.spark, landing, _format_of(name), schema=None, target=target).profile()
+
+    profiles = run_together(warehouse.spark, {name: partial(profile, name) for name in Star._fields})
+    return union_labelled(profiles, "table_name")
+
+
+def cluster_gold_fact(warehouse: Warehouse, lines: DataFrame, columns: Sequence[str], files: int) -> Table:
+    """Replace the gold fact by ``lines`` in at most ``files`` clustered files, and record each file's ranges."""
+    stored = warehouse.swapped_table("gold", FACT, GOLD_FACT).replace(lines, columns, files)
+    warehouse.register("gold", FACT, stored)
+    record_ranges(stored, list(dict.fromkeys([*CLUSTERING, *columns])))
+    return stored
+
+
 def promote(warehouse: Warehouse, name: str, silver: Mapping[str, DataFrame]) -> DataFrame:
     """Replace a gold table from the silver tables and return it."""
     if name == FACT:
         lines = enrich_sales(silver[FACT], silver["dim_product"], silver["dim_store"])
-        return warehouse.materialize("gold", name, lines, cluster_by=["store_key", "date_key"])
+        return warehouse.materialize("gold", name, lines, cluster_by=CLUSTERING)
     return warehouse.materialize("gold", name, promote_dimension(silver[name], GOLD_SCHEMAS[name].names))
 
 
