@@ -5,28 +5,35 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.operators.sizing import spread
-from brewline.sources.files import ANY_FILE_AGE, LARGEST_BATCH
+from brewline.sources.files import ANY_FILE_AGE, LARGEST_BATCH, stream_files
 from brewline.sources.folders import Folder, open_in_task
+from brewline.sources.schemas import BIGINT, STRING, struct
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Inside a landing folder: a Parquet file for each batch of files that a task has landed there.
+MANIFESTS = "_deliveries/manifests"
+LISTING = struct(source_file=STRING, size=BIGINT)
 
 
 def land_documents(files: DataFrame, path: str) -> int:
     """Write each row's ``content`` to ``path`` under its ``file_name``, and return the number written.
 
     Tasks write under a hidden name and then rename, so a reader never sees half a file and a
-    retried task only writes the same bytes again.
+    retried task only writes the same bytes again. After each batch of files they add a manifest of it.
     """
     uri = Folder(files.sparkSession, path).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = open_in_task(uri)
         store.create_dir(f"{folder}/_partial")
+        store.create_dir(f"{folder}/{MANIFESTS}")
         partial = f"{folder}/_partial/{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
@@ -35,6 +42,9 @@ def land_documents(files: DataFrame, path: str) -> int:
                 with store.open_output_stream(partial, compression=None) as out:
                     out.write(content.as_buffer())
                 store.move(partial, f"{folder}/{name}")
+            manifest = pa.table([batch["file_name"], pc.binary_length(batch["content"]).cast("int64")], LISTING.names)
+            pq.write_table(manifest, partial, filesystem=store)
+            store.move(partial, f"{folder}/{MANIFESTS}/{uuid.uuid4().hex}.parquet")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = files.select("file_name", "content").mapInArrow(write, "files bigint")
@@ -44,7 +54,8 @@ def land_documents(files: DataFrame, path: str) -> int:
 def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf", stream: bool = True) -> DataFrame:
     """``source_file``, ``content`` and ``ingested_at`` of the files that match ``glob``.
 
-    Spark's reader passes over some files; see ``list_skipped`` for those.
+    Spark's reader passes over empty files and hidden names. An empty upload is still a report that
+    someone tried to send, so ``stream_skipped`` and ``list_skipped`` find those.
     """
     reader = spark.readStream.options(**ANY_FILE_AGE, **LARGEST_BATCH) if stream else spark.read
     files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob).load(path)
@@ -55,12 +66,20 @@ def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf", stream:
     )
 
 
-def list_skipped(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:
-    """``source_file`` and ``size`` of the matching files that ``scan_documents`` misses. None is opened.
+def has_manifests(spark: SparkSession, path: str) -> bool:
+    """Whether ``land_documents`` has delivered to this folder."""
+    return Folder(spark, path).has(MANIFESTS)
 
-    Those are the empty ones and those with hidden names. An empty upload is still a report that someone
-    tried to send, so it deserves a row.
-    """
+
+def stream_skipped(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:
+    """``source_file`` and ``size`` of the matching files that ``scan_documents`` misses, from new manifests alone."""
+    name = F.col("source_file")
+    landed = stream_files(spark, f"{path}/{MANIFESTS}", LISTING).where(name.rlike(rf"\A{fnmatch.translate(glob)}"))
+    return landed.where((F.col("size") == 0) | name.rlike(r"\A[_.]"))
+
+
+def list_skipped(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:
+    """The rows of ``stream_skipped`` for files that came without a manifest, at the price of listing the folder."""
     uri = Folder(spark, path).uri
 
     def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,11 +89,11 @@ def list_skipped(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFra
         if sizes := {entry.base_name: entry.size for entry in skipped if fnmatch.fnmatchcase(entry.base_name, glob)}:
             yield pa.record_batch({"source_file": list(sizes), "size": list(sizes.values())})
 
-    return spark.range(1, numPartitions=1).mapInArrow(find, "source_file string, size bigint")
+    return spark.range(1, numPartitions=1).mapInArrow(find, LISTING)
 
 
 def read_listed(listed: DataFrame, path: str) -> DataFrame:
-    """The columns of ``scan_documents`` for some rows of ``list_skipped``, read by many tasks."""
+    """The columns of ``scan_documents`` for some skipped files, read by many tasks."""
     uri = Folder(listed.sparkSession, path).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,11 @@
 """Alerts and service orders raised from the live fault log."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.calendar import utc_day, utc_month
+from brewline.functions.calendar import micros, utc_day
 from brewline.operators.joins import lookup_join
 from brewline.operators.ordering import rolling_counts
 from brewline.plans.maintenance.fleet import is_open
@@ -13,6 +13,7 @@ from brewline.plans.maintenance.orders import create_service_orders
 from brewline.plans.maintenance.patterns import REPEAT_COUNT, REPEAT_SPAN, SERIES, timed_faults
 from brewline.plans.maintenance.tables import LAYER, order_table
 from brewline.sources.schemas import BIGINT, STRING, TIMESTAMP, struct
+from brewline.sources.scratch import working_space
 from brewline.sources.tables import Table
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming.ingest import for_each_batch
@@ -20,42 +21,60 @@ from brewline.streaming.ingest import for_each_batch
 ALERTS = struct(event_id=STRING, machine_id=STRING, fault_code=STRING, event_ts=TIMESTAMP, window_count=BIGINT)
 
 
-def _days_near(days: list[date], before: timedelta, after: timedelta) -> list[date]:
-    """These days, and all that lie within the given times before and after them."""
-    return sorted({day + timedelta(days=offset) for day in days for offset in range((-before).days, 1 - (-after).days)})
+def _block_start(span: timedelta, blocks_later: int = 0) -> Column:
+    """Where a fault's block of time starts, or a later one. A window reaches back into one earlier block at most."""
+    at, length = F.unix_micros("event_ts"), max(micros(span), 1)
+    return at - F.pmod(at, F.lit(length)) + blocks_later * length
 
 
-def _highest_counts(stored: DataFrame, recounted: DataFrame) -> DataFrame:
-    """Faults are only ever added, so of two counts for one alert the higher is the newer."""
-    alerts = stored.unionByName(recounted).groupBy("event_id", *SERIES, "event_ts")
-    return alerts.agg(F.max("window_count").alias("window_count"))
+def series_blocks(faults: DataFrame, span: timedelta, slices: int) -> DataFrame:
+    """For each machine, code and ``block`` of time: the distinct ``faults`` of that block and the one before.
+
+    They are dealt over ``slices`` groups by their ids, so that a busy machine is shared by several tasks.
+    Every fault touches all the groups of its two blocks, so an update always returns those blocks whole.
+    """
+    blocks = faults.withColumn("block", F.explode(F.array(_block_start(span), _block_start(span, 1))))
+    touched = blocks.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    held = F.when(F.pmod(F.xxhash64("event_id"), slices) == F.col("slice"), F.struct("event_id", "event_ts"))
+    return touched.groupBy(*SERIES, "block", "slice").agg(F.collect_set(held).alias("faults"))
+
+
+def _changed_days(stored: DataFrame, recounted: DataFrame) -> DataFrame:
+    """All alerts of the days on which one is new or has a new count. Faults are only added, so counts only rise."""
+    day = utc_day("event_ts").alias("day")
+    changed = recounted.join(stored, ["event_id", "window_count"], "left_anti").select(day).distinct()
+    alerts = stored.unionByName(recounted).select("*", day).join(F.broadcast(changed), "day", "left_semi")
+    return alerts.groupBy("event_id", *SERIES, "event_ts").agg(F.max("window_count").alias("window_count"))
 
 
 def raise_recurrence_alerts(
-    events: DataFrame, warehouse: Warehouse, span: timedelta = REPEAT_SPAN, min_count: int = REPEAT_COUNT
+    events: DataFrame,
+    warehouse: Warehouse,
+    span: timedelta = REPEAT_SPAN,
+    min_count: int = REPEAT_COUNT,
+    slices: int = 4,
 ) -> DataFrame:
     """Store an alert for each fault that is at least the ``min_count``-th of its kind within ``span``.
 
-    A late fault also raises the counts of the faults in the ``span`` after it. So each batch counts
-    again, from a ledger of all faults, just its own machines and codes around its own times.
-    Returns all stored alerts.
+    A late fault also raises the counts of the faults in the ``span`` after it. So Spark's state store
+    keeps ``series_blocks`` with no watermark, and a batch counts again just the blocks that it changed:
+    one fault, however late, costs its own machine and code for three spans. ``span`` and ``slices``
+    shape that state and must stay the same from run to run. Returns all stored alerts.
     """
-    faults, day, no_time = timed_faults(events), utc_day("event_ts"), timedelta(0)
-    # The ledger is only appended to and is read weeks at a time, so months spare it many small files.
-    ledger = warehouse.period_table(LAYER, "counted_faults", faults.schema, utc_month("event_ts"))
-    alerts = warehouse.period_table(LAYER, "recurring_fault_alerts", ALERTS, day)
-
-    def handle(batch: DataFrame, _: int) -> None:
-        ledger.append_new(batch, "event_id")
-        affected = _days_near(alerts.periods_of(batch), no_time, span)
-        needed = _days_near(affected, span, no_time)
-        context = ledger.read(sorted({each.replace(day=1) for each in needed})).where(day.isin(needed))
-        context = lookup_join(context, batch.select(*SERIES).distinct(), SERIES, "left_semi")
-        counts = rolling_counts(context, SERIES, "event_ts", span)
-        reached = counts.where((F.col("window_count") >= min_count) & day.isin(affected))
-        alerts.merge(lookup_join(context, reached, [*SERIES, "event_ts"], "inner"), _highest_counts)
-
-    for_each_batch(faults, warehouse.path("checkpoints", "recurring_fault_alerts"), handle)
+    spark = warehouse.spark
+    alerts = warehouse.period_table(LAYER, "recurring_fault_alerts", ALERTS, utc_day("event_ts"))
+
+    def handle(blocks: DataFrame, _: int) -> None:
+        with working_space(spark) as store:
+            # The stream's own session has adaptive execution switched off, so its rows are read by the caller's.
+            stored = store(blocks.select(*SERIES, "block", F.inline("faults")))
+            context = spark.read.schema(stored.schema).parquet(*stored.inputFiles())
+            counts = rolling_counts(context, [*SERIES, "block"], "event_ts", span)
+            reached = counts.where((F.col("window_count") >= min_count) & (F.col("block") == _block_start(span)))
+            alerts.merge(lookup_join(context, reached, [*SERIES, "block", "event_ts"], "inner"), _changed_days)
+
+    blocks = series_blocks(timed_faults(events), span, slices)
+    for_each_batch(blocks, warehouse.path("checkpoints", "fault_series"), handle, mode="update")
     warehouse.register(LAYER, "recurring_fault_alerts", alerts)
     return alerts.read()
 

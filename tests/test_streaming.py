@@ -3,16 +3,17 @@
 import os
 import random
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from brewline.operators.ordering import rolling_counts
 from brewline.plans.catalog import sql_statement
 from brewline.plans.maintenance.tables import seed_orders
 from brewline.plans.sales import star
 from brewline.plans.sales.star import FACT, Star
+from brewline.sources.documents import land_documents
 from brewline.sources.files import stream_files
 from brewline.sources.schemas import FACT_COFFEE_SALES
 from brewline.sources.warehouse import Warehouse
@@ -21,23 +22,22 @@ from brewline.streaming.ingest import StreamingTable
 from brewline.streaming.reports import FEED, report_stream, take_inventory
 from brewline.streaming.revenue import track_daily_revenue
 from tests.builders import START, calendar, fault, line, order, pdf, product, request, store
-from tests.support import assert_matches_sql, data_folder, deliver, rows, stored_files, table, utc
+from tests.support import (
+    assert_matches_sql,
+    data_folder,
+    deliver,
+    forget_last_commits,
+    frame,
+    local,
+    rows,
+    stored_files,
+    table,
+    utc,
+)
 
 JANUARY, MARCH = date(2026, 1, 31), date(2026, 3, 1)
 
 
-def local(uri: str) -> Path:
-    return Path(uri.removeprefix("file:"))
-
-
-def forget_last_commits(warehouse) -> None:
-    """Make it look as if every stream had stopped just before recording its last batch as done."""
-    for commits in local(warehouse.location).rglob("commits"):
-        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def test_each_sales_file_is_ingested_once(spark, warehouse):
     assert star.ingest(warehouse, FACT, run=0).count() == 0
     star.land(warehouse, FACT, table(spark, FACT, [line(MARCH, store_key=None)] * 2), "append")
@@ -215,3 +215,43 @@ def test_a_rerun_opens_no_stored_report_again(warehouse):
     report_stream(warehouse)
     raw, _ = report_stream(warehouse, decoder=lambda content: F.raise_error(F.lit("opened again")).cast("string"))
     assert raw.count() == 3
+
+
+def test_manifests_name_new_empty_and_hidden_files_without_a_second_listing(spark, warehouse, monkeypatch):
+    def land_and_scan(*files, sweep=False):
+        land_documents(frame(spark, "file_name string, content binary", files), warehouse.landing(FEED))
+        return rows(take_inventory(warehouse, sweep=sweep).select("source_file", "byte_count"))
+
+    with monkeypatch.context() as patch:
+        patch.delattr("brewline.streaming.reports.list_skipped")
+        land_and_scan(("a.pdf", b"1"), ("b.pdf", b""))
+        forget_last_commits(warehouse)
+        found = land_and_scan((".c.pdf", b"123"), ("b.pdf", b""), ("d.pdf", b""), ("e.tmp", b""))
+    assert found == [(".c.pdf", 3), ("a.pdf", 1), ("b.pdf", 0), ("d.pdf", 0)]
+    (local(warehouse.landing(FEED)) / "from elsewhere.pdf").touch()
+    assert land_and_scan(sweep=True) == [*found, ("from elsewhere.pdf", 0)]
+
+
+def test_a_late_fault_is_counted_with_its_own_series_alone(warehouse, monkeypatch):
+    counted = []
+
+    def spy(context, *arguments):
+        counted.append(rows(context.select("machine_id", "event_id").distinct()))
+        return rolling_counts(context, *arguments)
+
+    monkeypatch.setattr("brewline.streaming.faults.rolling_counts", spy)
+    log = [fault(f"{machine}{day}", machine, "x", 24 * day) for machine in "AB" for day in (0, 18, 100, 101, 102)]
+    for delivery in (log, [fault("late", "A", "x", 0)]):
+        deliver(warehouse.landing("fault_events"), "fault_events", delivery)
+        alerts = rows(jobs.fault_alerts(warehouse).select("event_id", "window_count"))
+    assert counted[1] == [("A", "A0"), ("A", "A18"), ("A", "late")]
+    assert alerts == [("A102", 3), ("A18", 3), ("B102", 3)]
+
+
+def test_input_files_with_one_name_in_different_folders_each_land_once(spark, warehouse, tmp_path):
+    folder = tmp_path / "new data" / f"{FACT}.parquet"
+    for quantity, day in enumerate(["day=1", "day=2 100%25", None], 1):
+        if day:
+            deliver(folder / day, FACT, [line(JANUARY, quantity)])
+        star.land_missing(warehouse, FACT, spark.read.schema(FACT_COFFEE_SALES).parquet(str(folder)))
+    assert rows(star.ingest(warehouse, FACT).select("quantity_sold")) == [(1,), (2,)]
