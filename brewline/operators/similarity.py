@@ -1,7 +1,7 @@
-"""One similar peer for nearly every set that has one, without comparing all pairs.
+"""One similar peer for every set that has one, without comparing all pairs.
 
 Sets are similar if their Jaccard share reaches a threshold. Every pair is checked exactly. The
-search has three steps, each of which handles only what the steps before it left:
+search has four steps, each of which handles only what the steps before it left:
 
 1. Owners of identical sets are peers, and each distinct set goes on once.
 2. Similar small sets differ by few items, so they become equal when those few are left out.
@@ -9,13 +9,18 @@ search has three steps, each of which handles only what the steps before it left
    set of each core, because no larger set can be a closer match through that core.
 3. Only large sets can differ by more. They are put into buckets by bands of MinHash values, and each
    is compared with one representative of each of its buckets. This runs in rounds with ever longer
-   bands, for as long as a set is still alone. It is the only step that can miss a peer.
+   bands, for as long as a set is still alone. It can miss a peer.
+4. Deal the items into more parts than two similar sets can differ in, and they agree on one whole part
+   (Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity Joins", 2006). The sets that are still
+   alone are joined on their parts, with a length filter, and this misses nothing. Unlike a prefix
+   filter, it stays selective when there are only a few dozen items and none of them is rare.
 
-So a set is compared a bounded number of times, however many sets there are.
+The first three steps compare a set a bounded number of times, however many sets there are.
 """
 
 import random
 from fractions import Fraction
+from functools import partial
 from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
@@ -40,10 +45,13 @@ def jaccard(left: Column, right: Column) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
-def similar_peers(sets: DataFrame, owner: str, items: str, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """``owner``, a similar ``peer`` and their exact ``jaccard``, for each owner for which one is found.
+def similar_peers(
+    sets: DataFrame, owner: str, items: str, threshold: Fraction = Fraction(4, 5), exact: bool = True
+) -> DataFrame:
+    """``owner``, a similar ``peer`` and their exact ``jaccard``, for each owner that has one.
 
-    ``sets`` has one row per owner, with a non-empty array of distinct ``items``.
+    ``sets`` has one row per owner, with a non-empty array of distinct ``items``. Without ``exact`` the
+    last step is left out, and a few owners in a hundred may then lack their row.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
@@ -59,12 +67,13 @@ def similar_peers(sets: DataFrame, owner: str, items: str, threshold: Fraction =
     found = checkpoint(_best_peers(_pairs_by_core(variants, threshold), threshold))
 
     large = variants.where(F.size("items") >= ceil(_beyond_cores(threshold) * threshold))
-    for bands in BANDS_PER_ROUND:
+    searches = [partial(pairs_by_band, bands=bands) for bands in BANDS_PER_ROUND]
+    for search in [*searches, pairs_by_part] if exact else searches:
         still_alone = (F.col("alone") & F.col("peer").isNull()).alias("alone")
         large = checkpoint(large.join(found, "owner", "left").select("owner", "items", still_alone))
         if large.where(F.col("alone")).isEmpty():
             break
-        found = checkpoint(found.unionByName(_best_peers(pairs_by_band(large, threshold, bands), threshold)))
+        found = checkpoint(found.unionByName(_best_peers(search(large, threshold), threshold)))
     return twins.unionByName(found).withColumnRenamed("owner", owner)
 
 
@@ -142,3 +151,28 @@ def pairs_by_band(sets: DataFrame, threshold: Fraction, bands: int) -> DataFrame
     priority = F.struct(F.size("items") < _beyond_cores(threshold), F.xxhash64("signature", "owner"))
     pairs = _meet_representatives(placed, "signature", priority)
     return pairs.where(F.greatest(F.size("items"), F.size("peer_items")) >= _beyond_cores(threshold))
+
+
+def pairs_by_part(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set that is alone with every set of a fitting size that has the same items in one part.
+
+    The number of parts follows from the larger set of a pair, so a set is dealt once for each number
+    that a partner could ask for. Rounding those up to three binary digits keeps them few.
+    """
+
+    def parts_for(larger: Column) -> Column:
+        needed = F.floor(_times(larger, 2 * (1 - threshold) / (1 + threshold))) + 1
+        unit = F.pow(2, F.greatest(F.length(F.bin(needed)) - 3, F.lit(0)))
+        return (F.ceil(needed / unit) * unit).cast("int")
+
+    size = F.size("items").cast("bigint")
+    numbers = F.array_distinct(F.transform(F.sequence(size, F.floor(_times(size, 1 / threshold))), parts_for))
+    dealt = sets.withColumn("parts", F.explode(numbers))
+    dealt = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    share = F.filter("items", lambda item: F.pmod(F.xxhash64(item), F.col("parts")) == F.col("part"))
+    signed = evaluate_once(dealt, "signature", F.xxhash64("parts", "part", F.sort_array(share)))
+
+    seeking = signed.where(F.col("alone")).select("signature", "owner", "items")
+    offered = signed.select("signature", F.col("owner").alias("peer"), F.col("items").alias("peer_items"))
+    sizes = F.size("items"), F.size("peer_items")
+    return seeking.join(offered, "signature").where(F.least(*sizes) >= _times(F.greatest(*sizes), threshold))

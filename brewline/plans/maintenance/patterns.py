@@ -56,9 +56,9 @@ def similar_faults(events: DataFrame, machine_id: str) -> DataFrame:
     )
 
 
-def similar_machines(events: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """For nearly every machine that has one, another machine with nearly the same set of fault codes."""
-    peers = similar_peers(fault_sets(events), "machine_id", "codes", threshold)
+def similar_machines(events: DataFrame, threshold: Fraction = Fraction(4, 5), exact: bool = True) -> DataFrame:
+    """For every machine that has one, or nearly every if not ``exact``, a peer with nearly the same fault codes."""
+    peers = similar_peers(fault_sets(events), "machine_id", "codes", threshold, exact)
     return peers.withColumnRenamed("peer", "peer_machine_id")
 
 

@@ -140,10 +140,10 @@ def similar_fault_machines(spark: SparkSession, data_dir: str, machine_id: str =
     return patterns.similar_faults(events, machine_id)
 
 
-def approx_similar_machines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For nearly every machine that has one, a peer that shares at least four fifths of their fault codes."""
+def approx_similar_machines(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
+    """For every machine that has one, a peer that shares at least four fifths of their fault codes."""
     events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
-    return patterns.similar_machines(events)
+    return patterns.similar_machines(events, exact=exact)
 
 
 def fault_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:

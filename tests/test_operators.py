@@ -161,5 +161,19 @@ def test_dense_sets_are_matched_with_linearly_many_comparisons(spark):
     bits = [sum(1 << item for item in items) for items in sets]
     close = [sum(5 * (a & b).bit_count() >= 4 * (a | b).bit_count() for b in bits) for a in bits]
     similar = {owner for owner, count in enumerate(close) if count > 1}
-    found = {row.owner for row in similar_peers(table, "owner", "items").collect()}
+    found = {row.owner for row in similar_peers(table, "owner", "items", exact=False).collect()}
     assert found <= similar and len(found) >= 0.99 * len(similar)
+
+
+def test_the_exact_search_misses_nothing_among_few_codes_or_large_sets(spark, monkeypatch):
+    monkeypatch.setattr("brewline.operators.similarity.BANDS_PER_ROUND", ())
+    chance, sets = random.Random(6), []
+    for universe, sizes in [(40, range(12, 30))] * 300 + [(400, range(60, 130))] * 60:
+        items = chance.sample(range(universe), chance.choice(sizes))
+        changed = {*items[chance.randrange(len(items) // 5 + 1) :], *chance.sample(range(universe), len(items) // 6)}
+        sets += [items, list(changed)]
+    bits = [sum(1 << item for item in items) for items in sets]
+    close = [sum(5 * (a & b).bit_count() >= 4 * (a | b).bit_count() for b in bits) for a in bits]
+    found = rows(similar_peers(frame(spark, "owner int, items array<int>", list(enumerate(sets))), "owner", "items"))
+    assert [row[0] for row in found] == [owner for owner, count in enumerate(close) if count > 1]
+    assert 0.3 < len(found) / len(sets) < 0.95
