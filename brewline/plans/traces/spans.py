@@ -8,8 +8,7 @@ from brewline.operators.joins import lookup_join
 from brewline.operators.ordering import running_totals
 
 ERROR = "ERROR"
-# A trace's calls are put in order one stretch of this length at a time.
-STRETCH_MS = 60_000
+ROOT_FACTS = ("end_ms", "state", "input", "output")
 
 
 def _first_root(*columns: str) -> Column:
@@ -23,15 +22,26 @@ def trace_roots(spans: DataFrame, *columns: str) -> DataFrame:
     return candidates.groupBy("trace_id").agg(_first_root(*columns)).select("trace_id", "root.*")
 
 
+def call_stretches(spans: DataFrame) -> DataFrame:
+    """Each trace's distinct ``calls`` in order, and its first ``root``, in one or more numbered ``stretch`` rows.
+
+    The spans are cut into equal ranges of trace, start and id. That can cut through a runaway trace
+    anywhere, even within one millisecond, while the copies of a span stay together.
+    """
+    is_root = F.col("parent_span_id").isNull()
+    slim = spans.withColumns({name: F.when(is_root, F.col(name)) for name in ROOT_FACTS})
+    sliced = slim.repartitionByRange("trace_id", "start_ms", "span_id").withColumn("stretch", F.spark_partition_id())
+    calls = F.sort_array(F.collect_set(F.struct("start_ms", "span_id", "tool")))
+    return sliced.groupBy("trace_id", "stretch").agg(calls.alias("calls"), _first_root(*ROOT_FACTS))
+
+
 def trace_summary(spans: DataFrame, state: str | None = None) -> DataFrame:
     """Each trace's question, answer, state, duration and tools in call order; optionally one ``state``.
 
-    Spans are sorted and joined into text per minute first, so a runaway trace is spread over many
+    Spans are sorted and joined into text stretch by stretch, so a runaway trace is spread over many
     tasks and only its finished pieces meet in one.
     """
-    calls = F.sort_array(F.collect_set(F.struct("start_ms", "span_id", "tool")))
-    stretches = spans.groupBy("trace_id", F.floor(F.col("start_ms") / STRETCH_MS).alias("stretch"))
-    stretches = stretches.agg(calls.alias("calls"), _first_root("end_ms", "state", "input", "output"))
+    stretches = call_stretches(spans)
 
     def listed(some_calls: Column) -> Column:
         return F.when(F.size(some_calls) > 0, F.array_join(some_calls["tool"], ","))

@@ -90,3 +90,11 @@ def test_only_different_reviewers_can_agree(spark):
     # Trace 1 agrees by half and trace 2 fully. Of all six pairs of votes, 1.5 agree.
     result = agreement(*lone, (1, "b", "Good"), (2, "a", "Fair"), (2, "b", "Fair"))
     assert result == [("answer_quality", 4, 0.75, pytest.approx((0.75 - 0.25) / 0.75))]
+
+
+def test_a_burst_within_one_millisecond_is_cut_into_stretches(spark, many_tasks):
+    burst = [span(0, 1, None), *[span(key, 1, 0, tool=f"t{key}") for key in range(1, 1000)]]
+    given = table(spark, "trace_spans", burst * 2)
+    assert max(len(row.calls) for row in spans.call_stretches(given).collect()) < 400
+    summary = spans.trace_summary(given).first()
+    assert (summary.span_count, summary.tools) == (1000, ",".join(f"t{key}" for key in range(1, 1000)))
