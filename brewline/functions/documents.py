@@ -1,17 +1,19 @@
 """Text from document bytes, and labelled values from text. Bad input gives null, never an error."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brewline.functions.columns import Value, as_column, null_if_empty
+from brewline.functions.columns import Value, as_column, let, null_if_empty
 from brewline.functions.text import json_member, json_object, json_string, matches, utf8_text
 
 # (?d) makes the line feed the only line end, so carriage returns count as text.
 PDF_TEXT_LINE = r"(?dm)^\((.*)\) Tj T\*$"
 
-HTML_HIDDEN = r"(?is)<(script|style)(?=[\s/>])[^>]*+>.*?</\1(?=[\s/>])[^>]*+>"
+# An element with its content, or else, as group 2, the whole rest of the text, so that no later one is tried.
+HTML_HIDDEN = r"(?is)(?=<({names})[\s/>])(?:<[^>]*+>.*?</\1(?=[\s/>])[^>]*+>|(.++))"
 HTML_BREAK = r"(?i)</?(?:p|div|br|h1)(?=[\s/>])[^>]*+>"
 # A "<" that is never closed is text. It is matched and put back, so that the rest is not searched again.
 HTML_TAG = r"<[^>]*+>|(<[^>]*+)"
@@ -27,10 +29,32 @@ def pdf_text(content: Value) -> Column:
     return F.when(readable, F.regexp_replace(escaped, r"(?d)\\(.)", "$1"))
 
 
+def _up_to_last_tag(text: Column, change: Callable[[Column], Column]) -> Column:
+    """``change`` the text up to its last ">". A pattern that looks for a tag's end then never looks in vain."""
+
+    def changed(whole: Column) -> Column:
+        tail = F.substring_index(whole, ">", -1)
+        return F.concat(let(F.left(whole, F.length(whole) - F.length(tail)), change), tail)
+
+    return let(text, changed)
+
+
+def _without_hidden(text: Column) -> Column:
+    """Remove script and style elements. After one that is never closed, only the other kind still can be."""
+
+    def without_other(rest: Column) -> Column:
+        styles, scripts = (F.regexp_replace(rest, HTML_HIDDEN.format(names=name), "$2") for name in ("style", "script"))
+        return F.when(rest.rlike(r"(?i)\A<script"), styles).otherwise(scripts)
+
+    either = HTML_HIDDEN.format(names="script|style")
+    return F.concat(F.regexp_replace(text, either, ""), let(F.array_join(matches(text, either, 2), ""), without_other))
+
+
 def html_text(content: Value) -> Column:
-    """The visible text of a UTF-8 web form, with a line feed at every block tag."""
-    text = F.regexp_replace(utf8_text(content), HTML_HIDDEN, "")
-    text = F.regexp_replace(F.regexp_replace(text, HTML_BREAK, "\n"), HTML_TAG, "$1")
+    """The visible text of a UTF-8 web form, with a line feed at every block tag. Broken HTML takes linear time too."""
+    text = _up_to_last_tag(utf8_text(content), _without_hidden)
+    text = _up_to_last_tag(text, lambda head: F.regexp_replace(head, HTML_BREAK, "\n"))
+    text = F.regexp_replace(text, HTML_TAG, "$1")
     for entity, character in HTML_ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return text

@@ -1,10 +1,11 @@
 """Report files of mixed formats turned into text. A bad file gives a row, never a failed job."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +13,7 @@ from brewline.functions import documents
 from brewline.functions.text import utf8_text
 from brewline.operators.frames import evaluate_once
 
-# A decoder turns a column of bytes into a column of text, null where it cannot read them. A
-# vectorized UDF fits, which is how to plug in a PDF library or an OCR engine.
+# A decoder turns a column of bytes into a column of text, null where it cannot read them.
 Decoder = Callable[[Column], Column]
 
 DECODERS: Mapping[str, Decoder] = {
@@ -24,31 +24,76 @@ DECODERS: Mapping[str, Decoder] = {
 }
 
 
+class FileDecoder:
+    """A decoder made of a Python function from one file's bytes to its text, as PDF and OCR libraries offer.
+
+    Files reach the function in Arrow batches. If it raises, that one file has no text and keeps the
+    error as its ``failure``; the rest of the batch, and the job, go on.
+    """
+
+    def __init__(self, decode: Callable[[bytes], str | None]):
+        def attempt(content: bytes | None) -> dict[str, bytes | str | None]:
+            try:
+                text = None if content is None else decode(content)
+                return {"text": None if text is None else text.encode()}
+            except Exception as error:
+                return {"failure": ascii(error)}
+
+        @F.arrow_udf("text string, failure string")
+        def outcomes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            outcome = pa.struct({"text": pa.string(), "failure": pa.string()})
+            for contents in batches:
+                yield pa.array([attempt(content.as_py()) for content in contents], outcome)
+
+        self._outcomes = outcomes
+
+    def __call__(self, content: Column) -> Column:
+        return self._outcomes(content)["text"]
+
+    def failure(self, content: Column) -> Column:
+        """What the function raised, if anything. Beside the text of the same bytes, it costs no second call."""
+        return self._outcomes(content)["failure"]
+
+
 def files_ending(files: DataFrame, ending: str) -> DataFrame:
     """The files whose name has exactly this ending, with the name as ``source_file``."""
     return files.where(F.col("file_name").endswith(ending)).withColumnRenamed("file_name", "source_file")
 
 
 def document_texts(files: DataFrame, decoders: Mapping[str, Decoder] = DECODERS) -> DataFrame:
-    """Each file's ``raw_text``, decoded by its name's ending in any case, and whether that is ``supported``."""
+    """Each file's ``raw_text``, decoded by its name's ending in any case, and the ``problem`` if it should have none.
+
+    A decoder sees only the files with its own ending.
+    """
     endings = {ending: F.col("source_file").rlike(rf"(?i){re.escape(ending)}\z") for ending in decoders}
-    text = F.coalesce(*[F.when(endings[ending], decode(F.col("content"))) for ending, decode in decoders.items()])
-    named = files.withColumnRenamed("file_name", "source_file").withColumn("supported", reduce(or_, endings.values()))
-    return evaluate_once(named, "raw_text", text).drop("content")
+    texts, failures = [], []
+    for ending, decode in decoders.items():
+        if isinstance(decode, FileDecoder):
+            # Spark calls Python for every row, even inside a branch, so the other files' bytes are held back.
+            content = F.when(endings[ending], F.col("content"))
+            texts.append(decode(content))
+            failures.append(decode.failure(content))
+        else:
+            texts.append(F.when(endings[ending], decode(F.col("content"))))
+    unreadable = F.concat_ws(": ", F.lit("unreadable"), *failures)
+    problem = F.when(reduce(or_, endings.values()), unreadable).otherwise("unsupported")
+    outcome = F.struct(F.coalesce(*texts).alias("raw_text"), problem.alias("problem"))
+    decoded = evaluate_once(files.withColumnRenamed("file_name", "source_file"), "outcome", outcome)
+    return decoded.select("*", "outcome.*").drop("content", "outcome")
 
 
 def parse_documents(files: DataFrame, decoders: Mapping[str, Decoder] = DECODERS) -> DataFrame:
     """One numbered row per non-empty line of each file.
 
-    A file without lines gives element 0, with the ``error`` unreadable or unsupported.
+    A file without lines gives element 0, with the ``error`` unsupported or unreadable. What a
+    ``FileDecoder`` raised follows the latter after a colon.
     """
     lines = F.posexplode_outer(documents.text_lines("raw_text")).alias("place", "content")
-    problem = F.when(F.col("supported"), "unreadable").otherwise("unsupported")
-    return document_texts(files, decoders).select("source_file", "supported", lines).select(
+    return document_texts(files, decoders).select("source_file", "problem", lines).select(
         "source_file",
         F.zeroifnull(F.col("place") + 1).alias("element_no"),
         "content",
-        F.when(F.col("content").isNull(), problem).alias("error"),
+        F.when(F.col("content").isNull(), F.col("problem")).alias("error"),
     )
 
 
