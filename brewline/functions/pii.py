@@ -58,6 +58,20 @@ STREET_WORDS = (
     "square|parkway|pkwy|highway|hwy|circle|alley|gardens|grove|mews"
 )
 UNIT_WORDS = "apartment|apt|flat|suite|ste|unit|floor"
+# The small words inside family names, and common given names, among them those that are also English words.
+PARTICLES = "al|bin|da|de|del|den|der|di|dos|du|el|ibn|la|le|ter|van|von"
+GIVEN_NAMES = frozenset(
+    """
+    adam ahmed alan alex ali alice amanda amber amy ana andrew angela ann anna anthony april barbara ben bill bob brian
+    carlos carol charles chris christopher cliff daisy dan daniel david dawn dean don drew earl edward elena elizabeth
+    emily emma eric eve faith fatima frank gary gene george grace grant guy hans harry hazel heather helen henry holly
+    hope hunter iris ivan ivy jack jacob jade james jane jason jean jennifer jessica jim joe john jose joseph joshua joy
+    juan julia june karen kate kevin kim laura lee lily linda lisa luis maria mark mary mason matt matthew max may
+    michael michelle mike miles mohammed nancy nick noah olga olive olivia omar pat patricia patrick paul pearl penny
+    peter pierre rachel ray rebecca rich richard rob robert robin rose ruby ryan sam sandra sandy sarah scott sofia
+    stephen steve steven sue susan thomas tim tom victor violet wade will william
+    """.split()
+)
 
 # A postal address: a house number and street or a box, then perhaps a flat, a town and a US or UK postal code.
 # Less exact than the five kinds above.

@@ -68,22 +68,32 @@ def pii_listed_name_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return guardrails.mask_listed_names(log, managers)
 
 
-def pii_model_redaction(spark: SparkSession, data_dir: str, max_examples: int = redaction.MAX_EXAMPLES) -> DataFrame:
+def _redaction_model(
+    spark: SparkSession, data_dir: str, max_examples: int, location: str | None
+) -> redaction.RedactionModel:
+    """The model stored at ``location``, or else one learned from the data folder's marked examples."""
+
+    def train() -> redaction.RedactionModel:
+        examples = spark.read.schema(PII_EXAMPLES).parquet(f"{data_dir}/pii_examples.parquet")
+        return redaction.train_redaction(examples, max_examples)
+
+    return train() if location is None else redaction.stored_redaction(Warehouse(spark, location), train)
+
+
+def pii_model_redaction(
+    spark: SparkSession, data_dir: str, max_examples: int = redaction.MAX_EXAMPLES, location: str | None = None
+) -> DataFrame:
     """Every gateway prompt with identifiers masked, and whatever a learned model takes for a name or an address."""
-    examples = spark.read.schema(PII_EXAMPLES).parquet(f"{data_dir}/pii_examples.parquet")
-    model = redaction.train_redaction(examples, max_examples)
     log = spark.read.schema(ENDPOINT_USAGE).parquet(f"{data_dir}/endpoint_usage.parquet")
-    return redaction.redact_prompts(log, model)
+    return redaction.redact_prompts(log, _redaction_model(spark, data_dir, max_examples, location))
 
 
 def support_prompt_redaction(
-    spark: SparkSession, data_dir: str, max_examples: int = redaction.MAX_EXAMPLES
+    spark: SparkSession, data_dir: str, max_examples: int = redaction.MAX_EXAMPLES, location: str | None = None
 ) -> DataFrame:
     """Every customer-care prompt with identifiers, names and addresses masked by the same learned model."""
-    examples = spark.read.schema(PII_EXAMPLES).parquet(f"{data_dir}/pii_examples.parquet")
-    model = redaction.train_redaction(examples, max_examples)
     prompts = spark.read.schema(SUPPORT_PROMPTS).parquet(f"{data_dir}/support_prompts.parquet")
-    return redaction.redact_prompts(prompts, model)
+    return redaction.redact_prompts(prompts, _redaction_model(spark, data_dir, max_examples, location))
 
 
 def pii_block(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -1,208 +1,186 @@
-"""Masking names and addresses that are on no list, by classifying every token in its context.
+"""Masking names and addresses that are on no list, with a model that is fitted once and stored.
+
+A sequence tagger learns from marked examples where such spans begin and end. It judges a word by its
+capitals, by whether it is an ordinary word or a common given name, and by its neighbours, but never
+learns the examples' names by heart. Applying it is a projection: tokens stay in their row, nothing is
+shuffled, a result depends on its text alone, and it works on streams as it does on tables.
 
-A logistic regression learns from marked examples. It sees each token's capitals, whether it is a
-title or a kind of street, whether the examples or the log use it as an ordinary word, and the same of its
-neighbours. It never sees how a name is spelled, so it cannot learn the examples' names by heart. Each
-example is also shown with some of its ordinary words hidden, as they would be in an unfamiliar wording.
 The judgement is statistical: it does miss some names, and it masks some things that only look like one.
 """
 
+import json
+import os
+import re
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
+from pathlib import Path
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.pii import ADDRESS, FUNCTION_WORDS, PII_KINDS, STREET_WORDS, UNIT_WORDS
-from brewline.functions.text import matches
-from brewline.operators.joins import lookup_join
-from brewline.operators.learning import fit_logistic
+from brewline.functions.pii import PII_KINDS
+from brewline.functions.text import matches, words
+from brewline.operators.frames import evaluate_once
 from brewline.operators.privacy import mask_pii
 from brewline.operators.sizing import spread_if_small
-from brewline.plans.gateway.guardrails import NAME_TAG, prompts_to_mask
-from brewline.sources.scratch import checkpoint, snapshot
-
+from brewline.operators.tagging import OUTSIDE, best_tags, blank_weights, tagged_spans, train_tagger
+from brewline.plans.gateway.guardrails import prompts_to_mask
+from brewline.plans.gateway.token_features import (
+    BEGIN_ADDRESS,
+    BEGIN_NAME,
+    KINDS,
+    lessons,
+    read_tokens,
+    to_sequences,
+    tokenize,
+)
+from brewline.sources.scratch import working_space
+from brewline.sources.warehouse import Warehouse
+
+MODEL_TABLE = ("models", "redaction")
 MAX_EXAMPLES = 20_000
-PLAIN, NAME, PLACE = 0, 1, 2
-LABELS = {"NAME": NAME, "ADDRESS": PLACE}
-# A word is ordinary if it is used this often, and mostly, outside the examples' marks or in lower case in the log.
+# A word is ordinary if this many examples have it outside their marks, and fewer inside.
 ORDINARY_USES = 3
-# The kinds of token that are masked from another probability than one half. Unfamiliar text is full of
-# unknown words, but few of those inside a sentence have a capital.
-MIN_PROBABILITY = {"Xx?": 0.25, "x?": 0.8, "x": 0.8}
-# The same for a token beside a name. At the start of a sentence ("^"), a capital says little.
-MIN_PROBABILITY_BESIDE_NAME = {"Xx?": 0.0, "^Xx?": 0.05}
-HASHED_FEATURES = 1 << 14
-
-TITLES = "mr|mrs|ms|mx|miss|dr|prof|sir"
-# Words of one class count as one word, so that what is learned of "Mr." also holds for "Prof.".
-WORD_CLASSES = {
-    "<title>": rf"(?:{TITLES})\.?",
-    "<street>": STREET_WORDS,
-    "<unit>": UNIT_WORDS,
-    "<salute>": "dear|hi|hello|hey|thanks|regards|cheers|sincerely|wishes",
-    "<day>": "(?:mon|tues|wednes|thurs|fri|satur|sun|to|yester)day|tomorrow",
-    "<month>": "january|february|march|july|august|september|october|november|december",
-    "<s>": "['’]s",
-    "<is>": "['’](?:m|re|ve|ll|d)|am|is|are",
-}
-_CLITIC = r"['’](?i:s|m|re|ve|ll|d)(?!\p{L})"
-# Endings that make a lower-case word ordinary English even if it was never seen.
-ORDINARY_ENDING = r"\A\p{Ll}{3,}(?:ing|ed|ly|tions?|ity|ments?|ical|ness|ous|ive|able|ful|ize)\z"
-_IDENTIFIER = "|".join(kind.pattern for kind in PII_KINDS)
-_WORD = rf"[\p{{L}}\d][\p{{L}}\p{{M}}\d]*+(?:(?!{_CLITIC})['’-]\p{{L}}++)*+"
-# With the white space before them, a text's tokens give the text back. What a pattern finds is one token.
-TOKEN = rf"\s*+(?:{_IDENTIFIER}|{ADDRESS.pattern}|(?i:{TITLES})\.|\p{{L}}\.(?= )|{_CLITIC}|{_WORD}|\S)|\s++"
-SHAPES = {
-    "x": r"[\p{Ll}\p{M}'’-]+",
-    "X.": r"\p{L}\.",
-    "X": r"[\p{Lu}\p{M}'’-]+",
-    "Xx": r"\p{Lu}[\p{L}\p{M}'’.-]*",
-    "9": r"\d{1,4}",
-    "99999": r"\d{5}",
-    "9x": r"[\p{L}\d]+",
-    "sign": r"(?s).?",
-    "address": ADDRESS.pattern,
-}
+# The words go to every task with the weights, so their number is checked.
+MAX_WORDS = 500_000
+VOCABULARY_FILE = "byte_bpe_50k.json"
+# How much the address pattern counts before any training.
+PATTERN_WEIGHT = 3.0
+# A missed name costs more than a word masked in vain, so this is added to the log odds of every name.
+CAUTION = 1.5
+TOKENS_AT_ONCE = 2**16
 
 
 class RedactionModel(NamedTuple):
-    """A table of the ordinary words, and the classifier, which is missing if there was nothing to learn."""
+    ordinary_words: frozenset[str]
+    weights: np.ndarray
 
-    ordinary_words: DataFrame
-    classifier: LogisticRegressionModel | None
 
+def default_vocabulary() -> str | None:
+    """A public tokenizer's file in the folder that ``TOKENIZER_DIR`` names, if there is one."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    return str(Path(folder, VOCABULARY_FILE)) if folder and Path(folder, VOCABULARY_FILE).is_file() else None
 
-def _first_match(text: Column, patterns: dict[str, str]) -> Column:
-    return F.coalesce(*[F.when(text.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in patterns.items()])
 
+def vocabulary_words(tokenizer_file: str) -> set[str]:
+    """A word list from a byte-level BPE tokenizer, whose ids rank words by how common they are.
 
-def _in_text() -> WindowSpec:
-    return Window.partitionBy("owner").orderBy("place")
-
+    A word counts if it has a token in lower case, and is not far more common with a capital.
+    """
+    ranks = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))["model"]["vocab"]
+    words = {token[1:]: rank for token, rank in ranks.items() if re.fullmatch("Ġ[a-z]{2,}", token)}
+    return {word for word, rank in words.items() if rank <= 2 * ranks.get(f"Ġ{word.capitalize()}", rank)}
 
-def _tokens(texts: DataFrame) -> DataFrame:
-    """A row for each token of each ``text``, and one of nulls for a text without any."""
-    pieces = texts.select("*", F.posexplode_outer(matches("text", TOKEN)).alias("place", "piece")).drop("text")
-    bare = pieces.withColumn("token", F.regexp_replace("piece", r"\A\s+", ""))
-    shape = F.coalesce(_first_match(F.col("token"), SHAPES), F.lit("other"))
-    return bare.withColumns({"word": F.lower("token"), "shape": shape})
 
+def train_redaction(
+    examples: DataFrame, max_examples: int = MAX_EXAMPLES, vocabulary: str | None = None
+) -> RedactionModel:
+    """Learn from at most ``max_examples`` reviewed texts, chosen by a hash of their id.
 
-def _ordinary(uses: DataFrame, ordinary_uses: Column) -> DataFrame:
-    is_ordinary = (ordinary_uses >= ORDINARY_USES) & (2 * ordinary_uses > F.count("*"))
-    return uses.groupBy("word").agg(is_ordinary.alias("ordinary")).where(F.col("ordinary"))
+    Texts without a list of ``marks`` were never reviewed and are left out. A mark with null fields or
+    beyond the text marks nothing, and a repeated one counts once. Without any marks, only the address
+    pattern applies. Ordinary words come from the examples and from the tokenizer file ``vocabulary``,
+    by default the ``default_vocabulary``; without one, unfamiliar wordings are judged less well.
+    """
 
+    def is_sound(mark: Column) -> Column:
+        fits = (mark["start"] >= 1) & (mark["start"].cast("bigint") + mark["length"] <= F.length("text") + 1)
+        return mark["kind"].isin(*KINDS) & (mark["length"] > 0) & fits
 
-def _with_features(tokens: DataFrame, ordinary_words: DataFrame, hidden: Column) -> DataFrame:
-    """Add each token's ``term``, which is "?" unless the word is known, and its hashed ``features``."""
-    word = F.col("word")
-    always_known = F.when(word.isin(FUNCTION_WORDS.split("|")) | (F.col("shape") == "sign"), word)
-    seen = F.when(F.col("ordinary") & ~hidden, word)
-    term = F.coalesce(_first_match(word, WORD_CLASSES), always_known, seen, F.lit("?"))
-    known = lookup_join(tokens, ordinary_words, "word").withColumn("term", term)
-    kind = F.when(F.col("term").startswith("<") | (F.col("shape") == "sign"), F.col("term"))
-    is_strange = (F.col("term") == "?") & ~F.col("token").rlike(ORDINARY_ENDING)
-    kind = kind.otherwise(F.concat("shape", F.when(is_strange, "?").otherwise("")))
-    opens = F.col("piece").rlike(r"\A\s*\n") | F.lag("word", 1, ".").over(_in_text()).isin(".", "!", "?")
-    known = known.withColumn("kind", F.concat(F.when(opens, "^").otherwise(""), kind))
+    vocabulary = vocabulary or default_vocabulary()
+    weights = blank_weights(len(KINDS))
+    weights[[BEGIN_ADDRESS, BEGIN_ADDRESS + 1], [BEGIN_ADDRESS, BEGIN_ADDRESS + 1]] = PATTERN_WEIGHT
+    reviewed = examples.dropna(subset=["text", "marks"]).orderBy(F.xxhash64("example_id")).limit(max_examples)
+    marked = spread_if_small(reviewed).withColumn("marks", F.sort_array(F.filter("marks", is_sound)))
+    personal = F.array_join(F.transform("marks", lambda mark: F.substr("text", mark["start"], mark["length"])), " ")
+    tokens = tokenize(F.col("text"))
+
+    with working_space(examples.sparkSession) as store:
+        taught = store(marked.withColumns({"tokens": tokens, "personal": words(personal)}))
+        is_personal = F.array_contains("personal", F.col("word"))
+        spaced = F.array_distinct(matches(F.lower("text"), r"(?<!\S)\p{L}++(?![\w@]|\.\w)"))
+        uses = taught.select("personal", F.explode(spaced).alias("word")).groupBy("word")
+        counts = uses.agg(F.count_if(~is_personal).alias("plain"), F.count_if(is_personal).alias("marked"))
+        plain = counts.where((F.col("plain") >= ORDINARY_USES) & (F.col("plain") > F.col("marked")))
+        common = plain.limit(MAX_WORDS + 1).toArrow()["word"].to_pylist()
+        ordinary_words = frozenset(common).union(vocabulary_words(vocabulary) if vocabulary else ())
+        if len(ordinary_words) > MAX_WORDS:
+            raise ValueError(f"a model holds at most {MAX_WORDS} words; use fewer examples or a smaller vocabulary")
+        if not taught.where(F.size("marks") > 0).isEmpty():
+            cases = taught.select("example_id", "tokens", "marks")
+            weights = train_tagger(cases, "example_id", partial(lessons, ordinary_words), weights)
+            weights[OUTSIDE, BEGIN_NAME] += CAUTION
+    return RedactionModel(ordinary_words, weights)
+
+
+def stored_redaction(warehouse: Warehouse, train: Callable[[], RedactionModel] | None = None) -> RedactionModel:
+    """The warehouse's model, which is trained and stored only if there is none yet."""
+    if not warehouse.has(*MODEL_TABLE):
+        if train is None:
+            raise ValueError(f"no redaction model is stored at {warehouse.location}; train one from examples first")
+        ordinary_words, weights = train()
+        row = pa.table({"ordinary_words": ["\n".join(sorted(ordinary_words))], "weights": [weights.tobytes()]})
+        warehouse.materialize(*MODEL_TABLE, warehouse.spark.createDataFrame(row))
+    (stored,) = warehouse.read(*MODEL_TABLE).toArrow().to_pylist()
+    weights = np.frombuffer(stored["weights"], np.float32).reshape(blank_weights(len(KINDS)).shape)
+    return RedactionModel(frozenset(stored["ordinary_words"].split()), weights)
+
+
+def _spans_in(groups: pa.Array, model: RedactionModel) -> pa.Array:
+    tokens = read_tokens(groups, model.ordinary_words)
+    kinds, firsts, lasts = tagged_spans(best_tags(model.weights, to_sequences(tokens)))
+    places = np.array([tokens.start[firsts] + 1, tokens.end[lasts] - tokens.start[firsts]], np.int32)
+    spans = pa.StructArray.from_arrays([pa.array(KINDS).take(kinds), *places], ["kind", "start", "length"])
+    return pa.ListArray.from_arrays(np.searchsorted(firsts, np.append(0, np.cumsum(tokens.lengths))), spans)
+
+
+def mask_personal(df: DataFrame, text: str, model: RedactionModel) -> DataFrame:
+    """Replace the names and addresses in the column ``text`` by tags, and add their ``spans``.
+
+    Spans are in text order and never overlap. Each has a ``kind``, a ``start`` from 1 and a ``length``, in
+    code points of the original. Null stays null, and all other text stays as it is.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(model)
 
-    neighbours = [(name, step) for name in ("term", "kind") for step in range(-2, 3)]
-    near = {f"{name}{step}": F.lead(name, step, "").over(_in_text()) for name, step in neighbours}
-    views = [[name] for name in near]
-    views += [["kind0", name] for name in ("term-2", "term-1", "term1", "term2", "kind-1", "kind1")]
-    views += [["kind-1", "kind0", "kind1"], ["term-2", "kind-1", "kind0"], ["term-1", "kind0", "kind1"]]
-    views += [["kind0", "kind1", "term2"], ["term-2", "term-1", "kind0"]]
-    clues = F.array(*[F.concat_ws("|", F.lit(n), *[near[name] for name in view]) for n, view in enumerate(views)])
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES)
-    return hashing.transform(known.withColumn("clues", clues))
+    @F.arrow_udf("array<struct<kind: string, start: int, length: int>>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            part = np.cumsum(texts.value_lengths().to_numpy()) // TOKENS_AT_ONCE
+            borders = [0, *np.flatnonzero(np.diff(part)) + 1, len(texts)]
+            yield pa.concat_arrays([_spans_in(texts[start:end], shared.value) for start, end in pairwise(borders)])
 
+    def after(number: Column) -> Column:
+        span = F.get("spans", number)
+        return F.coalesce(span["start"] + span["length"], F.lit(1))
 
-def train_redaction(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> RedactionModel:
-    """Learn from at most ``max_examples`` reviewed texts, chosen by a hash of their id.
+    def up_to_tag(span: Column, number: Column) -> Column:
+        plain = F.substr(text, after(number - 1), span["start"] - after(number - 1))
+        return F.concat(plain, F.lit("["), span["kind"], F.lit("]"))
 
-    A token takes the kind of a mark that holds its last character. Texts without a list of ``marks``
-    were never reviewed and are left out, and a mark with null fields or beyond the text marks nothing.
-    """
-    reviewed = examples.dropna(subset=["text", "marks"]).orderBy(F.xxhash64("example_id")).limit(max_examples)
-    tokens = _tokens(spread_if_small(reviewed.select(F.col("example_id").alias("owner"), "text", "marks")))
-    end = F.col("end")
-    held_by = F.filter("marks", lambda mark: (mark["start"] <= end) & (end - mark["start"] < mark["length"]))
-    marked = [F.when(F.array_contains(held_by["kind"], kind), number) for kind, number in LABELS.items()]
-    label = F.coalesce(*marked, F.lit(PLAIN))
-    tokens = tokens.where(F.col("token") != "").withColumn("end", F.sum(F.length("piece")).over(_in_text()))
-    tokens = checkpoint(tokens.withColumn("label", label).drop("marks", "end"))
-
-    words = tokens.where(~F.col("shape").startswith("9"))
-    ordinary_words = snapshot(_ordinary(words, F.count_if(F.col("label") == PLAIN)))
-    if tokens.select("label").distinct().count() < 2:
-        return RedactionModel(ordinary_words, None)
-
-    # The second showing hides between 30% and all of an example's ordinary words.
-    percents = F.array(F.lit(0), 30 + F.pmod(F.hash("owner"), 71))
-    shown = tokens.withColumn("percent", F.explode(percents)).withColumn("owner", F.struct("owner", "percent"))
-    hidden = F.pmod(F.xxhash64("owner", "word"), 100) < F.col("percent")
-    cases = checkpoint(_with_features(shown, ordinary_words, hidden).select("features", "label"))
-    return RedactionModel(ordinary_words, fit_logistic(cases, regParam=1e-5, standardization=False))
-
-
-def _lower_case_words(log: DataFrame) -> DataFrame:
-    """The words that the prompts themselves show to be ``ordinary``, by mostly writing them in lower case."""
-    written = log.select(F.explode(matches("request_text", r"(?<!\S)\p{L}++(?=[,.:;!?]?(?!\S))")).alias("written"))
-    lower_uses = F.count_if(F.col("written") == F.lower("written"))
-    return _ordinary(written.withColumn("word", F.lower("written")), lower_uses)
-
-
-def _reaches(bars: dict[str, float], otherwise: float) -> Column:
-    """Whether a token is ``personal`` with the probability that ``bars`` ask of its kind."""
-    own = F.coalesce(*[F.when(F.col("kind") == kind, bar) for kind, bar in bars.items()], F.lit(otherwise))
-    return F.col("personal") > own
-
-
-def _classify(tokens: DataFrame, classifier: LogisticRegressionModel | None) -> DataFrame:
-    """Add the probability that a token is ``personal``, and its ``label``."""
-    if classifier is None:
-        return tokens.withColumns({"personal": F.lit(0.0), "label": F.lit(PLAIN)})
-    scored = classifier.transform(tokens).withColumn("odds", vector_to_array("probability"))
-    likelier = F.when(F.get("odds", PLACE) > F.get("odds", NAME), PLACE).otherwise(NAME)
-    label = F.when(_reaches(MIN_PROBABILITY, 0.5), likelier).otherwise(PLAIN)
-    return scored.withColumn("personal", 1 - F.col("odds")[PLAIN]).withColumn("label", label)
-
-
-def _labelled_tokens(texts: DataFrame, model: RedactionModel) -> DataFrame:
-    """Each token's ``label``. Patterns overrule the classifier, and a name takes in the unknown capitals beside it."""
-    guessed = _classify(_with_features(_tokens(texts), model.ordinary_words, F.lit(False)), model.classifier)
-    label = F.col("label")
-    settled = F.when(F.col("shape") == "address", PLACE).when(F.col("token").rlike(_IDENTIFIER), PLAIN)
-    labelled = guessed.withColumn("label", settled.otherwise(label))
-    beside_name = (F.lag(label).over(_in_text()) == NAME) | (F.lead(label).over(_in_text()) == NAME)
-    joins_name = (label == PLAIN) & beside_name & _reaches(MIN_PROBABILITY_BESIDE_NAME, 1.0)
-    return labelled.select("owner", "place", "piece", F.when(joins_name, NAME).otherwise(label).alias("label"))
+    masked = F.concat(F.array_join(F.transform("spans", up_to_tag), ""), F.substr(text, after(F.size("spans") - 1)))
+    return evaluate_once(df.withColumn("spans", find(tokenize(F.col(text)))), text, masked)
 
 
 def redact_prompts(log: DataFrame, model: RedactionModel) -> DataFrame:
-    """Each request's ``masked_text``, and how many ``identifiers``, ``addresses`` and ``names`` were masked.
-
-    A run of tokens of one kind becomes one tag, and all other text stays as it is. Null stays null.
-    """
-    text, label = F.col("masked_text"), F.col("label")
-    owner = F.struct("request_id", text.isNull().alias("is_null"))
-    texts = spread_if_small(prompts_to_mask(log).select(owner.alias("owner"), text.alias("text")))
-    ordinary_words = model.ordinary_words.union(_lower_case_words(log)).distinct()
-    tokens = _labelled_tokens(texts, model._replace(ordinary_words=ordinary_words))
-
-    runs = tokens.withColumn("opens_run", label != F.lag(label, 1, PLAIN).over(_in_text()))
-    tag = F.concat(F.regexp_extract("piece", r"\A\s*", 0), F.when(label == NAME, NAME_TAG).otherwise(ADDRESS.tag))
-    shown = F.when(label == PLAIN, F.col("piece")).when(F.col("opens_run"), tag)
-    rebuilt = F.array_join(F.sort_array(F.collect_list(F.struct("place", shown.alias("shown"))))["shown"], "")
-    prompts = runs.groupBy("owner").agg(
-        F.when(~F.col("owner.is_null"), rebuilt).alias("masked_text"),
-        F.count_if(F.col("opens_run") & (label == PLACE)).cast("int").alias("addresses"),
-        F.count_if(F.col("opens_run") & (label == NAME)).cast("int").alias("names"),
-    )
-    identifiers = sum(F.col(kind.plural) for kind in PII_KINDS)
-    return mask_pii(prompts, "masked_text").select(
-        "owner.request_id", "masked_text", identifiers.alias("identifiers"), "addresses", "names"
+    """Each request's ``masked_text``, and how many ``identifiers``, ``addresses`` and ``names`` were masked."""
+    masked = mask_pii(mask_personal(spread_if_small(prompts_to_mask(log)), "masked_text", model), "masked_text")
+    names = F.size(F.filter("spans", lambda span: span["kind"] == "NAME"))
+    return masked.select(
+        "request_id",
+        "masked_text",
+        sum(F.col(kind.plural) for kind in PII_KINDS).alias("identifiers"),
+        (F.size("spans") - names).alias("addresses"),
+        names.alias("names"),
     )
+
+
+def audit_texts(texts: DataFrame, model: RedactionModel) -> DataFrame:
+    """What may be kept of a ``source``, ``text_id`` and ``text``: where its ``spans`` were, and the ``safe_text``."""
+    masked = mask_pii(mask_personal(texts.withColumnRenamed("text", "safe_text"), "safe_text", model), "safe_text")
+    listed = F.transform("spans", lambda span: F.concat_ws(":", span["kind"], span["start"], span["length"]))
+    spans = F.when(F.size("spans") > 0, F.array_join(listed, ","))
+    return masked.select("source", "text_id", spans.alias("spans"), "safe_text")

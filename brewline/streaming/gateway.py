@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brewline.functions.calendar import utc_day
 from brewline.operators.rules import PolicyRule
 from brewline.plans.gateway.guardrails import LAYER, audit_entries
+from brewline.plans.gateway.redaction import audit_texts, stored_redaction
 from brewline.plans.gateway.usage import usage_by_hour
 from brewline.sources.tables import LAST_BATCH
 from brewline.sources.warehouse import Warehouse
@@ -55,3 +56,17 @@ def guard_requests(log: DataFrame, warehouse: Warehouse, rules: Sequence[PolicyR
     for_each_batch(entries, checkpoint, lambda batch, _: audit.append_new(batch, "request_id"))
     warehouse.register(LAYER, "request_audit", audit)
     return audit.read()
+
+
+def redact_arrivals(texts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Redact a stream of ``source``, ``text_id`` and ``text`` with the stored model, and return the audit table.
+
+    Each source and id gets one row, however often it arrives. As in ``guard_requests``, the original
+    text goes no further than the task that read it.
+    """
+    entries = audit_texts(texts, stored_redaction(warehouse))
+    audit = warehouse.table(LAYER, "prompt_audit", entries.schema)
+    checkpoint = warehouse.path("checkpoints", "prompt_audit")
+    for_each_batch(entries, checkpoint, lambda batch, _: audit.append_new(batch, "text_id", "source"))
+    warehouse.register(LAYER, "prompt_audit", audit)
+    return audit.read()

@@ -4,10 +4,11 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brewline.plans.maintenance.orders import current_orders_table, merge_status_changes
 from brewline.plans.maintenance.tables import LAYER
-from brewline.plans.sales.star import FACT, Star, build_star
+from brewline.plans.sales.star import FACT, Star, build_star, ingest_as_landed
 from brewline.sources.files import stream_files
 from brewline.sources.schemas import INPUT_SCHEMAS
 from brewline.sources.versions import Generations
@@ -25,6 +26,11 @@ def sales_star(warehouse: Warehouse) -> DataFrame:
     return build_star(warehouse).fact_coffee_sales
 
 
+def sales_as_landed(warehouse: Warehouse) -> DataFrame:
+    """Ingest new sales and dimension files with whatever columns they have, and describe the stored columns."""
+    return ingest_as_landed(warehouse)
+
+
 def daily_revenue(warehouse: Warehouse) -> DataFrame:
     """Add new sales files to each store's daily revenue, using the gold dimensions.
 
@@ -37,8 +43,8 @@ def daily_revenue(warehouse: Warehouse) -> DataFrame:
 
 
 def fault_reports(warehouse: Warehouse) -> DataFrame:
-    """Parse new PDF reports and extract their fields."""
-    return reports.report_stream(warehouse).fault_reports_structured
+    """Parse new PDF reports and extract their fields, whichever program put them in the landing folder."""
+    return reports.report_stream(warehouse, sweep=True).fault_reports_structured
 
 
 def fault_alerts(warehouse: Warehouse) -> DataFrame:
@@ -70,8 +76,15 @@ def request_audit(warehouse: Warehouse) -> DataFrame:
     return gateway.guard_requests(_landed(warehouse, "endpoint_usage"), warehouse)
 
 
+def prompt_audit(warehouse: Warehouse) -> DataFrame:
+    """Mask the names and addresses in new customer-care prompt files, with the warehouse's stored model."""
+    prompts = _landed(warehouse, "support_prompts").select(F.lit("prompt"), "request_id", "request_text")
+    return gateway.redact_arrivals(prompts.toDF("source", "text_id", "text"), warehouse)
+
+
 JOBS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "sales_star": sales_star,
+    "sales_as_landed": sales_as_landed,
     "daily_revenue": daily_revenue,
     "fault_reports": fault_reports,
     "fault_alerts": fault_alerts,
@@ -79,4 +92,5 @@ JOBS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "order_status": order_status,
     "hourly_usage": hourly_usage,
     "request_audit": request_audit,
+    "prompt_audit": prompt_audit,
 }

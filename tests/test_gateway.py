@@ -10,14 +10,27 @@ from datetime import date
 from difflib import SequenceMatcher
 
 import pytest
+from pyspark.sql import functions as F
 
 from brewline.operators.privacy import mask_pii
 from brewline.plans.catalog import sql_statement
 from brewline.plans.gateway import guardrails, queries, redaction, usage
 from brewline.sources.schemas import PII_EXAMPLES
+from brewline.sources.warehouse import Warehouse
+from brewline.streaming import jobs
 from tests.builders import START, request
 from tests.held_out_prompts import PROMPTS
-from tests.support import assert_matches_sql, data_dir, data_folder, frame, records, rows, table
+from tests.support import (
+    assert_matches_sql,
+    data_dir,
+    data_folder,
+    deliver,
+    forget_last_commits,
+    frame,
+    records,
+    rows,
+    table,
+)
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 PIECES = ["a@b.co", "x@y", ".org", "1234", "5678 ", "123-45-6789", "(555) ", "555-", "555-0100", "+1 ", "10.0.0.1"]
@@ -103,6 +116,41 @@ def test_unlisted_names_and_addresses_are_masked_whole_and_other_words_stay(spar
     assert [row[2:] for row in found[:5]] == [(0, 0, 0), (1, 0, 0), (0, 1, 1), (0, 0, 1), (0, 0, 2)]
 
 
+def test_lone_lower_case_and_word_like_names_are_masked_but_products_are_not(spark, model):
+    expected = {
+        "Okafor wants a refund.": "[NAME] wants a refund.",
+        "forward this to jennifer lopez today": "forward this to [NAME] today",
+        "Refund for Ludwig van Beethoven is late.": "Refund for [NAME] is late.",
+        "Will Baker and Mark Price complained.": "[NAME] and [NAME] complained.",
+        "Compare Microsoft Excel with Google Sheets.": "Compare Microsoft Excel with Google Sheets.",
+        "Will the order ship in May? Mark it as paid.": "Will the order ship in May? Mark it as paid.",
+        "😀 Keep it short. " * 5000 + "Call Maria Garcia.": "😀 Keep it short. " * 5000 + "Call [NAME].",
+    }
+    texts = frame(spark, "text string", list(expected))
+    masked = redaction.mask_personal(texts.withColumn("original", F.col("text")), "text", model)
+    assert dict(rows(masked.select("original", "text"))) == expected
+    assert "Exchange" not in masked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_stored_model_serves_later_queries_and_streams_without_examples(spark, model, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="no redaction model"):
+        jobs.prompt_audit(warehouse)
+    redaction.stored_redaction(warehouse, lambda: model)
+    texts = {1: "Please call Maria Garcia on 555-555-0100.", 2: None, 3: "Keep it short."}
+    prompts = [{"request_id": key, "request_time": START, "request_text": text} for key, text in texts.items()]
+    masked = queries.support_prompt_redaction(
+        spark, data_folder(tmp_path / "data", support_prompts=prompts * 2), location=warehouse.location
+    )
+    safe = "Please call [NAME] on [PHONE]."
+    assert rows(masked) == [(1, safe, 1, 0, 1), (2, None, 0, 0, 0), (3, texts[3], 0, 0, 0)]
+
+    for delivery in (prompts[:2], prompts):
+        deliver(warehouse.landing("support_prompts"), "support_prompts", delivery)
+        audit = rows(jobs.prompt_audit(Warehouse(spark, warehouse.location, name=f"session_{len(delivery)}")))
+        forget_last_commits(warehouse)
+    assert audit == [("prompt", 1, "NAME:13:12", safe), ("prompt", 2, None, None), ("prompt", 3, None, texts[3])]
+
+
 def span_scores(spark, model, marked: list[str]) -> tuple[float, float]:
     """Recall and precision, where only a mask of exactly a marked span is right."""
 
