@@ -62,16 +62,15 @@ def likeliest_labels(examples: DataFrame, texts: DataFrame, key: str) -> DataFra
     return tallies.groupBy(key).agg(best_by(F.col("weight"), "label"))
 
 
-def spelling_scores(examples: DataFrame, candidates: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """How much each candidate ``text`` is spelled like each label's examples, as an array of ``scores``.
+def spelling_model(examples: DataFrame, background: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """For each letter trigram, ``gram``, an array of ``weights``: how much it speaks for each of the labels.
 
-    ``examples`` has a ``label`` and a ``text``; ``candidates`` has each distinct ``text`` with its
-    number of ``uses``. Each label gets a letter-trigram language model, mixed with a model of all
-    the candidates. A score is the log of how much better the mix explains the text than that
-    background does, so it is positive for a text that looks like the label's.
+    ``examples`` has a ``label`` and a ``text``; ``background`` has distinct texts of all sorts, the
+    examples among them, with their number of ``uses``. Each label gets a trigram language model, mixed
+    with that of the background. A weight is the log of how much better the mix explains the trigram.
     """
     gram = F.explode(letter_trigrams("text")).alias("gram")
-    spelled = examples.select("label", "text").distinct().unionByName(candidates, allowMissingColumns=True)
+    spelled = examples.select("label", "text").distinct().unionByName(background, allowMissingColumns=True)
     per_label = F.array(*[F.count_if(F.col("label") == label) for label in labels])
     grams = spelled.select("label", "uses", gram)
     counts = checkpoint(grams.groupBy("gram").agg(per_label.alias("seen"), F.sum("uses").alias("uses")))
@@ -80,7 +79,12 @@ def spelling_scores(examples: DataFrame, candidates: DataFrame, labels: Sequence
     scales = counts.agg(F.array(*[F.try_divide(F.sum("uses"), F.sum(seen[at])) for at in places])).scalar()
     lifts = F.zip_with(seen, "scales", lambda count, scale: F.zeroifnull(count * scale) / F.col("uses"))
     weights = F.transform(lifts, lambda lift: F.log((1 - BACKGROUND_SHARE) * lift + BACKGROUND_SHARE))
-    model = counts.where(F.col("uses") > 0).withColumn("scales", scales).select("gram", weights.alias("weights"))
+    return counts.where(F.col("uses") > 0).withColumn("scales", scales).select("gram", weights.alias("weights"))
 
-    scores = F.array(*[six_decimals(F.sum(F.col("weights")[at])) for at in places])
-    return lookup_join(candidates.select("text", gram), model, "gram").groupBy("text").agg(scores.alias("scores"))
+
+def spelling_scores(texts: DataFrame, model: DataFrame, labels: int) -> DataFrame:
+    """Each distinct ``text`` with its ``scores`` under a ``spelling_model``, positive where it looks like a label's."""
+    unseen = F.log(F.lit(BACKGROUND_SHARE))
+    scores = F.array(*[six_decimals(F.sum(F.coalesce(F.col("weights")[at], unseen))) for at in range(labels)])
+    grams = texts.select("text", F.explode(letter_trigrams("text")).alias("gram"))
+    return lookup_join(grams, model, "gram").groupBy("text").agg(scores.alias("scores"))

@@ -1,201 +1,151 @@
-"""The seven fields of reports written as free prose.
+"""The seven fields of reports written as free prose, learned by distant supervision.
 
-The labelled reports show what the values of each field look like, so they train one small language
-model per field. A letter is cut into sentences, and its runs of capitalized words and numbers into all
-their parts. Each stretch is scored by all models and goes to the field that explains it best. Where no
-model knows a run, the words before it decide: "this is ..." introduces the writer, "at ..." a place.
-Clauses about another machine or the past are set aside first. Dates are read by pattern.
+``candidates`` finds everything in a letter that looks like a value. But a letter may also name a machine
+that works, a code fixed long ago or the day of an installation, and only the words around them tell
+those apart. Nobody has labelled them, so the fault log does (Mintz et al., "Distant Supervision for
+Relation Extraction without Labeled Data", 2009): where a letter names a machine and a code that were
+logged together just before it came, those are right and their rivals in that letter are wrong. The
+contexts of both are counted, and the resulting weights rank the candidates of any letter, linked or not.
+
+Letters are rows of a unique ``letter`` key, a ``body`` and the time ``received``.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions.calendar import utc_day
-from brewline.functions.text import matches
-from brewline.operators.frames import evaluate_once
+from brewline.functions.columns import clamp, six_decimals
 from brewline.operators.joins import lookup_join
-from brewline.operators.learning import spelling_scores
-from brewline.operators.sizing import spread_if_small
-from brewline.plans.reports.extraction import REPORT_FIELDS, extract_fields
+from brewline.plans.reports.candidates import (
+    CODE,
+    CONTACT,
+    FIELD_NAMES,
+    ISSUE,
+    LOCATION,
+    MACHINE,
+    MODEL,
+    REPORT_DATE,
+    learn_spellings,
+    propose_values,
+    stretches_of,
+)
+from brewline.plans.reports.extraction import extract_fields
+from brewline.plans.reports.mentions import context_words
 from brewline.sources.scratch import snapshot
+from brewline.sources.warehouse import Warehouse
 
-FIELD_NAMES = [field.name for field in REPORT_FIELDS]
-ISSUE, CONTACT = "issue_description", "contact_name"
-LEARNED_FIELDS = [name for name in FIELD_NAMES if name != "report_date"]
-MOST_WORDS = 5
-# A field's model explains a stretch if it scores this much, in all and per character.
-MIN_SCORE, MIN_SCORE_PER_CHARACTER = 4.0, 0.7
-
-_SIGN_OFF = r"regards|thanks|thank you|wishes|sincerely|cheers|best|yours"
-GREETING = r"(?i)\A(?:hi|hello|hey|dear|good (?:morning|afternoon|evening))\b[^,.!:]{0,30}(?:[,.!:] *|\z)"
-COURTESY = rf"(?i)\A(?:\w+ )?(?:{_SIGN_OFF})\b|\A(?:please|could|can|sent)\b"
-# A full stop after an initial or a title ends no sentence, and neither does a line break after a comma.
-SENTENCE_BREAK = r"(?<=[.!?])(?<!(?<![^ ])(?i:\p{L}|dr|mr|ms|mrs|st)\.) +(?![\d ])|[\r\n]+"
-CLAUSE_BREAK = r"; | (?:but|although|while|whereas) "
-ASIDE = (
-    r"(?i)\b(?:(?:work|runn?)(?:s|ing) (?:fine|well|normally)|is fine|no need|(?:was|been|were) (?:fixed|repaired)"
-    r"|not the old|last (?:service|repair|year)|installed|serviced|technician|engineer)\b"
-)
+# A letter is about a fault that was logged on its own day or up to this many days before.
+LINK_DAYS = 7
+CONTEXT_WORDS = 5
+# No single clue counts more than this, as a natural logarithm of odds.
+STRONGEST_CLUE = 3.0
+# A candidate is a look-alike if the mean of its clues is below this. Clues that were never seen count as 0,
+# so one suspect word in an unfamiliar sentence does not lose a value.
+LOOK_ALIKE = -0.8
 
-_NAME_PART = r"(?:\p{Lu}\.|[\p{Lu}\d][\p{L}\d'’-]*+)"
-NAME_RUN = rf"(?<![\p{{L}}\d'’])(?!I\b(?!\.)){_NAME_PART}(?: (?:{_NAME_PART}|\({_NAME_PART}\)))*+"
-# In a letter without capitals, any words up to the next punctuation may hold a value.
-ANY_RUN = r"[\p{L}\d][\p{L}\d'’-]*+(?: (?:[\p{L}\d][\p{L}\d'’-]*+|\(\p{L}++\)))*+"
-
-# For each field: the words that introduce a value, and the form that such a value must have.
-_TAG = r"[A-Za-z]+-?\d[\w-]*"
-CUES = {
-    CONTACT: (
-        rf"this is|i am|i['’]m|name is|ask for(?: me,)?|contact|signed|reported by|(?:{_SIGN_OFF})[,!]?(?: -)?",
-        r"[\p{L}'’. -]+",
-    ),
-    "fault_code": (r"code|error|fault|show(?:s|n|ed|ing)|says|displays|flash(?:es|ing)", _TAG),
-    "machine_id": (r"machine|unit|tag|serial|id", _TAG),
-    "machine_model": (r"model(?: is)?|is an?|, an?|our", r"\p{Lu}.* .*"),
-    "location_name": (r"at(?: the)?|writing from|here in", r"\p{Lu}\p{Ll}.*"),
-}
-
-_MONTH = (
-    r"(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)(?:uary|ruary|ch|il|e|y|ust|t|tember|ober|ember)?\.?"
-)
-_DAY = r"(\d\d?)(?:st|nd|rd|th)?"
-# Each written form of a date, how to rearrange its parts, and the format of the result.
-DATE_FORMS = [
-    (r"(\d{4}-\d\d-\d\d)", "$1", "y-M-d"),
-    (r"(\d\d?/\d\d?/\d{4})", "$1", "M/d/y"),
-    (r"(\d\d?\.\d\d?\.\d{4})", "$1", "d.M.y"),
-    (rf"{_MONTH} {_DAY},? (\d{{4}})", "$1 $2 $3", "MMM d y"),
-    (rf"{_DAY} (?:of )?{_MONTH},? (\d{{4}})", "$2 $1 $3", "MMM d y"),
-]
-FORMS_WITHOUT_YEAR = [
-    (r"(\d\d?/\d\d?)", "$1", "M/d"),
-    (rf"{_MONTH} {_DAY}", "$1 $2", "MMM d"),
-    (rf"{_DAY} (?:of )?{_MONTH}", "$2 $1", "MMM d"),
-]
-
-
-def written_date(text: str, uploaded: str) -> Column:
-    """A date in the text, as yyyy-MM-dd. A month and day alone mean the last such day up to the upload."""
-
-    def first(pattern: str, parts: str) -> Column:
-        found = F.regexp_extract(text, rf"(?i)(?<![\w/-]){pattern}(?![\w/-])", 0)
-        return F.nullif(F.regexp_replace(found, f"(?i){pattern}\\z", parts), F.lit(""))
-
-    upload_day = utc_day(uploaded)
-    readings = [F.try_to_date(first(pattern, parts), form) for pattern, parts, form in DATE_FORMS]
-    for pattern, parts, form in FORMS_WITHOUT_YEAR:
-        this_year, last_year = (
-            F.try_to_date(F.concat(first(pattern, parts), F.lit(" "), F.year(upload_day) - back), f"{form} y")
-            for back in (0, 1)
-        )
-        readings.append(F.when(this_year <= upload_day, this_year).otherwise(last_year))
-    return F.coalesce(*readings).cast("string")
+
+class ProseModel(NamedTuple):
+    """Two tables: weights by letter ``gram`` for each field's spelling, and a ``weight`` by ``field`` and ``clue``."""
+
+    spellings: DataFrame
+    contexts: DataFrame
 
 
 def split_by_style(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readable reports that have labelled values, with those fields, and the reports that have none."""
+    """The readable reports that have labelled values, with those fields, and as letters the reports that have none."""
     readable = texts.select("source_file", "modification_time", "raw_text").where(F.col("raw_text") != "")
     reports, is_prose = snapshot(extract_fields(readable)), F.coalesce(*FIELD_NAMES).isNull()
-    return reports.where(~is_prose), reports.where(is_prose)
-
-
-def _sentences(text: Column) -> Column:
-    pieces = F.split(F.regexp_replace(text, r", *[\r\n]\s*", ", "), SENTENCE_BREAK)
-    return F.array_remove(F.transform(pieces, lambda piece: F.regexp_replace(F.trim(piece), GREETING, "")), "")
-
-
-def _stretches(letters: DataFrame) -> DataFrame:
-    """Each ``letter``'s sentences, and each part of each ``run`` in them with the field that its ``cue`` suggests."""
-    sentences = letters.select("*", F.posexplode("sentences").alias("sentence", "text"))
-    runs = F.when(F.col("has_capitals"), matches("topical", NAME_RUN)).otherwise(matches("topical", ANY_RUN))
-    each_run = evaluate_once(sentences, "topical", _without_asides(F.col("text"))).withColumn("run", F.explode(runs))
-    lead_in = F.right(F.split_part("topical", "run", F.lit(1)), F.lit(40))
-    split = each_run.select("letter", "sentence", "run", lead_in.alias("lead_in"), F.split("run", " ").alias("words"))
-
-    start, length, size = F.col("start"), F.col("length"), F.size("words")
-    parts = split.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
-    parts = parts.withColumn("length", F.explode(F.sequence(F.lit(1), F.least(size - start, F.lit(MOST_WORDS)))))
-    before = F.concat("lead_in", F.when(start > 0, F.concat(F.get("words", start - 1), F.lit(" "))).otherwise(""))
-    parts = parts.withColumns({"text": F.array_join(F.slice("words", start + 1, length), " "), "before": before})
-    cues = [
-        F.when(F.col("before").rlike(rf"(?i)(?:\b|(?=,))(?:{words}):? \z") & F.col("text").rlike(rf"\A{form}\z"), name)
-        for name, (words, form) in CUES.items()
-    ]
-    cue = F.when(start + length == size, F.coalesce(*cues))
-    cued = parts.select("letter", "sentence", "run", "text", cue.alias("cue"))
-    return cued.unionByName(sentences.select("letter", "sentence", "text"), allowMissingColumns=True)
-
-
-def _without_asides(sentence: Column) -> Column:
-    return F.array_join(F.filter(F.split(sentence, CLAUSE_BREAK), lambda clause: ~clause.rlike(ASIDE)), "; ")
-
-
-def _scored(stretches: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Add the field that each stretch is ``spelled`` like, if any, that ``score``, and its ``issue_score``."""
-    # Whatever follows the first sentence of a labelled issue is remarks.
-    values = labelled.withColumn(ISSUE, F.get(_sentences(F.col(ISSUE)), 0))
-    examples = values.unpivot([], LEARNED_FIELDS, "label", "text").dropna()
-    # The models are measured against all wordings, each of which counts once.
-    wordings = stretches.select("text", F.col("run").isNull().alias("whole"))
-    wordings = wordings.union(examples.select("text", F.lit(True)))
-    candidates = wordings.groupBy("text").agg(F.when(F.max("whole"), 1.0).otherwise(0.01).alias("uses"))
-
-    score = F.array_max("scores")
-    field = F.get(F.lit(LEARNED_FIELDS), F.array_position("scores", score).cast("int") - 1)
-    explained = score >= F.greatest(F.lit(MIN_SCORE), MIN_SCORE_PER_CHARACTER * F.length("text"))
-    verdicts = spelling_scores(examples, candidates, LEARNED_FIELDS).select(
-        "text",
-        score.alias("score"),
-        F.when(explained & (field != ISSUE), field).alias("spelled"),
-        F.col("scores")[LEARNED_FIELDS.index(ISSUE)].alias("issue_score"),
-    )
-    return lookup_join(stretches, verdicts, "text")
-
-
-def _best_values(scored: DataFrame) -> DataFrame:
-    """Each letter's best stretch for each learned field."""
-    spelled, cue, is_run = F.col("spelled"), F.col("cue"), F.col("run").isNotNull()
-    names_a_thing = is_run & (spelled != CONTACT)
-    judged = scored.repartition("letter").withColumns(
-        {
-            "run_is_known": F.count_if(names_a_thing).over(Window.partitionBy("letter", "sentence", "run")) > 0,
-            "has_values": F.count_if(is_run & F.coalesce(spelled, cue).isNotNull()).over(
-                Window.partitionBy("letter", "sentence")
-            )
-            > 0,
-        }
-    )
-
-    def best(name: str) -> Column:
-        by_spelling, by_cue = is_run & (spelled == name), (cue == name) & ~F.col("run_is_known")
-        # People's names are too varied for their spelling to outweigh the words that introduce them.
-        tier = F.when(by_cue, 3 if name == CONTACT else 1).otherwise(2)
-        merit = F.when(by_cue, F.length("text")).otherwise(F.col("score"))
-        return F.max(F.when(by_spelling | by_cue, F.struct(tier, merit, -F.col("sentence"), "text")))["text"]
-
-    # A symptom that no labelled report describes is still the likeliest of the sentences that do nothing else.
-    text, likeness = F.col("text"), F.col("issue_score") / F.length("text")
-    is_statement = ~is_run & text.rlike(r" .* ") & ~text.rlike(COURTESY)
-    is_plain = ~F.col("has_values") & ~text.rlike(ASIDE)
-    issue = F.max(F.when(is_statement & ((likeness > 0) | is_plain), F.struct(likeness, "text")))["text"]
-    values = [(issue if name == ISSUE else best(name)).alias(name) for name in LEARNED_FIELDS]
-    return judged.groupBy("letter").agg(*values)
-
-
-def extract_from_prose(letters: DataFrame, labelled: DataFrame, key: str, text: str, received: str) -> DataFrame:
-    """The unique ``key`` and the seven fields of each letter's ``text``; null where none is found.
-
-    ``labelled`` has example values in the fields' columns. The time ``received`` completes dates without a year.
+    letters = reports.where(is_prose).select("source_file", "raw_text", "modification_time")
+    return reports.where(~is_prose), letters.toDF("letter", "body", "received")
+
+
+def _with_clues(candidates: DataFrame) -> DataFrame:
+    """A row per ``clue``: the nearest word and the nearest two on either side, and each word near by."""
+
+    def clues(side: str) -> Column:
+        nearest = [F.concat_ws(" ", F.lit(f"{side}{count}"), F.slice(side, 1, count)) for count in (1, 2)]
+        near = F.transform(F.slice(side, 1, CONTEXT_WORDS), lambda word: F.concat(F.lit(f"{side} "), word))
+        return F.array_union(F.array(*nearest), near)
+
+    sides = candidates.withColumns({"left": F.reverse(context_words("before")), "right": context_words("after")})
+    return sides.withColumn("clue", F.explode_outer(F.concat(clues("left"), clues("right")))).drop("left", "right")
+
+
+def _logged_facts(candidates: DataFrame, letters: DataFrame, events: DataFrame, machines: DataFrame) -> DataFrame:
+    """For each letter with a link to the log: every ``field`` and upper-case ``fact`` that the link bears out."""
+    named = [F.collect_set(F.when(F.col("field") == name, F.upper("value"))).alias(name) for name in (MACHINE, CODE)]
+    claims = candidates.groupBy("letter").agg(*named).join(letters.select("letter", "received"), "letter")
+    days = F.sequence(utc_day("received") - LINK_DAYS, utc_day("received"))
+    claims = claims.withColumn(MACHINE, F.explode(MACHINE)).withColumn("day", F.explode(days))
+
+    # With one row per machine and day, even the busiest machine gives each claim one partner.
+    machine_days = events.groupBy(F.upper(MACHINE).alias(MACHINE), utc_day("event_ts").alias("day"))
+    logged = machine_days.agg(F.collect_set(F.upper(CODE)).alias("logged"))
+    links = lookup_join(claims, logged, [MACHINE, "day"], "inner")
+    links = links.withColumn(CODE, F.explode(F.array_intersect(CODE, "logged")))
+    links = lookup_join(links, machines.select(F.upper(MACHINE).alias(MACHINE), MODEL, LOCATION), MACHINE)
+    links = links.withColumn(REPORT_DATE, F.explode(F.sequence("day", utc_day("received")).cast("array<string>")))
+    facts = links.unpivot("letter", [MACHINE, CODE, MODEL, LOCATION, REPORT_DATE], "field", "fact")
+    return facts.withColumn("fact", F.upper("fact")).distinct()
+
+
+def label_candidates(candidates: DataFrame, letters: DataFrame, events: DataFrame, machines: DataFrame) -> DataFrame:
+    """Add ``is_right`` to the candidates of those letters and fields for which one is known to be right.
+
+    No table knows who wrote a letter, so for that field a name that introduces itself or signs is right.
+    """
+    facts = _logged_facts(candidates, letters, events, machines).withColumn("is_logged", F.lit(True))
+    compared = candidates.withColumn("fact", F.upper("value")).join(facts, ["letter", "field", "fact"], "left")
+    is_right = F.when(F.col("field") == CONTACT, F.col("is_cued")).otherwise(F.col("is_logged").isNotNull())
+    is_settled = F.max(is_right).over(Window.partitionBy("letter", "field"))
+    labelled = compared.withColumns({"is_right": is_right, "is_settled": is_settled}).where(F.col("is_settled"))
+    return labelled.select(*candidates.columns, "is_right")
+
+
+def learn_contexts(labelled: DataFrame) -> DataFrame:
+    """For each ``field`` and ``clue``, how much it moves the odds that a candidate is right."""
+    right, wrong = F.count_if("is_right"), F.count_if(~F.col("is_right"))
+    fields = labelled.groupBy("field").agg((right / F.count("*")).alias("usual")).where(F.col("usual") < 1)
+    clues = _with_clues(labelled).groupBy("field", "clue").agg(right.alias("right"), wrong.alias("wrong"))
+    # One more use, shared out as is usual for the field, keeps a rare clue from being trusted in full.
+    lift = (F.col("right") / F.col("usual") + 1) / (F.col("wrong") / (1 - F.col("usual")) + 1)
+    weight = clamp(F.log(lift), -STRONGEST_CLUE, STRONGEST_CLUE)
+    return clues.join(F.broadcast(fields), "field").select("field", "clue", weight.alias("weight"))
+
+
+def train_prose_model(letters: DataFrame, labelled: DataFrame, events: DataFrame, machines: DataFrame) -> ProseModel:
+    """Learn spellings from the ``labelled`` reports, and contexts from all letters that the fault log bears out.
+
+    If no letter can be linked, the model knows no look-alikes, and prefers sentences with several values.
+    """
+    stretches = snapshot(stretches_of(letters))
+    spellings = snapshot(learn_spellings(stretches, labelled))
+    candidates = snapshot(propose_values(stretches, spellings).where(F.col("field") != ISSUE))
+    return ProseModel(spellings, snapshot(learn_contexts(label_candidates(candidates, letters, events, machines))))
+
+
+def stored_prose_model(warehouse: Warehouse, train: Callable[[], ProseModel]) -> ProseModel:
+    """The warehouse's model, which is trained and stored only if there is none yet."""
+    names = [f"prose_{part}" for part in ProseModel._fields]
+    if not all(warehouse.has("models", name) for name in names):
+        for name, table in zip(names, train()):
+            warehouse.materialize("models", name, table)
+    return ProseModel(*(warehouse.read("models", name) for name in names))
+
+
+def extract_from_prose(letters: DataFrame, model: ProseModel) -> DataFrame:
+    """Each ``letter`` and its seven fields; null where it states none, or only a look-alike.
+
+    A letter's result depends on the model and on that letter alone.
     """
-    body = F.col(text)
-    cut = spread_if_small(letters).select(
-        F.col(key).alias("letter"),
-        F.col(received).alias("received"),
-        F.array_distinct(_sentences(body)).alias("sentences"),
-        body.rlike(r"\p{Lu}").alias("has_capitals"),
-    )
-    cut = snapshot(cut)
-    values = _best_values(_scored(snapshot(_stretches(cut)), labelled))
-    topical = evaluate_once(cut, "topical", F.array_join(F.transform("sentences", _without_asides), "\n"))
-    dated = topical.select("letter", written_date("topical", "received").alias("report_date"))
-    return dated.join(values, "letter", "left").select(F.col("letter").alias(key), *FIELD_NAMES)
+    candidates = propose_values(snapshot(stretches_of(letters)), model.spellings)
+    clues = lookup_join(_with_clues(candidates), model.contexts, ["field", "clue"])
+    weighed = clues.groupBy(*candidates.columns).agg(six_decimals(F.avg(F.zeroifnull("weight"))).alias("context"))
+
+    rank = F.struct("tier", "context", F.when(F.col("field") != ISSUE, F.col("company")), "merit", -F.col("sentence"))
+    best = [F.max(F.when(F.col("field") == name, F.struct(rank, "value")))["value"].alias(name) for name in FIELD_NAMES]
+    values = weighed.where(F.col("context") >= LOOK_ALIKE).groupBy("letter").agg(*best)
+    return letters.select("letter").join(values, "letter", "left")

@@ -4,14 +4,18 @@ Questions with a ``location`` are answered from the report tables stored there,
 if they are missing; without one they parse the data folder's files on the way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from brewline.operators.frames import union_labelled
 from brewline.operators.search import best_matches
 from brewline.plans.reports import analysis, extraction, parsing, prose
 from brewline.plans.reports.access import read_files, read_reports, read_texts
+from brewline.plans.reports.custom_fields import extract_custom_fields
 from brewline.plans.reports.extraction import REPAIR_FIELDS, REPORT_FIELDS, ReportField
 from brewline.sources.schemas import FAULT_EVENTS, FAULT_LETTERS, MACHINES, SERVICE_ORDERS
 from brewline.sources.warehouse import Warehouse
@@ -23,21 +27,38 @@ STANDING_QUESTIONS = (
     "Steam wand drips at Larkfen Quay",
     "Why do the burrs lock up?",
 )
+HISTORY_FIELDS = MappingProxyType(
+    {
+        "technician_name": (
+            "The last repair was done by [Dorkal Mirvek].",
+            "Your technician [K. Novtav] knows the way.",
+        ),
+        "last_service_date": ("The last service was on [March 3, 2025].",),
+        "earlier_fault_code": (
+            "This is not the old [PR-21] problem.",
+            "Last year's [GR-14] was fixed and has not come back.",
+        ),
+    }
+)
 
 
-def fault_report_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def fault_report_ingest(
+    spark: SparkSession, data_dir: str, location: str | None = None, sweep: bool = False
+) -> DataFrame:
     """Land the report files, ingest the new PDFs, and return each one's stored text and fields."""
     warehouse = Warehouse.at(spark, location)
     land_new_reports(warehouse, data_dir)
-    raw, structured = report_stream(warehouse)
+    raw, structured = report_stream(warehouse, sweep=sweep)
     return raw.drop("ingested_at").join(structured, "source_file")
 
 
-def report_file_scan(spark: SparkSession, data_dir: str, location: str | None = None, glob: str = "*.pdf") -> DataFrame:
+def report_file_scan(
+    spark: SparkSession, data_dir: str, location: str | None = None, glob: str = "*.pdf", sweep: bool = False
+) -> DataFrame:
     """Land the report files and return the inventory of names, sizes and fingerprints."""
     warehouse = Warehouse.at(spark, location)
     land_new_reports(warehouse, data_dir, INVENTORY)
-    return take_inventory(warehouse, glob)
+    return take_inventory(warehouse, glob, sweep)
 
 
 def report_document_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,18 +79,44 @@ def report_extra_fields(
     return extraction.extract_fields(texts, fields=fields).select("source_file", *[field.name for field in fields])
 
 
-def report_prose_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven fields of the reports written as free prose, by models learned from the labelled ones."""
-    labelled, letters = prose.split_by_style(parsing.document_texts(read_files(spark, data_dir)))
-    return prose.extract_from_prose(letters, labelled, "source_file", "raw_text", "modification_time")
+def _mailed_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    mail = spark.read.schema(FAULT_LETTERS).parquet(f"{data_dir}/fault_letters.parquet")
+    return mail.select("letter_id", "body", "received_ts").toDF("letter", "body", "received").dropDuplicates(["letter"])
 
 
-def fault_letter_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven report fields of every mailed letter, by models learned from the labelled report files."""
-    labelled, _ = prose.split_by_style(parsing.document_texts(read_files(spark, data_dir)))
-    mail = spark.read.schema(FAULT_LETTERS).parquet(f"{data_dir}/fault_letters.parquet")
-    letters = mail.dropDuplicates(["letter_id"])
-    return prose.extract_from_prose(letters, labelled, "letter_id", "body", "received_ts")
+def _prose_model(spark: SparkSession, data_dir: str, location: str | None) -> prose.ProseModel:
+    """The model stored at ``location``, or else one learned from the data folder's letters and report files."""
+
+    def train() -> prose.ProseModel:
+        labelled, filed = prose.split_by_style(parsing.document_texts(read_files(spark, data_dir)))
+        sources = {"file": filed, "mail": _mailed_letters(spark, data_dir)}
+        keyed = {name: some.withColumn("letter", F.col("letter").cast("string")) for name, some in sources.items()}
+        letters = union_labelled(keyed, "source").withColumn("letter", F.concat_ws("/", "source", "letter"))
+        events = spark.read.schema(FAULT_EVENTS).parquet(f"{data_dir}/fault_events.parquet")
+        machines = spark.read.schema(MACHINES).parquet(f"{data_dir}/machines.parquet")
+        return prose.train_prose_model(letters, labelled, events, machines)
+
+    return train() if location is None else prose.stored_prose_model(Warehouse(spark, location), train)
+
+
+def report_prose_extract(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The seven fields of the report files written as free prose, by a model that needs no hand-made labels."""
+    _, letters = prose.split_by_style(parsing.document_texts(read_files(spark, data_dir)))
+    extracted = prose.extract_from_prose(letters, _prose_model(spark, data_dir, location))
+    return extracted.withColumnRenamed("letter", "source_file")
+
+
+def fault_letter_extract(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The seven report fields of every mailed letter, told from look-alikes by contexts that the fault log taught."""
+    extracted = prose.extract_from_prose(_mailed_letters(spark, data_dir), _prose_model(spark, data_dir, location))
+    return extracted.withColumnRenamed("letter", "letter_id")
+
+
+def prose_custom_field_extract(
+    spark: SparkSession, data_dir: str, fields: Mapping[str, Sequence[str]] = HISTORY_FIELDS
+) -> DataFrame:
+    """Any fields of every mailed letter, each defined by example sentences; by default a machine's repair history."""
+    return extract_custom_fields(_mailed_letters(spark, data_dir), fields).withColumnRenamed("letter", "letter_id")
 
 
 def report_search(

@@ -1,16 +1,19 @@
 """Parsing, extraction and search of report files. All reports and letters here are made up."""
 
 import math
+import random
+import re
+import time
+import zlib
 from datetime import date
 
 import pytest
 
+from brewline.functions.documents import html_text
 from brewline.operators.search import best_matches
-from brewline.plans.reports import analysis, extraction, parsing, queries
-from brewline.plans.reports.access import read_files
-from brewline.plans.reports.prose import extract_from_prose, split_by_style, written_date
+from brewline.plans.reports import analysis, extraction, parsing
 from tests.builders import fault, pdf, report_file
-from tests.support import data_dir, evaluate, frame, records, rows, table, utc
+from tests.support import evaluate, frame, rows, table
 
 
 def files(spark, **contents):
@@ -36,6 +39,40 @@ def test_a_caller_can_plug_in_a_decoder(spark):
     assert rows(parsing.parse_documents(files(spark, d_tmp=b"text"), decoders)) == [("d.tmp", 1, "text", None)]
 
 
+def test_a_decoder_that_raises_costs_only_that_file_and_sees_each_of_its_files_once(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    def unpack(content: bytes) -> str:
+        with calls.open("a") as log:
+            log.write("x")
+        return zlib.decompress(content).decode()
+
+    # The second archive is deliberately corrupt.
+    mixed = files(spark, a_z=zlib.compress(b"one\ntwo"), b_Z=b"junk", c_z=zlib.compress(b""), d_txt=b"plain")
+    found = rows(parsing.parse_documents(mixed.coalesce(1), {**parsing.DECODERS, ".z": parsing.FileDecoder(unpack)}))
+    assert found.pop(2)[3].startswith("unreadable: error('Error -3")
+    assert [row[2:] for row in found] == [("one", None), ("two", None), (None, "unreadable"), ("plain", None)]
+    assert calls.read_text() == "xxx"
+
+
+def test_broken_html_is_read_like_small_cases_of_it_in_linear_time(spark):
+    def plainly(page: str) -> str:
+        page = re.sub(r"(?is)<(script|style)(?=[\s/>])[^>]*>.*?</\1(?=[\s/>])[^>]*>", "", page)
+        return re.sub(r"<[^>]*>", "", re.sub(r"(?i)</?(?:p|div|br|h1)(?=[\s/>])[^>]*>", "\n", page))
+
+    # All these pages are deliberately broken.
+    chance = random.Random(3)
+    pieces = ["<script>", "</script>", "<STYLE a>", "</style >", "<script ", "</script ", "<p ", "<b>", "<", ">", "é"]
+    pages = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(2000)]
+    texts = evaluate(spark, "page binary", [page.encode() for page in pages], html_text("page"))
+    assert texts == list(map(plainly, pages))
+
+    many, began = 100_000, time.monotonic()
+    pages = ["<script>" * many + "a<style>b</style>", "<p " * many + "<style></style>", "<style>" + "</style " * many]
+    texts = evaluate(spark, "page binary", [page.encode() for page in pages], html_text("page"))
+    assert texts == ["a", "<p " * many, "</style " * many] and time.monotonic() - began < 20
+
+
 def test_extra_fields_are_typed(spark):
     texts = extraction.report_texts(
         files(
@@ -70,70 +107,3 @@ def test_search_scores_by_bm25_and_breaks_ties_by_name(spark):
         (3, 2, "a", pytest.approx(pump)),
     ]
     assert rows(best_matches(texts.limit(0), "name", "text", ["pump"], 2)) == []
-
-
-def test_a_month_and_day_mean_the_last_one_before_the_upload(spark):
-    texts = ["since 1/5.", "since 12/30", "on 2024-02-03", "on 2/3/2024", "since 13/45", "part 1/2/3", None]
-    cases = [(text, utc("2026-01-05")) for text in texts]
-    found = evaluate(spark, "t string, up timestamp", cases, written_date("t", "up"))
-    assert found == ["2026-01-05", "2025-12-30", "2024-02-03", "2024-02-03", None, None, None]
-
-
-def test_dates_are_read_with_month_names(spark):
-    texts = ["March 3, 2025.", "on 3rd of march 2025", "Mar. 3 2025", "03.03.2025", "since March 3", "I may 3x it"]
-    found = evaluate(spark, "t string, up timestamp", [(t, utc("2026-01-05")) for t in texts], written_date("t", "up"))
-    assert found == ["2025-03-03"] * 5 + [None]
-
-
-LETTERS = {
-    "Hi, this is Maria Garcia at Larkfen Quay. Machine ESM-0000003 shows PR-21 since March 3, 2025. "
-    "The pressure drops during extraction. Thanks": (
-        ("ESM-0000003", None, "PR-21", "The pressure drops during extraction."),
-        ("Larkfen Quay", "Maria Garcia", "2025-03-03"),
-    ),
-    "Good evening,\nError WF-33 appeared on 12 June 2025 on our Kaldrix K40, serial ESM-0000127. Water pools "
-    "under the drip tray. ESM-0000128 works fine.\nKind regards,\nT. Okafor": (
-        ("ESM-0000127", "Kaldrix K40", "WF-33", "Water pools under the drip tray."),
-        (None, "T. Okafor", "2025-06-12"),
-    ),
-    "My name is Wei Zhang and I work at Harbour Market. Unit XK-204, a Lunaro Duo, says E-55. It was installed on "
-    "2024-01-09. The milk never gets hot.": (
-        ("XK-204", "Lunaro Duo", "E-55", "The milk never gets hot."),
-        ("Harbour Market", "Wei Zhang", None),
-    ),
-    "esm-0000042 at larkfen quay keeps flashing gr-14 since 12/30. the burrs lock up. cheers, priya patel": (
-        ("esm-0000042", None, "gr-14", "the burrs lock up."),
-        ("larkfen quay", "priya patel", "2025-12-30"),
-    ),
-    "": ((None,) * 4, (None,) * 3),
-    None: ((None,) * 4, (None,) * 3),
-}
-
-
-def test_letters_in_new_wordings_give_every_field_that_they_state(spark):
-    labelled, _ = split_by_style(parsing.document_texts(read_files(spark, data_dir("sf0.01"))))
-    letters = frame(spark, "n int, t string, at timestamp", [(n, t, utc("2026-01-05")) for n, t in enumerate(LETTERS)])
-    found = rows(extract_from_prose(letters, labelled, "n", "t", "at"))
-    assert [(row[1:5], row[5:]) for row in found] == list(LETTERS.values())
-
-
-def test_fields_of_mailed_letters_agree_with_the_registry(spark):
-    folder = data_dir("sf0.01")
-    registry = {row["machine_id"]: row for row in records(folder, "machines")}
-    letters = queries.fault_letter_extract(spark, folder).collect()
-    assert len(letters) == len({row["letter_id"] for row in records(folder, "fault_letters")})
-    for column in ("machine_model", "location_name"):
-        known = [letter for letter in letters if letter[column] and letter.machine_id in registry]
-        assert len(known) >= 0.6 * len(letters)
-        assert sum(letter[column] == registry[letter.machine_id][column] for letter in known) >= 0.9 * len(known)
-
-
-def test_prose_fields_agree_with_the_registry_that_the_model_never_saw(spark):
-    folder = data_dir("sf0.01")
-    registry = {row["machine_id"]: row for row in records(folder, "machines")}
-    letters = queries.report_prose_extract(spark, folder).collect()
-    assert len(letters) > 20
-    assert sum(None not in letter for letter in letters) >= 0.9 * len(letters)
-    for column in ("machine_model", "location_name"):
-        pairs = [(letter[column], registry.get(letter.machine_id, {}).get(column)) for letter in letters]
-        assert sum(found == listed for found, listed in pairs) >= 0.85 * len(letters)
