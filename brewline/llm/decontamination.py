@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewline.llm.corpus import attach, merge_spans, or_empty, span_list, total_length
+from brewline.llm.corpus import attach, merge_spans, or_empty, require_integer_ids, span_list, total_length
 from brewline.llm.phrase_index import build_index, indexed_documents, search
 from brewline.sources.scratch import snapshot, working_space
 
@@ -21,6 +21,7 @@ def find_contamination(
     that share an id are listed once. An item with a null id hits words but is not listed. An empty
     benchmark leaves every document clean. Otherwise the rules of ``corpus`` hold.
     """
+    require_integer_ids(docs)
     with working_space(docs.sparkSession) as store:
         index = store(build_index(docs))
         matches = search(index, benchmark, window_words, slop, store=store)

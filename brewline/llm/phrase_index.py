@@ -7,20 +7,23 @@ frequent word has no long list, and segments are searched independently of each
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from brewline.llm.batches import by_text_size, even_slices, ranges
-from brewline.llm.corpus import DOCUMENT_TYPE, document_key, text_or_empty
+from brewline.llm.batches import by_text_size, even_slices, prefix_sums, ranges
+from brewline.llm.corpus import BARE_WORD, DOCUMENT_TYPE, document_key, text_or_empty, words_of
+from brewline.operators.frames import evaluate_once
+from brewline.operators.joins import lookup_join
 from brewline.sources.scratch import Store, snapshot
 
 INDEX = (
@@ -85,20 +88,36 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 
 class _Segment:
-    """The postings that one segment has of a block's terms, which are numbered by ``term_id``."""
+    """The postings that one segment has of the wanted terms. A term's number is its place in ``terms``."""
 
-    def __init__(self, rows: pa.Table, n_terms: int):
+    def __init__(self, rows: pa.Table):
         listed = rows["documents"].combine_chunks().flatten()
         self.documents = listed.field("document")
-        self.borders = np.concatenate([[0], np.cumsum(listed.field("n_words").to_numpy())])
+        self.borders = prefix_sums(listed.field("n_words").to_numpy())
 
-        lists = rows.select(["term_id", "positions"]).drop_null().sort_by("term_id")
-        terms, positions = lists["term_id"].to_numpy(), lists["positions"].combine_chunks()
-        self.counts = np.zeros(n_terms, np.int64)
-        self.counts[terms] = positions.value_lengths().to_numpy()
+        lists = rows.select(["term", "positions"]).drop_null()
+        self.terms, positions = lists["term"].combine_chunks(), lists["positions"].combine_chunks()
+        # One more number, with no postings, stands for every term that the segment lacks.
+        self.counts = np.append(positions.value_lengths().to_numpy().astype(np.int64), 0)
         self.list_starts = np.cumsum(self.counts) - self.counts
-        postings = np.repeat(terms << POSITION_BITS, self.counts[terms]) | positions.flatten().to_numpy()
-        self.postings = np.append(postings, (n_terms + 1) << POSITION_BITS)
+        postings = np.repeat(np.arange(len(self.counts)) << POSITION_BITS, self.counts) | positions.flatten().to_numpy()
+        self.postings = np.append(postings, (len(self.counts) + 1) << POSITION_BITS)
+
+    def match(self, probes: pa.RecordBatch, window_words: int, slop: int) -> list[pa.Array | np.ndarray]:
+        """The columns of ``MATCHES`` for all windows of some probes."""
+        terms = pc.index_in(probes["words"].flatten(), self.terms).fill_null(len(self.terms)).to_numpy()
+        sizes, items = probes["words"].value_lengths().to_numpy(), probes["item_id"].dictionary_encode("encode")
+        widths, found = np.minimum(sizes, window_words), [np.zeros((3, 0), np.int64)]
+        for width in np.unique(widths):
+            windows = np.where(widths == width, sizes - width + 1, 0)
+            owners = np.repeat(items.indices.to_numpy().astype(np.int64), windows)
+            phrases = terms[ranges(prefix_sums(sizes)[:-1], windows)[:, None] + np.arange(width)].astype(np.int64)
+            for matched, starts, ends in self.find(phrases, slop):
+                found.append(_passages(2 * owners[matched] + (ends - starts == width), starts, ends))
+        labels, starts, ends = _passages(*np.hstack(found))
+        documents = self.document_at(starts)
+        origins, item_ids = self.borders[documents], items.dictionary.take(labels // 2)
+        return [self.documents.take(documents), item_ids, starts - origins, ends - origins, labels % 2 == 1]
 
     def next_place(self, terms: np.ndarray, earliest: np.ndarray) -> np.ndarray:
         """Where each term first stands from ``earliest`` on, or a place beyond the segment."""
@@ -149,48 +168,47 @@ def _passages(labels: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return np.stack([labels[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)])
 
 
-def _blocks(items: Iterable[Row], window_words: int, block_windows: int) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """All windows of all items, each with its item's id, in lists of at most ``block_windows``."""
-    block = []
-    for item_id, text in items:
-        words = _words(bytes(text))
-        for start in range(max(len(words) - window_words + 1, 1) if words else 0):
-            block.append((item_id, words[start : start + window_words]))
-            if len(block) == block_windows:
-                yield block
-                block = []
-    if block:
-        yield block
-
-
-def _search_block(index: DataFrame, windows: list[tuple[str, list[bytes]]], slop: int) -> DataFrame:
-    spark = index.sparkSession
-    terms, items, by_length = {}, {}, defaultdict(list)
-    for item_id, words in windows:
-        numbers = [terms.setdefault(word, len(terms)) for word in words]
-        by_length[len(words)].append([items.setdefault(item_id, len(items)), *numbers])
-    tables = [np.array(rows, np.int64) for rows in by_length.values()]
-    block = spark.sparkContext.broadcast((pa.array(list(items), pa.string()), len(terms), tables))
-    schema = to_arrow_schema(StructType.fromDDL(MATCHES))
+def _blocks(items: DataFrame, window_words: int, block_windows: int) -> DataFrame:
+    """Each item's ``words`` in overlapping blocks, which hold at most ``block_windows`` of its windows each."""
+    worded = items.select(F.col("item_id").cast("string"), words_of(text_or_empty(), BARE_WORD).alias("words"))
+    last = F.greatest(F.size("words") - window_words + 1, F.lit(1))
+    cut = worded.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(block_windows))))
+    return cut.select("item_id", F.slice("words", "first", block_windows + window_words - 1).alias("words")).distinct()
 
-    def search_segment(rows: pa.Table) -> pa.Table:
-        item_ids, n_terms, numbered = block.value
-        segment, found = _Segment(rows, n_terms), [np.zeros((3, 0), np.int64)]
-        pa.default_memory_pool().release_unused()
-        for table in numbered:
-            owners, phrases = table[:, 0], table[:, 1:]
-            for matched, starts, ends in segment.find(phrases, slop):
-                found.append(_passages(2 * owners[matched] + (ends - starts == phrases.shape[1]), starts, ends))
-        labels, starts, ends = _passages(*np.hstack(found))
-        documents = segment.document_at(starts)
-        origins = segment.borders[documents]
-        columns = [segment.documents.take(documents), item_ids.take(labels // 2), starts - origins, ends - origins]
-        return pa.table([*columns, labels % 2 == 1], names=schema.names).cast(schema)
 
-    vocabulary = pa.table({"term": pa.array(list(terms)).view(pa.string()), "term_id": np.arange(len(terms))})
-    wanted = index.join(F.broadcast(spark.createDataFrame(vocabulary)), "term", "left").drop("term")
-    wanted = wanted.where(F.col("term_id").isNotNull() | F.col("documents").isNotNull())
-    return wanted.groupBy("segment").applyInArrow(search_segment, MATCHES)
+def _probes(blocks: DataFrame, present: DataFrame, window_words: int) -> DataFrame:
+    """The ``words`` of each run of windows that share their rarest word, and that ``term``.
+
+    A word is rare if few segments have it, so windows with a word that none has are sent nowhere.
+    """
+    spread = present.groupBy("term").agg(F.count("*").alias("segments"))
+    places = blocks.select("item_id", "block", F.posexplode("words").alias("place", "term"))
+    word = F.struct("place", "term", F.zeroifnull("segments").alias("segments"))
+    rated = lookup_join(places, spread, "term").groupBy("item_id", "block")
+    rated = rated.agg(F.sort_array(F.collect_list(word)).alias("words"))
+
+    def rarest_from(start: Column) -> Column:
+        window = F.slice(F.col("spread"), start, window_words)
+        return start + F.array_position(window, F.array_min(window)).cast("int") - 1
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
+    rated = evaluate_once(rated, "spread", F.col("words.segments"))
+    anchored = evaluate_once(rated, "rarest", F.transform(starts, rarest_from))
+    runs = anchored.withColumn("anchor", F.explode(F.array_distinct("rarest")))
+    first = F.array_position("rarest", F.col("anchor")).cast("int")
+    windows = F.size("rarest") - F.size(F.array_remove("rarest", F.col("anchor")))
+    term = F.element_at("words", F.col("anchor"))["term"]
+    words = F.slice("words", first, windows + window_words - 1)["term"]
+    return runs.select("item_id", term.alias("term"), words.alias("words"))
+
+
+def _by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """Sorted rows in pieces that have one ``segment`` and are all postings or all probes."""
+    for batch in batches:
+        segments, is_probe = batch["segment"].to_numpy(), batch["is_probe"].to_numpy(zero_copy_only=False)
+        borders = np.flatnonzero((np.diff(segments) != 0) | np.diff(is_probe)) + 1
+        for start, end in pairwise([0, *borders, len(batch)]):
+            yield (segments[start], is_probe[start]), batch[start:end]
 
 
 def search(
@@ -198,20 +216,39 @@ def search(
     items: DataFrame,
     window_words: int = 13,
     slop: int = 0,
-    block_windows: int = 200_000,
+    block_windows: int = 128,
     store: Store = snapshot,
 ) -> DataFrame:
     """Find every occurrence of every window of ``items`` (``item_id``, ``text``) in a stored index.
 
     A window is ``window_words`` consecutive words, or all the words of a shorter item. It occurs where
-    its words stand in order with at most ``slop`` other words among them. Overlapping occurrences of
-    one item are returned as one passage: ``document``, ``item_id`` as text, the words ``[start, end)``
-    counted from 0, and ``is_exact``, which is false for the occurrences that needed slop.
+    its words stand in order with at most ``slop`` other words among them. Occurrences are returned as
+    passages, which may overlap: ``document``, ``item_id`` as text, the words ``[start, end)`` counted
+    from 0, and ``is_exact``, which is false for the occurrences that needed slop.
 
-    The windows are broadcast in blocks of at most ``block_windows``. Each block reads the index once
-    and shuffles only the postings of its own terms.
+    Windows are joined to the segments that have their rarest word, and a task streams them past one
+    segment's postings at a time. So the index is scanned twice, once for just its terms, however many
+    items there are. ``block_windows`` bounds the rows made of a long item, and changes no result.
     """
-    texts = store(items.select(F.col("item_id").cast("string"), text_or_empty().cast("binary").alias("text")))
-    blocks = _blocks(texts.toLocalIterator(), window_words, block_windows)
-    found = [store(_search_block(index, block, slop)) for block in blocks]
-    return reduce(DataFrame.unionByName, found) if found else index.sparkSession.createDataFrame([], MATCHES)
+    blocks = _blocks(items, window_words, block_windows)
+    blocks = store(blocks.withColumn("block", F.unhex(F.md5(F.array_join("words", " ")))))
+    vocabulary = store(blocks.select(F.explode("words").alias("term")).distinct())
+    present = store(index.select("segment", "term").join(vocabulary, "term", "left_semi"))
+    routed = present.join(store(_probes(blocks, present, window_words)), "term").drop("term")
+
+    marked = index.join(vocabulary.withColumn("is_wanted", F.lit(True)), "term", "left")
+    postings = marked.where(F.col("is_wanted") | F.col("documents").isNotNull()).drop("is_wanted")
+    both = postings.unionByName(routed, allowMissingColumns=True).withColumn("is_probe", F.col("words").isNotNull())
+    schema = to_arrow_schema(StructType.fromDDL(MATCHES))
+
+    def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, is_probe), pieces in groupby(_by_segment(batches), itemgetter(0)):
+            if not is_probe:
+                segment = _Segment(pa.Table.from_batches(piece for _, piece in pieces))
+                pa.default_memory_pool().release_unused()
+                continue
+            for _, probes in pieces:
+                yield pa.record_batch(segment.match(probes, window_words, slop), names=schema.names).cast(schema)
+
+    in_order = both.repartition("segment").sortWithinPartitions("segment", "is_probe")
+    return store(in_order.mapInArrow(search_segments, MATCHES))

@@ -55,6 +55,23 @@ def test_proximity_matches_keep_their_order_and_stay_in_one_document(spark):
     assert rows(found.select("document.doc_id", "start", "end", "is_exact")) == [(1, 0, 3, True), (2, 1, 5, False)]
 
 
+def test_a_large_benchmark_costs_no_more_scans_of_the_index(spark):
+    index, scans = snapshot(build_index(frame(spark, "doc_id bigint, text string", [(1, prose(7, 30))]))), []
+    index_folder = index.inputFiles()[0].rpartition("/")[0]
+
+    def store(df):
+        scans.append(any(file.startswith(index_folder) for file in df.inputFiles()))
+        return snapshot(df)
+
+    found = search(index, frame(spark, ITEMS, [(n, prose(n, 150)) for n in range(3000)]), store=store)
+    assert rows(found.select("item_id", "start", "end")) == [("7", 0, 30)] and sum(scans) == 2
+
+
+def test_ids_that_are_no_integers_are_refused(spark):
+    with pytest.raises(TypeError, match="doc_id must be an integer"):
+        find_contamination(frame(spark, "doc_id string, text string", [("urn:a", "a")]), frame(spark, ITEMS, []))
+
+
 def test_verdicts_on_odd_rows(spark, many_tasks):
     passage = prose(1, 13)
     items = [(10, f"intro {passage} outro"), (9, passage), (9, passage), (None, "first"), (3, None), (4, "?!")]
