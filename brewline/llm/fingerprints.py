@@ -11,16 +11,14 @@ The lowest bid wins. It identifies the pair (word, t), and two texts have the sa
 probability equal to their similarity.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.corpus import SPACED_WORD, text_or_empty, words_of
-
-# In a text of n words the winning bid is exponential with mean 1/n. It exceeds this many times its
-# mean once in ten million samples, so bids above that need no logarithms. Such a sample stays empty.
-HOPELESS_BID = 16.0
+from brewline.sources.scratch import snapshot, working_space
 
 
 def _word_counts(docs: DataFrame, owner: Sequence[str]) -> DataFrame:
@@ -52,40 +50,59 @@ def _uniform_pair(stream: int) -> tuple[Column, Column]:
     return (F.shiftrightunsigned(bits, 32) + 0.5) * 2.0**-32, (bits.bitwiseAND(2**32 - 1) + 0.5) * 2.0**-32
 
 
-def weighted_fingerprints(
-    docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 64, seed: int = 42
-) -> DataFrame:
-    """The columns ``keys`` and each text's ``fingerprint``, an array of ``samples`` integers.
-
-    Words stand between white space and have A-Z in lower case. A fingerprint depends on its text
-    alone, and only fingerprints are shuffled. Compare them with ``likeness``.
+def _sign(texts: DataFrame, owner: Sequence[str], samples: int, seed: int, cutoff: float) -> DataFrame:
+    """Each text's ``fingerprint`` from the bids up to ``cutoff`` times the mean winning bid, and if it ``is_whole``.
 
-    Null, empty and blank texts share one fingerprint. Rows that repeat their keys and text give one
-    row; null keys are values like any other. Columns outside ``keys`` are not read, whatever their
-    names. Texts of any length are read whole, and an empty table gives no rows.
+    It is whole if every sample had such a bid, which then is the true winner. Higher bids need no logarithms.
     """
-    given = {f"key_{number}": key for number, key in enumerate(keys)}
-    owner = [*given, "digest"]
-    keyed = [F.col(key).alias(name) for name, key in given.items()]
-    counts = _word_counts(docs.select(*keyed, F.xxhash64("text").alias("digest"), text_or_empty().alias("text")), owner)
-
     numbers = [F.lit(sample) for sample in range(samples)]
     salts = [F.struct(number.alias("sample"), F.xxhash64(F.lit(seed), number).alias("salt")) for number in numbers]
     (u1, u2), (u3, u4), (b, _) = map(_uniform_pair, range(3))
     count, r = F.col("count"), F.col("r")
     # A bid is at least c exp(-r) / count, where exp(-r) = u1 u2 and c = -ln(u3 u4) >= 1 - u3 u4.
-    may_win = u1 * u2 * (1 - u3 * u4) * F.col("n_words") <= HOPELESS_BID * count
+    may_win = u1 * u2 * (1 - u3 * u4) * F.col("n_words") <= cutoff * count
     bids = (
-        counts.select("*", F.inline(F.array(*salts)))
+        _word_counts(texts, owner)
+        .select("*", F.inline(F.array(*salts)))
         .where(F.coalesce(may_win, F.col("sample") == 0))
         .withColumns({"r": -F.log(u1 * u2), "c": -F.log(u3 * u4), "b": b})
         .withColumn("t", F.when(count == 1, 0).otherwise(F.floor(F.log(count) / r + F.col("b"))))
         # Exploding a single value keeps the filter below from computing the bid a second time.
         .withColumn("bid", F.explode(F.array(F.col("c") * F.exp(-r * (F.col("t") - F.col("b") + 1)))))
-        .where(count.isNull() | (F.col("bid") * F.col("n_words") <= HOPELESS_BID))
+        .where(count.isNull() | (F.col("bid") * F.col("n_words") <= cutoff))
     )
-    winners = [F.hash(F.expr(f"min(bid) FILTER (WHERE sample = {k})")) for k in range(samples)]
-    signed = bids.groupBy(*owner).agg(F.array(*winners).alias("fingerprint"))
+    lowest = [F.expr(f"min(bid) FILTER (WHERE sample = {sample})") for sample in range(samples)]
+    is_whole = (F.array_size(F.array_compact(F.array(*lowest))) == samples) | (F.col("n_words") == 0)
+    signed = bids.groupBy(*owner, "n_words")
+    return signed.agg(F.array(*map(F.hash, lowest)).alias("fingerprint"), is_whole.alias("is_whole")).drop("n_words")
+
+
+def weighted_fingerprints(
+    docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 64, seed: int = 42, cutoff: float = 16.0
+) -> DataFrame:
+    """The columns ``keys`` and each text's ``fingerprint``, an array of ``samples`` integers.
+
+    Words stand between white space and have A-Z in lower case. A fingerprint depends on its text
+    alone, and only fingerprints are shuffled. Compare them with ``likeness``.
+
+    In a text of n words the winning bid is exponential with mean 1/n. A first pass looks only at bids up
+    to ``cutoff`` times that, and the few texts in which a sample had none are signed again with all
+    their bids. So the cutoff changes the cost, but no result.
+
+    Null, empty and blank texts share one fingerprint. Rows that repeat their keys and text give one
+    row; null keys are values like any other. Columns outside ``keys`` are not read, whatever their
+    names. Texts of any length are read whole, and an empty table gives no rows.
+    """
+    given = {f"key_{number}": key for number, key in enumerate(keys)}
+    owner = [*given, "digest"]
+    keyed = [F.col(key).alias(name) for name, key in given.items()]
+    texts = docs.select(*keyed, F.xxhash64("text").alias("digest"), text_or_empty().alias("text"))
+    with working_space(docs.sparkSession) as store:
+        signed = snapshot(_sign(texts, owner, samples, seed, cutoff))
+        unsettled = store(signed.where(~F.col("is_whole")).select("digest").distinct())
+        if not unsettled.isEmpty():
+            again = snapshot(_sign(texts.join(unsettled, "digest", "left_semi"), owner, samples, seed, math.inf))
+            signed = signed.where(F.col("is_whole")).unionByName(again)
     return signed.select(*[F.col(name).alias(key) for name, key in given.items()], "fingerprint")
 
 

@@ -43,6 +43,13 @@ def test_samples_collide_exactly_where_plain_weighted_sampling_does(spark, many_
         assert [found.index(value) for value in found] == [expected.index(value) for value in expected]
 
 
+def test_the_cutoff_changes_no_fingerprint(spark):
+    # In each of the first two texts, one sample's only bid lies above the usual cutoff.
+    docs = documents(spark, list(enumerate(["w94722", "w309810", None, *[prose(n, 10 * n) for n in range(20)]])))
+    usual, low, none = (dict(weighted_fingerprints(docs, cutoff=cutoff).collect()) for cutoff in (16.0, 4.0, 1e300))
+    assert usual == low == none and not {*usual[0], *usual[1]} & set(usual[2])
+
+
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     rng = random.Random(1)
 
