@@ -1,16 +1,17 @@
 """Finding and redacting credentials, with a random forest to remove the false positives.
 
-A generous pattern proposes candidates: long unbroken tokens, and whatever is assigned to a name such
-as ``password``. Most are long words, numbers, checksums or placeholders. The forest learns from
-labelled findings to tell them apart by length, character transitions, dictionary coverage, path and
-neighbouring words. It is kept as one SQL expression, so a scan runs no Python and needs no model file.
+A generous pattern proposes candidates: long unbroken tokens, the password in a URL, the last line of
+a key block, and whatever an assignment, tag or option gives to a name such as ``password``. Most are
+long words, numbers, checksums or placeholders. The forest learns from labelled findings to tell them
+apart by length, character transitions, dictionary coverage, path and neighbouring words. It is kept
+as one SQL expression, so a scan runs no Python and needs no model file.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +25,19 @@ CONTEXT_CHARACTERS = 40
 
 _TOKEN = r"[A-Za-z0-9_+/\-]"
 _TOKEN_OR_DOT = r"[A-Za-z0-9_+/.\-]"
-_LONG_TOKEN = rf"(?<!{_TOKEN}){_TOKEN}{_TOKEN_OR_DOT}{{14,}}{_TOKEN}={{0,2}}"
-_ASSIGNMENT = r"""[:=](?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[:=]) ?["']?"""
-CANDIDATE = rf"""{_LONG_TOKEN}|{_ASSIGNMENT}[^\s"']{{8,}}"""
+_NAME = "(?i:password|passphrase|passwd|pass|pwd|secret|token|key)"
+_SIGN = "(?:=>|:=|[:=])"
+_LONG_TOKEN = rf"(?<!{_TOKEN}){_TOKEN}{_TOKEN_OR_DOT}{{14,}}{_TOKEN}(?:(?<!{_NAME})==?)?"
+_INTRODUCED = [
+    rf"""{_SIGN}(?<={_NAME}["']?[ \t]{{0,24}}{_SIGN})[ \t]*+["']?[^\s"']{{6,}}""",
+    rf">(?<={_NAME}>)[^\s<]{{6,}}+(?=</)",
+    rf"""--(?<![\w-]--)[\w-]*{_NAME} ++["']?[^\s"'-][^\s"']{{5,}}""",
+    r"://[^\s/:@]*+:[^\s/@]++(?=@)",
+    r"\n[A-Za-z0-9+/]++={0,2}(?=\r?\n-----END)",
+]
+CANDIDATE = rf"(?=[-:=>\n])(?:{'|'.join(_INTRODUCED)})|{_LONG_TOKEN}"
 # The part of a candidate's match that stands before its value.
-LEAD = r"""^[:=] ?["']?"""
+LEAD = rf"""\A(?:--[\w-]+ +["']?|://[^:]*:|{_SIGN}[ \t]*["']?|[>\n])"""
 
 # Words that are common in identifiers, paths and placeholders, and that random keys hardly ever hold.
 DICTIONARY = """
@@ -43,7 +52,8 @@ DICTIONARY = """
 # Words near a candidate that speak for a credential, and those that speak for something harmless.
 CUES = {
     "credential": "secret|token|passw|pwd|key|auth|bearer|credential",
-    "harmless": r"commit|revision|sha-?\d|md5|checksum|digest|hash|etag|uuid|(?:\b|_)id\b|version|integrity",
+    "harmless": r"commit|revision|sha-?\d|md5|checksum|digest|hash|etag|uuid|(?:\b|_)id\b|version|integrity"
+    r"|\bvin\b|vehicle|serial|tracking|parcel|invoice|reference",
 }
 # The same for parts of a path.
 PATH_CUES = {
@@ -67,7 +77,9 @@ def features() -> dict[str, Column]:
     def share(text: Column, pattern: str) -> Column:
         return 1 - F.length(F.regexp_replace(text, pattern, "")) / length
 
-    # Words on other lines are no neighbours.
+    in_block = before.rlike(r"(?:PRIVATE KEY-----|[A-Za-z0-9+/]{30})\r?\n\z")
+    ends_key = after.rlike(r"\A\s*-----END [A-Z ]*PRIVATE")
+    # Apart from the lines of a key, words on other lines are no neighbours.
     before = F.lower(F.substring_index(F.right(before, F.lit(CONTEXT_CHARACTERS)), "\n", -1))
     after = F.lower(F.substring_index(F.left(after, F.lit(CONTEXT_CHARACTERS)), "\n", 1))
     measures = {
@@ -78,7 +90,9 @@ def features() -> dict[str, Column]:
         "capitals": share(value, "[A-Z]+"),
         "separators": share(value, r"[_./\-]+"),
         "dictionary": share(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True))),
-        "is_assigned": before.rlike(r"""[:=] ?["']?$"""),
+        "is_assigned": before.rlike(r"""(?:[:=>]|--\S+)\s*["']?$"""),
+        "is_named": before.rlike(rf"""(?:{_NAME}|bearer|basic)["']?\s*[:=>]*\s*["']?$|://[^\s/:@]*:$"""),
+        "key_block": in_block.cast("int") + 2 * ends_key.cast("int"),
         **{f"{name}_before": before.rlike(words) for name, words in CUES.items()},
         **{f"{name}_after": after.rlike(words) for name, words in CUES.items()},
         **{f"{name}_path": F.lower(path).rlike(parts) for name, parts in PATH_CUES.items()},
@@ -97,6 +111,12 @@ def _tree_as_sql(lines: Iterator[str], names: list[str]) -> str:
     return f"if({names[int(split[1])]} <= {split[2]}D, {below}, {_tree_as_sql(lines, names)})"
 
 
+def forest_as_sql(forest: RandomForestClassificationModel, names: list[str]) -> SecretForest:
+    """A fitted forest's vote, over columns with the ``names`` of its features."""
+    votes = [_tree_as_sql(iter(tree.toDebugString.splitlines()[1:]), names) for tree in forest.trees]
+    return SecretForest(f"({' + '.join(votes)}) / {len(votes)}")
+
+
 def train_secret_forest(
     findings: DataFrame, max_findings: int = 20_000, trees: int = 25, depth: int = 8, seed: int = 42
 ) -> SecretForest:
@@ -117,8 +137,7 @@ def train_secret_forest(
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed).fit(examples)
     finally:
         examples.unpersist()
-    votes = [_tree_as_sql(iter(tree.toDebugString.splitlines()[1:]), list(inputs)) for tree in forest.trees]
-    return SecretForest(f"({' + '.join(votes)}) / {trees}")
+    return forest_as_sql(forest, list(inputs))
 
 
 def find_candidates(texts: DataFrame) -> DataFrame:

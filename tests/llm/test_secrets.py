@@ -4,9 +4,12 @@ import random
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from brewline.llm.secrets import features, find_candidates, scan_secrets, train_secret_forest
+from brewline.llm.secrets import features, find_candidates, forest_as_sql, scan_secrets, train_secret_forest
 from tests.llm.samples import assert_passes_through, documents, odd_rows, prose, spans
 from tests.support import frame, rows
 
@@ -41,7 +44,7 @@ def test_features_of_a_finding(spark):
     finding = frame(spark, FINDINGS, [("myTOKEN_12ab", "commit\nkey = ", " sha256\nkey", "docs/a", True)])
     found = finding.select(*[measure.alias(name) for name, measure in features().items()]).first().asDict()
     twelfths = {"transitions": 5, "digit_transitions": 1, "digits": 2, "capitals": 5, "separators": 1, "dictionary": 5}
-    flags = dict.fromkeys(["is_assigned", "credential_before", "harmless_after", "samples_path"], 1)
+    flags = dict.fromkeys(["is_assigned", "is_named", "credential_before", "harmless_after", "samples_path"], 1)
     expected = {"length": 12} | {name: count / 12 for name, count in twelfths.items()} | flags
     assert {name: value for name, value in found.items() if value} == pytest.approx(expected)
 
@@ -54,6 +57,28 @@ def test_candidates_are_long_tokens_and_assigned_values(spark):
     assert found.where("number = 1").first().before.endswith("aws_secret_access_key = '")
 
 
+def test_urls_tags_options_and_key_blocks_offer_their_values(spark):
+    forms = ["postgres://admin:{}@host/db", "password   = {}", "'password' => '{}',", "<password>{}</password>"]
+    forms += ["run --db-password {} now", "DATABASE_ROOT_PASSWORD={}", "é\n{}\n-----END PRIVATE KEY-----"]
+    given = [(number, None, form.format("x7Qp2Lk")) for number, form in enumerate(forms)]
+    found = find_candidates(frame(spark, "owner int, path string, text string", given)).where(F.length("value") < 16)
+    assert rows(found.select("owner", "value", "before", "after")) == [
+        (number, "x7Qp2Lk", *form.split("{}")) for number, form in enumerate(forms)
+    ]
+
+
+def test_the_sql_votes_as_the_fitted_trees_do(spark):
+    rng = random.Random(4)
+    points = [(rng.random() * 1e-5, rng.gauss(0, 1e9), float(rng.random() < 0.5)) for _ in range(60)]
+    cases = frame(spark, "a double, b double, label double", points)
+    vectors = cases.withColumn("features", array_to_vector(F.array("a", "b")))
+    fitted = RandomForestClassifier(numTrees=5, maxDepth=6, seed=1).fit(vectors)
+    trees = fitted.trees
+    expected = [sum(tree.predict(Vectors.dense(point[:2])) for tree in trees) / 5 for point in points]
+    found = [row[0] for row in cases.select(F.expr(forest_as_sql(fitted, ["a", "b"]).score)).collect()]
+    assert found == expected and len(set(found)) > 3
+
+
 def test_held_out_findings_are_told_apart(spark, forest, many_tasks):
     new = list(findings(2, 40))
     given = [(n, f"é\n{before}{value}{after}", path) for n, (value, before, after, path, _) in enumerate(new)]
