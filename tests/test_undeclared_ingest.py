@@ -1,7 +1,6 @@
 """Ingesting files without a declared schema: types from text, new columns, widening, and stops."""
 
 import gzip
-from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
