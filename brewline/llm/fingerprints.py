@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from brewline.llm.corpus import SPACED_WORD, text_or_empty, words_of
 from brewline.sources.scratch import snapshot, working_space
 
+# This bounds what is collected to narrow the second pass.
+KEY_SLOTS = 4096
+
 
 def _word_counts(docs: DataFrame, owner: Sequence[str]) -> DataFrame:
     """One row per distinct word hash ``term`` with its ``count``, and one per text with a null count.
@@ -77,6 +80,13 @@ def _sign(texts: DataFrame, owner: Sequence[str], samples: int, seed: int, cutof
     return signed.agg(F.array(*map(F.hash, lowest)).alias("fingerprint"), is_whole.alias("is_whole")).drop("n_words")
 
 
+def _rows_of(texts: DataFrame, owners: DataFrame) -> DataFrame:
+    """The texts of some owners. A filter on the first key lets Spark skip others before it makes or moves them."""
+    slot = F.pmod(F.xxhash64(owners.columns[0]), KEY_SLOTS)
+    nearby = texts.where(slot.isin([row[0] for row in owners.select(slot).distinct().collect()]))
+    return nearby.join(owners.select("digest"), "digest", "left_semi")
+
+
 def weighted_fingerprints(
     docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 64, seed: int = 42, cutoff: float = 16.0
 ) -> DataFrame:
@@ -99,9 +109,9 @@ def weighted_fingerprints(
     texts = docs.select(*keyed, F.xxhash64("text").alias("digest"), text_or_empty().alias("text"))
     with working_space(docs.sparkSession) as store:
         signed = snapshot(_sign(texts, owner, samples, seed, cutoff))
-        unsettled = store(signed.where(~F.col("is_whole")).select("digest").distinct())
+        unsettled = store(signed.where(~F.col("is_whole")).select(*owner))
         if not unsettled.isEmpty():
-            again = snapshot(_sign(texts.join(unsettled, "digest", "left_semi"), owner, samples, seed, math.inf))
+            again = snapshot(_sign(_rows_of(texts, unsettled), owner, samples, seed, math.inf))
             signed = signed.where(F.col("is_whole")).unionByName(again)
     return signed.select(*[F.col(name).alias(key) for name, key in given.items()], "fingerprint")
 

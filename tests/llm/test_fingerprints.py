@@ -6,11 +6,13 @@ from statistics import mean
 
 import pytest
 import xxhash
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from brewline.llm.fingerprints import fingerprint_text, likeness, weighted_fingerprints
+from brewline.llm.fingerprints import _rows_of, fingerprint_text, likeness, weighted_fingerprints
+from brewline.sources.scratch import snapshot
 from tests.llm.samples import documents, odd_rows, prose
-from tests.support import evaluate
+from tests.support import evaluate, frame
 
 
 def counts(text):
@@ -50,6 +52,15 @@ def test_the_cutoff_changes_no_fingerprint(spark):
     assert usual == low == none and not {*usual[0], *usual[1]} & set(usual[2])
 
 
+def test_a_second_pass_narrows_its_input_before_any_shuffle(spark):
+    docs = snapshot(frame(spark, "block int, number int, text string", [(1, 1, "a")]))
+    paired = docs.withColumn("next", F.lead("text").over(Window.partitionBy("block").orderBy("number")))
+    both = paired.where(F.col("next") != "").select("block", F.explode(F.array("text", "next")).alias("text"))
+    texts = both.select(F.col("block").alias("key_0"), F.xxhash64("text").alias("digest"), "text")
+    plan = _rows_of(texts, frame(spark, "key_0 int, digest bigint", [(1, 2)]))._jdf.queryExecution().executedPlan()
+    assert "pmod(xxhash64(block" in plan.toString().partition("Exchange hashpartitioning(block")[2]
+
+
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     rng = random.Random(1)
 
