@@ -8,7 +8,6 @@ encoded once. Any other tokenizer gets whole texts.
 import json
 import os
 import string
-from functools import cached_property
 from itertools import islice
 
 import numpy as np
@@ -96,19 +95,13 @@ class Encoder:
             raise ValueError("end_id must be a token id")
         settings = json.loads(definition) | {"truncation": None, "padding": None}
         settings["model"].pop("dropout", None)
-        self.definition, self.end_id, self.specials_as_text = json.dumps(settings), end_id, specials_as_text
-        self.cuts_words = splits_at_word_ends(settings)
-        highest_id = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
-        self.dtype = np.dtype("<u2" if highest_id < 2**16 else "<u4")
-        self._known: dict[bytes, bytes] = {}
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
         # A task has one core, and the library would start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = self.specials_as_text
-        return tokenizer
+        self._tokenizer = Tokenizer.from_str(json.dumps(settings))
+        self._tokenizer.encode_special_tokens = specials_as_text
+        self._known: dict[bytes, bytes] = {}
+        self.end_id, self.cuts_words = end_id, splits_at_word_ends(settings)
+        self.dtype = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of binary UTF-8 texts in one array, and how many each text has."""

@@ -88,17 +88,19 @@ def write_token_files(
     """
     require_integer_ids(docs)
     spark = docs.sparkSession
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, specials_as_text)
+    settings = (Path(tokenizer_file).read_text(encoding="utf-8"), end_id, specials_as_text)
     folder = Folder(spark, path)
     if folder.has(FORMAT):
         raise FileExistsError(f"{path} already holds token files")
-    folder.write_text(FORMAT, json.dumps({"dtype": encoder.dtype.str, "end_id": end_id}))
-    # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    uri, shared = folder.uri, spark.sparkContext.broadcast(encoder)
+    folder.write_text(FORMAT, json.dumps({"dtype": Encoder(*settings).dtype.str, "end_id": end_id}))
+    uri, shared = folder.uri, spark.sparkContext.broadcast({"settings": settings})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sized = by_text_size(batches, BYTES_AT_ONCE)
-        encoded = ((batch["doc_id"], *shared.value.encode(batch["text"])) for batch in sized)
+        # A worker keeps its copy of a broadcast value for the job's later tasks, and so the words that it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(*shared.value["settings"])
+        encode = shared.value["encoder"].encode
+        encoded = ((batch["doc_id"], *encode(batch["text"])) for batch in by_text_size(batches, BYTES_AT_ONCE))
         for number, first in enumerate(encoded):
             name = f"part-{TaskContext.get().partitionId():08d}-{number:06d}"
             yield pa.record_batch(_write_part(uri, name, chain([first], encoded), part_tokens))
