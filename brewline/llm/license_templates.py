@@ -22,6 +22,27 @@ FURTHER_PHRASES = (
     ("cc0", "CC0 1.0 Universal"),
 )
 
+# How each license's SPDX identifiers begin. A tag names it in any version, and so does a GNU identifier alone.
+SPDX_NAMES = {
+    "agpl": "AGPL",
+    "apache": "Apache",
+    "bsd": "BSD",
+    "cc0": "CC0",
+    "epl": "EPL",
+    "gfdl": "GFDL",
+    "gpl": "GPL",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl": "MPL",
+    "unlicense": "Unlicense",
+}
+GNU_VERSIONS = (("gpl", "2.0"), ("gpl", "3.0"), ("lgpl", "2.1"), ("lgpl", "3.0"), ("agpl", "3.0"))
+SPDX_PHRASES = (
+    *[(label, f"SPDX-License-Identifier: {name}") for label, name in SPDX_NAMES.items()],
+    *[(label, f"{label}-{version}-{scope}") for label, version in GNU_VERSIONS for scope in ("only", "or-later")],
+)
+
 # The opening of each license's standard grant or header, as its steward publishes it.
 NOTICES = (
     (
@@ -76,4 +97,4 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = (*BASE_PHRASES, *FURTHER_PHRASES, *NOTICES)
+TEMPLATES = (*BASE_PHRASES, *FURTHER_PHRASES, *SPDX_PHRASES, *NOTICES)

@@ -1,4 +1,6 @@
+import random
 import re
+from difflib import SequenceMatcher
 
 import pytest
 
@@ -53,6 +55,26 @@ def test_each_notice_gets_its_own_label_and_not_a_related_one(spark):
     assert [labels for _, labels in found] == [*[[label] for label in NOTICE], ["cc-by", "cc-by-nc"]]
 
 
+def test_spdx_identifiers_name_their_license(spark):
+    given = ["// SPDX-License-Identifier: Apache-2.0", "license = 'GPL-3.0-or-later'", "LGPL-2.1-only", "Apache 2.4"]
+    found = rows(scan_licenses(documents(spark, list(enumerate(given)))).select("doc_id", "labels"))
+    assert [labels for _, labels in found] == [["apache"], ["gpl"], ["lgpl"], []]
+
+
+def test_edited_notices_score_as_a_plain_alignment_does_and_a_tie_keeps_both(spark):
+    rng, notice, given = random.Random(1), [f"n{number}" for number in range(80)], []
+    for _ in range(30):
+        edited = list(notice)
+        for at in (60, 40, 20):
+            edited[at : at + rng.randrange(4)] = ["other"] * rng.randrange(4)
+        given.append(edited)
+    docs = documents(spark, [(n, " ".join(edited)) for n, edited in enumerate(given)])
+    found = sorted(scan_licenses(docs, [(label, " ".join(notice)) for label in "ab"]).collect())
+    for row, edited in zip(found, given, strict=True):
+        aligned = sum(block.size for block in SequenceMatcher(None, notice, edited).get_matching_blocks())
+        assert (row.labels, row.score) == (["a", "b"], pytest.approx(aligned / max(len(notice), len(edited))))
+
+
 def test_own_templates_and_an_empty_corpus(spark):
     docs = documents(spark, [(1, "All rights reserved."), (2, "all rights are reserved")])
     found = scan_licenses(docs, [("closed", "all rights reserved")])
