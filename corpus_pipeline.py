@@ -4,7 +4,8 @@
 
 Each stage works on all that the one before it kept. Its result is written as Parquet to the shared
 folder and read again, so a lost executor never costs more than a part of one stage. Every stage takes
-an empty table, nulls in any column and further columns of any name, which it passes on unchanged.
+an empty table, nulls in any column and further columns of any name, which it passes on unchanged, and
+reads texts of any length whole.
 """
 
 import argparse
@@ -18,6 +19,7 @@ from brewline.llm.mixing import cyclic_weights, mix_sources, repeat_rows
 from brewline.llm.queries import MAX_EPOCHS, SHARDS, SOURCE_WEIGHTS
 from brewline.llm.sharding import assign_shards, write_shards
 from brewline.llm.simhash import drop_near_duplicates
+from brewline.operators.frames import expand_by_count
 from brewline.session import build_session
 from brewline.sources.scratch import working_space
 
@@ -62,8 +64,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, each repetition too, a ``shard`` and a ``slot``, which replace columns of those names."""
-    return assign_shards(docs, SHARDS)
+    """Give every row a ``shard`` and a ``slot``, which replace columns of those names. No row is dropped.
+
+    Each repetition of a row has a point of its own on the ring, so a trainer does not read them one after another.
+    """
+    rows = _with_row(docs.drop("shard", "slot"), "doc_id")
+    alike = rows.groupBy("doc_id", F.md5(F.to_json("row")).alias("values"))
+    distinct = alike.agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+    repeated = expand_by_count(distinct, "copies", "repetition")
+    placed = assign_shards(repeated.select(F.xxhash64("doc_id", "repetition").alias("doc_id"), "row"), SHARDS)
+    return placed.select("row.*", "shard", "slot")
 
 
 STAGES = [
