@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +66,10 @@ def test_held_out_accuracy_and_that_held_out_labels_are_never_read(spark, tmp_pa
     spoiled = joined.withColumn("lang", F.when(F.col("held_out"), "xx").otherwise(F.col("lang")))
     spoiled.select(*docs.columns).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(language_id(spark, str(tmp_path))) == rows(predicted)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    model = train_language_model(documents(spark, LABELLED, "lang string"))
+    undecided = replace(model, weights=np.ones_like(model.weights))
+    found = identify_language(documents(spark, [(1, "the garden")]), undecided).first()
+    assert (found.lang_pred, found.score) == ("de", pytest.approx(1 / 3, abs=1e-6))

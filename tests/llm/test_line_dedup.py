@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from brewline.llm.line_dedup import dedup_lines
@@ -23,6 +25,24 @@ def test_a_shared_line_stays_only_in_the_largest_id(spark, many_tasks):
     ]
 
 
+def test_random_texts_equal_plain_counting(spark):
+    rng = random.Random(1)
+    lines = [f"Line number {number} {'é' * (number % 9)}" for number in range(150)]
+
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    def some_lines():
+        return [rng.choice(["{}", " {}\r", "\t{}"]).format(line) for line in rng.choices(lines, k=rng.randint(1, 9))]
+
+    given = {doc_id: some_lines() for doc_id in range(80)}
+    holders = {key(line): [n for n in given if key(line) in map(key, given[n])] for line in lines}
+    keeper = {line: max(ids) for line, ids in holders.items() if len(ids) >= 3 and len(line) >= 20}
+    expected = [(n, "\n".join(line for line in own if keeper.get(key(line), n) == n)) for n, own in given.items()]
+    docs = documents(spark, [(doc_id, "\n".join(own)) for doc_id, own in given.items()])
+    assert len(keeper) > 10 and rows(dedup_lines(docs).select("doc_id", "kept_text")) == expected
+
+
 def test_odd_rows(spark):
     lone = "three repeated rows are one document"
     given = [(None, FOOTER), (None, None), (1, ""), *[(2, lone)] * 3, (3, FOOTER), (3, f"tie\n{FOOTER}")]

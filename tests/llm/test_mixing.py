@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewline.llm.mixing import cyclic_weights, mix_sources, repeat_rows, water_fill
+from brewline.llm.queries import source_mix
 from tests.llm.samples import assert_passes_through, documents, odd_rows, prose
 from tests.support import frame, rows
 
@@ -19,6 +20,22 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
     assert targets(spark, sources, 1000) == pytest.approx([30, 300, 670 / 3, 1340 / 3, 0])
 
 
+def test_the_query_equals_plain_water_filling(spark, tmp_path):
+    given = [(n, prose(n, n % 30), [None, *"abcdefg"][min(n % 97, n % 89, n % 83) // 11]) for n in range(400)]
+    frame(spark, "doc_id bigint, text string, source string", given).write.parquet(f"{tmp_path}/documents.parquet")
+    sizes = Counter(source for _, text, source in given for _ in text.split())
+    weights = dict(zip([*"abcdefg", None], [5, 2, 1] * 3))
+    clamped = {}
+    for _ in weights:
+        level = (sizes.total() - sum(clamped.values())) / sum(weights[name] for name in weights.keys() - clamped)
+        clamped = {name: 3 * size for name, size in sizes.items() if weights[name] * level > 3 * size}
+    found = source_mix(spark, str(tmp_path)).collect()
+    assert clamped and all(row.source_size == sizes[row.source] and row.taken <= 3 * row.size for row in found)
+    for name, weight in weights.items():
+        own, target = [row for row in found if row.source == name], clamped.get(name, weight * level)
+        assert own[0].target == pytest.approx(target) and abs(sum(row.taken for row in own) - target) <= 15
+
+
 def test_a_budget_beyond_all_caps_is_left_unused(spark):
     assert targets(spark, [("a", 10, 5.0), ("b", 100, 2.0), ("c", 100, 0.0)], 1000) == [30, 300, 0]
 

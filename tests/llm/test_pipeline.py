@@ -11,6 +11,15 @@ from tests.support import frame, rows, settings
 EXTRA = "lang string, source string"
 TEST_ITEM = prose(-1, 30)
 RESULT_NAMES = ["score", "lang_pred", "fingerprint", "is_first", "contaminated", "n_words", "size", "copies", "epoch"]
+# In turn: a null, an empty and a blank text, a repeated row twice, odd characters, a null id with and
+# without a text, the highest and the lowest id, and a very long text.
+COPIES_OF_ODD_ROWS = {
+    "language_id": [0, 0, 0, 2, 2, 1, 1, 0, 1, 1, 1],
+    "simhash_near_dedup": [1, 0, 0, 1, 1, 1, 1, 0, 1, 1, 1],
+    "benchmark_decontamination": [1, 1, 1, 2, 2, 1, 1, 1, 1, 1, 1],
+    "source_mixing": [3, 3, 3, 6, 6, 3, 3, 3, 3, 3, 1],
+    "sharding": [1, 1, 1, 2, 2, 1, 1, 1, 1, 1, 1],
+}
 
 
 @pytest.fixture
@@ -32,6 +41,7 @@ def test_every_stage_takes_effect(spark, folder):
     assert sorted(copies[n] for n in range(10, 100)) == [0] * 20 + [1] * 70
     assert max(copies) < 100
     assert sorted(Counter(row.shard for row in result).values()) == [2] * 20 + [3] * 20
+    assert all(len({row.shard for row in result if row.doc_id == n}) > 1 for n in range(10))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
@@ -40,8 +50,10 @@ def test_a_stage_returns_odd_rows_unchanged_and_takes_an_empty_table(spark, fold
     docs = documents(spark, given, EXTRA).withColumns({column: F.lit("mine") for column in RESULT_NAMES})
     result = stage(spark, docs, folder)
     assert result.columns == docs.columns + (["shard", "slot"] if name == "sharding" else [])
-    kept = {tuple(row) for row in result.drop("shard", "slot").collect()}
-    assert kept and kept <= {tuple(row) for row in docs.collect()}
+    kept = result.drop("shard", "slot").collect()
+    assert set(map(tuple, kept)) <= {tuple(row) for row in docs.collect()}
+    copies = Counter(row[:2] for row in kept)
+    assert [copies[row[:2]] for row in given] == COPIES_OF_ODD_ROWS[name]
     assert stage(spark, documents(spark, [], EXTRA), folder).collect() == []
 
 
