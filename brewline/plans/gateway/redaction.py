@@ -130,9 +130,9 @@ def stored_redaction(warehouse: Warehouse, train: Callable[[], RedactionModel] |
     return RedactionModel(frozenset(stored["ordinary_words"].split()), weights)
 
 
-def _spans_in(groups: pa.Array, model: RedactionModel) -> pa.Array:
-    tokens = read_tokens(groups, model.ordinary_words)
-    kinds, firsts, lasts = tagged_spans(best_tags(model.weights, to_sequences(tokens)))
+def _spans_in(groups: pa.Array, ordinary_words: frozenset[str], weights: np.ndarray) -> pa.Array:
+    tokens = read_tokens(groups, ordinary_words)
+    kinds, firsts, lasts = tagged_spans(best_tags(weights, to_sequences(tokens)))
     places = np.array([tokens.start[firsts] + 1, tokens.end[lasts] - tokens.start[firsts]], np.int32)
     spans = pa.StructArray.from_arrays([pa.array(KINDS).take(kinds), *places], ["kind", "start", "length"])
     return pa.ListArray.from_arrays(np.searchsorted(firsts, np.append(0, np.cumsum(tokens.lengths))), spans)
@@ -144,14 +144,14 @@ def mask_personal(df: DataFrame, text: str, model: RedactionModel) -> DataFrame:
     Spans are in text order and never overlap. Each has a ``kind``, a ``start`` from 1 and a ``length``, in
     code points of the original. Null stays null, and all other text stays as it is.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = df.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("array<struct<kind: string, start: int, length: int>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             part = np.cumsum(texts.value_lengths().to_numpy()) // TOKENS_AT_ONCE
             borders = [0, *np.flatnonzero(np.diff(part)) + 1, len(texts)]
-            yield pa.concat_arrays([_spans_in(texts[start:end], shared.value) for start, end in pairwise(borders)])
+            yield pa.concat_arrays([_spans_in(texts[start:end], *shared.value) for start, end in pairwise(borders)])
 
     def after(number: Column) -> Column:
         span = F.get("spans", number)
