@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as files arrive.
 
 None of them drops late data, so none can use a watermark to bound a state store. What they must
-remember lives in their tables instead, split by period, and a batch reads only the periods that
-it touches. Every batch can be replayed after a stop without changing the outcome.
+remember is split by period, by series or by key, in their tables or in the state store, and a batch
+reads only the parts that it touches. Every batch can be replayed after a stop without changing the outcome.
 """
