@@ -8,14 +8,16 @@ are ranked; every repeat holds some of them.
 2. Spark pairs each rank with the rank 1, 2, 4, ... samples further on, sorts the pairs and ranks them
    again, until every suffix is unique or its ranked prefix has passed the threshold. A rank is the
    first place with that prefix, so such a suffix with a lower rank than its place starts a repeat.
-3. That finds each repeat from its first sample to its last. The windows that reach beyond, and the
-   repeats too short to hold enough samples, are then checked at every byte, which makes the result exact.
+3. That finds each repeat from its first sample to its last. For the windows that reach beyond, and the
+   repeats too short to hold enough samples, the suffix at every byte is ranked in the same way: by a
+   quarter of the threshold, by half, and by all of it. Unique suffixes drop out after each sort.
 
-Seeds and windows are compared by 64-bit hashes. A wrong removal would need two strings that agree
-in one hash to collide in another.
+First ranks are 64-bit hashes and all later ones are places. A wrong removal would need two strings
+that agree in one hash to collide in another.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ from brewline.llm.corpus import (
     document_key,
     merge_spans,
     or_empty,
+    require_integer_ids,
     span_list,
     text_or_empty,
     total_length,
@@ -41,8 +44,13 @@ from brewline.operators.joins import lookup_join
 from brewline.operators.ordering import running_totals
 from brewline.sources.scratch import Store, snapshot, working_space
 
-# Work that only needs nearby bytes together is grouped by stretches of these powers of two.
-STRETCH_BITS, LONG_STRETCH_BITS = 20, 30
+# Work that only needs nearby bytes together is grouped by stretches of this power of two.
+STRETCH_BITS = 20
+# A sample has a few dozen windows, so a task sorts about a million of them.
+SAMPLES_PER_TASK = 2**15
+
+# Takes suffixes and the names of their rank, of the rank to pair it with and of any other column that ties share.
+Rerank = Callable[..., DataFrame]
 
 
 def _lay_out(docs: DataFrame, min_bytes: int, store: Store) -> DataFrame:
@@ -65,7 +73,6 @@ def _shared_suffixes(texts: DataFrame, min_bytes: int, store: Store) -> DataFram
     start = place - F.col("lead")
     return store(shared_samples(texts, min_bytes)).select(
         "seed",
-        "is_dense",
         "is_crowded",
         "origin",
         (F.col("origin") + F.col("number")).alias("number"),
@@ -75,23 +82,45 @@ def _shared_suffixes(texts: DataFrame, min_bytes: int, store: Store) -> DataFram
     )
 
 
-def double_prefixes(suffixes: DataFrame, min_bytes: int, store: Store) -> DataFrame:
+def rerank(suffixes: DataFrame, rank: str, *rest: str) -> DataFrame:
+    """Sort by ``rank`` and the ``rest``, give ties their first place as the new rank, and discard what is unique."""
+    ties = Window.partitionBy(rank, *rest)
+    reranked = suffixes.withColumns({rank: F.min("place").over(ties), "last": F.max("place").over(ties)})
+    return reranked.where(F.col(rank) < F.col("last")).drop("last")
+
+
+def rerank_crowded(suffixes: DataFrame, rank: str, *rest: str, store: Store) -> DataFrame:
+    """The same as ``rerank`` for ties of any size, by a partial aggregate and a join that Spark can split."""
+    ties = suffixes.groupBy(rank, *rest).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    ranks = store(ties.where(F.col("first") < F.col("last")).drop("last"))
+    return suffixes.join(ranks, [rank, *rest]).drop(rank).withColumnRenamed("first", rank)
+
+
+def _first_ranks(suffixes: DataFrame, group_size: int, store: Store) -> DataFrame:
+    """Rank samples by their seed, giving a frequent seed a rank of its own for every ``group_size`` or so.
+
+    The first sample of each such group finds no earlier one, and is left to ``double_windows``.
+    """
+    crowded, others = suffixes.where(F.col("is_crowded")), suffixes.where(~F.col("is_crowded"))
+    # With powers of two, texts that share a group for one seed also share one for every rarer seed.
+    groups = F.pow(2, F.ceil(F.log2(F.count("*") / group_size))).cast("bigint")
+    splits = store(crowded.groupBy("seed").agg(groups.alias("groups")).where(F.col("groups") > 1))
+    salted = F.xxhash64("seed", F.pmod(F.xxhash64("origin"), "groups"))
+    rank = F.when(F.col("groups").isNull(), F.col("seed")).otherwise(salted)
+    split = crowded.join(splits, "seed", "left").withColumn("rank", rank).drop("groups")
+    return split.unionByName(others.withColumn("rank", F.col("seed")))
+
+
+def double_prefixes(suffixes: DataFrame, min_bytes: int, group_size: int, store: Store) -> DataFrame:
     """Repeats of ``min_bytes`` or more: places ``[start, end)`` whose bytes also stand ``shift`` places earlier."""
     place, length, rank = F.col("place"), F.col("length"), F.col("rank")
-    # A frequent seed is ranked stretch by stretch, so no rank is hot. Each stretch's first is left to the last step.
-    stretch = F.when(F.col("is_dense"), F.shiftright(place, STRETCH_BITS))
-    salted = F.xxhash64("seed", stretch.otherwise(F.shiftright(place, LONG_STRETCH_BITS)))
-    first_rank = F.when(F.col("is_crowded"), salted).otherwise(F.col("seed"))
-    ranked = suffixes.withColumns({"length": F.lit(seed_length(min_bytes)), "rank": first_rank})
+    ranked = _first_ranks(suffixes, group_size, store).withColumn("length", F.lit(seed_length(min_bytes)))
     step, repeats = 1, []
     while True:
         ahead = Window.partitionBy("origin").orderBy("number").rangeBetween(step, step)
         pairs = ranked.withColumns({"tail": F.first(rank).over(ahead), "end": F.first(place + length).over(ahead)})
         pairs = pairs.where((length < min_bytes) & F.col("tail").isNotNull()).withColumn("length", F.col("end") - place)
-
-        ties = Window.partitionBy("rank", "tail", "length")
-        reranked = pairs.withColumns({"rank": F.min(place).over(ties), "ties": F.count("*").over(ties)})
-        ranked = store(reranked.where(F.col("ties") > 1).select("origin", "number", "place", "length", "rank"))
+        ranked = store(rerank(pairs, "rank", "tail", "length").select("origin", "number", "place", "length", "rank"))
         repeats.append(ranked.where((length >= min_bytes) & (rank < place)))
         if ranked.where(length < min_bytes).isEmpty():
             break
@@ -141,30 +170,38 @@ def _excerpts(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(wanted, "origin").select("origin", F.inline_outer(fetched))
 
 
-def _check_windows(excerpts: DataFrame, min_bytes: int, group_size: int) -> DataFrame:
-    """The places ``[start, end)`` of those windows of the excerpts that are equal to an earlier one."""
-    place = F.col("place")
-
-    def windows(some: DataFrame) -> DataFrame:
-        return some.withColumn("place", F.explode(F.sequence("start", F.col("end") - min_bytes)))
+def _rank_windows(excerpts: DataFrame, min_bytes: int, rank_again: Rerank) -> DataFrame:
+    """The ``place`` of each window that is not unique, and its ``rank``: the first place with the same bytes.
 
-    def first_occurrences(some: DataFrame) -> DataFrame:
-        content = F.xxhash64(F.substring("bytes", (place - F.col("start") + 1).cast("int"), F.lit(min_bytes)))
-        return windows(some).groupBy("seed", content).agg(F.min("origin").alias("origin"), F.min(place).alias("place"))
-
-    # A small group is brought together before it is exploded, so that its windows are never shuffled.
-    fits = F.col("rivals") <= group_size
-    small, large = excerpts.where(fits).repartition("seed"), excerpts.where(~fits)
-    firsts = first_occurrences(small).unionByName(first_occurrences(large))
-
-    # Each window sets a bit in its block and each first occurrence clears one. A block's windows all overlap.
-    bit = (place % min(min_bytes, 63)).cast("int")
-    places = windows(excerpts).select("origin", "place").unionByName(firsts.select("origin", "place"))
-    blocks = places.groupBy("origin", (place - bit).alias("block"))
-    repeated = blocks.agg(F.bit_xor(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
-    bits = F.col("bits")
-    lowest, highest = (F.col("block") + F.length(F.bin(some)) - 1 for some in (bits.bitwiseAND(-bits), bits))
-    return repeated.where(bits != 0).select("origin", lowest.alias("start"), (highest + min_bytes).alias("end"))
+    A suffix carries the ranks that stand one, two and three quarters further on, so pairing needs no shuffle.
+    Equal windows pick the same seed, so ranks are only compared within a seed.
+    """
+    quarter, ranks = -(-min_bytes // 4), ["rank", "rank_1", "rank_2", "rank_3"]
+    at = (F.col("place") - F.col("start") + 1).cast("int")
+    first_ranks = [
+        F.xxhash64(F.substring("bytes", at + min(number * quarter, min_bytes - quarter), F.lit(quarter))).alias(name)
+        for number, name in enumerate(ranks)
+    ]
+    windows = excerpts.withColumn("place", F.explode(F.sequence("start", F.col("end") - min_bytes)))
+    ranked = windows.select("seed", "origin", "place", *first_ranks)
+    while len(ranks) > 1:
+        ranks, tails = ranks[::2], ranks[1::2]
+        for rank, tail in zip(ranks, tails):
+            ranked = rank_again(ranked, rank, tail, "seed").drop(tail)
+    return ranked
+
+
+def double_windows(excerpts: DataFrame, min_bytes: int, group_size: int, store: Store) -> DataFrame:
+    """The places ``[start, end)`` of those windows of the excerpts that rank below their own place."""
+    place, fits = F.col("place"), F.col("rivals") <= group_size
+    tasks = max(excerpts.count() // SAMPLES_PER_TASK, excerpts.sparkSession.sparkContext.defaultParallelism)
+    # A small group is brought together before it is exploded, so that its windows are sorted but never shuffled.
+    small = _rank_windows(excerpts.where(fits).repartition(tasks, "seed"), min_bytes, rerank)
+    large = _rank_windows(excerpts.where(~fits), min_bytes, partial(rerank_crowded, store=store))
+    repeated = small.unionByName(large).where(F.col("rank") < place)
+    # The windows that start in one block all overlap.
+    blocks = repeated.groupBy("origin", (place - place % min_bytes).alias("block"))
+    return blocks.agg(F.min(place).alias("start"), (F.max(place) + min_bytes).alias("end")).drop("block")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_size: int = 1024) -> DataFrame:
@@ -178,6 +215,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_size: int = 1024
     Null, empty and short texts lose nothing. A null id comes last, and a hash of the text orders
     documents with one id. A repeated row is no repeat of itself. Otherwise the rules of ``corpus`` hold.
     """
+    require_integer_ids(docs)
     with working_space(docs.sparkSession) as store:
         layout = _lay_out(docs, min_bytes, store)
         originals = layout.where(F.col("origin").isNotNull()).select("document", "origin")
@@ -186,11 +224,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_size: int = 1024
 
         suffixes = _shared_suffixes(texts, min_bytes, store)
         covered = suffixes.select("origin", "start", "end", "seed")
-        both = double_prefixes(suffixes, min_bytes, store).unionByName(covered, allowMissingColumns=True)
+        both = double_prefixes(suffixes, min_bytes, group_size, store).unionByName(covered, allowMissingColumns=True)
         stretches = both.withColumn("stretch", F.shiftright("origin", STRETCH_BITS))
         settled = store(stretches.groupBy("stretch").applyInArrow(_settle, stretches.schema).drop("stretch", "shift"))
         repeats, undecided = settled.where(F.col("seed").isNull()), settled.where(F.col("seed").isNotNull())
-        edges = _check_windows(store(_excerpts(undecided, texts)), min_bytes, group_size)
+        edges = double_windows(store(_excerpts(undecided, texts)), min_bytes, group_size, store)
 
         in_text = [(F.col(border) - F.col("origin")).alias(border) for border in ("start", "end")]
         pieces = repeats.select("origin", *in_text).unionByName(edges.select("origin", *in_text))

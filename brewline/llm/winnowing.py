@@ -20,7 +20,7 @@ SAMPLE = np.dtype({"names": FIELDS.split()[::2], "formats": ["<i8", "<i8", "<i4"
 SAMPLES_PER_BUCKET = 2**17
 MIN_BUCKETS = 256
 # A seed is dense in a batch of texts that has more samples of it than this, and crowded with more in all.
-DENSE, CROWD = 64, 4096
+DENSE, CROWD = 64, 1024
 BYTES_AT_ONCE = 2**22
 # Small enough for the processor's cache. The low bits of a hash make room for its place in the chunk.
 WINDOWS_AT_ONCE = 2**15

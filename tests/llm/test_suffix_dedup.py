@@ -1,10 +1,18 @@
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from brewline.llm.corpus import merge_spans
-from brewline.llm.suffix_dedup import _shared_suffixes, double_prefixes, remove_repeats
+from brewline.llm.suffix_dedup import (
+    _first_ranks,
+    _shared_suffixes,
+    double_prefixes,
+    remove_repeats,
+    rerank,
+    rerank_crowded,
+)
 from brewline.sources.scratch import snapshot
 from tests.llm.samples import assert_passes_through, documents, odd_rows, prose, spans
 from tests.support import data_dir, frame, settings
@@ -64,12 +72,34 @@ def test_the_sample_corpus(spark):
 def test_doubling_alone_finds_a_repeat_up_to_its_edges(spark):
     passage = prose(3, 400).encode()
     texts = frame(spark, "origin bigint, text binary", [(1, passage), (10_001, b"-" + passage)])
-    repeats = double_prefixes(_shared_suffixes(texts, 100, snapshot), 100, snapshot)
+    repeats = double_prefixes(_shared_suffixes(texts, 100, snapshot), 100, 1024, snapshot)
     (repeat,) = merge_spans(repeats, ["origin", "shift"]).collect()
     assert (repeat.origin, repeat.shift) == (10_001, 10_001)
     assert repeat.end - repeat.start > len(passage) - 100
 
 
+@pytest.mark.parametrize("rank_again", [rerank, partial(rerank_crowded, store=snapshot)], ids=["sorted", "joined"])
+def test_tied_pairs_get_their_first_place_and_unique_ones_go(spark, rank_again):
+    pairs = [(9, 1, 2), (4, 1, 2), (5, 1, 3), (6, 2, 2), (7, 2, 2), (8, 1, 2)]
+    reranked = rank_again(frame(spark, "place bigint, rank bigint, tail bigint", pairs), "rank", "tail")
+    assert dict(reranked.select("place", "rank").collect()) == {4: 4, 8: 4, 9: 4, 6: 6, 7: 6}
+
+
+def test_no_byte_of_a_distinct_text_goes_unless_its_ranks_tie(spark, monkeypatch):
+    monkeypatch.setattr("brewline.llm.suffix_dedup.rerank", lambda suffixes, *names: suffixes.limit(0))
+    passage = prose(7, 200)
+    result = remove_repeats(documents(spark, [(1, passage), (2, f"-{passage}"), (3, passage[:100] + "!")]))
+    assert [row.n_removed for row in result.collect()] == [0, 0, 0]
+
+
+def test_a_frequent_seed_is_split_over_many_ranks(spark):
+    samples = spark.range(6000).select(F.col("id").alias("origin"), F.least(F.col("id"), F.lit(1000)).alias("seed"))
+    ranked = _first_ranks(samples.withColumn("is_crowded", F.col("seed") >= 999), 100, snapshot)
+    sizes = [row["count"] for row in ranked.groupBy("rank").count().collect()]
+    assert sum(sizes) == 6000
+    assert 50 < max(sizes) < 150
+
+
 def test_of_two_texts_with_one_id_one_keeps_the_passage(spark):
     passage = prose(4, 40)
     result = remove_repeats(documents(spark, [(1, f"{passage}!"), (1, f"{passage}?")]))
