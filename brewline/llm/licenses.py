@@ -11,7 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brewline.llm.corpus import BARE_WORD, document_key, number_runs, or_empty, text_or_empty, words_of
+from brewline.llm.corpus import (
+    BARE_WORD,
+    document_key,
+    number_runs,
+    or_empty,
+    require_integer_ids,
+    text_or_empty,
+    words_of,
+)
 from brewline.llm.license_templates import TEMPLATES
 from brewline.operators.joins import lookup_join
 
@@ -106,6 +114,7 @@ def scan_licenses(
     A document without spans, also a null or empty one, has score 0. Every repeated row gets the same
     result. No other column is read or returned, and texts are never shuffled.
     """
+    require_integer_ids(docs)
     spans = _verified_spans(_diagonals(docs, _template_grams(docs.sparkSession, templates)), min_score, max_drift)
     # With inclusive ends, spans that merely touch are not rivals.
     rivals = number_runs(spans.withColumn("end", F.col("end") - 1).repartition("document"), ["document", "notice"])

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.columns import let
-from brewline.llm.corpus import WHITE_SPACE, attach, document_key, lower_ascii, or_empty, text_or_empty
+from brewline.llm.corpus import (
+    WHITE_SPACE,
+    attach,
+    document_key,
+    lower_ascii,
+    or_empty,
+    require_integer_ids,
+    text_or_empty,
+)
 from brewline.operators.joins import lookup_join
 from brewline.sources.scratch import snapshot, working_space
 
@@ -37,6 +45,7 @@ def dedup_lines(docs: DataFrame, min_documents: int = 3, min_length: int = 20) -
     id is smaller than any other; documents that tie for the largest id all keep the line. Otherwise
     the rules of ``corpus`` hold.
     """
+    require_integer_ids(docs)
     with working_space(docs.sparkSession) as store:
         lines = store(_hashed_lines(docs, min_length))
         keeper = F.max("document.doc_id").alias("keeper")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions.columns import let
-from brewline.llm.corpus import between_spans, document_key, or_empty, text_or_empty, unused_name
+from brewline.llm.corpus import between_spans, document_key, or_empty, require_integer_ids, text_or_empty, unused_name
 from brewline.operators.joins import lookup_join
 
 MASK = "[SECRET]"
@@ -174,6 +174,7 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "source", mi
     A null or empty text has no candidates and is redacted to an empty text; a null path is empty.
     Repeated rows get the same result. Otherwise the rules of ``corpus`` hold.
     """
+    require_integer_ids(docs)
     owner, key = F.struct(document_key().alias("document"), F.col(path).alias("path")), unused_name(docs, "_owner")
     candidates = find_candidates(docs.select(owner.alias("owner"), F.col(path).alias("path"), "text"))
     place = ["owner", "number", "stride", "size"]

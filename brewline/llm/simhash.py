@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from brewline.llm.batches import even_slices
 from brewline.llm.components import LINKS, connected_components, star_links
-from brewline.llm.corpus import attach, corpus_order, distinct_documents, document_key, text_or_empty
+from brewline.llm.corpus import (
+    attach,
+    corpus_order,
+    distinct_documents,
+    document_key,
+    require_integer_ids,
+    text_or_empty,
+)
 from brewline.operators.joins import lookup_join
 from brewline.sources.scratch import Store, snapshot, working_space
 
@@ -119,6 +126,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, bucket_size: int, st
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size: int) -> DataFrame:
     """Per ``document``: its ``fingerprint``, ``component_id`` and whether it ``is_first`` of its group."""
+    require_integer_ids(docs)
     with working_space(docs.sparkSession) as store:
         fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
         prints = store(docs.select(document_key().alias("document"), fingerprint).distinct())
