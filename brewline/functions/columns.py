@@ -38,10 +38,14 @@ def six_decimals(value: Column) -> Column:
 
 
 def exact(value: Column) -> Column:
-    """A double as a decimal with nine places, whose sums do not depend on the order of the rows."""
+    """A double as a decimal with nine places, whose sums do not depend on the order of the rows.
+
+    Null stays null. NaN, infinity and values from 1e21 on fail the job, as a total would silently lack them.
+    """
     # The direct cast goes through text, so it is left to the values that are too large for a long.
     billionths = F.rint(value * 1e9).try_cast("bigint")
-    return F.coalesce(billionths * F.lit(Decimal("0.000000001")), value.try_cast(EXACT))
+    refusal = F.when(value.isNotNull(), F.raise_error(F.format_string("cannot add %s to an exact total", value)))
+    return F.coalesce(billionths * F.lit(Decimal("0.000000001")), value.try_cast(EXACT), refusal)
 
 
 def exact_sum(name: str) -> Column:

@@ -3,12 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from brewline.functions import calendar, demand, documents, text
+from brewline.functions.columns import exact_sum
 from brewline.functions.money import line_amounts
 from tests.builders import pdf
-from tests.support import evaluate, utc
+from tests.support import evaluate, frame, utc
 
 
 def test_fiscal_year_is_named_for_its_end(spark):
@@ -115,6 +117,16 @@ def test_repeated_keys_elsewhere_do_not_spoil_a_json_object(spark):
     assert evaluate(spark, "c binary", [tree], documents.layout_elements("c")) == [["a", None, "b"]]
 
 
+def test_an_exact_sum_skips_nulls_and_keeps_cents_beside_large_amounts(spark):
+    assert evaluate(spark, "amount double", [1e17, 0.01, None, -1e17], exact_sum("amount")) == [0.01]
+
+
+@pytest.mark.parametrize("amount", [float("nan"), float("inf"), float("-inf"), 1e21])
+def test_an_exact_sum_refuses_an_amount_that_it_cannot_hold(spark, amount):
+    with pytest.raises(SparkRuntimeException, match="to an exact total"):
+        frame(spark, "amount double", [1.0, amount]).agg(exact_sum("amount")).collect()
+
+
 def test_pdf_text_comes_back_exactly(spark):
     lines = ["Café (open) \\ closed", "", "carriage\rreturn\x85", "x" * 100_000]
     # The cut-off and headerless files are deliberately damaged for the test.
