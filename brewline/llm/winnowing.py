@@ -113,10 +113,12 @@ def shared_samples(texts: DataFrame, window: int) -> DataFrame:
         raise ValueError(f"a window must have 1 to {WINDOWS_AT_ONCE} bytes")
     # On average a quarter of a window lies between two samples.
     expected = 4 * (texts.agg(F.max("origin")).first()[0] or 0) // window
-    buckets = max(expected // SAMPLES_PER_BUCKET, MIN_BUCKETS)
+    # Tasks grow in number with the buckets, so that their size does not depend on the session's shuffle partitions.
+    tasks = max(expected // SAMPLES_PER_BUCKET, texts.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(tasks, MIN_BUCKETS)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_deal(_sample_batch(batch, window), buckets) for batch in by_text_size(batches, BYTES_AT_ONCE))
 
-    blocks = texts.mapInArrow(sample, "bucket bigint, block binary")
+    blocks = texts.mapInArrow(sample, "bucket bigint, block binary").repartition(tasks, "bucket")
     return blocks.groupBy("bucket").applyInArrow(_keep_shared, f"{FIELDS}, is_crowded boolean")
