@@ -16,8 +16,7 @@ First ranks are 64-bit hashes and all later ones are places. A wrong removal wou
 that agree in one hash to collide in another.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +47,8 @@ from brewline.sources.scratch import Store, snapshot, working_space
 STRETCH_BITS = 20
 # A sample has a few dozen windows, so a task sorts about a million of them.
 SAMPLES_PER_TASK = 2**15
-
-# Takes suffixes and the names of their rank, of the rank to pair it with and of any other column that ties share.
-Rerank = Callable[..., DataFrame]
+# The first ranks of a window's four quarters. The first column ends up ranking the whole window.
+QUARTERS = ["rank", "rank_1", "rank_2", "rank_3"]
 
 
 def _lay_out(docs: DataFrame, min_bytes: int, store: Store) -> DataFrame:
@@ -82,18 +80,11 @@ def _shared_suffixes(texts: DataFrame, min_bytes: int, store: Store) -> DataFram
     )
 
 
-def rerank(suffixes: DataFrame, rank: str, *rest: str) -> DataFrame:
+def rerank(suffixes: DataFrame, rank: str, *rest: str, keep_unique: bool = False) -> DataFrame:
     """Sort by ``rank`` and the ``rest``, give ties their first place as the new rank, and discard what is unique."""
     ties = Window.partitionBy(rank, *rest)
     reranked = suffixes.withColumns({rank: F.min("place").over(ties), "last": F.max("place").over(ties)})
-    return reranked.where(F.col(rank) < F.col("last")).drop("last")
-
-
-def rerank_crowded(suffixes: DataFrame, rank: str, *rest: str, store: Store) -> DataFrame:
-    """The same as ``rerank`` for ties of any size, by a partial aggregate and a join that Spark can split."""
-    ties = suffixes.groupBy(rank, *rest).agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    ranks = store(ties.where(F.col("first") < F.col("last")).drop("last"))
-    return suffixes.join(ranks, [rank, *rest]).drop(rank).withColumnRenamed("first", rank)
+    return (reranked if keep_unique else reranked.where(F.col(rank) < F.col("last"))).drop("last")
 
 
 def _first_ranks(suffixes: DataFrame, group_size: int, store: Store) -> DataFrame:
@@ -170,35 +161,64 @@ def _excerpts(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(wanted, "origin").select("origin", F.inline_outer(fetched))
 
 
-def _rank_windows(excerpts: DataFrame, min_bytes: int, rank_again: Rerank) -> DataFrame:
-    """The ``place`` of each window that is not unique, and its ``rank``: the first place with the same bytes.
-
-    A suffix carries the ranks that stand one, two and three quarters further on, so pairing needs no shuffle.
-    Equal windows pick the same seed, so ranks are only compared within a seed.
-    """
-    quarter, ranks = -(-min_bytes // 4), ["rank", "rank_1", "rank_2", "rank_3"]
+def _windows(excerpts: DataFrame, min_bytes: int) -> DataFrame:
+    """A row for each window of the excerpts, with its ``place`` and the first ranks of its ``QUARTERS``."""
+    quarter = -(-min_bytes // 4)
     at = (F.col("place") - F.col("start") + 1).cast("int")
-    first_ranks = [
-        F.xxhash64(F.substring("bytes", at + min(number * quarter, min_bytes - quarter), F.lit(quarter))).alias(name)
-        for number, name in enumerate(ranks)
-    ]
+    first_ranks = {
+        name: F.xxhash64(F.substring("bytes", at + min(number * quarter, min_bytes - quarter), F.lit(quarter)))
+        for number, name in enumerate(QUARTERS)
+    }
     windows = excerpts.withColumn("place", F.explode(F.sequence("start", F.col("end") - min_bytes)))
-    ranked = windows.select("seed", "origin", "place", *first_ranks)
+    return windows.withColumns(first_ranks).drop("bytes", "start", "end")
+
+
+def _rank_windows(windows: DataFrame, keep_unique: bool = False) -> DataFrame:
+    """Give each window its ``rank``: the first place in its ``group`` with the same bytes.
+
+    A window carries the ranks that stand one, two and three quarters further on, so pairing needs no shuffle.
+    """
+    ranks = QUARTERS
     while len(ranks) > 1:
         ranks, tails = ranks[::2], ranks[1::2]
         for rank, tail in zip(ranks, tails):
-            ranked = rank_again(ranked, rank, tail, "seed").drop(tail)
-    return ranked
+            windows = rerank(windows, rank, tail, "group", keep_unique=keep_unique).drop(tail)
+    return windows
+
+
+def _rank_crowded_windows(excerpts: DataFrame, min_bytes: int, group_size: int, tasks: int, store: Store) -> DataFrame:
+    """Rank the windows of seeds too frequent for one task, so that all but a first occurrence rank below their place.
+
+    Each seed is dealt into heats, which are ranked apart. A heat sends the first of its equal windows on to the
+    finals, which are dealt by content: there equal windows meet, but at most one from each heat.
+    """
+    # Beyond the square root, more heats would only crowd the finals.
+    parts = F.ceil(F.least(F.col("rivals") / group_size, F.sqrt("rivals")))
+
+    def deal(rows: DataFrame, by: str) -> DataFrame:
+        return rows.withColumn("group", F.xxhash64("seed", F.pmod(F.xxhash64(by), parts))).repartition(tasks, "group")
+
+    entrants = _windows(deal(excerpts, "start"), min_bytes).withColumn("quarters", F.struct(*QUARTERS))
+    heats = store(_rank_windows(entrants, keep_unique=True).drop("group"))
+    winners = deal(heats.where(F.col("rank") == F.col("place")), "quarters")
+    finals = _rank_windows(winners.select("group", "origin", "place", "quarters.*"))
+    return heats.unionByName(finals, allowMissingColumns=True).select("origin", "place", "rank")
 
 
 def double_windows(excerpts: DataFrame, min_bytes: int, group_size: int, store: Store) -> DataFrame:
-    """The places ``[start, end)`` of those windows of the excerpts that rank below their own place."""
+    """The places ``[start, end)`` of those windows of the excerpts that rank below their own place.
+
+    Equal windows pick the same seed, so ranks are only compared within a seed.
+    """
     place, fits = F.col("place"), F.col("rivals") <= group_size
-    tasks = max(excerpts.count() // SAMPLES_PER_TASK, excerpts.sparkSession.sparkContext.defaultParallelism)
+    cores = excerpts.sparkSession.sparkContext.defaultParallelism
+    counts = excerpts.agg(F.count_if(fits), F.count_if(~fits)).first()
+    small_tasks, large_tasks = (max(count // SAMPLES_PER_TASK, cores) for count in counts)
     # A small group is brought together before it is exploded, so that its windows are sorted but never shuffled.
-    small = _rank_windows(excerpts.where(fits).repartition(tasks, "seed"), min_bytes, rerank)
-    large = _rank_windows(excerpts.where(~fits), min_bytes, partial(rerank_crowded, store=store))
-    repeated = small.unionByName(large).where(F.col("rank") < place)
+    together = excerpts.where(fits).withColumnRenamed("seed", "group").repartition(small_tasks, "group")
+    small = _rank_windows(_windows(together, min_bytes))
+    large = _rank_crowded_windows(excerpts.where(~fits), min_bytes, group_size, large_tasks, store)
+    repeated = small.select(*large.columns).unionByName(large).where(F.col("rank") < place)
     # The windows that start in one block all overlap.
     blocks = repeated.groupBy("origin", (place - place % min_bytes).alias("block"))
     return blocks.agg(F.min(place).alias("start"), (F.max(place) + min_bytes).alias("end")).drop("block")
@@ -210,7 +230,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_size: int = 1024
     Earlier is in a smaller ``doc_id``, or before in the same text. Strings may overlap, never cross
     documents, and are judged on the input. Adds ``n_bytes``, the maximal ``removed_spans`` (bytes
     ``[start, end)`` from 0), ``n_removed`` and ``kept``. That is binary, as a cut may split a character.
-    ``group_size`` bounds the suffixes with one seed that meet in a task, and changes no result.
+    A seed with more than ``group_size`` suffixes is split over tasks, which changes no result.
 
     Null, empty and short texts lose nothing. A null id comes last, and a hash of the text orders
     documents with one id. A repeated row is no repeat of itself. Otherwise the rules of ``corpus`` hold.

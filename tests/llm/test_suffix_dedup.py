@@ -1,5 +1,4 @@
 import random
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +8,9 @@ from brewline.llm.suffix_dedup import (
     _first_ranks,
     _shared_suffixes,
     double_prefixes,
+    double_windows,
     remove_repeats,
     rerank,
-    rerank_crowded,
 )
 from brewline.sources.scratch import snapshot
 from tests.llm.samples import assert_passes_through, documents, odd_rows, prose, spans
@@ -78,15 +77,32 @@ def test_doubling_alone_finds_a_repeat_up_to_its_edges(spark):
     assert repeat.end - repeat.start > len(passage) - 100
 
 
-@pytest.mark.parametrize("rank_again", [rerank, partial(rerank_crowded, store=snapshot)], ids=["sorted", "joined"])
-def test_tied_pairs_get_their_first_place_and_unique_ones_go(spark, rank_again):
+@pytest.mark.parametrize(("keep_unique", "unique"), [(False, {}), (True, {5: 5})])
+def test_tied_pairs_get_their_first_place_and_unique_ones_go_unless_kept(spark, keep_unique, unique):
     pairs = [(9, 1, 2), (4, 1, 2), (5, 1, 3), (6, 2, 2), (7, 2, 2), (8, 1, 2)]
-    reranked = rank_again(frame(spark, "place bigint, rank bigint, tail bigint", pairs), "rank", "tail")
-    assert dict(reranked.select("place", "rank").collect()) == {4: 4, 8: 4, 9: 4, 6: 6, 7: 6}
+    suffixes = frame(spark, "place bigint, rank bigint, tail bigint", pairs)
+    reranked = rerank(suffixes, "rank", "tail", keep_unique=keep_unique)
+    assert dict(reranked.select("place", "rank").collect()) == {4: 4, 8: 4, 9: 4, 6: 6, 7: 6} | unique
+
+
+def test_the_windows_of_a_frequent_seed_are_ranked_exactly_in_small_groups(spark, monkeypatch):
+    largest_groups = []
+
+    def measured(suffixes, *names, **options):
+        largest_groups.append(suffixes.groupBy("group").count().agg(F.max("count")).first()[0] or 0)
+        return rerank(suffixes, *names, **options)
+
+    monkeypatch.setattr("brewline.llm.suffix_dedup.rerank", measured)
+    # Each excerpt has two windows: one that all share, and one that comes again after 250 excerpts.
+    given = [(100 * n, 7, 2000, 100 * n, 100 * n + 13, b"shared bytes" + bytes([n % 250])) for n in range(2000)]
+    excerpts = frame(spark, "origin bigint, seed bigint, rivals bigint, start bigint, end bigint, bytes binary", given)
+    found = double_windows(excerpts, 12, 50, snapshot).select("start", "end").collect()
+    assert dict(found) == {100 * n: 100 * n + 12 + (n >= 250) for n in range(1, 2000)}
+    assert max(largest_groups) < 200
 
 
 def test_no_byte_of_a_distinct_text_goes_unless_its_ranks_tie(spark, monkeypatch):
-    monkeypatch.setattr("brewline.llm.suffix_dedup.rerank", lambda suffixes, *names: suffixes.limit(0))
+    monkeypatch.setattr("brewline.llm.suffix_dedup.rerank", lambda suffixes, *names, **options: suffixes.limit(0))
     passage = prose(7, 200)
     result = remove_repeats(documents(spark, [(1, passage), (2, f"-{passage}"), (3, passage[:100] + "!")]))
     assert [row.n_removed for row in result.collect()] == [0, 0, 0]
