@@ -80,11 +80,11 @@ def _shared_suffixes(texts: DataFrame, min_bytes: int, store: Store) -> DataFram
     )
 
 
-def rerank(suffixes: DataFrame, rank: str, *rest: str, keep_unique: bool = False) -> DataFrame:
+def rerank(suffixes: DataFrame, rank: str, *rest: str, keep_unique: Column | bool = False) -> DataFrame:
     """Sort by ``rank`` and the ``rest``, give ties their first place as the new rank, and discard what is unique."""
     ties = Window.partitionBy(rank, *rest)
     reranked = suffixes.withColumns({rank: F.min("place").over(ties), "last": F.max("place").over(ties)})
-    return (reranked if keep_unique else reranked.where(F.col(rank) < F.col("last"))).drop("last")
+    return reranked.where((F.col(rank) < F.col("last")) | keep_unique).drop("last")
 
 
 def _first_ranks(suffixes: DataFrame, group_size: int, store: Store) -> DataFrame:
@@ -173,7 +173,7 @@ def _windows(excerpts: DataFrame, min_bytes: int) -> DataFrame:
     return windows.withColumns(first_ranks).drop("bytes", "start", "end")
 
 
-def _rank_windows(windows: DataFrame, keep_unique: bool = False) -> DataFrame:
+def _rank_windows(windows: DataFrame, keep_unique: Column | bool = False) -> DataFrame:
     """Give each window its ``rank``: the first place in its ``group`` with the same bytes.
 
     A window carries the ranks that stand one, two and three quarters further on, so pairing needs no shuffle.
@@ -186,42 +186,38 @@ def _rank_windows(windows: DataFrame, keep_unique: bool = False) -> DataFrame:
     return windows
 
 
-def _rank_crowded_windows(excerpts: DataFrame, min_bytes: int, group_size: int, tasks: int, store: Store) -> DataFrame:
-    """Rank the windows of seeds too frequent for one task, so that all but a first occurrence rank below their place.
-
-    Each seed is dealt into heats, which are ranked apart. A heat sends the first of its equal windows on to the
-    finals, which are dealt by content: there equal windows meet, but at most one from each heat.
-    """
-    # Beyond the square root, more heats would only crowd the finals.
-    parts = F.ceil(F.least(F.col("rivals") / group_size, F.sqrt("rivals")))
-
-    def deal(rows: DataFrame, by: str) -> DataFrame:
-        return rows.withColumn("group", F.xxhash64("seed", F.pmod(F.xxhash64(by), parts))).repartition(tasks, "group")
-
-    entrants = _windows(deal(excerpts, "start"), min_bytes).withColumn("quarters", F.struct(*QUARTERS))
-    heats = store(_rank_windows(entrants, keep_unique=True).drop("group"))
-    winners = deal(heats.where(F.col("rank") == F.col("place")), "quarters")
-    finals = _rank_windows(winners.select("group", "origin", "place", "quarters.*"))
-    return heats.unionByName(finals, allowMissingColumns=True).select("origin", "place", "rank")
+def _covered(windows: DataFrame, min_bytes: int, *apart_by: str) -> DataFrame:
+    """The places ``[start, end)`` that windows cover, with one row for all that start in a block and so overlap."""
+    place = F.col("place")
+    blocks = windows.groupBy("origin", (place - place % min_bytes).alias("block"), *apart_by)
+    return blocks.agg(F.min(place).alias("start"), (F.max(place) + min_bytes).alias("end")).drop("block")
 
 
 def double_windows(excerpts: DataFrame, min_bytes: int, group_size: int, store: Store) -> DataFrame:
     """The places ``[start, end)`` of those windows of the excerpts that rank below their own place.
 
-    Equal windows pick the same seed, so ranks are only compared within a seed.
+    Equal windows pick the same seed, so a seed's windows are ranked among themselves, in a heat. A seed too
+    frequent for one task gets several heats, and each sends the first of its equal windows on to the finals.
+    Those are dealt by content, so that equal windows meet there, but at most one from each heat.
     """
-    place, fits = F.col("place"), F.col("rivals") <= group_size
-    cores = excerpts.sparkSession.sparkContext.defaultParallelism
-    counts = excerpts.agg(F.count_if(fits), F.count_if(~fits)).first()
-    small_tasks, large_tasks = (max(count // SAMPLES_PER_TASK, cores) for count in counts)
-    # A small group is brought together before it is exploded, so that its windows are sorted but never shuffled.
-    together = excerpts.where(fits).withColumnRenamed("seed", "group").repartition(small_tasks, "group")
-    small = _rank_windows(_windows(together, min_bytes))
-    large = _rank_crowded_windows(excerpts.where(~fits), min_bytes, group_size, large_tasks, store)
-    repeated = small.select(*large.columns).unionByName(large).where(F.col("rank") < place)
-    # The windows that start in one block all overlap.
-    blocks = repeated.groupBy("origin", (place - place % min_bytes).alias("block"))
-    return blocks.agg(F.min(place).alias("start"), (F.max(place) + min_bytes).alias("end")).drop("block")
+    is_repeat, is_split = F.col("rank") < F.col("place"), F.col("rivals") > group_size
+    tasks = max(excerpts.count() // SAMPLES_PER_TASK, excerpts.sparkSession.sparkContext.defaultParallelism)
+    # Beyond the square root, more heats would only crowd the finals.
+    heats = F.ceil(F.least(F.col("rivals") / group_size, F.sqrt("rivals")))
+    # A heat is brought together before it is exploded, so that its windows are sorted but never shuffled.
+    dealt = excerpts.withColumn("group", F.xxhash64("seed", F.pmod(F.xxhash64("start"), heats)))
+    windows = _windows(dealt.repartition(tasks, "group"), min_bytes)
+    windows = windows.withColumn("entry", F.when(is_split, F.struct(*QUARTERS))).drop("seed", "rivals")
+
+    goes_on = F.col("entry").isNotNull()
+    ranked = _rank_windows(windows, keep_unique=goes_on)
+    # With its place in its entry, a finalist keeps a row of its own while the repeats are joined into spans.
+    ranked = ranked.withColumn("entry", F.when(~is_repeat, F.col("entry").withField("place", F.col("place"))))
+    outcomes = store(_covered(ranked.where(is_repeat | goes_on), min_bytes, "entry"))
+
+    finalists = outcomes.where(goes_on).select("origin", "entry.*").withColumn("group", F.xxhash64(*QUARTERS))
+    finals = _rank_windows(finalists.repartition(tasks, "group"))
+    return outcomes.where(~goes_on).drop("entry").unionByName(_covered(finals.where(is_repeat), min_bytes))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_size: int = 1024) -> DataFrame:

@@ -96,7 +96,7 @@ def test_the_windows_of_a_frequent_seed_are_ranked_exactly_in_small_groups(spark
     # Each excerpt has two windows: one that all share, and one that comes again after 250 excerpts.
     given = [(100 * n, 7, 2000, 100 * n, 100 * n + 13, b"shared bytes" + bytes([n % 250])) for n in range(2000)]
     excerpts = frame(spark, "origin bigint, seed bigint, rivals bigint, start bigint, end bigint, bytes binary", given)
-    found = double_windows(excerpts, 12, 50, snapshot).select("start", "end").collect()
+    found = merge_spans(double_windows(excerpts, 12, 50, snapshot), ["origin"]).select("start", "end").collect()
     assert dict(found) == {100 * n: 100 * n + 12 + (n >= 250) for n in range(1, 2000)}
     assert max(largest_groups) < 200
 
