@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewline.sources.schemas import BINARY, DATE, DOUBLE, STRING, TIMESTAMP
+from brewline.sources.schemas import BIGINT, BINARY, DATE, DOUBLE, STRING, TIMESTAMP
 
 # The type of a column that has had no value yet.
 UNKNOWN = T.NullType()
 # Up to here, a double holds every integer.
 LARGEST_EXACT = 2**53
 MAX_DIGITS = 38
+NESTED = (T.ArrayType, T.MapType, T.StructType)
 INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 KINDS = {
     "boolean": T.BooleanType,
@@ -60,10 +61,31 @@ def text_type(text: Column) -> Column:
     )
 
 
+def _common_member(one: T.DataType, other: T.DataType) -> T.DataType:
+    """Like ``common_type``. Nested integers are not searched for huge ones, so a bigint never becomes a double."""
+    wide = common_type(one, other)
+    return STRING if wide == DOUBLE and BIGINT in (one, other) else wide
+
+
+def _common_nested(one: T.DataType, other: T.DataType) -> T.DataType:
+    """For two lists, maps or records. Members of records match by name in any case, and keep their first spelling."""
+    if isinstance(one, T.ArrayType):
+        return T.ArrayType(_common_member(one.elementType, other.elementType))
+    if isinstance(one, T.MapType):
+        return T.MapType(_common_member(one.keyType, other.keyType), _common_member(one.valueType, other.valueType))
+    members: dict[str, T.StructField] = {}
+    for member in [*one, *other]:
+        known = members.get(member.name.lower(), member)
+        members[member.name.lower()] = T.StructField(known.name, _common_member(known.dataType, member.dataType))
+    return T.StructType(list(members.values()))
+
+
 def common_type(one: T.DataType, other: T.DataType) -> T.DataType:
     """The narrowest type for the values of both; at worst text. Only a double can be too narrow, for huge integers."""
     if one == other or UNKNOWN in (one, other):
         return other if one == UNKNOWN else one
+    if isinstance(one, NESTED) and type(one) is type(other):
+        return _common_nested(one, other)
     if one in INTEGER_DIGITS and other in INTEGER_DIGITS:
         return max(one, other, key=INTEGER_DIGITS.get)
     decimals = [T.DecimalType(INTEGER_DIGITS[each], 0) if each in INTEGER_DIGITS else each for each in (one, other)]
@@ -76,6 +98,22 @@ def common_type(one: T.DataType, other: T.DataType) -> T.DataType:
     return TIMESTAMP if {one, other} == {DATE, TIMESTAMP} else STRING
 
 
+def _widen_nested(value: Column, narrow: T.DataType, wide: T.DataType) -> Column:
+    """A list, map or record with each member widened. A record's new members are null."""
+    if isinstance(wide, T.ArrayType):
+        return F.transform(value, lambda element: widen(element, narrow.elementType, wide.elementType))
+    if isinstance(wide, T.MapType):
+        rekeyed = F.transform_keys(value, lambda key, _: widen(key, narrow.keyType, wide.keyType))
+        return F.transform_values(rekeyed, lambda _, held: widen(held, narrow.valueType, wide.valueType))
+    given = {member.name.lower(): member for member in narrow}
+
+    def widened(member: T.StructField) -> Column:
+        old = given.get(member.name.lower())
+        return widen(value[old.name], old.dataType, member.dataType) if old else F.lit(None).cast(member.dataType)
+
+    return F.when(value.isNotNull(), F.struct(*[widened(member).alias(member.name) for member in wide]))
+
+
 def widen(value: Column, narrow: T.DataType, wide: T.DataType) -> Column:
     """A value of type ``narrow`` as a ``common_type`` of it, whatever the session's time zone."""
     if narrow == wide:
@@ -84,6 +122,6 @@ def widen(value: Column, narrow: T.DataType, wide: T.DataType) -> Column:
         return F.timestamp_seconds(F.unix_date(value).cast("bigint") * 86_400)
     if narrow == TIMESTAMP:
         return F.when(value.isNotNull(), F.to_csv(F.struct(value), UTC_TEXT))
-    if isinstance(narrow, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(value, UTC_TEXT)
+    if isinstance(narrow, NESTED):
+        return F.to_json(value, UTC_TEXT) if wide == STRING else _widen_nested(value, narrow, wide)
     return F.hex(value) if narrow == BINARY else value.cast(wide)

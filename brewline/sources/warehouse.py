@@ -103,18 +103,23 @@ class Warehouse:
         return bool(self._entry(layer, name))
 
     def resolve(self, layer: str, name: str) -> str:
-        """The SQL name of a table or view, which is added to this session's catalog if that lacks it."""
-        sql_name = self.sql_name(layer, name)
-        if not self.spark.catalog.tableExists(sql_name) and (entry := self._entry(layer, name)):
-            (self._declare_view if "query" in entry else self._declare_table)(layer, name, entry)
+        """The SQL name of a table or view, which is added to this session's catalog if that lacks it.
+
+        The files of a table without a declared schema differ in their types, which a catalog table cannot
+        express. Its name is that of a temporary view, of the rows and columns that it has at this call.
+        """
+        sql_name = self._restore(layer, name)
+        if not self.spark.catalog.tableExists(sql_name) and (table := self._undeclared(layer, name)).layouts():
+            sql_name = sql_name.replace(".", "__")
+            table.read().createOrReplaceTempView(sql_name)
         return sql_name
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A table or view as it is now, also one that another session stored."""
-        sql_name = self.resolve(layer, name)
+        sql_name = self._restore(layer, name)
         with small_file_tuning(self.spark):
             if not self.spark.catalog.tableExists(sql_name):
-                table = EvolvingTable(self.spark, current_folder(self.spark, self.path(layer, name)))
+                table = self._undeclared(layer, name)
                 return table.read() if table.layouts() else self.spark.read.parquet(table.path)
             self.spark.catalog.refreshTable(sql_name)
             return self.spark.table(sql_name)
@@ -137,6 +142,15 @@ class Warehouse:
                 raise ValueError(f"{name} does not take rows with a null {column}")
         return self.materialize(layer, name, rows)
 
+    def _restore(self, layer: str, name: str) -> str:
+        sql_name = self.sql_name(layer, name)
+        if not self.spark.catalog.tableExists(sql_name) and (entry := self._entry(layer, name)):
+            (self._declare_view if "query" in entry else self._declare_table)(layer, name, entry)
+        return sql_name
+
+    def _undeclared(self, layer: str, name: str) -> EvolvingTable:
+        return EvolvingTable(self.spark, current_folder(self.spark, self.path(layer, name)))
+
     def _entry(self, layer: str, name: str) -> dict:
         text = Folder(self.spark, f"{self.location}/_catalog").read_text(f"{layer}.{self.prefix}{name}.json")
         return json.loads(text or "{}")

@@ -1,6 +1,7 @@
 """Ingesting files without a declared schema: types from text, new columns, widening, and stops."""
 
 import gzip
+from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
@@ -47,7 +48,8 @@ def test_text_gets_the_first_type_that_gives_it_back(spark):
 def test_types_widen_the_same_way_in_either_order(spark):
     cases = ["int|bigint|bigint", "int|float|double", "date|timestamp|timestamp", "boolean|int|string"]
     cases += ["void|date|date", "decimal(5,2)|int|decimal(12,2)", "decimal(38,30)|bigint|string"]
-    cases += ["array<int>|int|string"]
+    cases += ["array<int>|int|string", "array<int>|map<int,int>|string", "array<int>|array<float>|array<double>"]
+    cases += ["array<bigint>|array<double>|array<string>", "map<int,date>|map<bigint,timestamp>|map<bigint,timestamp>"]
     for one, other, wide in (map(DataType.fromDDL, case.split("|")) for case in cases):
         assert common_type(one, other) == common_type(other, one) == wide
 
@@ -118,6 +120,37 @@ def test_parquet_files_keep_their_types_and_folders_become_columns(warehouse, la
     ]
 
 
+def test_records_gain_members_and_widen_at_any_depth(warehouse, landing):
+    def deliver(name, tills, baskets, prices, price_type):
+        ids = [f"{name}{number}" for number in range(len(tills))]
+        prices = pa.array(prices, pa.map_(pa.string(), price_type))
+        pq.write_table(pa.table({"id": ids, "till": tills, "basket": baskets, "prices": prices}), landing / name)
+
+    till = {"no": 1, "since": date(2026, 1, 2)}
+    deliver("a", [till, None], [[{"n": 2**53 + 1}, None], None], [{"tea": 2}, None], pa.int32())
+    files = stored_files(ingest(warehouse, "parquet").path)
+    till = {"a.b": True, "SINCE": utc("2026-01-03 04:00"), "no": 2}
+    deliver("b", [till], [[{"sku": "x", "n": 0.5}]], [{"tea": 2.5}], pa.float64())
+    table = ingest(warehouse, "parquet")
+    found = table.read().orderBy("id").toArrow().to_pydict()
+    assert found["till"] == [
+        {"no": 1, "since": utc("2026-01-02"), "a.b": None},
+        None,
+        {"no": 2, "since": utc("2026-01-03 04:00"), "a.b": True},
+    ]
+    assert found["basket"] == [[{"n": str(2**53 + 1), "sku": None}, None], None, [{"n": "0.5", "sku": "x"}]]
+    assert found["prices"] == [[("tea", 2.0)], None, [("tea", 2.5)]]
+    assert files < stored_files(table.path)
+
+
+def test_sql_reads_the_table_in_any_session(spark, warehouse, landing):
+    later = Warehouse(spark.newSession(), warehouse.location)
+    for name, text, expected in [("a", "id\n1\n", [(1,)]), ("b", "id,new\nx,2\n", [("1", None), ("x", 2)])]:
+        (landing / f"{name}.csv").write_text(text)
+        ingest(warehouse)
+        assert rows(later.spark.sql(f"SELECT * FROM {later.resolve('silver', 'feed')}")) == expected
+
+
 def test_odd_headers_are_made_usable_and_a_ragged_record_is_kept_whole(warehouse, landing):
     # The header and the second record are deliberately broken.
     (landing / "a.csv").write_text("a,,A\n1,2,3\n4,5,6,7\n")
