@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from brewline.sources import schemas
 from brewline.sources.file_ranges import record_ranges
 from brewline.sources.files import save_table, small_file_tuning, write_partitioned
 from brewline.sources.folders import Folder
+from brewline.sources.receipts import Receipts
 from brewline.sources.schemas import INPUT_SCHEMAS
 from brewline.sources.tables import Table
 from brewline.sources.warehouse import Warehouse
@@ -30,8 +32,8 @@ DIMENSION_KEYS = {
 
 CLUSTERING = ("store_key", "date_key")
 
-# In a landing folder: numbered lists of the input files whose rows it has received.
-RECEIPT = "_RECEIPT-"
+# A longer backlog lands in several deliveries, which bounds both a plan's size and the work that a stop loses.
+FILES_PER_DELIVERY = 10_000
 # Beside a delivery that is complete but not yet wholly moved into its landing folder.
 READY = "_READY"
 
@@ -119,15 +121,19 @@ def land_anew(warehouse: Warehouse, name: str, source: DataFrame) -> None:
     if staging.is_raised(READY):
         staging.set_flag(READY, raised=False)
     land(warehouse, name, source)
-    Folder(warehouse.spark, warehouse.landing(name)).write_text(f"{RECEIPT}0", "\n".join(_file_names(source, name)))
+    Receipts(warehouse.spark, warehouse.landing(name)).write(0, _file_names(source, name))
 
 
-def land_missing(warehouse: Warehouse, name: str, source: DataFrame) -> None:
+def land_missing(
+    warehouse: Warehouse, name: str, source: DataFrame, files_per_delivery: int = FILES_PER_DELIVERY
+) -> None:
     """Add the rows of those files of an input table that have not been landed yet, and touch nothing else.
 
-    The delivery is written aside with its receipt and only then moved in. So after a stop it is
+    Each delivery is written aside with its receipt and only then moved in. So after a stop it is
     either written again or its move is finished, and no row lands twice.
     """
+    if files_per_delivery < 1:
+        raise ValueError("a delivery must take at least one file")
     spark, aside = warehouse.spark, warehouse.path("staging", name)
     landing, staging, delivery = (Folder(spark, path) for path in (warehouse.landing(name), aside, f"{aside}/delivery"))
 
@@ -137,14 +143,16 @@ def land_missing(warehouse: Warehouse, name: str, source: DataFrame) -> None:
             staging.set_flag(READY, raised=False)
 
     move_in()
-    receipts = [landing.read_text(f"{RECEIPT}{number}") for number in landing.numbers(RECEIPT)]
-    if missing := _file_names(source, name).difference(*[receipt.split("\n") for receipt in receipts]):
-        is_missing = F.regexp_extract("_metadata.file_path", _relative_path(name), 0).isin(missing)
-        rows = source.where(is_missing) if receipts else source
-        _write_delivery(rows, name, f"{aside}/delivery")
-        delivery.write_text(f"{RECEIPT}{len(receipts)}", "\n".join(missing))
+    receipts, inputs = Receipts(spark, warehouse.landing(name)), _file_names(source, name)
+    listing = spark.createDataFrame(pa.table({"file": pa.array(inputs, pa.string())}))
+    while missing := [row.file for row in receipts.lacking(listing).orderBy("file").take(files_per_delivery)]:
+        file = F.regexp_extract("_metadata.file_path", _relative_path(name), 0)
+        rows = source if len(missing) == len(inputs) else source.where(file.isin(missing))
+        _write_delivery(rows, name, delivery.uri)
+        Receipts(spark, delivery.uri).write(receipts.next_number(), missing)
         staging.set_flag(READY)
         move_in()
+        listing = listing.where(F.col("file") > missing[-1])
 
 
 def ingest(warehouse: Warehouse, name: str, full_refresh: bool = False, run: int | None = None) -> DataFrame:

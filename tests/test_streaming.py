@@ -15,6 +15,7 @@ from brewline.plans.sales import star
 from brewline.plans.sales.star import FACT, Star
 from brewline.sources.documents import land_documents
 from brewline.sources.files import stream_files
+from brewline.sources.folders import Folder
 from brewline.sources.schemas import FACT_COFFEE_SALES
 from brewline.sources.warehouse import Warehouse
 from brewline.streaming import jobs
@@ -255,3 +256,32 @@ def test_input_files_with_one_name_in_different_folders_each_land_once(spark, wa
             deliver(folder / day, FACT, [line(JANUARY, quantity)])
         star.land_missing(warehouse, FACT, spark.read.schema(FACT_COFFEE_SALES).parquet(str(folder)))
     assert rows(star.ingest(warehouse, FACT).select("quantity_sold")) == [(1,), (2,)]
+
+
+def test_a_backlog_lands_in_bounded_deliveries_and_a_stop_loses_only_the_last(spark, warehouse, tmp_path, monkeypatch):
+    folder, write, attempts = tmp_path / f"{FACT}.parquet", star._write_delivery, []
+    for quantity in range(1, 6):
+        deliver(folder, FACT, [line(JANUARY, quantity)])
+
+    def stop_once(delivered, *target):
+        attempts.append([quantity for (quantity,) in rows(delivered.select("quantity_sold"))])
+        write(delivered, *target)
+        if len(attempts) == 2:
+            raise OSError("stopped before the receipt was written")
+
+    monkeypatch.setattr(star, "_write_delivery", stop_once)
+    source = spark.read.schema(FACT_COFFEE_SALES).parquet(str(folder))
+    with pytest.raises(OSError, match="stopped"):
+        star.land_missing(warehouse, FACT, source, files_per_delivery=2)
+    star.land_missing(warehouse, FACT, source, files_per_delivery=2)
+    assert attempts == [[1, 2], [3, 4], [3, 4], [5]]
+    assert rows(star.ingest(warehouse, FACT).select("quantity_sold")) == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_receipts_at_the_top_of_an_older_landing_folder_still_count(spark, warehouse, tmp_path):
+    folder = tmp_path / f"{FACT}.parquet"
+    for quantity in (1, 2):
+        deliver(folder, FACT, [line(JANUARY, quantity)])
+    Folder(spark, warehouse.landing(FACT)).write_text("_RECEIPT-0", "delivery-0.parquet")
+    star.land_missing(warehouse, FACT, spark.read.schema(FACT_COFFEE_SALES).parquet(str(folder)))
+    assert rows(spark.read.parquet(warehouse.landing(FACT)).select("quantity_sold")) == [(2,)]
