@@ -173,14 +173,23 @@ class PeriodTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace each period that ``changes`` touch with ``combine(stored rows, changes)``.
 
-        Swapping folders is not atomic, so the merged periods are first written aside. If a run
-        stops while publishing them, the next merge finishes that work before it reads anything.
+        ``combine`` must treat periods apart, and give the same rows if changes are applied twice.
+
+        A new period has nothing to lose and is written once. Swapping a stored one's folder is not
+        atomic, so those are first written aside. If a run stops while publishing them, the next merge
+        finishes that work before it reads anything.
         """
         self._publish_staged()
+        folder = Folder(self.spark, self.path)
         with cached(changes.select(*self.schema.names)) as rows:
-            merged = combine(self.read(self.periods_of(rows)), rows)
-            self._staged().overwrite(merged)
-        Folder(self.spark, self.path).set_flag(PUBLISHING)
+            touched = self.periods_of(rows)
+            stored = [period for period in touched if folder.has(f"{PERIOD}={period}")]
+            is_stored = self.period.isin(stored)
+            if len(stored) < len(touched):
+                self.replace_periods(combine(self.read([]), rows.where(~is_stored)))
+            if stored:
+                self._staged().overwrite(combine(self.read(stored), rows.where(is_stored)))
+                folder.set_flag(PUBLISHING)
         self._publish_staged()
 
     def add_totals(self, totals: DataFrame, keys: Sequence[str], batch_id: int) -> None:

@@ -82,6 +82,21 @@ def test_a_merge_touches_only_its_periods_and_survives_a_stop(spark, tmp_path, m
     assert set((tmp_path / "t" / "period=2026-01-01").iterdir()) == untouched
 
 
+def test_a_merge_stages_only_the_periods_that_are_already_stored(spark, tmp_path):
+    old, new = date(2026, 1, 5), date(2026, 1, 6)
+    table = PeriodTable(spark, str(tmp_path / "t"), frame(spark, "id int, day date", []).schema, F.col("day"))
+
+    def merge(*values):
+        table.merge(frame(spark, "id int, day date", values), lambda stored, changed: stored.union(changed).distinct())
+
+    merge((1, old))
+    merge()
+    assert not (tmp_path / "t_staged").exists()
+    merge((2, old), (3, new))
+    assert rows(spark.read.parquet(str(tmp_path / "t_staged"))) == [(1, old), (2, old)]
+    assert rows(table.read()) == [(1, old), (2, old), (3, new)]
+
+
 def test_a_small_batch_reads_few_of_the_stored_keys(spark, tmp_path):
     def orders(first, beyond):
         return spark.range(first, beyond, numPartitions=10).select(F.sha2(F.col("id").cast("string"), 256).alias("key"))
