@@ -5,9 +5,10 @@ from datetime import date
 
 import pytest
 
+from brewline.operators import sizing
 from brewline.plans.sales import queries
 from tests.builders import calendar, line, product, store
-from tests.support import data_folder, final_plan, rows, settings
+from tests.support import data_folder, final_plan, local, rows, settings
 
 DAYS = [date(2026, 1, day) for day in (1, 2, 3)]
 # Everything in the sales folder but its customers fits into such a broadcast.
@@ -38,3 +39,27 @@ def test_the_star_join_shuffles_lines_before_it_widens_them(spark, sales):
     wide = queries.sales_star_join(spark, sales)
     assert_customers_meet_bare_lines(wide)
     assert rows(wide.select("gross_revenue_usd", "customer_location")) == [(1.0, "City 1"), (2.0, None), (4.0, None)]
+
+
+@pytest.fixture
+def lines_for_101_tasks(sales, monkeypatch):
+    size = sum(file.stat().st_size for file in local(f"{sales}/fact_coffee_sales.parquet").iterdir())
+    monkeypatch.setattr(sizing, "BYTES_PER_GROUPING_TASK", size // 100)
+
+
+def assert_two_shuffles_grow_with_the_lines(df):
+    tasks = [int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", final_plan(df))]
+    assert len(tasks) == 2 and min(tasks) > 100
+
+
+def test_monthly_totals_are_shared_by_more_tasks_as_the_lines_grow(spark, sales, lines_for_101_tasks):
+    months = queries.monthly_previous_day_revenue(spark, sales)
+    assert_two_shuffles_grow_with_the_lines(months)
+    assert rows(months) == [(1, 2026, 1, 7.0, 2.0, 5.0)]
+
+
+def test_neither_a_join_nor_an_unknown_size_inflates_the_number_of_tasks(spark):
+    keys = spark.range(500 * sizing.BYTES_PER_GROUPING_TASK // 8)
+    assert sizing.grouping_tasks(keys.join(keys, "id")) == 1001
+    unknown = spark.sparkContext.parallelize([(1,)]).toDF("id int")
+    assert sizing.grouping_tasks(unknown) == int(spark.conf.get("spark.sql.shuffle.partitions"))
