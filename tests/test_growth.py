@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from brewline.operators import sizing
-from brewline.plans.sales import queries
+from brewline.plans.sales import queries, star
+from brewline.plans.sales.metrics import PUBLISHED_VIEW, publish_metrics
 from tests.builders import calendar, line, product, store
 from tests.support import data_folder, final_plan, local, rows, settings
 
@@ -63,3 +64,11 @@ def test_neither_a_join_nor_an_unknown_size_inflates_the_number_of_tasks(spark):
     assert sizing.grouping_tasks(keys.join(keys, "id")) == 1001
     unknown = spark.sparkContext.parallelize([(1,)]).toDF("id int")
     assert sizing.grouping_tasks(unknown) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_published_view_shuffles_lines_before_it_widens_them(warehouse, sales):
+    star.stored_star(warehouse, sales)
+    publish_metrics(warehouse)
+    view = warehouse.read(*PUBLISHED_VIEW)
+    assert_customers_meet_bare_lines(view)
+    assert rows(view.select("gross_revenue_usd", "customer_location")) == [(1.0, "City 1"), (2.0, None), (4.0, None)]
