@@ -3,13 +3,15 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from brewline.operators import sizing
 from brewline.plans.sales import queries, star
 from brewline.plans.sales.metrics import PUBLISHED_VIEW, publish_metrics
-from tests.builders import calendar, line, product, store
-from tests.support import data_folder, final_plan, local, rows, settings
+from brewline.plans.sales.star import FACT
+from tests.builders import START, calendar, line, product, store
+from tests.support import data_folder, final_plan, local, rows, settings, stored_files, table
 
 DAYS = [date(2026, 1, day) for day in (1, 2, 3)]
 # Everything in the sales folder but its customers fits into such a broadcast.
@@ -72,3 +74,31 @@ def test_the_published_view_shuffles_lines_before_it_widens_them(warehouse, sale
     view = warehouse.read(*PUBLISHED_VIEW)
     assert_customers_meet_bare_lines(view)
     assert rows(view.select("gross_revenue_usd", "customer_location")) == [(1.0, "City 1"), (2.0, None), (4.0, None)]
+
+
+@pytest.fixture
+def default_time_format(spark):
+    name = "spark.sql.parquet.outputTimestampType"
+    with settings(spark, {name: "INT96"}):
+        spark.conf.unset(name)
+        yield
+
+
+def stored_types(folder):
+    return {column.physical_type for file in stored_files(folder) for column in pq.ParquetFile(file).schema}
+
+
+def test_a_refresh_writes_one_file_per_store_with_times_as_integers(spark, warehouse, default_time_format):
+    star.land(warehouse, FACT, table(spark, FACT, [line(DAYS[0])]))
+    assert rows(star.ingest(warehouse, FACT, full_refresh=True).select("landed_ts")) == [(START,)]
+    assert len(list(local(warehouse.landing(FACT)).glob("store_key=1/*"))) == 1
+    assert stored_types(warehouse.location) == {"INT32", "INT64"}
+
+
+def test_a_damaged_landed_file_is_refused(spark, warehouse):
+    # The damage is made up for the test: one quantity is changed in place.
+    star.land(warehouse, FACT, table(spark, FACT, [line(DAYS[0], int.from_bytes(b"good", "little"))]))
+    (file,) = stored_files(warehouse.landing(FACT))
+    file.write_bytes(file.read_bytes().replace(b"good", b"evil", 1))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        star.ingest(warehouse, FACT)
