@@ -102,3 +102,9 @@ def test_a_damaged_landed_file_is_refused(spark, warehouse):
     file.write_bytes(file.read_bytes().replace(b"good", b"evil", 1))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         star.ingest(warehouse, FACT)
+
+
+def test_daily_totals_are_shared_by_more_tasks_as_the_lines_grow(spark, sales, lines_for_101_tasks):
+    days = queries.previous_day_revenue(spark, sales)
+    assert_two_shuffles_grow_with_the_lines(days)
+    assert [row[2:] for row in rows(days)] == [(1.0, None, None), (2.0, 1.0, 1.0), (4.0, 2.0, 2.0)]
