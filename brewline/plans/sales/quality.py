@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from brewline.operators.dates import is_active
 from brewline.operators.frames import union_feeds, union_labelled
-from brewline.operators.joins import flag_matches
+from brewline.operators.joins import flag_matches, hashed
 from brewline.operators.rules import FAILED_RULES, Audit, Rules, count_violations, failed_rules
 from brewline.plans.sales.star import DIMENSION_KEYS, Star
 from brewline.sources.tables import replace_split
@@ -29,10 +29,10 @@ def check_lines(star: Star) -> DataFrame:
     """Every fact row with the ``failed_rules`` that it breaks, null for a good line."""
     fact = star.fact_coffee_sales
     opening = star.dim_store.select("store_key", "open_date", "close_date", F.lit(True).alias("store_known"))
-    lines = fact.join(star.dim_date.select("date_key", "date"), "date_key", "left")
+    lines = flag_matches(fact, hashed(star.dim_customer), "customer_key", "customer_known")
+    lines = lines.join(star.dim_date.select("date_key", "date"), "date_key", "left")
     lines = flag_matches(lines, star.dim_product, "product_key", "product_known")
     lines = lines.join(opening, "store_key", "left")
-    lines = flag_matches(lines, star.dim_customer, "customer_key", "customer_known")
     return lines.select(*fact.columns, failed_rules(line_rules()))
 
 

@@ -5,11 +5,13 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from brewline.operators import sizing
-from brewline.plans.sales import queries, star
+from brewline.plans.sales import quality, queries, star
 from brewline.plans.sales.metrics import PUBLISHED_VIEW, publish_metrics
 from brewline.plans.sales.star import FACT
+from brewline.sources.tables import replace_split
 from tests.builders import START, calendar, line, product, store
 from tests.support import data_folder, final_plan, local, rows, settings, stored_files, table
 
@@ -108,3 +110,18 @@ def test_daily_totals_are_shared_by_more_tasks_as_the_lines_grow(spark, sales, l
     days = queries.previous_day_revenue(spark, sales)
     assert_two_shuffles_grow_with_the_lines(days)
     assert [row[2:] for row in rows(days)] == [(1.0, None, None), (2.0, 1.0, 1.0), (4.0, 2.0, 2.0)]
+
+
+def test_lines_are_checked_against_many_customers_without_sorting_them(spark, sales):
+    checked = quality.check_lines(star.Star.from_inputs(spark, sales))
+    assert_customers_meet_bare_lines(checked)
+    assert rows(checked.select("quantity_sold", "failed_rules")) == [(1, None), (2, None), (4, "unknown_customer")]
+
+
+def test_a_split_write_stores_rows_as_they_come(spark, tmp_path):
+    has_begun = F.udf(lambda number: number == 999_999 and any(tmp_path.rglob("part-*")), "boolean")
+    numbers = spark.range(1_000_000, numPartitions=1).withColumn("has_begun", has_begun("id"))
+    routed = numbers.withColumn("side", F.when(F.col("id") % 2 == 0, "even").otherwise("odd"))
+    tables = replace_split(routed, str(tmp_path), "side", dict.fromkeys(["even", "odd"], numbers.schema))
+    assert rows(tables["odd"].read().where("has_begun").select("id")) == [(999_999,)]
+    assert [side.read().count() for side in tables.values()] == [500_000, 500_000]
