@@ -19,8 +19,9 @@ from brewline.operators.metric_view import MetricView
 from brewline.plans.sales import customers, dashboard, quality, questions, star
 from brewline.plans.sales.metrics import sales_metrics
 from brewline.plans.sales.star import FACT, Star
-from brewline.sources.files import read_files
+from brewline.sources.files import read_files, small_file_tuning
 from brewline.sources.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_COFFEE_SALES, INPUT_SCHEMAS
+from brewline.sources.scratch import snapshot
 from brewline.sources.warehouse import Warehouse
 
 GRAINS = {
@@ -75,13 +76,14 @@ def sales_landing_write(spark: SparkSession, data_dir: str, location: str | None
     warehouse = Warehouse.at(spark, location)
     fact = spark.read.schema(FACT_COFFEE_SALES).parquet(f"{data_dir}/fact_coffee_sales.parquet")
     star.land_anew(warehouse, FACT, fact)
-    landed = read_files(spark, warehouse.landing(FACT), fact.schema)
-    return landed.groupBy("store_key").agg(
+    summary = (
         F.count("*").alias("line_count"),
         F.sum("quantity_sold").alias("quantity_sold"),
         F.min("landed_ts").alias("first_landed_ts"),
         F.max("landed_ts").alias("last_landed_ts"),
     )
+    with small_file_tuning(spark):
+        return snapshot(read_files(spark, warehouse.landing(FACT), fact.schema).groupBy("store_key").agg(*summary))
 
 
 def store_dimension_promote(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -125,3 +125,13 @@ def test_a_split_write_stores_rows_as_they_come(spark, tmp_path):
     tables = replace_split(routed, str(tmp_path), "side", dict.fromkeys(["even", "odd"], numbers.schema))
     assert rows(tables["odd"].read().where("has_begun").select("id")) == [(999_999,)]
     assert [side.read().count() for side in tables.values()] == [500_000, 500_000]
+
+
+def test_landed_stores_are_read_back_without_a_task_for_each(spark, tmp_path):
+    context, stores = spark.sparkContext, 40 + spark.sparkContext.defaultParallelism
+    folder = data_folder(tmp_path, fact_coffee_sales=[line(DAYS[0], store_key=key) for key in range(stores)])
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert rows(queries.sales_landing_write(spark, folder)) == [(key, 1, 1, START, START) for key in range(stores)]
+    stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < stores
