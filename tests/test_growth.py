@@ -12,8 +12,10 @@ from brewline.plans.sales import quality, queries, star
 from brewline.plans.sales.metrics import PUBLISHED_VIEW, publish_metrics
 from brewline.plans.sales.star import FACT
 from brewline.sources.tables import replace_split
+from brewline.sources.undeclared import read_deliveries
+from brewline.streaming.ingest import ingest_files
 from tests.builders import START, calendar, line, product, store
-from tests.support import data_folder, final_plan, local, rows, settings, stored_files, table
+from tests.support import data_folder, deliver, final_plan, frame, local, rows, settings, stored_files, table
 
 DAYS = [date(2026, 1, day) for day in (1, 2, 3)]
 # Everything in the sales folder but its customers fits into such a broadcast.
@@ -135,3 +137,21 @@ def test_landed_stores_are_read_back_without_a_task_for_each(spark, tmp_path):
     assert rows(queries.sales_landing_write(spark, folder)) == [(key, 1, 1, START, START) for key in range(stores)]
     stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < stores
+
+
+def test_folder_names_are_typed_without_reading_the_rows_under_them(spark, tmp_path):
+    for name, lines in {"%2D1": 2, "__HIVE_DEFAULT_PARTITION__": 1, "unused": 0}.items():
+        deliver(tmp_path / "year=2026" / f"till={name}", FACT, [line(DAYS[0])] * lines)
+    files = frame(spark, "path string", [f"file:{path}" for path in tmp_path.rglob("*.parquet")])
+    (delivery,) = read_deliveries(files, "parquet", str(tmp_path))
+    assert not delivery.texts.inputFiles()
+    assert rows(delivery.texts) == [("2026", "-1"), ("2026", None)]
+    assert rows(delivery.texts) == rows(delivery.rows.select(*delivery.untyped).distinct())
+
+
+def test_a_profile_does_not_copy_whole_rows_for_each_column(spark, tmp_path):
+    deliver(tmp_path / "landing", FACT, [line(DAYS[0], quantity) for quantity in (1, 1, 2, None)])
+    profile = ingest_files(spark, str(tmp_path / "landing"), "parquet", None, str(tmp_path / "silver")).profile()
+    assert "Expand" not in final_plan(profile)
+    counts = {name: tuple(numbers) for name, _, _, *numbers in rows(profile)}
+    assert (counts["quantity_sold"], counts["txn_seq"], counts["customer_key"]) == ((4, 1, 2), (4, 0, 1), (4, 4, 0))
