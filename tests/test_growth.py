@@ -14,7 +14,8 @@ from brewline.plans.sales.star import FACT
 from brewline.sources.tables import replace_split
 from brewline.sources.undeclared import read_deliveries
 from brewline.streaming.ingest import ingest_files
-from tests.builders import START, calendar, line, product, store
+from brewline.streaming.reports import FEED, report_stream
+from tests.builders import START, calendar, line, pdf, product, store
 from tests.support import data_folder, deliver, final_plan, frame, local, rows, settings, stored_files, table
 
 DAYS = [date(2026, 1, day) for day in (1, 2, 3)]
@@ -155,3 +156,25 @@ def test_a_profile_does_not_copy_whole_rows_for_each_column(spark, tmp_path):
     assert "Expand" not in final_plan(profile)
     counts = {name: tuple(numbers) for name, _, _, *numbers in rows(profile)}
     assert (counts["quantity_sold"], counts["txn_seq"], counts["customer_key"]) == ((4, 1, 2), (4, 0, 1), (4, 4, 0))
+
+
+def drop_files(warehouse, *names):
+    for name in names:
+        file = local(warehouse.landing(FEED)) / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(pdf("x"))
+
+
+def assert_streams_track_no_report(warehouse):
+    """A stream's checkpoint names every file that Spark's driver has had to know of."""
+    tracked = [log.read_text() for log in local(warehouse.location).rglob("sources/0/[0-9]*")]
+    assert tracked and not any(".pdf" in log for log in tracked)
+
+
+def test_reports_are_ingested_without_the_stream_tracking_each_one(warehouse):
+    drop_files(warehouse, "a [1].pdf", "day=1/b.pdf", "day=2/b.pdf", "drafts/c.pdf", "d.PDF")
+    report_stream(warehouse)
+    drop_files(warehouse, "late.pdf")
+    for stored in report_stream(warehouse):
+        assert rows(stored.select("source_file")) == [("a [1].pdf",), ("b.pdf",), ("late.pdf",)]
+    assert_streams_track_no_report(warehouse)
