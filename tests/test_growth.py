@@ -178,3 +178,12 @@ def test_reports_are_ingested_without_the_stream_tracking_each_one(warehouse):
     for stored in report_stream(warehouse):
         assert rows(stored.select("source_file")) == [("a [1].pdf",), ("b.pdf",), ("late.pdf",)]
     assert_streams_track_no_report(warehouse)
+
+
+def test_each_delivery_adds_one_file_per_store_with_times_as_integers(spark, warehouse, default_time_format):
+    for run in (1, 2):
+        star.land(warehouse, FACT, table(spark, FACT, [line(DAYS[0])]), mode="append")
+        silver = star.ingest(warehouse, FACT, run=run)
+    assert rows(silver.select("landed_ts", "ingest_run")) == [(START, 1), (START, 2)]
+    assert len(list(local(warehouse.landing(FACT)).glob("store_key=1/*"))) == 2
+    assert stored_types(warehouse.location) == {"INT32", "INT64"}
