@@ -14,7 +14,7 @@ from brewline.plans.sales.star import FACT
 from brewline.sources.tables import replace_split
 from brewline.sources.undeclared import read_deliveries
 from brewline.streaming.ingest import ingest_files
-from brewline.streaming.reports import FEED, report_stream
+from brewline.streaming.reports import FEED, report_stream, take_inventory
 from tests.builders import START, calendar, line, pdf, product, store
 from tests.support import data_folder, deliver, final_plan, frame, local, rows, settings, stored_files, table
 
@@ -187,3 +187,9 @@ def test_each_delivery_adds_one_file_per_store_with_times_as_integers(spark, war
     assert rows(silver.select("landed_ts", "ingest_run")) == [(START, 1), (START, 2)]
     assert len(list(local(warehouse.landing(FACT)).glob("store_key=1/*"))) == 2
     assert stored_types(warehouse.location) == {"INT32", "INT64"}
+
+
+def test_the_inventory_follows_its_pattern_without_the_stream_tracking_each_file(warehouse):
+    drop_files(warehouse, "a1.pdf", "b2.txt", "c3.pdf", "a4.tmp", "a5_pdf")
+    assert rows(take_inventory(warehouse, "[!c]?.{pdf,txt}").select("source_file")) == [("a1.pdf",), ("b2.txt",)]
+    assert_streams_track_no_report(warehouse)
