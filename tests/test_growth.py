@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewline.operators import sizing
+from brewline.plans.reports.queries import report_search
 from brewline.plans.sales import quality, queries, star
 from brewline.plans.sales.metrics import PUBLISHED_VIEW, publish_metrics
 from brewline.plans.sales.star import FACT
@@ -15,7 +16,7 @@ from brewline.sources.tables import replace_split
 from brewline.sources.undeclared import read_deliveries
 from brewline.streaming.ingest import ingest_files
 from brewline.streaming.reports import FEED, report_stream, take_inventory
-from tests.builders import START, calendar, line, pdf, product, store
+from tests.builders import START, calendar, line, pdf, product, report_file, store
 from tests.support import data_folder, deliver, final_plan, frame, local, rows, settings, stored_files, table
 
 DAYS = [date(2026, 1, day) for day in (1, 2, 3)]
@@ -193,3 +194,10 @@ def test_the_inventory_follows_its_pattern_without_the_stream_tracking_each_file
     drop_files(warehouse, "a1.pdf", "b2.txt", "c3.pdf", "a4.tmp", "a5_pdf")
     assert rows(take_inventory(warehouse, "[!c]?.{pdf,txt}").select("source_file")) == [("a1.pdf",), ("b2.txt",)]
     assert_streams_track_no_report(warehouse)
+
+
+def test_a_search_finds_new_reports_without_the_stream_tracking_each_one(spark, warehouse, tmp_path):
+    files = [report_file("a.pdf", pdf("low pressure")), report_file("b.pdf", pdf("worn burrs"))]
+    folder = data_folder(tmp_path / "data", fault_report_files=files)
+    assert rows(report_search(spark, folder, ["burrs"], 5, warehouse.location).select("source_file")) == [("b.pdf",)]
+    assert_streams_track_no_report(warehouse)
